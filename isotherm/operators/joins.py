@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnLike, named, stacked
-from isotherm.functions.times import date_of, snapshot_cutoff
+from isotherm.functions.times import PERIOD_START_HOURS, date_of, is_daytime, snapshot_cutoff
 from isotherm.schema import DAILY, HOURLY, Timeline
 from isotherm.session import BROADCAST_ROWS, setting
 
@@ -116,17 +116,21 @@ def lookup_profile_ahead(df: DataFrame, profile: DataFrame, hours: int, timeline
 def join_snapshot(df: DataFrame, cols: Sequence[str], lead_hours: int = 3, timeline: Timeline = HOURLY) -> DataFrame:
     """Add ``cutoff_time`` and, as ``<col>_snap``, the values of the row at exactly that time.
 
-    This as-of join needs no second copy of the series: the latest cut-off row is carried forward.
+    This as-of join needs no second copy of the series: the latest day and night cut-offs are carried forward.
     """
     time = F.col(timeline.time)
-    is_cutoff = time == snapshot_cutoff(time + F.make_dt_interval(hours=F.lit(lead_hours)), lead_hours)
     so_far = timeline.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.last(F.when(is_cutoff, F.struct(time, *cols)), ignorenulls=True).over(so_far)
-    found = F.col("_latest")[timeline.time] == F.col("cutoff_time")
+
+    def latest(period: str) -> Column:
+        is_cutoff = F.hour(time) == (PERIOD_START_HOURS[period] - lead_hours) % 24
+        return F.last(F.when(is_cutoff, F.struct(time, *cols)), ignorenulls=True).over(so_far)
+
+    snapshot = F.when(is_daytime(time), latest("day")).otherwise(latest("night"))
+    found = F.col("_snapshot")[timeline.time] == F.col("cutoff_time")
     return (
-        df.withColumns({"cutoff_time": snapshot_cutoff(time, lead_hours), "_latest": latest})
-        .withColumns({f"{col}_snap": F.when(found, F.col("_latest")[col]) for col in cols})
-        .drop("_latest")
+        df.withColumns({"cutoff_time": snapshot_cutoff(time, lead_hours), "_snapshot": snapshot})
+        .withColumns({f"{col}_snap": F.when(found, F.col("_snapshot")[col]) for col in cols})
+        .drop("_snapshot")
     )
 
 
