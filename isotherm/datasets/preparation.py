@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.columns import all_of, named
-from isotherm.functions.times import (
-    calendar_parts,
-    epoch_seconds,
-    hour_cycle,
-    on_the_hour,
-    seconds_in,
-    year_cycle,
-)
+from isotherm.functions.columns import named
+from isotherm.functions.times import calendar_parts, epoch_seconds, hour_cycle, on_the_hour, seconds_in, year_cycle
 from isotherm.functions.weather import or_zero, spatial_gradients
+from isotherm.operators.dedupe import first_arrivals, keep_first
 from isotherm.operators.impute import FillRules, fill_by_rules, interpolate_linear
-from isotherm.operators.joins import align_stations, lend_to_mains, station_links
-from isotherm.operators.selection import dedupe_times, slice_time
+from isotherm.operators.joins import align_stations
+from isotherm.operators.selection import select_available, slice_time
+from isotherm.operators.skew import by_size
 from isotherm.operators.windows import shifted
 from isotherm.schema import (
     DAILY,
@@ -55,21 +50,26 @@ CLEAN_PANEL_BRIDGE = 3
 
 def whole_hours(readings: DataFrame, start: str | None, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """The first arrival for each station and whole hour from ``start`` on."""
-    return dedupe_times(slice_time(readings, start).where(on_the_hour("obs_time")), measures)
+    return first_arrivals(slice_time(readings, start).where(on_the_hour("obs_time")), measures, HOURLY)
 
 
 def filled_hours(readings: DataFrame, start: str = GRID_START) -> DataFrame:
-    """Each station on an unbroken hourly grid, filled by rule. ``observed`` is false for added hours."""
-    hours = whole_hours(readings, start).select(*HOURLY.columns, F.lit(True).alias("observed"), *MAIN_MEASURES)
-    return fill_by_rules(hours, GRID_RULES, step=HOUR).fillna(False, "observed")
+    """Each station's raw readings on an unbroken hourly grid from ``start``, filled by rule."""
+    return fill_grid(whole_hours(readings, start))
+
 
+def fill_grid(hours: DataFrame) -> DataFrame:
+    """Add the hours that :func:`whole_hours` lacks, with ``observed`` false, and fill by rule."""
+    flagged = hours.select(*HOURLY.columns, F.lit(True).alias("observed"), *MAIN_MEASURES)
+    return fill_by_rules(flagged, GRID_RULES, step=HOUR).fillna(False, "observed")
 
-def filling_audit(readings: DataFrame, start: str = GRID_START) -> DataFrame:
-    """Per station and ``stage`` ('before', 'after') of :func:`filled_hours`: gaps and null percentages."""
+
+def filling_audit(hours: DataFrame) -> DataFrame:
+    """Per station and ``stage`` ('before', 'after') of :func:`fill_grid`: gaps and null percentages."""
     seconds = epoch_seconds("obs_time")
     distance = shifted(seconds, 1) - seconds
     raw = {f"raw_{name}": F.col(name) for name in MAIN_MEASURES}
-    hours = whole_hours(readings, start).withColumns(raw | {"raw_distance": distance, "raw_row": F.lit(1)})
+    hours = hours.withColumns(raw | {"raw_distance": distance, "raw_row": F.lit(1)})
     filled = fill_by_rules(hours, GRID_RULES, step=HOUR).withColumns({"distance": distance, "row": F.lit(1)})
 
     def findings(prefix: str) -> Column:
@@ -90,23 +90,10 @@ def filling_audit(readings: DataFrame, start: str = GRID_START) -> DataFrame:
     )
 
 
-def combined_panel(readings: DataFrame, stations: DataFrame, start: str = GRID_START) -> DataFrame:
-    """Each main station's filled hours beside those of its four neighbours.
-
-    Hours are lent out before they are filled. The work for a much-shared neighbour is then spread
-    over the stations it serves, and one shuffle does for filling, aligning and any later windows.
-    """
-    lent = lend_to_mains(whole_hours(readings, start), station_links(stations, SIDES))
-    return _widen(fill_by_rules(lent.repartition("station_id"), GRID_RULES, HOURLY.per("side"), HOUR))
-
-
-def panel_of_filled(filled: DataFrame, stations: DataFrame) -> DataFrame:
-    """:func:`combined_panel` from a stored table of :func:`filled_hours`."""
-    return _widen(lend_to_mains(filled, station_links(stations, SIDES)))
-
-
-def _widen(lent: DataFrame) -> DataFrame:
-    return align_stations(lent, MAIN_MEASURES, NEIGHBOR_MEASURES, SIDES).withColumns(calendar_parts("obs_time"))
+def combined_panel(filled: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each main station's filled hours beside its four neighbours', for the measures that ``filled`` has."""
+    own, shared = (select_available(filled, measures).columns for measures in (MAIN_MEASURES, NEIGHBOR_MEASURES))
+    return align_stations(filled, stations, own, shared, SIDES).withColumns(calendar_parts("obs_time"))
 
 
 def enriched_panel(panel: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
@@ -120,13 +107,13 @@ def clean_station(readings: DataFrame, measures: Sequence[str], timeline: Timeli
     No row is added. A measure that a station never records stays null; ``has_<measure>`` tells which.
     """
     smooth = [name for name in measures if name in SMOOTH_MEASURES]
-    kept = dedupe_times(readings, measures, timeline=timeline)
-    return interpolate_linear(kept, smooth, timeline, flag_recorded=measures).withColumns(
-        {
-            name: F.when(F.col(f"has_{name}"), or_zero(name) if name in AMOUNT_MEASURES else F.col(name))
-            for name in measures
-        }
-    )
+    fills = {name: f"coalesce({name}, 0)" if name in AMOUNT_MEASURES else name for name in measures}
+
+    def interpolated(rows: DataFrame, sized: Timeline) -> DataFrame:
+        return interpolate_linear(keep_first(rows, measures, sized), smooth, sized, flag_recorded=measures)
+
+    cleaned = by_size(readings, timeline, interpolated)
+    return cleaned.withColumns({name: F.expr(f"if(has_{name}, {fill}, null)") for name, fill in fills.items()})
 
 
 def clean_hourly(readings: DataFrame) -> DataFrame:
@@ -148,34 +135,32 @@ def unrecorded_measures(cleaned: DataFrame, measures: Sequence[str]) -> DataFram
     return counts.unpivot("station_id", list(measures), "measure", "n").where("n = 0").drop("n")
 
 
-def bridged_panel(
-    readings: DataFrame, stations: DataFrame, sides: Sequence[str] = CLEAN_PANEL_SIDES, start: str = ARCHIVE_START
-) -> DataFrame:
-    """Main stations beside their neighbours, with the first hours of each gap interpolated.
+def clean_panel(hours: DataFrame, stations: DataFrame, sides: Sequence[str] = CLEAN_PANEL_SIDES) -> DataFrame:
+    """Main stations' whole hours beside their neighbours', wherever bridging short gaps leaves nothing missing.
 
-    ``is_complete`` marks the hours that lack nothing. A side without any readings isn't missed.
+    A side without any readings keeps its null columns, and isn't missed.
     """
-    hours = whole_hours(readings, start).withColumn("reading", F.lit(True))
-    lent = lend_to_mains(hours, station_links(stations, sides)).repartition("station_id")
-    wide = align_stations(lent, MAIN_MEASURES, (*NEIGHBOR_MEASURES, "reading"), sides)
+    marked = hours.withColumn("reading", F.lit(True))
+    wide = align_stations(marked, stations, MAIN_MEASURES, (*NEIGHBOR_MEASURES, "reading"), sides, by_station=True)
 
-    sources = {name: (name, F.lit(True)) for name in MAIN_MEASURES}
-    for side in sides:
-        sources |= {f"{name}_{side}": (name, F.col(f"has_reading_{side}")) for name in NEIGHBOR_MEASURES}
+    # Each column's measure, and the condition that its station reports at all.
+    sources = {name: (name, "true") for name in MAIN_MEASURES}
+    sources |= {f"{name}_{side}": (name, f"has_reading_{side}") for side in sides for name in NEIGHBOR_MEASURES}
     zeroed = {
-        name: F.when(reports, or_zero(name))
+        name: F.expr(f"if({reports}, coalesce({name}, 0), null)")
         for name, (measure, reports) in sources.items()
         if measure in AMOUNT_MEASURES
     }
-    complete = all_of(F.col(name).isNotNull() | ~reports for name, (_, reports) in sources.items())
+    complete = " and ".join(f"({name} is not null or not {reports})" for name, (_, reports) in sources.items())
     markers = [f"reading_{side}" for side in sides]
-    return (
-        interpolate_linear(wide, list(sources), limit=CLEAN_PANEL_BRIDGE, flag_recorded=markers)
-        .withColumns(zeroed)
-        .select(*HOURLY.columns, *sources, complete.alias("is_complete"))
-    )
+    bridged = interpolate_linear(wide, list(sources), limit=CLEAN_PANEL_BRIDGE, flag_recorded=markers)
+    return bridged.withColumns(zeroed).where(complete).select(*HOURLY.columns, *sources)
 
 
-def clean_panel(bridged: DataFrame) -> DataFrame:
-    """The complete hours of :func:`bridged_panel`."""
-    return bridged.where("is_complete").drop("is_complete")
+def dropped_hours(
+    hours: DataFrame, stations: DataFrame, panel: DataFrame, sides: Sequence[str] = CLEAN_PANEL_SIDES
+) -> DataFrame:
+    """Per main station: the ``n_hours`` with any reading, and how many of them :func:`clean_panel` dropped."""
+    offered = align_stations(hours, stations, (), (), sides).groupBy("station_id").agg(F.count("*").alias("n_hours"))
+    counted = offered.join(panel.groupBy("station_id").count(), "station_id", "left")
+    return counted.select("station_id", "n_hours", (F.col("n_hours") - or_zero("count")).alias("n_dropped"))

@@ -13,14 +13,7 @@ from isotherm.functions.times import PERIOD_HOURS, PERIOD_START_HOURS, year_cycl
 from isotherm.functions.weather import dew_point, direction_vector, spatial_gradients
 from isotherm.operators.joins import join_target
 from isotherm.operators.selection import drop_incomplete
-from isotherm.operators.snapshots import (
-    Frame,
-    at_lag,
-    over_lags,
-    snapshot_delta,
-    summarize_snapshots,
-    target_mean,
-)
+from isotherm.operators.snapshots import Frame, at_lag, over_lags, snapshot_delta, summarize_snapshots, target_mean
 from isotherm.schema import DAILY, PERIODS, SIDES
 
 BY_PERIOD = DAILY.per("period")
@@ -90,7 +83,8 @@ def evening_features(filled: DataFrame, lags: bool = False) -> DataFrame:
         frames = {period: Frame(_lag_hours(hour, (0, 1, 3))) for period, hour in EVENING_SNAPSHOT_HOURS.items()}
         features = summarize_snapshots(filled, frames, _snapshot_aggregates())
     by_period = stacked("period", {period: {"target": f"target_temp_{period}"} for period in PERIODS})
-    return join_target(features, next_day_targets(filled).select(*DAILY.columns, by_period), BY_PERIOD)
+    targets = next_day_targets(filled).select(*DAILY.columns, by_period)
+    return join_target(features, targets, BY_PERIOD).select(*features.columns, "target")
 
 
 def _snapshot_aggregates() -> dict[str, Column]:

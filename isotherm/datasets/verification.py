@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.times import half_day_period
 from isotherm.functions.weather import forecast_error, threshold_flag
+from isotherm.operators.dedupe import dedupe_times
 from isotherm.operators.joins import align_forecast
-from isotherm.operators.selection import dedupe_times
 from isotherm.schema import DAILY, READINGS, Timeline
 
-TEMP_FORECASTS = Timeline(("model", "station_id"), "obs_time", gridded=False)
+TEMP_FORECASTS = Timeline(("model", "station_id"), "obs_time", bounded=False)
 RAIN_FORECASTS = Timeline(("model", "station_id"), "obs_date")
 
 

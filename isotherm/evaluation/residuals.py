@@ -85,7 +85,7 @@ def autocorrelation(errors: DataFrame, timeline: Timeline, max_lag: int = 10) ->
         return add_lags(df, ["error"], lags, within)
 
     errors = errors.select(*timeline.columns, "error")
-    rows = lagged(errors, timeline) if timeline.gridded else in_chunks(errors, timeline, max_lag, lagged)
+    rows = lagged(errors, timeline) if timeline.bounded else in_chunks(errors, timeline, max_lag, lagged)
     pairs = rows.select(*keys, "error", F.posexplode(F.array(*[f"error_lag_{k}" for k in lags])))
 
     n, mean, variance = F.count("*"), F.avg("error"), F.var_pop("error")

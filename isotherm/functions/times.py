@@ -51,6 +51,11 @@ def epoch_seconds(time: ColumnLike) -> Column:
     return (as_time(time) - moment(EPOCH)).cast("long")
 
 
+def from_epoch_seconds(seconds: ColumnLike) -> Column:
+    """The time that many seconds after the start of 1970."""
+    return add_seconds(moment(EPOCH), column(seconds))
+
+
 def add_seconds(time: ColumnLike, seconds: Column) -> Column:
     """The time that many seconds later."""
     return F.timestamp_add("SECOND", seconds, as_time(time))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 import math
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -83,6 +85,12 @@ class TreeModel:
         """Each feature's share of the loss reduction of all splits."""
         return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
+    @property
+    def split_counts(self) -> dict[str, int]:
+        """How many splits use each feature."""
+        used = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString)))
+        return {name: used[index] for index, name in enumerate(self.features)}
+
     def predict(self, df: DataFrame) -> DataFrame:
         scored = self.ensemble.transform(_assemble(df, self.feature_means))
         if "_chances" not in scored.columns:

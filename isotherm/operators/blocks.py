@@ -31,7 +31,8 @@ def time_block(time: ColumnLike) -> Column:
 
 def into_blocks(df: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     """Bring each block's rows together. Summaries, the join and the windows all reuse this shuffle."""
-    return df.withColumn(BLOCK, block).repartition(*keys, BLOCK)
+    # A nullable block would get a null filter on one side of the join only, and so two different shuffles.
+    return df.withColumn(BLOCK, or_zero(block)).repartition(*keys, BLOCK)
 
 
 def inside_block(keys: Sequence[str], *order: ColumnLike) -> WindowSpec:
@@ -49,6 +50,11 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def entire(window: WindowSpec) -> WindowSpec:
     """The frame of all rows. It keeps the order, so it shares a pass with the window's other frames."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,7 +68,7 @@ def join_context(blocked: DataFrame, context: DataFrame, keys: Sequence[str]) ->
 def number_rows(df: DataFrame, timeline: Timeline) -> DataFrame:
     """Add ``row_no`` (from 1, in time order) and the series' ``n_rows`` and ``last_time``."""
     keys, time = timeline.keys, timeline.time
-    if timeline.gridded:
+    if timeline.bounded:
         return df.withColumns(
             {
                 "row_no": F.row_number().over(timeline.ordered).cast("long"),

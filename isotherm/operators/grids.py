@@ -8,10 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.columns import ColumnLike
-from isotherm.functions.times import add_seconds, as_time, epoch_seconds, seconds_in
+from isotherm.functions.columns import ColumnLike, named
+from isotherm.functions.times import add_seconds, as_time, epoch_seconds, from_epoch_seconds, seconds_in
 from isotherm.functions.weather import or_zero
-from isotherm.schema import HOUR, HOURLY, READINGS, Timeline
+from isotherm.operators.blocks import BLOCK, BLOCK_DAYS, across_blocks, entire, inside_block, into_blocks, join_context
+from isotherm.operators.skew import by_size
+from isotherm.schema import DAY, HOUR, HOURLY, READINGS, Timeline
 
 _STEPS_PER_RUN = 1024
 
@@ -89,73 +91,68 @@ def off_grid_times(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = R
 
 def grid_mismatches(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = READINGS) -> DataFrame:
     """The times that only the grid has (``kind`` 'missing') or only the series has ('off_grid')."""
-    expected = time_grid(df, step, timeline).withColumn("_expected", F.lit(True))
-    observed = df.select(*timeline.columns, F.lit(False).alias("_expected"))
+    size = seconds_in(step)
+    due = f"previous - (previous - origin) % {size} + {size}"
+    skipped = f"if(due < at, sequence(due, at - 1, {size}), array())"
+    stray = f"if((at - origin) % {size} > 0, array(at), array())"
     return (
-        expected.unionByName(observed)
-        .groupBy(*timeline.columns)
-        .agg(F.when(F.min("_expected"), "missing").when(~F.max("_expected"), "off_grid").alias("kind"))
-        .where(F.col("kind").isNotNull())
-    )
-
-
-def gap_sizes(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = READINGS) -> DataFrame:
-    """Consecutive times more than a step apart, as ``gap_start``, ``gap_end`` and ``gap_seconds``.
-
-    Such a gap can't lie inside one step-long bucket, so only each bucket's first and last time are
-    sorted, however many readings lie between them.
-    """
-    bucket = F.floor(epoch_seconds(timeline.time) / seconds_in(step)).alias("_bucket")
-    return (
-        df.groupBy(*timeline.keys, bucket)
-        .agg(F.min(timeline.time).alias("gap_end"), F.max(timeline.time).alias("_latest"))
+        _traced(df, timeline)
+        .withColumn("due", F.expr(due))
+        .where("at > previous and at <> due")
+        .withColumn("at", F.explode(F.expr(f"concat({skipped}, {stray})")))
         .select(
             *timeline.keys,
-            F.lag("_latest").over(timeline.on_grid("_bucket").ordered).alias("gap_start"),
-            "gap_end",
+            from_epoch_seconds("at").cast(df.schema[timeline.time].dataType).alias(timeline.time),
+            F.expr(f"if((at - origin) % {size} = 0, 'missing', 'off_grid')").alias("kind"),
         )
-        .withColumn("gap_seconds", epoch_seconds("gap_end") - epoch_seconds("gap_start"))
-        .where(F.col("gap_seconds") > seconds_in(step))
     )
 
 
-def gap_report(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = READINGS) -> DataFrame:
-    """Each series' span, row and time counts, missing steps, off-grid times and longest gap.
+def gap_sizes(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = READINGS) -> DataFrame:
+    """Consecutive times more than a step apart, as ``gap_start``, ``gap_end`` and ``gap_seconds``."""
+    gap = F.col("at") - F.col("previous")
+    ends = {"gap_start": from_epoch_seconds("previous"), "gap_end": from_epoch_seconds("at"), "gap_seconds": gap}
+    return _traced(df, timeline).where(gap > seconds_in(step)).select(*timeline.keys, *named(ends))
+
 
-    Times are counted by their phase within the step; those in the first time's phase are the ones
-    on the grid.
+def gap_report(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = READINGS) -> DataFrame:
+    """Each series' span, row and time counts, missing steps, off-grid times and longest gap."""
+    size, gap = seconds_in(step), F.col("at") - F.col("previous")
+    is_new = ~gap.eqNullSafe(0)
+    n_times, on_grid = F.count_if(is_new), F.count_if(is_new & ((F.col("at") - F.col("origin")) % size == 0))
+    findings = {
+        "first_time": from_epoch_seconds(F.min("at")),
+        "last_time": from_epoch_seconds(F.max("at")),
+        "n_rows": F.sum("copies"),
+        "n_times": n_times,
+        "missing_steps": F.floor((F.max("at") - F.min("at")) / size) + 1 - on_grid,
+        "off_grid": n_times - on_grid,
+        "longest_gap_seconds": or_zero(F.max(F.when(gap > size, gap))),
+    }
+    return _traced(df, timeline).groupBy(*timeline.keys).agg(*named(findings))
+
+
+def _traced(df: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each row's time ``at``, the ``previous`` row's and the series' ``origin``, all in epoch seconds.
+
+    A row stands for ``copies`` rows. Where repeats aren't folded into one, ``previous`` equals ``at``.
     """
-    keys, time = timeline.keys, timeline.time
-    counts = (
-        df.groupBy(*timeline.columns)
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*keys, F.pmod(epoch_seconds(time), seconds_in(step)))
-        .agg(
-            F.min(time).alias("first"),
-            F.max(time).alias("last"),
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("times"),
-        )
-        .groupBy(*keys)
-        .agg(
-            as_time(F.min("first")).alias("first_time"),
-            as_time(F.max("last")).alias("last_time"),
-            F.sum("rows").alias("n_rows"),
-            F.sum("times").alias("n_times"),
-            F.min_by("times", "first").alias("on_grid"),
-        )
-    )
-    longest = gap_sizes(df, step, timeline).groupBy(*keys).agg(F.max("gap_seconds").alias("longest"))
-    return counts.join(longest, list(keys), "left").select(
-        *keys,
-        "first_time",
-        "last_time",
-        "n_rows",
-        "n_times",
-        (_steps_between("first_time", "last_time", step) + 1 - F.col("on_grid")).alias("missing_steps"),
-        (F.col("n_times") - F.col("on_grid")).alias("off_grid"),
-        or_zero("longest").alias("longest_gap_seconds"),
-    )
+    keys = timeline.keys
+
+    def trace(rows: DataFrame, sized: Timeline) -> DataFrame:
+        if sized.bounded:
+            around = {"previous": F.lag("at").over(sized.ordered), "origin": F.min("at").over(entire(sized.ordered))}
+            return rows.withColumns(around | {"copies": F.lit(1)})
+        block = or_zero(F.floor(F.col("at") / seconds_in(BLOCK_DAYS * DAY)))
+        blocked = into_blocks(rows.groupBy(*sized.columns).agg(F.count("*").alias("copies")), keys, block)
+        ends = rows.groupBy(*keys, block.alias(BLOCK)).agg(F.min("at").alias("start"), F.max("at").alias("end"))
+        across = across_blocks(keys)
+        around = {"previous": F.lag("end").over(across), "origin": F.min("start").over(entire(across))}
+        previous = F.coalesce(F.lag("at").over(inside_block(keys, "at")), "previous")
+        placed = join_context(blocked, ends.select(*keys, BLOCK, *named(around)), keys)
+        return placed.withColumn("previous", previous).drop(BLOCK)
+
+    return by_size(df.select(*keys, epoch_seconds(timeline.time).alias("at")), Timeline(keys, "at"), trace)
 
 
 def _steps_between(start: ColumnLike, end: ColumnLike, step: timedelta) -> Column:

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
 from isotherm.functions.weather import or_zero
-from isotherm.operators import blocks
+from isotherm.operators.blocks import (
+    BLOCK,
+    across_blocks,
+    earlier,
+    entire,
+    inside_block,
+    into_blocks,
+    join_context,
+    so_far,
+    time_block,
+)
 from isotherm.operators.grids import add_missing_steps
 from isotherm.schema import HOURLY, Timeline
 
-_ROW = "_row"
-
 
 @dataclass(frozen=True)
 class FillRules:
@@ -43,14 +51,14 @@ def fill_from_column(df: DataFrame, col: str, other: str) -> DataFrame:
 
 def fill_forward(df: DataFrame, cols: Iterable[str], timeline: Timeline = HOURLY) -> DataFrame:
     """Replace nulls with the series' latest earlier value, however old. Leading nulls stay."""
-    so_far = timeline.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in cols})
+    frame = so_far(timeline.ordered)
+    return df.withColumns({name: _latest(f"`{name}`", frame) for name in cols})
 
 
 def fill_backward(df: DataFrame, cols: Iterable[str], timeline: Timeline = HOURLY) -> DataFrame:
     """Replace nulls with the series' next known value. Trailing nulls stay."""
-    window = timeline.ordered
-    return df.withColumns({name: F.coalesce(name, _next_known(name, window)) for name in cols})
+    frame = so_far(timeline.whole.orderBy(F.desc(timeline.time)))
+    return df.withColumns({name: _latest(f"`{name}`", frame) for name in cols})
 
 
 def fill_by_rules(
@@ -87,82 +95,62 @@ def interpolate_linear(
     at the start of each run of nulls are filled, though on the slope of the whole run. For each
     column in ``flag_recorded``, the same pass adds ``has_<column>``: whether the series ever has a value.
     """
-    locate = _anchors_in_series if timeline.gridded else _anchors_across_blocks
-    row = F.col(_ROW)
-
-    def interpolated(name: str) -> Column:
-        left_row, left = F.col(f"_left_{name}.row"), F.col(f"_left_{name}.value")
-        right_row, right = F.col(f"_right_{name}.row"), F.col(f"_right_{name}.value")
-        estimate = left + or_zero((right - left) / (right_row - left_row)) * (row - left_row)
-        if limit is not None:
-            estimate = F.when(row - left_row <= limit, estimate)
-        return F.coalesce(name, estimate).alias(name)
-
-    return locate(df, cols, timeline, flag_recorded).select(
-        *[interpolated(name) if name in cols else name for name in df.columns],
-        *[f"has_{name}" for name in flag_recorded],
-    )
+    if timeline.bounded:
+        rows, part = df.withColumn("_row", F.row_number().over(timeline.ordered)), timeline.whole
+        flags = {f"has_{name}": F.count(name).over(entire(timeline.ordered)) > 0 for name in flag_recorded}
+        rows = rows.withColumns(flags)
+    else:
+        rows, part = _in_blocks(df, cols, timeline, flag_recorded), Window.partitionBy(*timeline.keys, BLOCK)
 
+    # The pass in reverse comes first, which leaves the rows in time order for whatever follows.
+    for side, order in (("right", F.desc(timeline.time)), ("left", F.asc(timeline.time))):
+        frame = so_far(part.orderBy(order))
+        anchors = {f"_{side}_{name}": _latest(f"`{name}`", frame) for name in cols}
+        anchors |= {f"_{side}_row_{name}": _latest(_row_if_known(name), frame) for name in cols}
+        if not timeline.bounded:
+            anchors = {name: F.coalesce(in_block, name) for name, in_block in anchors.items()}
+        rows = rows.withColumns(anchors)
 
-def _anchor(name: str) -> Column:
-    """A known value together with its row number."""
-    return F.when(F.col(name).isNotNull(), F.struct(F.col(_ROW).alias("row"), F.col(name).alias("value")))
+    def interpolated(name: str) -> str:
+        slope = f"(`_right_{name}` - `_left_{name}`) / (`_right_row_{name}` - `_left_row_{name}`)"
+        distance = f"(_row - `_left_row_{name}`)"
+        estimate = f"`_left_{name}` + coalesce({slope}, 0) * {distance}"
+        reached = estimate if limit is None else f"if({distance} <= {limit}, {estimate}, null)"
+        return f"coalesce(`{name}`, {reached}) as `{name}`"
 
+    values = [interpolated(name) if name in cols else f"`{name}`" for name in df.columns]
+    return rows.selectExpr(*values, *[f"`has_{name}`" for name in flag_recorded])
 
-def _next_known(name: str, window: WindowSpec) -> Column:
-    """Takes linear time, whereas ``first`` over the following rows would rescan them for every row."""
-    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
+def _latest(value: str, frame: WindowSpec) -> Column:
+    """The last known value so far. Looking ahead is done in reverse order: a following frame takes quadratic time."""
+    return F.expr(f"last({value}, true)").over(frame)
 
-def _surrounding(cols: Sequence[str], window: WindowSpec, left: str, right: str) -> dict[str, Column]:
-    """For each column, the latest earlier ``<left><column>`` and the next ``<right><column>``."""
-    before = blocks.earlier(window)
-    lefts = {f"_left_{name}": F.last(left + name, ignorenulls=True).over(before) for name in cols}
-    return lefts | {f"_right_{name}": _next_known(right + name, window) for name in cols}
 
+def _row_if_known(name: str) -> str:
+    return f"if(`{name}` is null, null, _row)"
 
-def _anchors_in_series(
-    df: DataFrame, cols: Sequence[str], timeline: Timeline, flagged: Sequence[str]
-) -> DataFrame:
-    window = timeline.ordered
-    flags = {f"has_{name}": F.count(name).over(blocks.entire(window)) > 0 for name in flagged}
-    return (
-        df.withColumn(_ROW, F.row_number().over(window))
-        .withColumns({f"_at_{name}": _anchor(name) for name in cols})
-        .withColumns(_surrounding(cols, window, "_at_", "_at_") | flags)
-    )
 
-
-def _anchors_across_blocks(
-    df: DataFrame, cols: Sequence[str], timeline: Timeline, flagged: Sequence[str]
-) -> DataFrame:
-    """Where a block has no known value on one side of a row, the other blocks supply it."""
+def _in_blocks(df: DataFrame, cols: Sequence[str], timeline: Timeline, flagged: Sequence[str]) -> DataFrame:
+    """Number the rows, and give each the nearest known values to the left and right of its block."""
     keys = timeline.keys
-    inside, across = blocks.inside_block(keys, timeline.time), blocks.across_blocks(keys)
-    rows = blocks.into_blocks(df, keys, blocks.time_block(timeline.time))
-    rows = rows.withColumn(_ROW, F.row_number().over(inside))
+    rows = into_blocks(df, keys, time_block(timeline.time))
+    rows = rows.withColumn("_row", F.row_number().over(inside_block(keys, timeline.time)))
 
+    forwards = across_blocks(keys)
+    backwards = forwards.orderBy(F.desc(BLOCK))
     summary = {"_rows": F.count("*")} | {f"has_{name}": F.count(name) > 0 for name in flagged}
-    ends = {}
-    for name in cols:
-        known_row = F.when(F.col(name).isNotNull(), F.col(_ROW))
-        for end, row_of, value_of in ((f"_first_{name}", F.min, F.min_by), (f"_last_{name}", F.max, F.max_by)):
-            summary |= {f"{end}_row": row_of(known_row), end: value_of(name, known_row)}
-            anchor = F.struct((F.col("_offset") + F.col(f"{end}_row")).alias("row"), F.col(end).alias("value"))
-            ends[end] = F.when(F.col(end).isNotNull(), anchor)
-
-    flags = {f"has_{name}": F.max(f"has_{name}").over(blocks.entire(across)) for name in flagged}
-    context = (
-        rows.groupBy(*keys, blocks.BLOCK)
+    context = {f"has_{name}": F.max(f"has_{name}").over(entire(forwards)) for name in flagged}
+    for side, extreme, others in (("left", "max", earlier(forwards)), ("right", "min", earlier(backwards))):
+        for name in cols:
+            value, row = f"_{side}_{name}", f"_{side}_row_{name}"
+            summary[value] = F.expr(f"{extreme}_by(`{name}`, {_row_if_known(name)})")
+            summary[row] = F.expr(f"{extreme}({_row_if_known(name)})")
+            context |= {value: _latest(f"`{value}`", others), row: _latest(f"_offset + `{row}`", others)}
+    blocks = (
+        rows.groupBy(*keys, BLOCK)
         .agg(*named(summary))
-        .withColumn("_offset", or_zero(F.sum("_rows").over(blocks.earlier(across))))
-        .withColumns(ends)
-        .select(*keys, blocks.BLOCK, "_offset", *named(_surrounding(cols, across, "_last_", "_first_") | flags))
-    )
-    nearby = _surrounding(cols, inside, "_at_", "_at_")
-    return (
-        blocks.join_context(rows, context, keys)
-        .withColumn(_ROW, F.col("_offset") + F.col(_ROW))
-        .withColumns({f"_at_{name}": _anchor(name) for name in cols})
-        .withColumns({name: F.coalesce(anchor, name) for name, anchor in nearby.items()})
+        .withColumn("_offset", or_zero(F.sum("_rows").over(earlier(forwards))))
+        .select(*keys, BLOCK, "_offset", *named(context))
     )
+    return join_context(rows, blocks, keys).withColumn("_row", F.expr("_offset + _row"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.columns import ColumnLike, named, stacked
+from isotherm.functions.columns import ColumnLike, stacked
 from isotherm.functions.times import PERIOD_START_HOURS, date_of, is_daytime, snapshot_cutoff
+from isotherm.operators.blocks import so_far
+from isotherm.operators.resample import by_date
 from isotherm.schema import DAILY, HOURLY, Timeline
 from isotherm.session import BROADCAST_ROWS, setting
 
@@ -47,31 +49,49 @@ def station_links(stations: DataFrame, sides: Sequence[str]) -> DataFrame:
     )
 
 
-def lend_to_mains(df: DataFrame, links: DataFrame) -> DataFrame:
-    """Copy each station's hours to every main station that it serves, which becomes their ``station_id``."""
-    linked = join_dimension(df, links, ["station_id"], spread_by="obs_time")
+def lend_to_mains(df: DataFrame, links: DataFrame, time: str = "obs_time") -> DataFrame:
+    """Copy each station's rows to every main station that it serves, which becomes their ``station_id``."""
+    linked = join_dimension(df, links, ["station_id"], spread_by=time)
     return linked.withColumn("station_id", F.col("main_id")).drop("main_id")
 
 
 def align_stations(
-    lent: DataFrame,
+    hours: DataFrame,
+    stations: DataFrame,
     main_cols: Sequence[str],
     neighbor_cols: Sequence[str],
     sides: Sequence[str],
-    extra: Mapping[str, Column] | None = None,
+    by_station: bool = False,
 ) -> DataFrame:
-    """Widen the rows of :func:`lend_to_mains` to one per main station and hour at which any side has one.
+    """One row per main station and hour at which it or a neighbour has one, with ``<col>_<side>`` for neighbours.
 
-    Neighbours' columns are named ``<col>_<side>``. One aggregation stands in for an outer join per
-    side; ``extra`` names further aggregates over the sides of an hour.
+    This stands in for an outer join per side. Hours travel as one row per date, which keeps the
+    shuffles small, and dates are spread before they are copied, so that a neighbour of many stations
+    doesn't weigh on one task. With ``by_station``, the result is partitioned for windows over its series.
     """
-
-    def of_side(side: str, cols: Sequence[str], suffix: str) -> list[Column]:
-        here = F.col("side") == side
-        return [F.max(F.when(here, F.col(col))).alias(col + suffix) for col in cols]
-
-    neighbors = [value for side in sides for value in of_side(side, neighbor_cols, f"_{side}")]
-    return lent.groupBy(*HOURLY.columns).agg(*of_side(MAIN, main_cols, ""), *neighbors, *named(extra or {}))
+    hour = F.struct("obs_time", *dict.fromkeys([*main_cols, *neighbor_cols]))
+    dates = by_date(hours, {"hours": F.collect_list(hour)}).repartition(*DAILY.columns)
+    lent = lend_to_mains(dates, station_links(stations, sides), "obs_date")
+    if by_station:
+        lent = lent.repartition("station_id")
+
+    members = (MAIN, *sides)
+    all_times = ", ".join(f"coalesce({side}_times, array())" for side in members)
+    return (
+        lent.groupBy(*DAILY.columns)
+        .agg(*[F.expr(f"first(if(side = '{side}', hours, null), true) as {side}") for side in members])
+        .selectExpr("*", *[f"{side}.obs_time as {side}_times" for side in members])
+        .selectExpr("*", f"explode(sort_array(array_distinct(concat({all_times})))) as obs_time")
+        .selectExpr(
+            *HOURLY.columns,
+            *[f"get({side}, int(array_position({side}_times, obs_time)) - 1) as {side}" for side in members],
+        )
+        .selectExpr(
+            *HOURLY.columns,
+            *[f"{MAIN}.`{col}`" for col in main_cols],
+            *[f"{side}.`{col}` as `{col}_{side}`" for side in sides for col in neighbor_cols],
+        )
+    )
 
 
 def join_target(
@@ -119,11 +139,10 @@ def join_snapshot(df: DataFrame, cols: Sequence[str], lead_hours: int = 3, timel
     This as-of join needs no second copy of the series: the latest day and night cut-offs are carried forward.
     """
     time = F.col(timeline.time)
-    so_far = timeline.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def latest(period: str) -> Column:
         is_cutoff = F.hour(time) == (PERIOD_START_HOURS[period] - lead_hours) % 24
-        return F.last(F.when(is_cutoff, F.struct(time, *cols)), ignorenulls=True).over(so_far)
+        return F.last(F.when(is_cutoff, F.struct(time, *cols)), ignorenulls=True).over(so_far(timeline.ordered))
 
     snapshot = F.when(is_daytime(time), latest("day")).otherwise(latest("night"))
     found = F.col("_snapshot")[timeline.time] == F.col("cutoff_time")
@@ -134,6 +153,11 @@ def join_snapshot(df: DataFrame, cols: Sequence[str], lead_hours: int = 3, timel
     )
 
 
+def referenced_rows(df: DataFrame, refs: DataFrame, timeline: Timeline = HOURLY) -> DataFrame:
+    """The rows whose series and time occur in ``refs``."""
+    return df.join(refs.select(*timeline.columns).distinct(), timeline.columns, "left_semi")
+
+
 def align_forecast(actual: DataFrame, predicted: DataFrame, timeline: Timeline) -> DataFrame:
     """Pair forecasts with the observation of their series and time, and drop incomplete pairs."""
     return predicted.dropna().join(actual.dropna(), timeline.columns)

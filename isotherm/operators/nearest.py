@@ -9,6 +9,8 @@ station, or next to a dense cluster, therefore costs about as much as any other.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,8 +34,8 @@ _AXES = ("x", "y", "z")
 _BOX = tuple(f"{axis}_{end}" for axis in _AXES for end in ("min", "max"))
 
 # Allowances for rounding: of cell bounds in Earth radii, and the decimals of a kilometre that decide a tie.
-_BOUND_SLACK = 1e-11
-_TIE_DECIMALS = 8
+_WITHIN_REACH = "near <= reach + 1e-11"
+_TIE_DECIMALS = 9
 
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -57,6 +59,7 @@ def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 4, key: st
         _located(points, key)
         .repartition(points.sparkSession.sparkContext.defaultParallelism, key)
         .withColumn("cell", F.explode(F.lit(_OCTANTS).cast("array<bigint>")))
+        .withColumns({"reach": F.lit(math.inf), **dict.fromkeys(("size", "near", "far"), F.lit(None))})
     )
     for level in levels:
         search = _descend(search, cells.where(F.col("bits") == level.bits), level.cells, key)
@@ -80,11 +83,10 @@ def _located(df: DataFrame, key: str) -> DataFrame:
 
 def _cell(bits: int) -> Column:
     """A cell's number: a leading 1 that tells levels apart, then its index along each axis."""
-    side = 2**bits
-    number = F.lit(1).cast("long")
+    side, number = 2**bits, "1L"
     for axis in _AXES:
-        number = number * side + F.least(F.floor((F.col(axis) + 1) * (side / 2)), F.lit(side - 1))
-    return number
+        number = f"({number}) * {side} + least(floor(({axis} + 1) * {side // 2}), {side - 1})"
+    return F.expr(number)
 
 
 def _memberships(stations: DataFrame, k: int) -> DataFrame:
@@ -111,19 +113,12 @@ def _reachable_cells(memberships: DataFrame) -> DataFrame:
 def _descend(search: DataFrame, cells: DataFrame, n_cells: int, key: str) -> DataFrame:
     """Replace each divided cell by its children, with the least and greatest distance to their boxes."""
     children = cells.select(*named({"cell": "parent", "child": "cell", "child_size": "size"}), *_BOX)
-    near, far = F.lit(0.0), F.lit(0.0)
-    for axis in _AXES:
-        below, above = F.col(f"{axis}_min") - F.col(axis), F.col(axis) - F.col(f"{axis}_max")
-        near += F.greatest(below, above, F.lit(0.0)) ** 2
-        far += F.least(below, above) ** 2
-    entered = {"cell": F.col("child"), "size": F.col("child_size"), "near": F.sqrt(near), "far": F.sqrt(far)}
-    if "reach" not in search.columns:
-        joined = join_dimension(search, children, ["cell"], key, rows=n_cells)
-        return joined.select(key, "lat", "lon", *_AXES, *named(entered))
-    is_leaf = F.col("child").isNull()
-    current = {name: F.when(is_leaf, F.col(name)).otherwise(value) for name, value in entered.items()}
+    near = _length(f"greatest({axis}_min - {axis}, {axis} - {axis}_max, 0)" for axis in _AXES)
+    far = _length(f"greatest({axis} - {axis}_min, {axis}_max - {axis})" for axis in _AXES)
+    entered = {"cell": "child", "size": "child_size", "near": near, "far": far}
+    current = [f"if(child is null, {name}, {value}) as {name}" for name, value in entered.items()]
     joined = join_dimension(search, children, ["cell"], key, "left", n_cells)
-    return joined.select(key, "lat", "lon", *_AXES, "reach", *named(current)).where(_within_reach())
+    return joined.selectExpr(key, "lat", "lon", *_AXES, "reach", *current).where(_WITHIN_REACH)
 
 
 def _prune(search: DataFrame, k: int, key: str) -> DataFrame:
@@ -131,9 +126,9 @@ def _prune(search: DataFrame, k: int, key: str) -> DataFrame:
     by_distance = entire(Window.partitionBy(key).orderBy("far"))
     one_full_cell = F.min(F.when(F.col("size") >= k, F.col("far"))).over(by_distance)
     k_cells = F.nth_value("far", k).over(by_distance)
-    reach = F.least(one_full_cell, k_cells, F.lit(float("inf")))
-    return search.withColumn("reach", reach).where(_within_reach())
+    reach = F.least(one_full_cell, k_cells, F.lit(math.inf))
+    return search.withColumn("reach", reach).where(_WITHIN_REACH)
 
 
-def _within_reach() -> Column:
-    return F.col("near") <= F.col("reach") + _BOUND_SLACK
+def _length(components: Iterable[str]) -> str:
+    return "sqrt(" + " + ".join(f"{component} * {component}" for component in components) + ")"

@@ -9,14 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
-from isotherm.functions.times import (
-    PERIOD_START_HOURS,
-    bucket_start,
-    date_of,
-    half_day_start,
-    in_hours,
-    is_daytime,
-)
+from isotherm.functions.times import PERIOD_START_HOURS, bucket_start, date_of, half_day_start, in_hours, is_daytime
 from isotherm.functions.weather import or_zero
 from isotherm.operators.grids import add_missing_steps
 from isotherm.schema import READINGS, Timeline

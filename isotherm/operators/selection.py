@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from isotherm.functions.columns import ColumnLike, column, named
+from isotherm.functions.columns import ColumnLike, column
 from isotherm.functions.times import date_of, in_hours, moment, shift_time
+from isotherm.operators.skew import by_size
 from isotherm.schema import DAY, HOURLY, READINGS, Timeline
 
 # A decimal number with an optional sign and exponent.
@@ -89,29 +90,14 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropna(subset=subset)
 
 
-def dedupe_times(
-    df: DataFrame,
-    cols: Iterable[str],
-    order_by: ColumnLike = "seq",
-    timeline: Timeline = READINGS,
-    keep_last: bool = False,
-    extra: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Keep ``cols`` of one row per series and time: the first by ``order_by``, or the last.
-
-    Rows that tie in ``order_by`` must be copies of each other. This is an aggregation and not a
-    window, so a time that was sent a million times shrinks to one row per task before the shuffle.
-    ``extra`` names further aggregates over all versions of a time.
-    """
-    pick = F.max_by if keep_last else F.min_by
-    kept = {name: pick(name, order_by) for name in cols}
-    return df.groupBy(*timeline.columns).agg(*named(kept | dict(extra or {})))
-
-
 def sort_by_time(df: DataFrame, timeline: Timeline = READINGS, then_by: Sequence[str] = ()) -> DataFrame:
-    """Order by series and time for output. Ranges of a long series go to consecutive partitions."""
+    """Put each series in time order for output: in one partition, or if it is heavy in consecutive ones."""
     order = [*timeline.columns, *then_by]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def spread(rows: DataFrame, sized: Timeline) -> DataFrame:
+        return rows.repartition(*sized.keys) if sized.bounded else rows.repartitionByRange(*order)
+
+    return by_size(df, timeline, spread).sortWithinPartitions(*order)
 
 
 def head_tail(df: DataFrame, n: int, timeline: Timeline = HOURLY, from_end: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """Lags, differences and rolling statistics.
 
 Offsets count rows unless a ``step`` is given. A rolling statistic is null unless every value of its
-frame is known. For series off the hourly grid, wrap these in :func:`isotherm.operators.blocks.in_chunks`.
+frame is known. For unbounded series, wrap these in :func:`isotherm.operators.blocks.in_chunks`.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnLike, column
 from isotherm.functions.times import as_time, date_of, shift_time
-from isotherm.functions.weather import threshold_flag
-from isotherm.operators.blocks import earlier, entire
+from isotherm.functions.weather import or_zero, threshold_flag
+from isotherm.operators.blocks import earlier, entire, so_far
 from isotherm.schema import HOURLY, Timeline
 
 
@@ -91,8 +91,19 @@ def rolling_stats(
 
 
 def rolling_mean_centered(df: DataFrame, col: str, n: int, timeline: Timeline = HOURLY) -> DataFrame:
-    """Add ``centred_<n>``. An even frame reaches one row further back than ahead."""
-    return df.withColumn(f"centred_{n}", rolling(F.avg, col, -(n // 2), (n - 1) // 2, timeline))
+    """Add ``centred_<n>``. An even frame reaches one row further back than ahead.
+
+    Such frames are wide, and Spark would add each up afresh. A difference of running totals doesn't.
+    """
+    totals = {"sum": F.sum(col), "count": F.count(col)}
+    running = {f"_{name}_through": total.over(so_far(timeline.ordered)) for name, total in totals.items()}
+    running |= {f"_{name}_before": or_zero(total.over(earlier(timeline.ordered))) for name, total in totals.items()}
+
+    def in_frame(name: str) -> Column:
+        return shifted(f"_{name}_through", (n - 1) // 2, timeline) - shifted(f"_{name}_before", -(n // 2), timeline)
+
+    mean = F.when(in_frame("count") == n, in_frame("sum") / n)
+    return df.withColumns(running).withColumn(f"centred_{n}", mean).drop(*running)
 
 
 def rolling_mean_ahead(df: DataFrame, col: str, n: int, timeline: Timeline = HOURLY) -> DataFrame:

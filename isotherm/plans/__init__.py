@@ -1,6 +1,6 @@
 """The jobs: functions of ``(spark, input_dir)`` that read the input tables and return a DataFrame.
 
 A job that also writes tables or reports takes an ``output_dir`` and puts them in a folder of its own
-name there. The other jobs are lazy and write nothing. The files in ``sql/`` state what jobs return
-a second time, in plain SQL, and the tests hold each job to its statement.
+name there. The other jobs leave it to the caller to write their result. The files in ``sql/`` state what
+jobs return a second time, in plain SQL, and the tests hold each job to its statement.
 """

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.datasets import exploration
 from isotherm.datasets.preparation import RAIN_START, whole_hours
-from isotherm.functions.columns import stacked
-from isotherm.functions.times import date_of, season
+from isotherm.functions.times import date_of, day_of_year
 from isotherm.operators import profiles, resample
+from isotherm.operators.dedupe import first_arrivals
+from isotherm.operators.joins import lookup_profile
 from isotherm.operators.selection import slice_time
-from isotherm.operators.windows import rolling_mean_ahead, rolling_mean_centered
-from isotherm.schema import DAILY, DAY, HOUR
+from isotherm.schema import DAILY, HOUR
 from isotherm.sources.tables import first_daily, first_hourly, read_table
 
 RESAMPLED_MEASURES = ("temp", "rhum", "wspd", "pres", "cldc")
@@ -39,19 +40,22 @@ def seasonal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.seasonal_profile(first_daily(spark, input_dir, ["temp"]), "temp")
 
 
+def temperature_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each day's temperature with the season taken out: less the station's mean for that day of the year."""
+    days = first_daily(spark, input_dir, ["temp"])
+    usual = profiles.seasonal_profile(days, "temp").select("station_id", "day_of_year", "temp_mean")
+    found = lookup_profile(days, usual, {"day_of_year": day_of_year("obs_date")}, DAILY)
+    return found.withColumn("anomaly", F.col("temp") - F.col("temp_mean"))
+
+
 def temperature_moving_means(spark: SparkSession, input_dir: str) -> DataFrame:
     """The climate trend as a centred yearly mean, beside the mean of the week ahead."""
-    return (
-        first_daily(spark, input_dir, ["temp"])
-        .transform(rolling_mean_centered, "temp", 365, DAILY)
-        .transform(rolling_mean_ahead, "temp", 7, DAILY)
-    )
+    return exploration.temperature_moving_means(first_daily(spark, input_dir, ["temp"]))
 
 
 def monthly_temperature_box(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of the daily temperature in each month."""
-    days = first_daily(spark, input_dir, ["temp"]).withColumn("month", F.month("obs_date"))
-    return profiles.box_stats(days, "temp", ["month"])
+    return exploration.monthly_temperature_box(first_daily(spark, input_dir, ["temp"]))
 
 
 def approx_temperature_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,33 +66,21 @@ def approx_temperature_quartiles(spark: SparkSession, input_dir: str) -> DataFra
 
 def diurnal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each station's mean temperature through the day, for every month and its season."""
-    profile = profiles.diurnal_profile(first_hourly(spark, input_dir, ["temp"]), "temp")
-    return profile.select("station_id", "month", "hour", season("month").alias("season"), "n", "temp_mean")
+    return exploration.diurnal_profile(first_hourly(spark, input_dir, ["temp"]))
 
 
 def hour_month_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each station's mean temperature with a row per hour and a column per month, as for a heat map."""
-    profile = diurnal_profile(spark, input_dir)
-    return profiles.pivot_profile(profile, "temp_mean", ["station_id", "hour"], "month", range(1, 13))
+    return exploration.hour_month_matrix(first_hourly(spark, input_dir, ["temp"]))
 
 
 def rain_climatology(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much and how often it rains at each station, by month and by hour of the day."""
-    hours = whole_hours(read_table(spark, input_dir, "hourly_readings"), RAIN_START, ["prcp"])
-    slots = {"month": {"slot": F.month(date_of("obs_time"))}, "hour": {"slot": F.hour("obs_time")}}
-    return (
-        hours.select("station_id", stacked("dimension", slots), "prcp")
-        .transform(profiles.event_frequency, "prcp", ["station_id", "dimension", "slot"])
-        .withColumnsRenamed({"n_rows": "n_hours", "total": "prcp_total", "event_pct": "wet_pct"})
-        .drop("null_pct")
-    )
+    readings = read_table(spark, input_dir, "hourly_readings")
+    return exploration.rain_climatology(whole_hours(readings, RAIN_START, ["prcp"]))
 
 
 def daily_rain_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each station's rain per day since it was regularly recorded, and its centred 30-day mean."""
-    return (
-        slice_time(first_hourly(spark, input_dir, ["prcp"]), RAIN_START)
-        .transform(resample.resample_agg, DAY, {}, {"prcp_sum": F.sum("prcp")})
-        .select("station_id", date_of("obs_time").alias("obs_date"), "prcp_sum")
-        .transform(rolling_mean_centered, "prcp_sum", 30, DAILY)
-    )
+    readings = slice_time(read_table(spark, input_dir, "hourly_readings"), RAIN_START)
+    return exploration.daily_rain_trend(first_arrivals(readings, ["prcp"]))

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.datasets import preparation, rain, regressors, snapshots, summaries, targets
-from isotherm.datasets.snapshots import DAY_HOUR, NIGHT_HOUR
+from isotherm.datasets.snapshots import CORE_MEASURES, DAY_HOUR, NIGHT_HOUR
+from isotherm.operators.selection import slice_time
 from isotherm.operators.splits import split_both_ways, split_last_rows
+from isotherm.operators.windows import recent_event_flag, rolling_stats
 from isotherm.plans.preparation import filled_hours
-from isotherm.schema import DAILY, HOUR, READINGS, SIDES
+from isotherm.schema import DAILY, HOUR, HOURLY, NEIGHBOR_MEASURES, READINGS, SIDES
 from isotherm.sources.tables import first_daily, read_table
 
 
@@ -52,7 +54,7 @@ def spatial_features(
 ) -> DataFrame:
     """Sixteen features that compare a main station with its neighbours before each day and night."""
     hours = {"day": day_hour, "night": night_hour}
-    return snapshots.spatial_features(_combined(spark, input_dir), hours, sides, aligned)
+    return snapshots.spatial_features(_combined(spark, input_dir, [*CORE_MEASURES, "wdir"]), hours, sides, aligned)
 
 
 def evening_features(spark: SparkSession, input_dir: str, lags: bool = False) -> DataFrame:
@@ -67,7 +69,14 @@ def rain_daily_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rain_snapshot_features(spark: SparkSession, input_dir: str, aligned: bool = False) -> DataFrame:
     """Twenty features of a main station's late evening and its neighbours, and whether it rains next day."""
-    return rain.rain_snapshot_features(_combined(spark, input_dir), aligned=aligned)
+    panel = _combined(spark, input_dir, NEIGHBOR_MEASURES, preparation.RAIN_START)
+    return rain.rain_snapshot_features(panel, aligned=aligned)
+
+
+def recent_weather(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the hours before each filled hour were like: temperature statistics, and whether it rained."""
+    hours = filled_hours(spark, input_dir).select(*HOURLY.columns, "temp", "prcp")
+    return recent_event_flag(rolling_stats(hours, "temp", [6, 24], prior=True), "prcp", rain.RECENT_RAIN_HOURS)
 
 
 def daily_summary_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -125,11 +134,12 @@ def _cleaned(spark: SparkSession, input_dir: str) -> DataFrame:
     return preparation.clean_hourly(read_table(spark, input_dir, "hourly_readings"))
 
 
-def _combined(spark: SparkSession, input_dir: str) -> DataFrame:
-    readings, stations = read_table(spark, input_dir, "hourly_readings"), read_table(spark, input_dir, "stations")
-    return preparation.combined_panel(readings, stations)
+def _combined(spark: SparkSession, input_dir: str, measures: Sequence[str], start: str | None = None) -> DataFrame:
+    """Just that part of the combined table which a dataset reads."""
+    filled = slice_time(filled_hours(spark, input_dir), start).select(*HOURLY.columns, *measures)
+    return preparation.combined_panel(filled, read_table(spark, input_dir, "stations"))
 
 
 def _clean_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    readings, stations = read_table(spark, input_dir, "hourly_readings"), read_table(spark, input_dir, "stations")
-    return preparation.clean_panel(preparation.bridged_panel(readings, stations))
+    hours = preparation.whole_hours(read_table(spark, input_dir, "hourly_readings"), preparation.ARCHIVE_START)
+    return preparation.clean_panel(hours, read_table(spark, input_dir, "stations"))

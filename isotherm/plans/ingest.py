@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.times import as_time
 from isotherm.functions.weather import or_zero
+from isotherm.operators.dedupe import first_arrivals_with_versions
 from isotherm.operators.joins import station_links
-from isotherm.operators.selection import dedupe_times
 from isotherm.schema import DAILY, DAILY_MEASURES, HOURLY_MEASURES, READINGS, SIDES
 from isotherm.session import run_together
 from isotherm.sources import station_files
@@ -30,9 +30,7 @@ _GRAINS = {
 
 def first_hourly_readings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first arrival for each station and time, with the number of versions that arrived."""
-    versions = {"seq": F.min("seq"), "n_versions": F.count_distinct("seq")}
-    firsts = dedupe_times(read_table(spark, input_dir, "hourly_readings"), HOURLY_MEASURES, extra=versions)
-    return firsts.select(*READINGS.columns, *versions, *HOURLY_MEASURES)
+    return first_arrivals_with_versions(read_table(spark, input_dir, "hourly_readings"), HOURLY_MEASURES)
 
 
 def export_station_archive(

@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isotherm.datasets import preparation, targets
+from isotherm.operators.grids import regularize
 from isotherm.operators.joins import station_links
 from isotherm.operators.profiles import null_profile
 from isotherm.operators.selection import select_features, slice_time
-from isotherm.schema import DAILY_MEASURES, HOURLY, HOURLY_MEASURES
-from isotherm.sources.outputs import Workspace, materialize
-from isotherm.sources.tables import read_table
+from isotherm.schema import DAILY, DAILY_MEASURES, DAY, HOURLY, HOURLY_MEASURES
+from isotherm.sources.outputs import Workspace
+from isotherm.sources.tables import first_daily, read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,11 @@ def filled_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     return preparation.filled_hours(read_table(spark, input_dir, "hourly_readings"))
 
 
+def regular_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The daily archive with a row for every date in each station's span; added dates hold nulls."""
+    return regularize(first_daily(spark, input_dir), DAY, DAILY)
+
+
 def combined_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put each main station's filled hours beside its four neighbours', and write ``combined`` and ``rain``.
 
@@ -30,10 +35,9 @@ def combined_panel(spark: SparkSession, input_dir: str, output_dir: str | None =
     show gaps and nulls before and after filling, and the nulls that aligning brings in.
     """
     workspace = Workspace(spark, "combined_panel", output_dir)
-    readings, stations = read_table(spark, input_dir, "hourly_readings"), read_table(spark, input_dir, "stations")
-    panel = workspace.write(
-        "combined", preparation.combined_panel(readings, stations), filling=preparation.filling_audit(readings)
-    )
+    hours = preparation.whole_hours(read_table(spark, input_dir, "hourly_readings"), preparation.GRID_START)
+    panel = preparation.combined_panel(preparation.fill_grid(hours), read_table(spark, input_dir, "stations"))
+    panel = workspace.write("combined", panel, filling=preparation.filling_audit(hours))
     nulls = null_profile(panel, select_features(panel).columns, ["station_id"])
     workspace.write("rain", slice_time(panel, preparation.RAIN_START), nulls_after_aligning=nulls)
     return panel
@@ -41,8 +45,7 @@ def combined_panel(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def enriched_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the combined table with cycles and gradients added, and return those beside temp and pres."""
-    readings, stations = read_table(spark, input_dir, "hourly_readings"), read_table(spark, input_dir, "stations")
-    panel = preparation.combined_panel(readings, stations)
+    panel = preparation.combined_panel(filled_hours(spark, input_dir), read_table(spark, input_dir, "stations"))
     enriched = Workspace(spark, "enriched_panel", output_dir).write("enriched", preparation.enriched_panel(panel))
     return enriched.select(*HOURLY.columns, "temp", "pres", *enriched.drop(*panel.columns).columns)
 
@@ -72,20 +75,12 @@ def clean_daily_history(spark: SparkSession, input_dir: str, output_dir: str | N
 def clean_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hours in which a main station and three neighbours lack nothing once short gaps are bridged."""
     workspace = Workspace(spark, "clean_panel", output_dir)
-    readings, stations = read_table(spark, input_dir, "hourly_readings"), read_table(spark, input_dir, "stations")
-    bridged = materialize(preparation.bridged_panel(readings, stations))
-    reporting = preparation.whole_hours(readings, preparation.ARCHIVE_START).select("station_id").distinct()
-    panel = workspace.write(
-        "panel",
-        preparation.clean_panel(bridged),
-        dropped_hours=bridged.groupBy("station_id").agg(
-            F.count("*").alias("n_hours"), F.count_if(~F.col("is_complete")).alias("n_dropped")
-        ),
-        stations_without_readings=station_links(stations, preparation.CLEAN_PANEL_SIDES)
-        .select("station_id")
-        .distinct()
-        .join(reporting, "station_id", "left_anti"),
-    )
-    if silent := workspace.reports["stations_without_readings"].count():
-        log.warning("%d stations of the panel have no readings; see the reports in %s", silent, workspace.folder)
+    hours = preparation.whole_hours(read_table(spark, input_dir, "hourly_readings"), preparation.ARCHIVE_START)
+    stations = read_table(spark, input_dir, "stations")
+    members = station_links(stations, preparation.CLEAN_PANEL_SIDES).select("station_id").distinct()
+    silent = members.join(hours.select("station_id").distinct(), "station_id", "left_anti")
+    panel = workspace.write("panel", preparation.clean_panel(hours, stations), stations_without_readings=silent)
+    workspace.report(dropped_hours=preparation.dropped_hours(hours, stations, panel))
+    if n_silent := workspace.reports["stations_without_readings"].count():
+        log.warning("stations of the panel without readings: %d; see %s", n_silent, workspace.path("reports"))
     return panel

@@ -3,25 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from isotherm.functions.times import date_of
-from isotherm.operators import grids, profiles
-from isotherm.operators.selection import labelled_union
-from isotherm.schema import DAILY, DAILY_MEASURES, DAY, HOUR, HOURLY_MEASURES, READINGS
+from isotherm.datasets import exploration
+from isotherm.datasets.preparation import whole_hours
+from isotherm.operators import grids
+from isotherm.schema import DAILY, DAY
 from isotherm.sources.tables import first_daily, first_hourly, read_table
 
-# The years before and after rain came to be recorded regularly.
-RAIN_ERAS = {"2019-2022": (2019, 2022), "2023-2025": (2023, 2025)}
-
 
 def gap_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each station's span, missing steps, off-grid times and longest gap, in both archives."""
-    reports = {
-        "hourly": grids.gap_report(read_table(spark, input_dir, "hourly_readings"), HOUR, READINGS),
-        "daily": grids.gap_report(read_table(spark, input_dir, "daily_readings"), DAY, DAILY),
-    }
-    return labelled_union(reports, "grain")
+    hourly, daily = read_table(spark, input_dir, "hourly_readings"), read_table(spark, input_dir, "daily_readings")
+    return exploration.gap_report(hourly, daily)
 
 
 def gap_list(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -34,38 +27,31 @@ def grid_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     return grids.grid_mismatches(read_table(spark, input_dir, "hourly_readings"))
 
 
+def missing_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The dates within a station's span that the daily archive lacks."""
+    return grids.missing_times(read_table(spark, input_dir, "daily_readings"), DAY, DAILY)
+
+
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each measure a station lacks in each archive, and when it first recorded it."""
-    reports = {
-        grain: profiles.null_profile(rows, measures, ["station_id"], time)
-        for grain, (rows, measures, time) in _archives(spark, input_dir).items()
-    }
-    return labelled_union(reports, "grain")
+    return exploration.null_profile(first_hourly(spark, input_dir), first_daily(spark, input_dir))
 
 
 def null_profile_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each measure a station lacks year by year, which shows from when it can be trusted."""
-    reports = {
-        grain: profiles.null_profile(rows.withColumn("year", F.year(date_of(time))), measures, ["station_id", "year"])
-        for grain, (rows, measures, time) in _archives(spark, input_dir).items()
-    }
-    return labelled_union(reports, "grain")
+    return exploration.null_profile(first_hourly(spark, input_dir), first_daily(spark, input_dir), by_year=True)
 
 
 def code_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cloud-cover and condition codes that each station has ever sent."""
-    readings = read_table(spark, input_dir, "hourly_readings")
-    return profiles.distinct_values(readings, ["cldc", "coco"], ["station_id"])
+    return exploration.code_inventory(read_table(spark, input_dir, "hourly_readings"))
 
 
 def wet_day_share(spark: SparkSession, input_dir: str) -> DataFrame:
     """Wet days beside days without a rain record, by year and era, to judge whether missing means dry."""
-    shares = profiles.event_ratio_by_range(first_daily(spark, input_dir, ["prcp"]), "prcp", RAIN_ERAS)
-    return shares.withColumnsRenamed({"n_rows": "n_days", "event_pct": "wet_pct"}).drop("total")
+    return exploration.wet_day_share(first_daily(spark, input_dir, ["prcp"]))
 
 
-def _archives(spark: SparkSession, input_dir: str) -> dict[str, tuple[DataFrame, tuple[str, ...], str]]:
-    return {
-        "hourly": (first_hourly(spark, input_dir), HOURLY_MEASURES, READINGS.time),
-        "daily": (first_daily(spark, input_dir), DAILY_MEASURES, DAILY.time),
-    }
+def wet_hour_share(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Wet hours beside hours without a rain record, by year, which shows when rain came to be recorded."""
+    return exploration.wet_hour_share(whole_hours(read_table(spark, input_dir, "hourly_readings"), None, ["prcp"]))

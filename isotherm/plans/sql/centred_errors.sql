@@ -3,6 +3,7 @@
 SELECT
     model,
     station_id,
+    obs_time,
     error,
     row_number() OVER (series ORDER BY obs_time) AS place,
     count(*) OVER series AS n,

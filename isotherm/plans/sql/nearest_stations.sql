@@ -12,7 +12,7 @@ WITH distances AS (
 )
 SELECT
     site_id,
-    (row_number() OVER (PARTITION BY site_id ORDER BY round(distance_km, 8), station_id))::INT AS nearness,
+    (row_number() OVER (PARTITION BY site_id ORDER BY round(distance_km, 9), station_id))::INT AS nearness,
     station_id,
     distance_km
 FROM distances

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import __version__
-from isotherm.datasets import preparation, rain, regressors, snapshots, targets
+from isotherm.datasets import exploration, preparation, rain, regressors, snapshots, targets
+from isotherm.datasets.preparation import RAIN_START
 from isotherm.evaluation.classification import compare_classifiers
 from isotherm.evaluation.regression import mae_by_month, regression_metrics
 from isotherm.functions.columns import stacked
@@ -21,37 +22,37 @@ from isotherm.models import baselines, presets
 from isotherm.models.sarimax import sarimax_fit
 from isotherm.models.studies import half_day_predictions, half_day_rows, period_trials, rain_trial
 from isotherm.models.trials import all_predictions
-from isotherm.operators.profiles import class_balance
+from isotherm.operators.grids import grid_mismatches
+from isotherm.operators.profiles import class_balance, seasonal_profile
 from isotherm.operators.selection import labelled_union, slice_time
 from isotherm.operators.splits import is_training, split_last_rows
-from isotherm.plans import climate, quality
 from isotherm.plans.baselines import DAILY_BASELINES
 from isotherm.schema import DAILY, HALF_DAILY
 from isotherm.session import MAX_BOOSTED_TREES, MAX_FOREST_TREES, run_together, setting
 from isotherm.sources import storage
-from isotherm.sources.outputs import Workspace
-from isotherm.sources.tables import read_table, table_path
-
-EXPLORATION_JOBS = (
-    quality.gap_report,
-    quality.grid_mismatches,
-    quality.null_profile,
-    quality.null_profile_by_year,
-    quality.code_inventory,
-    quality.wet_day_share,
-    climate.seasonal_profile,
-    climate.temperature_moving_means,
-    climate.monthly_temperature_box,
-    climate.diurnal_profile,
-    climate.hour_month_matrix,
-    climate.rain_climatology,
-    climate.daily_rain_trend,
-)
+from isotherm.sources.outputs import Workspace, materialize
+from isotherm.sources.tables import first_daily, first_hourly, read_table, table_path
 
 
 def exploration_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every data-quality and climate table, and count the rows and stations of each as written."""
-    tables = {job.__name__: job(spark, input_dir) for job in EXPLORATION_JOBS}
+    raw_hourly, raw_daily = (read_table(spark, input_dir, name) for name in ("hourly_readings", "daily_readings"))
+    hourly, daily = materialize(first_hourly(spark, input_dir)), materialize(first_daily(spark, input_dir))
+    tables = {
+        "gap_report": exploration.gap_report(raw_hourly, raw_daily),
+        "grid_mismatches": grid_mismatches(raw_hourly),
+        "null_profile": exploration.null_profile(hourly, daily),
+        "null_profile_by_year": exploration.null_profile(hourly, daily, by_year=True),
+        "code_inventory": exploration.code_inventory(raw_hourly),
+        "wet_day_share": exploration.wet_day_share(daily),
+        "seasonal_profile": seasonal_profile(daily, "temp"),
+        "temperature_moving_means": exploration.temperature_moving_means(daily),
+        "monthly_temperature_box": exploration.monthly_temperature_box(daily),
+        "diurnal_profile": exploration.diurnal_profile(hourly),
+        "hour_month_matrix": exploration.hour_month_matrix(hourly),
+        "rain_climatology": exploration.rain_climatology(hourly),
+        "daily_rain_trend": exploration.daily_rain_trend(hourly),
+    }
     written = Workspace(spark, "exploration_report", output_dir).write_all(tables)
     counts = [F.count("*").alias("n_rows"), F.count_distinct("station_id").alias("n_stations")]
     return labelled_union({name: table.agg(*counts) for name, table in written.items()}, "table_name")
@@ -61,7 +62,7 @@ def temperature_study_run(spark: SparkSession, input_dir: str, output_dir: str |
     """Compare three baselines, three boosted models and the half-day ARMA model, by day and by night."""
     study = _Study(spark, "temperature_study_run", input_dir, output_dir)
     filled = study.stage("filled", lambda: preparation.filled_hours(study.readings))
-    combined = study.stage("combined", lambda: preparation.panel_of_filled(filled, study.stations))
+    combined = study.stage("combined", lambda: preparation.combined_panel(filled, study.stations))
 
     def boosted(dataset: DataFrame) -> DataFrame:
         return all_predictions(period_trials(dataset), "period")
@@ -96,8 +97,8 @@ def temperature_study_run(spark: SparkSession, input_dir: str, output_dir: str |
 def rain_study_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare four baselines and four classifiers of tomorrow's rain."""
     study = _Study(spark, "rain_study_run", input_dir, output_dir)
-    filled = study.stage("filled", lambda: slice_time(preparation.filled_hours(study.readings), preparation.RAIN_START))
-    panel = study.stage("rain", lambda: preparation.panel_of_filled(filled, study.stations))
+    filled = study.stage("filled", lambda: slice_time(preparation.filled_hours(study.readings), RAIN_START))
+    panel = study.stage("rain", lambda: preparation.combined_panel(filled, study.stations))
     datasets = study.stages(
         "features",
         {

@@ -20,14 +20,7 @@ from isotherm.models.base import Model
 from isotherm.models.linear import fit_least_squares, fit_ridge
 from isotherm.models.studies import period_trials
 from isotherm.models.trees import fit_boosted, fit_forest
-from isotherm.models.trials import (
-    Trial,
-    all_predictions,
-    all_rankings,
-    feature_names,
-    hold_out_rows,
-    hold_out_year,
-)
+from isotherm.models.trials import Trial, all_predictions, all_rankings, feature_names, hold_out_rows, hold_out_year
 from isotherm.operators.grids import series_extent
 from isotherm.operators.selection import head_tail, labelled_union
 from isotherm.plans import features
@@ -85,7 +78,11 @@ def boosted_next_day_forecast(
 
 def tree_feature_importance(spark: SparkSession, input_dir: str, k: int = 12) -> DataFrame:
     """The features that gain most in the day and night models of the snapshot, lag and spatial sets."""
-    builders = {"snapshot": features.snapshot_features, "lag": features.lag_features, "spatial": features.spatial_features}
+    builders = {
+        "snapshot": features.snapshot_features,
+        "lag": features.lag_features,
+        "spatial": features.spatial_features,
+    }
 
     def rankings(name: str) -> DataFrame:
         return all_rankings(period_trials(builders[name](spark, input_dir)), "period", k)

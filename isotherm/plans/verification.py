@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.datasets.verification import TEMP_FORECASTS, rain_pairs, temperature_pairs
 from isotherm.evaluation import classification, regression, residuals
 from isotherm.functions.times import date_of
+from isotherm.operators.selection import head_tail
 from isotherm.sources.tables import read_table
 
 SERIES = TEMP_FORECASTS.keys
@@ -40,6 +41,18 @@ def rolled_up_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return regression.rolled_up_metrics(forecast_errors(spark, input_dir), SERIES)
 
 
+def latest_forecasts(spark: SparkSession, input_dir: str, n: int = 120) -> DataFrame:
+    """The last ``n`` checked forecasts of each series beside the truth: the table behind a forecast chart."""
+    pairs = forecast_errors(spark, input_dir).select(*TEMP_FORECASTS.columns, "actual", "prediction")
+    return head_tail(pairs, n, TEMP_FORECASTS, from_end=True).drop("place")
+
+
+def standardized_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every forecast error in deviations from its series' mean, to show drift and outliers over time."""
+    standardized = residuals.standardized_residuals(forecast_errors(spark, input_dir), SERIES, "obs_time")
+    return standardized.select(*TEMP_FORECASTS.columns, "error", "z")
+
+
 def residual_autocorrelation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each forecast series' errors are white noise: autocorrelations and the Ljung-Box statistic."""
     return residuals.autocorrelation(forecast_errors(spark, input_dir), TEMP_FORECASTS)

@@ -27,14 +27,14 @@ SEED = 42
 class Timeline:
     """Names the columns that identify a series and order its rows.
 
-    A ``gridded`` series has at most one row per clock hour, so the calendar bounds its length
-    (8,784 rows a year) however much its station sends, and one task can safely sort it. Any other
-    series may be arbitrarily long: it has no window, and operators cut it into blocks instead.
+    A ``bounded`` series is known to fit one task: it has been counted, or it has at most one row
+    per clock hour, which is 8,784 rows a year however much its station sends. Any other series may
+    be arbitrarily long. It has no window, and operators cut it into blocks instead.
     """
 
     keys: tuple[str, ...] = ("station_id",)
     time: str = "obs_time"
-    gridded: bool = True
+    bounded: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -53,8 +53,8 @@ class Timeline:
 
     def grouped_by(self, *columns) -> WindowSpec:
         """A window over the rows of a series that agree in ``columns``."""
-        if not self.gridded:
-            raise ValueError("a series off the hourly grid may not fit one task; use operators.blocks")
+        if not self.bounded:
+            raise ValueError("an unbounded series may not fit one task; see operators.skew and operators.blocks")
         return Window.partitionBy(*self.keys, *columns)
 
     def per(self, *keys: str) -> Timeline:
@@ -63,10 +63,10 @@ class Timeline:
 
     def on_grid(self, time: str) -> Timeline:
         """The timeline of these series once they are aggregated to steps of an hour or more."""
-        return replace(self, time=time, gridded=True)
+        return replace(self, time=time, bounded=True)
 
 
-READINGS = Timeline(gridded=False)
+READINGS = Timeline(bounded=False)
 HOURLY = Timeline()
 HALF_DAILY = Timeline(time="period_start")
 DAILY = Timeline(time="obs_date")

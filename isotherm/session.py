@@ -20,20 +20,22 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 BROADCAST_ROWS = "spark.isotherm.broadcastRows"
+MAX_SERIES_ROWS = "spark.isotherm.maxSeriesRows"
 MAX_BOOSTED_TREES = "spark.isotherm.maxBoostedTrees"
 MAX_FOREST_TREES = "spark.isotherm.maxForestTrees"
 
-DEFAULTS = {BROADCAST_ROWS: 500_000, MAX_BOOSTED_TREES: 60, MAX_FOREST_TREES: 100}
+DEFAULTS = {BROADCAST_ROWS: 500_000, MAX_SERIES_ROWS: 500_000, MAX_BOOSTED_TREES: 60, MAX_FOREST_TREES: 100}
+
+# Recording the Python call site of every column expression triples the time to build a wide plan.
+_SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 _shared_folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("isotherm").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("isotherm").config(map={**_SESSION_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -69,7 +71,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     """A few rows, such as a model's weights, as a table that stays in the JVM and needs no Python worker."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def run_together(spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:

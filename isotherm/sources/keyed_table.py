@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators.selection import dedupe_times
+from isotherm.operators.dedupe import dedupe_times
 from isotherm.schema import Timeline
 from isotherm.sources import storage
 from isotherm.sources.outputs import write_series

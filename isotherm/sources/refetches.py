@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.selection import dedupe_times
+from isotherm.operators.dedupe import dedupe_times, first_arrivals
 from isotherm.schema import HOURLY_MEASURES
 from isotherm.sources.keyed_table import KeyedTable
 
@@ -15,7 +15,8 @@ _PROVENANCE = {"fetched_at": "timestamp_ntz", "refetch_id": "bigint"}
 def start_archive(archive: KeyedTable, readings: DataFrame) -> None:
     """Store the first arrival for each station and time, unless the archive already exists."""
     never_refetched = {name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}
-    archive.commit(0, dedupe_times(readings, HOURLY_MEASURES).withColumns(never_refetched))
+    if archive.next_commit() == 0:
+        archive.commit(0, first_arrivals(readings, HOURLY_MEASURES).withColumns(never_refetched))
 
 
 def apply_refetches(archive: KeyedTable, refetches: DataFrame) -> None:

@@ -50,7 +50,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.col("obs_time").isNull(), "unreadable time")
     )
     return (
-        _with_header(files)
+        _with_header(_spread(files))
         .select("file_name", "csv_text", F.size("header").alias("width"), F.array(*positions).alias("positions"))
         .select("file_name", "width", "positions", F.posexplode(F.split("csv_text", _LINE_END)).alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
@@ -106,6 +106,12 @@ def audit_files(files: DataFrame, stations: DataFrame) -> DataFrame:
     return audited.select("station_id", *named(findings))
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Text compresses so well that a scan may have fewer partitions than there are cores to parse it."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_name")
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", F.split(F.split("csv_text", _LINE_END, 2)[0], ","))
 

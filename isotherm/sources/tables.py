@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from isotherm.operators.selection import dedupe_times
+from isotherm.operators.dedupe import first_arrivals
 from isotherm.schema import DAILY, DAILY_MEASURES, HOURLY_MEASURES
 from isotherm.sources import storage
 
@@ -69,9 +69,9 @@ def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch
 
 def first_hourly(spark: SparkSession, input_dir: str, measures: Sequence[str] = HOURLY_MEASURES) -> DataFrame:
     """The first arrival for each station and time of the hourly archive."""
-    return dedupe_times(read_table(spark, input_dir, "hourly_readings"), measures)
+    return first_arrivals(read_table(spark, input_dir, "hourly_readings"), measures)
 
 
 def first_daily(spark: SparkSession, input_dir: str, measures: Sequence[str] = DAILY_MEASURES) -> DataFrame:
     """The first arrival for each station and date of the daily archive."""
-    return dedupe_times(read_table(spark, input_dir, "daily_readings"), measures, timeline=DAILY)
+    return first_arrivals(read_table(spark, input_dir, "daily_readings"), measures, DAILY)

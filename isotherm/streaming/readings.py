@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.columns import named
 from isotherm.functions.times import PERIOD_HOURS, add_seconds, half_day_start, on_the_hour, seconds_in
 from isotherm.functions.weather import spatial_gradients
-from isotherm.operators.joins import align_stations, join_dimension, lend_to_mains, station_links
+from isotherm.operators.joins import align_stations, join_dimension, lend_to_mains, referenced_rows, station_links
 from isotherm.operators.resample import half_day_agg, means, statistics
 from isotherm.operators.windows import rolling_stats, shifted
 from isotherm.schema import HALF_DAILY, HOUR, HOURLY, SIDES
@@ -35,7 +35,7 @@ class HalfDayMeans(LiveView):
 
     def inputs_of(self, keys: DataFrame, arrivals: DataFrame) -> DataFrame:
         periods = arrivals.withColumn("period_start", half_day_start("obs_time"))
-        return periods.join(keys, HALF_DAILY.columns, "left_semi").drop("period_start")
+        return referenced_rows(periods, keys, HALF_DAILY).drop("period_start")
 
 
 class RollingStats(LiveView):
@@ -60,7 +60,7 @@ class RollingStats(LiveView):
         return _hours_around(times, 0, ROLLING_HOURS - 1)
 
     def inputs_of(self, keys: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return arrivals.join(_hours_around(keys, 1 - ROLLING_HOURS, 0), HOURLY.columns, "left_semi")
+        return referenced_rows(arrivals, _hours_around(keys, 1 - ROLLING_HOURS, 0))
 
 
 class CompleteHours(LiveView):
@@ -71,18 +71,19 @@ class CompleteHours(LiveView):
     reach = timedelta()
 
     def __init__(self, stations: DataFrame):
-        links = station_links(stations, SIDES)
-        self.links = links.join(links.groupBy("main_id").agg(F.count("*").alias("awaited")), "main_id")
+        self.stations = stations
+        self.links = station_links(stations, SIDES)
 
     def relevant(self, readings: DataFrame) -> DataFrame:
         return readings.where(on_the_hour("obs_time"))
 
     def compute(self, arrivals: DataFrame) -> DataFrame:
-        lent = lend_to_mains(arrivals.dropna(), self.links)
-        complete = {"is_complete": F.count("*") == F.max("awaited")}
+        aligned = align_stations(arrivals.dropna(), self.stations, self.measures, self.measures, SIDES)
+        mains = self.stations.where("is_main").select("station_id", *[f"{side}_id" for side in SIDES])
         return (
-            align_stations(lent, self.measures, self.measures, SIDES, extra=complete)
-            .where("is_complete")
+            join_dimension(aligned, mains, ["station_id"], "obs_time")
+            .where(" and ".join(f"({side}_id is null or temp_{side} is not null)" for side in SIDES))
+            .where("temp is not null")
             .select(*HOURLY.columns, *self.measures, *named(spatial_gradients(SIDES)))
         )
 
@@ -91,7 +92,7 @@ class CompleteHours(LiveView):
 
     def inputs_of(self, keys: DataFrame, arrivals: DataFrame) -> DataFrame:
         members = join_dimension(keys.withColumnRenamed("station_id", "main_id"), self.links, ["main_id"], "obs_time")
-        return arrivals.join(members.select(*HOURLY.columns).distinct(), HOURLY.columns, "left_semi")
+        return referenced_rows(arrivals, members)
 
 
 def _hours_around(times: DataFrame, first: int, last: int) -> DataFrame:

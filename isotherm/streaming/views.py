@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions.columns import any_of
 from isotherm.functions.times import date_of, moment
-from isotherm.operators.selection import dedupe_times
+from isotherm.operators.dedupe import first_arrivals
 from isotherm.schema import READINGS, Timeline
 from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.outputs import Workspace
@@ -77,7 +77,7 @@ class ViewKeeper:
     def apply(self, batch: DataFrame, number: int) -> None:
         """Take in one micro-batch."""
         view = self.view
-        firsts = dedupe_times(batch, view.measures, extra={"seq": F.min("seq")})
+        firsts = first_arrivals(batch, ["seq", *view.measures])
         if number == 0:
             self.arrivals.commit(number, firsts)
             self.result.commit(number, view.compute(self.arrivals.read()))
