@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
@@ -64,30 +64,16 @@ def fill_grid(hours: DataFrame) -> DataFrame:
     return fill_by_rules(flagged, GRID_RULES, step=HOUR).fillna(False, "observed")
 
 
-def filling_audit(hours: DataFrame) -> DataFrame:
-    """Per station and ``stage`` ('before', 'after') of :func:`fill_grid`: gaps and null percentages."""
-    seconds = epoch_seconds("obs_time")
-    distance = shifted(seconds, 1) - seconds
-    raw = {f"raw_{name}": F.col(name) for name in MAIN_MEASURES}
-    hours = hours.withColumns(raw | {"raw_distance": distance, "raw_row": F.lit(1)})
-    filled = fill_by_rules(hours, GRID_RULES, step=HOUR).withColumns({"distance": distance, "row": F.lit(1)})
-
-    def findings(prefix: str) -> Column:
-        gap = F.when(F.col(f"{prefix}distance") > seconds_in(HOUR), F.col(f"{prefix}distance"))
-        rows = F.count(f"{prefix}row")
-        return F.struct(
-            rows.alias("n_rows"),
-            or_zero(F.sum(gap / seconds_in(HOUR) - 1)).cast("long").alias("missing_hours"),
-            or_zero(F.max(gap)).alias("longest_gap_seconds"),
-            *[(100 - 100 * F.count(prefix + name) / rows).alias(f"{name}_null_pct") for name in MAIN_MEASURES],
-        )
-
-    return (
-        filled.groupBy("station_id")
-        .agg(findings("raw_").alias("before"), findings("").alias("after"))
-        .unpivot("station_id", ["before", "after"], "stage", "findings")
-        .select("station_id", "stage", "findings.*")
-    )
+def grid_audit(hours: DataFrame) -> DataFrame:
+    """Per station: its rows, missing hours, longest gap, and the percentage of nulls in each measure."""
+    step, seconds = seconds_in(HOUR), epoch_seconds("obs_time")
+    findings = [
+        "count(*) as n_rows",
+        f"coalesce(sum(gap div {step} - 1), 0) as missing_hours",
+        f"max(if(gap > {step}, gap, 0)) as longest_gap_seconds",
+        *[f"100 - 100 * count({name}) / count(*) as {name}_null_pct" for name in MAIN_MEASURES],
+    ]
+    return hours.withColumn("gap", seconds - shifted(seconds, -1)).groupBy("station_id").agg(*map(F.expr, findings))
 
 
 def combined_panel(filled: DataFrame, stations: DataFrame) -> DataFrame:

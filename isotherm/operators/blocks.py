@@ -16,6 +16,7 @@ from isotherm.functions.columns import ColumnLike
 from isotherm.functions.times import date_ordinal
 from isotherm.functions.weather import or_zero
 from isotherm.schema import Timeline
+from isotherm.session import work_partitions
 
 BLOCK = "_block"
 
@@ -32,7 +33,7 @@ def time_block(time: ColumnLike) -> Column:
 def into_blocks(df: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     """Bring each block's rows together. Summaries, the join and the windows all reuse this shuffle."""
     # A nullable block would get a null filter on one side of the join only, and so two different shuffles.
-    return df.withColumn(BLOCK, or_zero(block)).repartition(*keys, BLOCK)
+    return df.withColumn(BLOCK, or_zero(block)).repartition(work_partitions(df.sparkSession), *keys, BLOCK)
 
 
 def inside_block(keys: Sequence[str], *order: ColumnLike) -> WindowSpec:

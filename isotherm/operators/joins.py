@@ -12,7 +12,7 @@ from isotherm.functions.times import PERIOD_START_HOURS, date_of, is_daytime, sn
 from isotherm.operators.blocks import so_far
 from isotherm.operators.resample import by_date
 from isotherm.schema import DAILY, HOURLY, Timeline
-from isotherm.session import BROADCAST_ROWS, setting
+from isotherm.session import BROADCAST_ROWS, setting, work_partitions
 
 MAIN = "main"
 SALTS = 64
@@ -73,7 +73,7 @@ def align_stations(
     dates = by_date(hours, {"hours": F.collect_list(hour)}).repartition(*DAILY.columns)
     lent = lend_to_mains(dates, station_links(stations, sides), "obs_date")
     if by_station:
-        lent = lent.repartition("station_id")
+        lent = lent.repartition(work_partitions(hours.sparkSession), "station_id")
 
     members = (MAIN, *sides)
     all_times = ", ".join(f"coalesce({side}_times, array())" for side in members)

@@ -14,6 +14,7 @@ from isotherm.functions.columns import ColumnLike, column
 from isotherm.functions.times import date_of, in_hours, moment, shift_time
 from isotherm.operators.skew import by_size
 from isotherm.schema import DAY, HOURLY, READINGS, Timeline
+from isotherm.session import work_partitions
 
 # A decimal number with an optional sign and exponent.
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -95,7 +96,9 @@ def sort_by_time(df: DataFrame, timeline: Timeline = READINGS, then_by: Sequence
     order = [*timeline.columns, *then_by]
 
     def spread(rows: DataFrame, sized: Timeline) -> DataFrame:
-        return rows.repartition(*sized.keys) if sized.bounded else rows.repartitionByRange(*order)
+        if sized.bounded:
+            return rows.repartition(*sized.keys)
+        return rows.repartitionByRange(work_partitions(rows.sparkSession), *order)
 
     return by_size(df, timeline, spread).sortWithinPartitions(*order)
 

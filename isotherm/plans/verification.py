@@ -9,6 +9,7 @@ from isotherm.datasets.verification import TEMP_FORECASTS, rain_pairs, temperatu
 from isotherm.evaluation import classification, regression, residuals
 from isotherm.functions.times import date_of
 from isotherm.operators.selection import head_tail
+from isotherm.sources.outputs import materialize
 from isotherm.sources.tables import read_table
 
 SERIES = TEMP_FORECASTS.keys
@@ -49,23 +50,23 @@ def latest_forecasts(spark: SparkSession, input_dir: str, n: int = 120) -> DataF
 
 def standardized_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every forecast error in deviations from its series' mean, to show drift and outliers over time."""
-    standardized = residuals.standardized_residuals(forecast_errors(spark, input_dir), SERIES, "obs_time")
+    standardized = residuals.standardized_residuals(_stored_errors(spark, input_dir), SERIES, "obs_time")
     return standardized.select(*TEMP_FORECASTS.columns, "error", "z")
 
 
 def residual_autocorrelation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each forecast series' errors are white noise: autocorrelations and the Ljung-Box statistic."""
-    return residuals.autocorrelation(forecast_errors(spark, input_dir), TEMP_FORECASTS)
+    return residuals.autocorrelation(_stored_errors(spark, input_dir), TEMP_FORECASTS)
 
 
 def residual_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each forecast series' errors look normal: moments, Jarque-Bera and a histogram."""
-    return residuals.residual_distribution(forecast_errors(spark, input_dir), SERIES)
+    return residuals.residual_distribution(_stored_errors(spark, input_dir), SERIES)
 
 
 def residual_qq_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each forecast series' sorted, standardised errors against normal quantiles."""
-    return residuals.qq_points(forecast_errors(spark, input_dir), TEMP_FORECASTS)
+    return residuals.qq_points(_stored_errors(spark, input_dir), TEMP_FORECASTS)
 
 
 def rain_classification_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,6 +85,11 @@ def rain_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return classification.threshold_sweep(_rain(spark, input_dir), ["model"])
 
 
+def _stored_errors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The diagnostics pass over the errors more than once, and the errors are far fewer than the readings."""
+    return materialize(forecast_errors(spark, input_dir).select(*TEMP_FORECASTS.columns, "error"))
+
+
 def _rain(spark: SparkSession, input_dir: str) -> DataFrame:
     forecasts = read_table(spark, input_dir, "rain_forecasts")
     return rain_pairs(forecasts, read_table(spark, input_dir, "daily_readings"))

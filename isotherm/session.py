@@ -29,6 +29,8 @@ DEFAULTS = {BROADCAST_ROWS: 500_000, MAX_SERIES_ROWS: 500_000, MAX_BOOSTED_TREES
 # Recording the Python call site of every column expression triples the time to build a wide plan.
 _SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+_TASKS_PER_CORE = 3
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -43,6 +45,12 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
 
 
+def work_partitions(spark: SparkSession) -> int:
+    """A partition count for rows that are more work than their size suggests, which Spark would merge."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, for checkpoints and intermediate tables.
 

@@ -108,10 +108,9 @@ def test_later_hours_do_not_change_features(spark, build, known_until, row, labe
 
 def test_the_filling_audit_measures_both_stages(spark):
     hours = ramp(spark, 10).where("temp not in (3, 4, 7)").withColumn("pres", F.when(F.col("temp") > 0, 1.0))
-    audit = {row.stage: row for row in preparation.filling_audit(hours).collect()}
-    assert audit["before"][2:5] == (7, 3, 3 * 3600)
-    assert audit["after"][2:5] == (10, 0, 0)
-    assert (audit["before"].pres_null_pct, audit["after"].pres_null_pct) == pytest.approx((100 / 7, 10))
+    before, after = preparation.grid_audit(hours).first(), preparation.grid_audit(preparation.fill_grid(hours)).first()
+    assert (before[1:4], after[1:4]) == ((7, 3, 3 * 3600), (10, 0, 0))
+    assert (before.pres_null_pct, after.pres_null_pct) == pytest.approx((100 / 7, 10))
 
 
 def test_no_station_affects_another(spark, awkward):

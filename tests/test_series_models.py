@@ -56,7 +56,12 @@ def models(fleet):
 
 def test_planted_coefficients_are_recovered_within_their_standard_errors(models):
     summary = frame(sarimax.fit_summary(models, SPEC).where("station_id like 'S%'"), "station_id")
-    truth = summary.term.map({"intercept": 5, "x": 2, "ar_1": 0.6, "seasonal_ar_4": 0.5, "ma_1": 0.3})
+    truths = {}
+    for seed in range(6):
+        x = np.array(planted(seed)[0][:-200])
+        standardized = {"intercept": 5 + 2 * x.mean(), "x": 2 * x.std()}
+        truths[f"S{seed}"] = standardized | {"ar_1": 0.6, "seasonal_ar_4": 0.5, "ma_1": 0.3}
+    truth = [truths[row.station_id][row.term] for row in summary.itertuples()]
     arma_terms = summary.term.str.contains("_")
     assert len(summary) == 30 and (summary.status == "converged").all()
     assert ((summary.coefficient - truth).abs() < 0.3).all()
