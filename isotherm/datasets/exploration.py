@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from isotherm.datasets.preparation import RAIN_START
 from isotherm.functions.columns import stacked
-from isotherm.functions.times import date_of, on_the_hour, season
+from isotherm.functions.times import date_of, season
 from isotherm.operators import grids, profiles
 from isotherm.operators.resample import resample_agg
-from isotherm.operators.selection import labelled_union, slice_time
+from isotherm.operators.selection import labelled_union, on_the_hour, slice_time
 from isotherm.operators.windows import rolling_mean_ahead, rolling_mean_centered
 from isotherm.schema import DAILY, DAILY_MEASURES, DAY, HOURLY_MEASURES, READINGS
 
@@ -86,7 +86,7 @@ def rain_climatology(hourly: DataFrame) -> DataFrame:
     slots = {"month": {"slot": F.month("obs_time")}, "hour": {"slot": F.hour("obs_time")}}
     return (
         slice_time(hourly, RAIN_START)
-        .where(on_the_hour("obs_time"))
+        .transform(on_the_hour)
         .select("station_id", stacked("dimension", slots), "prcp")
         .transform(profiles.event_frequency, "prcp", ["station_id", "dimension", "slot"])
         .withColumnsRenamed({"n_rows": "n_hours", "total": "prcp_total", "event_pct": "wet_pct"})

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
-from isotherm.functions.times import calendar_parts, epoch_seconds, hour_cycle, on_the_hour, seconds_in, year_cycle
+from isotherm.functions.times import calendar_parts, epoch_seconds, hour_cycle, seconds_in, year_cycle
 from isotherm.functions.weather import or_zero, spatial_gradients
 from isotherm.operators.dedupe import first_arrivals, keep_first
 from isotherm.operators.impute import FillRules, fill_by_rules, interpolate_linear
 from isotherm.operators.joins import align_stations
-from isotherm.operators.selection import select_available, slice_time
+from isotherm.operators.selection import on_the_hour, select_available, slice_time
 from isotherm.operators.skew import by_size
 from isotherm.operators.windows import shifted
 from isotherm.schema import (
@@ -50,7 +50,7 @@ CLEAN_PANEL_BRIDGE = 3
 
 def whole_hours(readings: DataFrame, start: str | None, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """The first arrival for each station and whole hour from ``start`` on."""
-    return first_arrivals(slice_time(readings, start).where(on_the_hour("obs_time")), measures, HOURLY)
+    return first_arrivals(on_the_hour(slice_time(readings, start)), measures, HOURLY)
 
 
 def filled_hours(readings: DataFrame, start: str = GRID_START) -> DataFrame:

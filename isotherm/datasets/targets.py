@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from isotherm.datasets.preparation import AMOUNT_MEASURES, clean_station
 from isotherm.functions.columns import all_of, stacked
-from isotherm.functions.times import on_the_hour
 from isotherm.operators.resample import day_night_means
-from isotherm.operators.selection import drop_incomplete
+from isotherm.operators.selection import drop_incomplete, on_the_hour
 from isotherm.operators.splits import split_last_period
 from isotherm.operators.windows import add_leads, shifted
 from isotherm.schema import DAILY, HOURLY, HOURLY_MEASURES, PERIODS, READINGS
@@ -53,7 +52,7 @@ def hourly_targets(readings: DataFrame) -> DataFrame:
     complete = all_of(F.col(name).isNotNull() | ~F.col(f"has_{name}") for name in may_stay_null)
     return (
         clean_station(readings, may_stay_null, READINGS)
-        .where(on_the_hour("obs_time"))
+        .transform(on_the_hour)
         .select(*HOURLY.columns, "temp", complete.alias("is_complete"))
         .transform(add_leads, "temp", HORIZONS)
         .where("is_complete")

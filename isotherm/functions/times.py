@@ -58,7 +58,7 @@ def from_epoch_seconds(seconds: ColumnLike) -> Column:
 
 def add_seconds(time: ColumnLike, seconds: Column) -> Column:
     """The time that many seconds later."""
-    return F.timestamp_add("SECOND", seconds, as_time(time))
+    return as_time(time) + seconds.cast("interval second")
 
 
 def shift_time(time: ColumnLike, offset: timedelta) -> Column:
@@ -66,14 +66,14 @@ def shift_time(time: ColumnLike, offset: timedelta) -> Column:
     return add_seconds(time, F.lit(seconds_in(offset)))
 
 
-def on_the_hour(time: ColumnLike) -> Column:
-    """Whether a time lies exactly on a whole hour."""
-    return epoch_seconds(time) % seconds_in(HOUR) == 0
-
-
 def bucket_start(time: ColumnLike, step: timedelta, offset: timedelta = timedelta()) -> Column:
-    """The start of the bucket that holds a time. Buckets begin ``offset`` after midnight."""
-    return add_seconds(time, -F.pmod(epoch_seconds(time) - seconds_in(offset), seconds_in(step)))
+    """The start of the bucket that holds a time. Buckets begin ``offset`` after midnight.
+
+    This is a tumbling window, which costs plain integer arithmetic. Spark allows one to a projection
+    or grouping, and drops rows whose time is null.
+    """
+    length = f"{seconds_in(step)} seconds"
+    return F.window(as_time(time), length, length, f"{seconds_in(offset)} seconds")["start"]
 
 
 def in_hours(time: ColumnLike, first: int, last: int) -> Column:

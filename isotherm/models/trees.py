@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from isotherm.evaluation.classification import with_decision
 from isotherm.models.base import Model, Unfitted
-from isotherm.operators.splits import is_training, split_fraction
+from isotherm.operators.splits import is_training
 from isotherm.schema import SEED, Timeline
 from isotherm.session import MAX_BOOSTED_TREES, MAX_FOREST_TREES, checkpoint, setting
 
 log = logging.getLogger(__name__)
 
-BINS = 64
+BOOSTING_BINS = 64
 
 # Below the first size a partition costs more to schedule than to scan; above the second it caches badly.
 _MIN_PARTITION_ROWS = 10_000
@@ -43,7 +43,7 @@ _COLUMNS = {"featuresCol": "_features", "labelCol": "actual"}
 class Boosting:
     """Settings for gradient boosting.
 
-    With a ``patience``, the last tenth of each series' training rows only validates: boosting stops
+    With a ``patience``, rows whose ``split`` is 'validate' aren't fitted: boosting stops
     once that many trees in a row have failed to lower their loss, and those trees are given up.
     """
 
@@ -110,10 +110,7 @@ def fit_boosted(
 
     With ``balance``, each positive row weighs the training count of negatives over positives.
     """
-    training = rows.where(is_training())
-    if settings.patience:
-        training = split_fraction(training, timeline)
-    prepared = _prepare(training, features, timeline, classify, balance)
+    prepared = _prepare(rows, features, timeline, classify, balance, validate=bool(settings.patience))
     if prepared is None:
         return Unfitted(classify)
     examples, means = prepared
@@ -124,7 +121,7 @@ def fit_boosted(
         maxDepth=settings.depth,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=BINS,
+        maxBins=BOOSTING_BINS,
         checkpointInterval=20,
         seed=SEED,
     )
@@ -138,7 +135,7 @@ def fit_forest(
     rows: DataFrame, features: Sequence[str], timeline: Timeline, settings: Forest, classify: bool = False
 ) -> Model:
     """Grow a forest on bootstrap samples, for a value or, if ``classify``, a probability."""
-    prepared = _prepare(rows.where(is_training()), features, timeline, classify)
+    prepared = _prepare(rows, features, timeline, classify)
     if prepared is None:
         return Unfitted(classify)
     examples, means = prepared
@@ -148,7 +145,6 @@ def fit_forest(
         maxDepth=settings.depth,
         featureSubsetStrategy=settings.split_features,
         minInstancesPerNode=settings.leaf_rows,
-        maxBins=BINS,
         seed=SEED,
     )
     return TreeModel(_scoring(estimator.fit(examples), classify), means)
@@ -173,10 +169,16 @@ def arrange_for_training(rows: DataFrame, n_rows: int, timeline: Timeline) -> Da
 
 
 def _prepare(
-    training: DataFrame, features: Sequence[str], timeline: Timeline, classify: bool, balance: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    timeline: Timeline,
+    classify: bool,
+    balance: bool = False,
+    validate: bool = False,
 ) -> tuple[DataFrame, dict[str, float]] | None:
     """The training rows as MLlib examples, and the feature means; None if there is nothing to learn."""
-    fits = F.col("split") != "validate"
+    training = rows.where(is_training())
+    fits = F.col("split") != "validate" if validate else F.lit(True)
     summary = training.agg(
         F.count("*").alias("n"),
         F.avg("actual").alias("label_mean"),
@@ -215,13 +217,14 @@ def _boost(
     def grow(trees: int) -> PredictionModel:
         return estimator.fit(examples.where("_fits"), {estimator.maxIter: trees})
 
-    if not patience or limit <= patience:
+    validation = examples.where("not _fits")
+    if not patience or limit <= patience or validation.isEmpty():
         return grow(limit)
     loss = ["squared"] if isinstance(estimator, GBTRegressor) else []
     trees = min(limit, 4 * patience)
     while True:
         ensemble = grow(trees)
-        keep = stopping_point(ensemble.evaluateEachIteration(examples.where("not _fits"), *loss), patience)
+        keep = stopping_point(ensemble.evaluateEachIteration(validation, *loss), patience)
         if keep is not None:
             return grow(keep)
         if trees == limit:

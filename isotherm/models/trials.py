@@ -11,7 +11,7 @@ from isotherm.datasets.targets import TEST_DAYS
 from isotherm.evaluation.importance import ranked
 from isotherm.models.base import Model
 from isotherm.operators.selection import drop_incomplete, labelled_union, select_features
-from isotherm.operators.splits import is_test, split_last_period, split_last_rows
+from isotherm.operators.splits import is_test, split_fraction, split_last_period, split_last_rows
 from isotherm.schema import Timeline
 from isotherm.sources.outputs import materialize
 
@@ -40,13 +40,13 @@ class Trial:
 
 
 def hold_out_rows(dataset: DataFrame, label: str, timeline: Timeline, n: int = TEST_DAYS) -> DataFrame:
-    """Store the rows that have a label, as ``actual``, with each series' last ``n`` marked as test."""
-    return materialize(split_last_rows(_labelled(dataset, label), n, timeline))
+    """Store the rows that have a label, as ``actual``: each series' last ``n`` as test, the rest to fit or validate."""
+    return materialize(split_last_rows(_labelled(dataset, label), n, timeline, validate=True))
 
 
 def hold_out_year(dataset: DataFrame, label: str, timeline: Timeline) -> DataFrame:
-    """Store the rows that have a label, as ``actual``, with each series' last year marked as test."""
-    return materialize(split_last_period(_labelled(dataset, label), TEST_DAYS, timeline))
+    """Like :func:`hold_out_rows`, with each series' last year as test however many rows that is."""
+    return materialize(split_fraction(split_last_period(_labelled(dataset, label), TEST_DAYS, timeline), timeline))
 
 
 def feature_names(rows: DataFrame) -> list[str]:

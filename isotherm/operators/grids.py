@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnLike, named
-from isotherm.functions.times import add_seconds, as_time, epoch_seconds, from_epoch_seconds, seconds_in
+from isotherm.functions.times import add_seconds, as_time, epoch_seconds, from_epoch_seconds, seconds_in, shift_time
 from isotherm.functions.weather import or_zero
 from isotherm.operators.blocks import BLOCK, BLOCK_DAYS, across_blocks, entire, inside_block, into_blocks, join_context
 from isotherm.operators.skew import by_size
@@ -58,18 +58,19 @@ def add_missing_steps(
     Each row emits the steps up to its successor, so no grid is joined. Added rows repeat the
     ``carry`` columns of the row before them and are null otherwise.
     """
-    distance = _steps_between(timeline.time, F.lead(timeline.time).over(timeline.ordered), step)
+    time, is_own = timeline.time, F.col("_step") == 0
+    successor = F.lead(time).over(timeline.ordered)
+    missing = F.when(as_time(successor) > shift_time(time, step), _steps_between(time, successor, step) - 1)
 
     def value(name: str) -> ColumnLike:
-        if name == timeline.time:
-            return _stepped(df, name, step, timeline)
         if name in timeline.keys or name in carry:
             return name
-        return F.when(F.col("_step") == 0, F.col(name)).alias(name)
+        own = F.when(is_own, F.col(name))
+        return (own.otherwise(_stepped(df, time, step, timeline)) if name == time else own).alias(name)
 
     return (
-        df.withColumn("_missing", or_zero(distance - 1))
-        .withColumn("_step", F.explode(F.sequence(F.lit(0), "_missing", F.lit(1))))
+        df.withColumn("_missing", missing)
+        .withColumn("_step", F.explode(F.expr("coalesce(sequence(0, _missing, 1), array(0))")))
         .select(*[value(name) for name in df.columns])
     )
 

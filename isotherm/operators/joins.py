@@ -147,7 +147,8 @@ def join_snapshot(df: DataFrame, cols: Sequence[str], lead_hours: int = 3, timel
     snapshot = F.when(is_daytime(time), latest("day")).otherwise(latest("night"))
     found = F.col("_snapshot")[timeline.time] == F.col("cutoff_time")
     return (
-        df.withColumns({"cutoff_time": snapshot_cutoff(time, lead_hours), "_snapshot": snapshot})
+        df.withColumn("_snapshot", snapshot)
+        .withColumn("cutoff_time", snapshot_cutoff(time, lead_hours))
         .withColumns({f"{col}_snap": F.when(found, F.col("_snapshot")[col]) for col in cols})
         .drop("_snapshot")
     )

@@ -40,8 +40,8 @@ _TIE_DECIMALS = 9
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The haversine distance between two positions given in degrees."""
-    across = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(F.radians(lon2 - lon1) / 2) ** 2
-    haversine = F.sin(F.radians(lat2 - lat1) / 2) ** 2 + across
+    north, east = F.sin(F.radians(lat2 - lat1) / 2), F.sin(F.radians(lon2 - lon1) / 2)
+    haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from isotherm.functions.columns import ColumnLike, column
-from isotherm.functions.times import date_of, in_hours, moment, shift_time
+from isotherm.functions.times import bucket_start, date_of, in_hours, moment, shift_time
 from isotherm.operators.skew import by_size
-from isotherm.schema import DAY, HOURLY, READINGS, Timeline
+from isotherm.schema import DAY, HOUR, HOURLY, READINGS, Timeline
 from isotherm.session import work_partitions
 
 # A decimal number with an optional sign and exponent.
@@ -69,6 +69,11 @@ def slice_time(
     return df
 
 
+def on_the_hour(df: DataFrame, time: str = "obs_time") -> DataFrame:
+    """Keep the rows that lie exactly on a whole hour."""
+    return df.withColumn("_hour", bucket_start(time, HOUR)).where(F.col("_hour") == F.col(time)).drop("_hour")
+
+
 def filter_hours(df: DataFrame, first: int, last: int, time: str = "obs_time") -> DataFrame:
     """Keep the hours from ``first`` to ``last``, wrapping midnight if ``first > last``."""
     return df.where(in_hours(time, first, last))

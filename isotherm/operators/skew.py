@@ -26,15 +26,18 @@ _TINY_ROWS = 20_000
 
 def heavy_series(df: DataFrame, timeline: Timeline) -> Column | None:
     """The condition that a row belongs to a heavy series, or None if there is none. Runs one aggregation."""
-    series = F.xxhash64(*timeline.keys)
+    # A filter on the key itself lets the scan of the heavy rows skip the files that have none.
+    series = F.col(timeline.keys[0]) if len(timeline.keys) == 1 else F.xxhash64(*timeline.keys)
     sizes = df.groupBy(series.alias("series")).agg(F.count("*").alias("rows"))
     largest = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_SERIES + 1).collect()
     dominant = max(_DOMINANT_SHARE * sum(size.rows for size in largest), _TINY_ROWS)
     limit = min(setting(df.sparkSession, MAX_SERIES_ROWS), dominant)
     heavy = [size.series for size in largest if size.rows > limit]
-    if len(heavy) > MAX_NAMED_SERIES or (heavy and len(heavy) == len(largest)):
+    if not heavy:
+        return None
+    if len(heavy) == len(largest) or None in heavy:
         return F.lit(True)
-    return series.isin(heavy) if heavy else None
+    return series.isNotNull() & series.isin(heavy)
 
 
 def by_size(df: DataFrame, timeline: Timeline, operator: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.columns import named
 from isotherm.functions.times import as_time, shift_time
 from isotherm.operators.blocks import number_rows
 from isotherm.operators.grids import series_extent
@@ -23,10 +24,12 @@ def is_training() -> Column:
     return ~is_test()
 
 
-def split_last_rows(df: DataFrame, n: int, timeline: Timeline) -> DataFrame:
-    """Add ``split``: 'test' for each series' last ``n`` rows, or all if it has fewer, else 'train'."""
-    split = F.when(_in_last_rows(n), "test").otherwise("train")
-    return number_rows(df, timeline).select(*df.columns, split.alias("split"))
+def split_last_rows(df: DataFrame, n: int, timeline: Timeline, validate: bool = False) -> DataFrame:
+    """Add ``split``: 'test' for each series' last ``n`` rows, or all if it has fewer, else 'train'.
+
+    With ``validate``, the same pass also does what :func:`split_fraction` does.
+    """
+    return number_rows(df, timeline).select(*df.columns, _by_rows(n, validate).alias("split"))
 
 
 def split_last_period(df: DataFrame, days: int, timeline: Timeline) -> DataFrame:
@@ -43,13 +46,8 @@ def split_fraction(df: DataFrame, timeline: Timeline, percent: int = FIT_PERCENT
 
 def split_both_ways(df: DataFrame, rows: int, days: int, timeline: Timeline) -> DataFrame:
     """Add ``row_no`` and the hold-outs by row count (``by_rows``) and by period (``by_period``)."""
-    training = _fit_or_validate(F.col("n_rows") - rows, FIT_PERCENT)
-    return number_rows(df, timeline).select(
-        *df.columns,
-        "row_no",
-        F.when(_in_last_rows(rows), "test").otherwise(training).alias("by_rows"),
-        _by_period(days, timeline).alias("by_period"),
-    )
+    ways = {"by_rows": _by_rows(rows, validate=True), "by_period": _by_period(days, timeline)}
+    return number_rows(df, timeline).select(*df.columns, "row_no", *named(ways))
 
 
 def split_ranges(df: DataFrame, timeline: Timeline) -> DataFrame:
@@ -57,8 +55,10 @@ def split_ranges(df: DataFrame, timeline: Timeline) -> DataFrame:
     return series_extent(df, timeline.per("split"))
 
 
-def _in_last_rows(n: int) -> Column:
-    return F.col("row_no") > F.col("n_rows") - n
+def _by_rows(test_rows: int, validate: bool) -> Column:
+    training_rows = F.col("n_rows") - test_rows
+    training = _fit_or_validate(training_rows, FIT_PERCENT) if validate else "train"
+    return F.when(F.col("row_no") > training_rows, "test").otherwise(training)
 
 
 def _by_period(days: int, timeline: Timeline) -> Column:

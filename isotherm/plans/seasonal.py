@@ -16,6 +16,7 @@ from isotherm.evaluation.residuals import autocorrelation, residual_distribution
 from isotherm.functions.times import year_cycle
 from isotherm.models import presets
 from isotherm.models.additive import additive_fit, additive_forecast
+from isotherm.models.recipes import half_day_predictions, half_day_rows
 from isotherm.models.sarimax import (
     Sarimax,
     fit_summary,
@@ -24,7 +25,6 @@ from isotherm.models.sarimax import (
     sarimax_residuals,
     sarimax_walk_forward,
 )
-from isotherm.models.studies import half_day_predictions, half_day_rows
 from isotherm.models.trials import hold_out_rows
 from isotherm.operators.splits import is_test, is_training, split_last_rows
 from isotherm.plans import features

@@ -19,8 +19,8 @@ from isotherm.evaluation.classification import compare_classifiers
 from isotherm.evaluation.regression import mae_by_month, regression_metrics
 from isotherm.functions.columns import stacked
 from isotherm.models import baselines, presets
+from isotherm.models.recipes import half_day_predictions, half_day_rows, period_trials, rain_trial
 from isotherm.models.sarimax import sarimax_fit
-from isotherm.models.studies import half_day_predictions, half_day_rows, period_trials, rain_trial
 from isotherm.models.trials import all_predictions
 from isotherm.operators.grids import grid_mismatches
 from isotherm.operators.profiles import class_balance, seasonal_profile

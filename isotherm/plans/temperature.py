@@ -18,7 +18,7 @@ from isotherm.functions.times import add_seconds, seconds_in
 from isotherm.models import presets
 from isotherm.models.base import Model
 from isotherm.models.linear import fit_least_squares, fit_ridge
-from isotherm.models.studies import period_trials
+from isotherm.models.recipes import period_trials
 from isotherm.models.trees import fit_boosted, fit_forest
 from isotherm.models.trials import Trial, all_predictions, all_rankings, feature_names, hold_out_rows, hold_out_year
 from isotherm.operators.grids import series_extent

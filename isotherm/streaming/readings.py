@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
-from isotherm.functions.times import PERIOD_HOURS, add_seconds, half_day_start, on_the_hour, seconds_in
+from isotherm.functions.times import PERIOD_HOURS, add_seconds, half_day_start, seconds_in
 from isotherm.functions.weather import spatial_gradients
 from isotherm.operators.joins import align_stations, join_dimension, lend_to_mains, referenced_rows, station_links
 from isotherm.operators.resample import half_day_agg, means, statistics
+from isotherm.operators.selection import on_the_hour
 from isotherm.operators.windows import rolling_stats, shifted
 from isotherm.schema import HALF_DAILY, HOUR, HOURLY, SIDES
 from isotherm.streaming.views import LiveView
@@ -46,7 +47,7 @@ class RollingStats(LiveView):
     reach = (ROLLING_HOURS - 1) * HOUR
 
     def relevant(self, readings: DataFrame) -> DataFrame:
-        return readings.where(on_the_hour("obs_time"))
+        return on_the_hour(readings)
 
     def compute(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -75,7 +76,7 @@ class CompleteHours(LiveView):
         self.links = station_links(stations, SIDES)
 
     def relevant(self, readings: DataFrame) -> DataFrame:
-        return readings.where(on_the_hour("obs_time"))
+        return on_the_hour(readings)
 
     def compute(self, arrivals: DataFrame) -> DataFrame:
         aligned = align_stations(arrivals.dropna(), self.stations, self.measures, self.measures, SIDES)

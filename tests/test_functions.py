@@ -22,8 +22,7 @@ def test_times_that_the_session_zone_skips_are_read_as_stored(spark):
         times.shift_time(skipped, HOUR),
         times.bucket_start(skipped, 2 * HOUR),
         times.from_epoch_seconds(times.epoch_seconds(skipped)),
-        times.on_the_hour(skipped),
-    ) == [datetime(2024, 3, 10, 3, 30, 15), datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 2, 30, 15), False]
+    ) == [datetime(2024, 3, 10, 3, 30, 15), datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 2, 30, 15)]
 
 
 def test_buckets_before_1970_start_at_their_beginning(spark):

@@ -17,8 +17,6 @@ from isotherm.sources.outputs import Workspace
 from isotherm.sources.storage import fingerprint
 from tests.support import assert_matches_statement, assert_same_rows, frame, run_statement, values_of
 
-JOBS = cli.all_jobs()
-
 
 def stored(spark, *path):
     return spark.read.parquet(str(Path(*path)))
@@ -111,7 +109,8 @@ def test_the_fit_summary_lists_every_term_or_why_there_is_none(spark, sample):
     summary = frame(seasonal.sarimax_fit_summary(spark, sample, hours=6), "station_id")
     fitted = summary[summary.term.notna()]
     assert set(fitted.groupby("station_id").size()) == {15} and "seasonal_ma_4" in set(fitted.term)
-    assert np.isfinite(fitted[["coefficient", "std_error", "aic", "bic", "ljung_box_p", "jarque_bera_p"]]).all(axis=None)
+    figures = fitted[["coefficient", "std_error", "aic", "bic", "ljung_box_p", "jarque_bera_p"]]
+    assert np.isfinite(figures).all(axis=None)
     assert set(summary[summary.term.isna()].status) == {"too_few_rows"}
 
 

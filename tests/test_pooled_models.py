@@ -16,7 +16,7 @@ from isotherm.models import linear, trees
 from isotherm.models.adaboost import Adaptive, fit_adaboost
 from isotherm.models.trees import Boosting, Forest
 from isotherm.models.trials import Trial
-from isotherm.operators.splits import is_training
+from isotherm.operators.splits import is_training, split_fraction
 from isotherm.schema import DAILY, DAY
 from isotherm.session import MAX_BOOSTED_TREES, small_table
 from isotherm.sources.outputs import materialize
@@ -40,7 +40,8 @@ def planted(spark):
         for n, (signal, noise, error) in enumerate(luck.normal(size=(500, 3)).tolist())
     ]
     measures = "signal double, noise double, constant double, actual double"
-    return materialize(small_table(spark, rows, f"station_id string, obs_date date, {measures}, split string"))
+    table = small_table(spark, rows, f"station_id string, obs_date date, {measures}, split string")
+    return materialize(split_fraction(table, DAILY))
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def predictions(model, rows):
 def test_least_squares_takes_the_smallest_weights_when_features_repeat(planted):
     rows = planted.withColumn("difference", F.col("signal") - F.col("noise"))
     names = [*FEATURES, "difference"]
-    training = frame(rows.where("split = 'train'"), "obs_date")
+    training = frame(rows.where(is_training()), "obs_date")
     centred = training[[*names, "actual"]] - training[[*names, "actual"]].mean()
     expected = np.linalg.lstsq(centred[names], centred.actual)[0]
     np.testing.assert_allclose(linear.fit_least_squares(rows, names).weights, expected, atol=1e-8)
@@ -63,7 +64,7 @@ def test_least_squares_takes_the_smallest_weights_when_features_repeat(planted):
 
 def test_ridge_equals_its_closed_form(planted):
     rows = frame(planted, "station_id", "obs_date")
-    training = rows.split == "train"
+    training = rows.split != "test"
     scaled = (rows[FEATURES] - rows[FEATURES][training].mean()) / rows[FEATURES][training].std(ddof=0).replace(0, 1)
     x, y = scaled[training].to_numpy(), rows.actual[training]
     weights = np.linalg.solve(x.T @ x + 50 * np.eye(3), x.T @ y)

@@ -24,6 +24,10 @@ def test_an_end_date_covers_its_day_but_an_end_time_does_not(spark):
     assert values_of(selection.slice_time(df, end=datetime(2024, 1, 2)), "x") == [0, 1]
 
 
+def test_a_second_past_the_hour_is_not_on_it(spark):
+    assert values_of(selection.on_the_hour(series(spark, [0, 1, 2], hours=[0, 1 + 1 / 3600, 2])), "x") == [0, 2]
+
+
 def test_hours_and_months(spark):
     df = series(spark, range(48))
     assert values_of(selection.filter_hours(df, 23, 1), "x") == [0, 1, 23, 24, 25, 47]

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from isotherm.models import presets
+from isotherm.models.recipes import half_day_rows
 from isotherm.models.sarimax import sarimax_fit
-from isotherm.models.studies import half_day_rows
 from isotherm.operators.selection import slice_time
 from isotherm.operators.splits import is_test
 from isotherm.plans import features, seasonal
