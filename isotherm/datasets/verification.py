@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.times import half_day_period
 from isotherm.functions.weather import forecast_error, threshold_flag
 from isotherm.operators.dedupe import dedupe_times
-from isotherm.operators.joins import align_forecast
+from isotherm.operators.joins import align_forecast, within_spans
 from isotherm.schema import DAILY, READINGS, Timeline
 
 TEMP_FORECASTS = Timeline(("model", "station_id"), "obs_time", bounded=False)
@@ -18,7 +18,7 @@ RAIN_FORECASTS = Timeline(("model", "station_id"), "obs_date")
 def temperature_pairs(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Each current forecast with the first reading at its time, and its error. Neither has a stand-in."""
     current = dedupe_times(forecasts, ["issued_at", "prediction"], "forecast_id", TEMP_FORECASTS, keep_last=True)
-    observed = dedupe_times(readings, ["temp"]).withColumnRenamed("temp", "actual")
+    observed = dedupe_times(within_spans(readings, forecasts), ["temp"]).withColumnRenamed("temp", "actual")
     return align_forecast(observed, current, READINGS).select(
         *TEMP_FORECASTS.columns,
         "issued_at",

@@ -1,20 +1,23 @@
 """Discrete AdaBoost over trees of depth two (Freund and Schapire 1997), which MLlib lacks.
 
 Features are binned once. A step is then a grouped sum of row weights per feature and bin; that small
-table decides the tree's splits and also gives its weighted error. Rows stay on the executors.
+table decides the tree's splits and also gives its weighted error. Rows stay on the executors. Trees
+reach them as one literal value, so every step runs the same generated code.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.evaluation.classification import with_decision
+from isotherm.functions.columns import named
 from isotherm.models.base import Model, Unfitted
 from isotherm.models.trees import arrange_for_training
 from isotherm.operators.splits import is_training
@@ -23,9 +26,15 @@ from isotherm.session import MAX_BOOSTED_TREES, checkpoint, setting
 
 BINS = 32
 
-# After this many steps, their votes are added to the stored rows, so the plan stays short.
+# After this many steps, their votes are added to the stored rows, so that no step has many to count.
 _STEPS_PER_CHECKPOINT = 20
 
+# Roots recur. Each pass prepares for this many recent ones, which mostly spares a second pass.
+_ROOT_GUESSES = 3
+
+_SPLIT = "struct<feature: int, cut: int>"
+_TREES = f"array<struct<root: {_SPLIT}, low: {_SPLIT}, high: {_SPLIT}, votes: array<double>>>"
+
 
 @dataclass(frozen=True)
 class Adaptive:
@@ -38,7 +47,7 @@ class Adaptive:
 
 @dataclass(frozen=True)
 class Split:
-    """Sends a row right if its feature exceeds the ``cut``-th cut point. The last cut sends none."""
+    """A row is on the high side if its feature's bin is above ``cut``. By default, none is."""
 
     feature: int = 0
     cut: int = BINS - 1
@@ -46,27 +55,20 @@ class Split:
 
 @dataclass(frozen=True)
 class Tree:
-    """A root split, a split on each side, and the four leaves' weighted votes: positive for class 1."""
+    """A root, a split on each of its sides, and the four leaves' weighted votes: positive for class 1."""
 
     root: Split
-    branches: tuple[Split, Split]
-    votes: tuple[float, float, float, float]
-
-    def vote(self, goes_right) -> str:
-        """The tree as SQL, given a function that states a split's condition."""
-        left, right = (
-            f"if({goes_right(branch)}, {self.votes[2 * side + 1]!r}d, {self.votes[2 * side]!r}d)"
-            for side, branch in enumerate(self.branches)
-        )
-        return f"if({goes_right(self.root)}, {right}, {left})"
+    low: Split
+    high: Split
+    votes: Sequence[float]
 
 
 @dataclass(frozen=True)
 class AdaBoostModel:
-    """Fitted trees, with each feature's cut points."""
+    """Fitted trees, with the upper edges of each feature's bins."""
 
     features: Sequence[str]
-    cuts: Sequence[Sequence[float]]
+    edges: Sequence[Sequence[float]]
     trees: Sequence[Tree]
 
     @property
@@ -74,116 +76,112 @@ class AdaBoostModel:
         """Each feature's share of all splits, weighted by the say of their trees."""
         shares = np.zeros(len(self.features))
         for tree in self.trees:
-            for split in (tree.root, *tree.branches):
+            for split in (tree.root, tree.low, tree.high):
                 shares[split.feature] += abs(tree.votes[0]) * (split != Split())
         return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist()))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """The summed vote estimates half the log-odds of class 1 (Friedman, Hastie and Tibshirani 2000)."""
-
-        def goes_right(split: Split) -> str:
-            if split == Split():
-                return "false"
-            return f"`{self.features[split.feature]}` > {self.cuts[split.feature][split.cut]!r}d"
-
-        probability = (1 + F.tanh(_total([tree.vote(goes_right) for tree in self.trees]))) / 2
-        return with_decision(df.withColumn("probability", probability))
+        binned = df.withColumn("_bins", _bins(self.features, self.edges))
+        return with_decision(binned.withColumn("probability", (1 + F.tanh(_vote(self.trees))) / 2).drop("_bins"))
 
 
 def fit_adaboost(rows: DataFrame, features: Sequence[str], timeline: Timeline, settings: Adaptive) -> Model:
     """Add trees until the limit, or until one is perfect or no better than chance."""
     training = rows.where(is_training())
-    shares = [step / BINS for step in range(1, BINS)]
-    quantiles = [F.percentile_approx(F.col(name).cast("double"), shares) for name in features]
-    n_rows, positive_share, cuts = training.agg(F.count("*"), F.avg("actual"), F.array(*quantiles)).first()
+    shares = ", ".join(f"{step / BINS}d" for step in range(1, BINS))
+    quantiles = [F.expr(f"array_distinct(percentile_approx(double(`{name}`), array({shares})))") for name in features]
+    n_rows, positive_share, edges = training.agg(F.count("*"), F.avg("actual"), F.array(*quantiles)).first()
     if positive_share in (None, 0, 1):
         return Unfitted(is_classifier=True)
 
-    bins = [
-        _total([f"if(`{name}` > {cut!r}d, 1, 0)" for cut in cuts[index]]) for index, name in enumerate(features)
-    ]
-    binned = arrange_for_training(training, n_rows, timeline).select(
-        "actual", F.array(*bins).alias("bins"), F.lit(0.0).alias("margin")
-    )
-    trees, pending = [], []
-    for _ in range(min(settings.trees, setting(rows.sparkSession, MAX_BOOSTED_TREES))):
-        if len(trees) % _STEPS_PER_CHECKPOINT == 0:
-            binned, pending = checkpoint(_with_votes(binned, pending)), []
-        guess = trees[-1].root if trees else Split()
-        tree, error = _grow(_with_votes(binned, pending), guess, len(features), settings)
+    columns = {"actual": F.col("actual").cast("int"), "_bins": _bins(features, edges), "vote": F.lit(0.0)}
+    current = arrange_for_training(training, n_rows, timeline).select(*named(columns))
+    trees = []
+    for step in range(min(settings.trees, setting(rows.sparkSession, MAX_BOOSTED_TREES))):
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            stored, n_stored = checkpoint(current), step
+        guesses = list(dict.fromkeys(tree.root for tree in reversed(trees)))[:_ROOT_GUESSES]
+        tree, error = _grow(current, guesses, len(features), settings)
         if error < 0.5:
             trees.append(tree)
-            pending.append(tree)
         if not 0 < error < 0.5:
             break
-    return AdaBoostModel(features, cuts, trees)
-
-
-def _grow(binned: DataFrame, guess: Split, n_features: int, settings: Adaptive) -> tuple[Tree, float]:
-    """The next tree and its weighted error. If ``guess`` proves the best root, one pass is enough."""
-    sides = _histograms(binned, guess, n_features)
-    root = _best_split(sides.sum(axis=0), settings.leaf_rows)
-    if root != guess:
-        sides = _histograms(binned, root, n_features)
-    branches = tuple(_best_split(side, settings.leaf_rows) for side in sides)
-    leaves = np.array(
-        [
-            part.sum(axis=0)
-            for side, branch in zip(sides, branches)
-            for part in np.split(side[branch.feature, :, :2], [branch.cut + 1])
-        ]
-    )
-    error = float(leaves.min(axis=1).sum() / leaves.sum())
+        current = stored.withColumn("vote", F.col("vote") + _vote(trees[n_stored:]))
+    return AdaBoostModel(features, edges, trees)
+
+
+def _grow(rows: DataFrame, guesses: Sequence[Split], n_features: int, settings: Adaptive) -> tuple[Tree, float]:
+    """The next tree and its weighted error."""
+    histograms = _histograms(rows, guesses, n_features)
+    root = _best_split(histograms.sum(axis=0), settings.leaf_rows)
+    if root not in guesses:
+        guesses, histograms = [root], _histograms(rows, [root], n_features)
+    is_high = (np.arange(len(histograms)) >> guesses.index(root)) % 2 == 1
+    branches, leaves = [], []
+    for side in (histograms[~is_high].sum(axis=0), histograms[is_high].sum(axis=0)):
+        branch = _best_split(side, settings.leaf_rows)
+        branches.append(branch)
+        leaves += [part.sum(axis=0) for part in np.split(side[branch.feature, :, :2], [branch.cut + 1])]
+    error = float(np.min(leaves, axis=1).sum() / np.sum(leaves))
     say = settings.rate * math.log((1 - error) / error) / 2 if error > 0 else 1.0
-    return Tree(root, branches, tuple(say if wet > dry else -say for dry, wet in leaves)), error
+    return Tree(root, *branches, [say if ones > zeros else -say for zeros, ones in leaves]), error
 
 
-def _histograms(binned: DataFrame, root: Split, n_features: int) -> np.ndarray:
-    """By side of ``root``, feature and bin: the weight of class 0, that of class 1, and the row count."""
+def _histograms(rows: DataFrame, roots: Sequence[Split], n_features: int) -> np.ndarray:
+    """By sides of the roots (a bit each), feature and bin: the weights of both classes, and the row count."""
+    sides = (
+        f"aggregate({_literal([asdict(root) for root in reversed(roots)], f'array<{_SPLIT}>')}, 0, "
+        f"(bits, root) -> 2 * bits + {_is_high('root')})"
+    )
     cells = (
-        binned.selectExpr(
-            f"int({_bin_goes_right(root)}) as side",
-            "if(actual = 0, exp(margin), 0) as weight_0",
-            "if(actual = 1, exp(-margin), 0) as weight_1",
-            "bins",
-        )
-        .selectExpr("side", "weight_0", "weight_1", "posexplode(bins) as (feature, bin)")
-        .groupBy("side", "feature", "bin")
-        .agg(F.sum("weight_0"), F.sum("weight_1"), F.count("*"))
+        rows.selectExpr(f"{sides} as sides", "actual", "exp((1 - 2 * actual) * vote) as weight", "_bins")
+        .selectExpr("sides", "actual", "weight", "posexplode(_bins) as (feature, bin)")
+        .groupBy("sides", "feature", "bin", "actual")
+        .agg(F.sum("weight"), F.count("*"))
     )
-    histograms = np.zeros((2, n_features, BINS, 3))
-    for side, feature, slot, *sums in cells.collect():
-        histograms[side, feature, slot] = sums
+    histograms = np.zeros((2 ** len(roots), n_features, BINS, 3))
+    for *cell, actual, weight, count in cells.collect():
+        histograms[(*cell, actual)] = weight
+        histograms[(*cell, 2)] += count
     return histograms
 
 
 def _best_split(histogram: np.ndarray, leaf_rows: int) -> Split:
     """The split with the least weighted Gini impurity among those that leave enough rows on both sides."""
-    left = histogram.cumsum(axis=1)
-    halves = np.stack([left, left[:, -1:] - left])
+    low = histogram.cumsum(axis=1)
+    halves = np.stack([low, low[:, -1:] - low])
     allowed = (halves[..., 2] >= leaf_rows).all(axis=0)
     if not allowed.any():
         return Split()
     weights = np.maximum(halves[..., :2].sum(axis=-1), np.finfo(float).tiny)
     impurity = (halves[..., 0] * halves[..., 1] / weights).sum(axis=0) / weights.sum(axis=0)
     # Rounded, so that the order of summation can't decide between splits that are equally good.
-    feature, cut = divmod(int(np.where(allowed, impurity.round(12), np.inf).argmin()), BINS)
-    return Split(feature, cut)
+    return Split(*divmod(int(np.where(allowed, impurity.round(12), np.inf).argmin()), BINS))
+
+
+def _bins(features: Sequence[str], edges: Sequence[Sequence[float] | None]) -> Column:
+    """Each feature's bin, by binary search. A null falls in the lowest."""
 
+    def search(name: str, between: Sequence[float], lowest: int) -> str:
+        if not between:
+            return str(lowest)
+        middle = len(between) // 2
+        above, below = search(name, between[middle + 1 :], lowest + middle + 1), search(name, between[:middle], lowest)
+        return f"if(`{name}` > {between[middle]!r}d, {above}, {below})"
 
-def _with_votes(binned: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    return binned.withColumn("margin", _total(["margin", *[tree.vote(_bin_goes_right) for tree in trees]]))
+    return F.array(*[F.expr(search(name, own, 0)) for name, own in zip(features, edges)])
 
 
-def _bin_goes_right(split: Split) -> str:
-    return f"bins[{split.feature}] > {split.cut}"
+def _vote(trees: Sequence[Tree]) -> Column:
+    leaf = f"if({_is_high('tree.root')} = 1, 2 + {_is_high('tree.high')}, {_is_high('tree.low')})"
+    forest = _literal([asdict(tree) for tree in trees], _TREES)
+    return F.expr(f"aggregate({forest}, 0d, (total, tree) -> total + tree.votes[{leaf}])")
 
 
-def _total(terms: Sequence[str]) -> Column:
-    """The sum of SQL terms, nested by halves so that hundreds of them make a shallow expression."""
+def _is_high(split: str) -> str:
+    return f"int(_bins[{split}.feature] > {split}.cut)"
 
-    def nested(part: Sequence[str]) -> str:
-        half = len(part) // 2
-        return f"({nested(part[:half])} + {nested(part[half:])})" if half else part[0]
 
-    return F.expr(nested(terms or ["0d"]))
+def _literal(value: object, kind: str) -> str:
+    return f"from_json('{json.dumps(value)}', '{kind}')"

@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 BOOSTING_BINS = 64
 
 # Below the first size a partition costs more to schedule than to scan; above the second it caches badly.
-_MIN_PARTITION_ROWS = 10_000
+_MIN_PARTITION_ROWS = 3_000
 _MAX_PARTITION_ROWS = 500_000
 
 _COLUMNS = {"featuresCol": "_features", "labelCol": "actual"}

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from isotherm.functions.columns import ColumnLike, stacked
 from isotherm.functions.times import PERIOD_START_HOURS, date_of, is_daytime, snapshot_cutoff
 from isotherm.operators.blocks import so_far
+from isotherm.operators.grids import series_extent
 from isotherm.operators.resample import by_date
-from isotherm.schema import DAILY, HOURLY, Timeline
-from isotherm.session import BROADCAST_ROWS, setting, work_partitions
+from isotherm.schema import DAILY, HOURLY, READINGS, Timeline
+from isotherm.session import BROADCAST_ROWS, checkpoint, setting, work_partitions
 
 MAIN = "main"
 SALTS = 64
@@ -159,6 +160,13 @@ def referenced_rows(df: DataFrame, refs: DataFrame, timeline: Timeline = HOURLY)
     return df.join(refs.select(*timeline.columns).distinct(), timeline.columns, "left_semi")
 
 
+def within_spans(df: DataFrame, other: DataFrame, timeline: Timeline = READINGS) -> DataFrame:
+    """The rows within their series' span in ``other``: a filter that spares most of an archive a shuffle."""
+    spans = checkpoint(series_extent(other, timeline))
+    spanned = join_dimension(df, spans, timeline.keys, timeline.time)
+    return spanned.where(F.col(timeline.time).between(F.col("first_time"), F.col("last_time"))).select(*df.columns)
+
+
 def align_forecast(actual: DataFrame, predicted: DataFrame, timeline: Timeline) -> DataFrame:
     """Pair forecasts with the observation of their series and time, and drop incomplete pairs."""
     return predicted.dropna().join(actual.dropna(), timeline.columns)

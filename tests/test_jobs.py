@@ -100,7 +100,7 @@ def test_the_next_24_hours_follow_each_stations_last(spark, awkward):
 def test_a_classifier_reports_its_scores(spark, sample, tmp_path):
     predictions = rain.rain_forest_classifier(spark, sample, str(tmp_path))
     folder = tmp_path / "rain_forest_classifier"
-    assert reports_in(folder) == {"scores", "roc_auc", "thresholds", "importances"}
+    assert reports_in(folder) == {"scores", "confusion_matrix", "roc_auc", "thresholds", "importances"}
     sweep = stored(spark, folder, "reports/thresholds").selectExpr("tp + fp + fn + tn as n")
     assert values_of(sweep, "n", "n") == [predictions.count()] * 99
 
