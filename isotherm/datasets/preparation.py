@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
 from isotherm.functions.times import calendar_parts, epoch_seconds, hour_cycle, seconds_in, year_cycle
-from isotherm.functions.weather import or_zero, spatial_gradients
+from isotherm.functions.weather import spatial_gradients
 from isotherm.operators.dedupe import first_arrivals, keep_first
 from isotherm.operators.impute import FillRules, fill_by_rules, interpolate_linear
-from isotherm.operators.joins import align_stations
+from isotherm.operators.joins import align_stations, lend_to_mains, station_links
+from isotherm.operators.resample import by_date
 from isotherm.operators.selection import on_the_hour, select_available, slice_time
 from isotherm.operators.skew import by_size
 from isotherm.operators.windows import shifted
@@ -143,10 +144,22 @@ def clean_panel(hours: DataFrame, stations: DataFrame, sides: Sequence[str] = CL
     return bridged.withColumns(zeroed).where(complete).select(*HOURLY.columns, *sources)
 
 
-def dropped_hours(
-    hours: DataFrame, stations: DataFrame, panel: DataFrame, sides: Sequence[str] = CLEAN_PANEL_SIDES
-) -> DataFrame:
-    """Per main station: the ``n_hours`` with any reading, and how many of them :func:`clean_panel` dropped."""
-    offered = align_stations(hours, stations, (), (), sides).groupBy("station_id").agg(F.count("*").alias("n_hours"))
-    counted = offered.join(panel.groupBy("station_id").count(), "station_id", "left")
-    return counted.select("station_id", "n_hours", (F.col("n_hours") - or_zero("count")).alias("n_dropped"))
+def panel_coverage(readings: DataFrame, stations: DataFrame, sides: Sequence[str] = CLEAN_PANEL_SIDES) -> DataFrame:
+    """Per main station, the ``n_hours`` at which it or a neighbour has one of these raw whole-hour readings.
+
+    A date's hours are the bits of one number, so repeats needn't be removed first.
+    """
+    dates = by_date(readings, {"hours": F.expr("bit_or(shiftleft(1, hour(obs_time)))")})
+    return (
+        lend_to_mains(dates, station_links(stations, sides), "obs_date")
+        .groupBy(*DAILY.columns)
+        .agg(F.bit_count(F.bit_or("hours")).alias("n_hours"))
+        .groupBy("station_id")
+        .agg(F.sum("n_hours").alias("n_hours"))
+    )
+
+
+def silent_stations(readings: DataFrame, stations: DataFrame, sides: Sequence[str] = CLEAN_PANEL_SIDES) -> DataFrame:
+    """The main stations and neighbours that have none of these readings."""
+    members = station_links(stations, sides).select("station_id").distinct()
+    return members.join(readings.select("station_id").distinct(), "station_id", "left_anti")

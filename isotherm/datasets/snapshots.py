@@ -49,11 +49,12 @@ def lag_features(filled: DataFrame, hours: Mapping[str, int] = SNAPSHOT_HOURS, a
     """Forty lag, trend and rolling features and the ``target``. Nulls stay.
 
     By default, lags skip each earlier day's hours after the snapshot hour: at 05:00, lag 6 is
-    yesterday's 05:00. With ``aligned``, they count clock hours.
+    yesterday's 05:00. With ``aligned`` they count clock hours, and the wind direction is added.
     """
     lags = range(max(LAGS) + 1)
     frames = {period: _frame(period, hour, lags, skip_later_hours=not aligned) for period, hour in hours.items()}
-    return _with_calendar_and_target(filled, frames, _lag_aggregates(LAGS))
+    wind = direction_vector(at_lag("wdir", 0)) if aligned else {}
+    return _with_calendar_and_target(filled, frames, _lag_aggregates(LAGS) | wind)
 
 
 def spatial_features(

@@ -12,7 +12,7 @@ from isotherm.functions.columns import named
 from isotherm.functions.distributions import normal_quantile
 from isotherm.functions.weather import or_zero
 from isotherm.operators.blocks import in_chunks, sum_before, time_block
-from isotherm.operators.joins import join_dimension
+from isotherm.operators.skew import join_dimension
 from isotherm.operators.windows import add_lags
 from isotherm.schema import Timeline
 from isotherm.session import checkpoint
@@ -28,27 +28,28 @@ def residual_moments(errors: DataFrame, by: Sequence[str]) -> DataFrame:
     return errors.groupBy(*by).agg(*named(_moments()))
 
 
-def residual_distribution(errors: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+def residual_distribution(errors: DataFrame, timeline: Timeline, bins: int = 10) -> DataFrame:
     """:func:`residual_moments` with a ``histogram`` of equal bins over the errors in whole hundredths."""
-    cents = F.round(F.col("error") * 100)
+    by, cents = timeline.keys, F.round(F.col("error") * 100)
     extremes = {"lowest": F.min(cents), "highest": F.max(cents)}
     summary = checkpoint(errors.groupBy(*by).agg(*named(_moments() | extremes)))
     position = F.try_divide(bins * (cents - F.col("lowest")), F.col("highest") - F.col("lowest"))
     counts = F.array(*[F.count_if(F.col("bin") == index) for index in range(bins)])
     return (
-        join_dimension(errors, summary, by, spread_by="error")
+        join_dimension(errors, summary, by, timeline.time, bounded=timeline.bounded)
         .withColumn("bin", F.least(F.floor(or_zero(position)), F.lit(bins - 1)))
         .groupBy(*by)
         .agg(*[F.first(name).alias(name) for name in _moments()], counts.alias("histogram"))
     )
 
 
-def standardized_residuals(errors: DataFrame, by: Sequence[str], spread_by: str) -> DataFrame:
-    """Add each group's size ``n``, and ``z``: the error in deviations from the group's mean."""
+def standardized_residuals(errors: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add each series' size ``n``, and ``z``: the error in deviations from the series' mean."""
+    by = timeline.keys
     summary = checkpoint(residual_moments(errors, by).select(*by, "n", "mean_error", "deviation"))
     z = F.try_divide(F.col("error") - F.col("mean_error"), "deviation")
     return (
-        join_dimension(errors, summary, by, spread_by)
+        join_dimension(errors, summary, by, timeline.time, bounded=timeline.bounded)
         .withColumn("z", F.when(F.col("deviation") >= MIN_DEVIATION, z))
         .drop("mean_error", "deviation")
     )
@@ -62,7 +63,7 @@ def qq_points(errors: DataFrame, timeline: Timeline) -> DataFrame:
     keys = timeline.keys
     order_no = F.col("below") + F.col("tie")
     return (
-        standardized_residuals(errors, keys, timeline.time)
+        standardized_residuals(errors, timeline)
         .groupBy(*keys, "n", "error", "z", time_block(timeline.time).alias("when"))
         .count()
         .transform(sum_before, "count", "below", keys, ["error", "when"], F.floor(F.col("error") * _BANDS_PER_DEGREE))

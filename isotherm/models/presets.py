@@ -10,6 +10,7 @@ from isotherm.models.trees import Boosting, Forest
 
 # Temperature, by tree ensembles.
 PERIOD_BOOSTING = Boosting(trees=1500, rate=0.02, depth=5, row_share=0.8, feature_share=0.8, patience=50)
+CAUTIOUS_PERIOD_BOOSTING = Boosting(trees=2000, rate=0.015, depth=5, row_share=0.7, feature_share=0.5, patience=50)
 DAILY_MEAN_BOOSTING = Boosting(trees=2000, rate=0.03, depth=5, patience=50)
 PANEL_BOOSTING = Boosting(trees=4000, rate=0.02, depth=8, row_share=0.7, feature_share=0.7, patience=100)
 DAILY_LAG_BOOSTING = Boosting(trees=1000, rate=0.01, depth=5, patience=50)

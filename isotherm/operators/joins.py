@@ -12,32 +12,11 @@ from isotherm.functions.times import PERIOD_START_HOURS, date_of, is_daytime, sn
 from isotherm.operators.blocks import so_far
 from isotherm.operators.grids import series_extent
 from isotherm.operators.resample import by_date
+from isotherm.operators.skew import join_dimension
 from isotherm.schema import DAILY, HOURLY, READINGS, Timeline
-from isotherm.session import BROADCAST_ROWS, checkpoint, setting, work_partitions
+from isotherm.session import checkpoint, work_partitions
 
 MAIN = "main"
-SALTS = 64
-
-
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    spread_by: ColumnLike,
-    how: str = "inner",
-    rows: int | None = None,
-) -> DataFrame:
-    """Join a large table, in which one key may be hot, to a smaller one.
-
-    The dimension is counted unless its ``rows`` are known, and broadcast if it is within the
-    session's limit. Beyond the limit, each key is salted by ``spread_by``, a column of ``facts``
-    that varies within a key. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
-    """
-    if (dimension.count() if rows is None else rows) <= setting(facts.sparkSession, BROADCAST_ROWS):
-        return facts.join(F.broadcast(dimension), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def station_links(stations: DataFrame, sides: Sequence[str]) -> DataFrame:
@@ -51,8 +30,8 @@ def station_links(stations: DataFrame, sides: Sequence[str]) -> DataFrame:
 
 
 def lend_to_mains(df: DataFrame, links: DataFrame, time: str = "obs_time") -> DataFrame:
-    """Copy each station's rows to every main station that it serves, which becomes their ``station_id``."""
-    linked = join_dimension(df, links, ["station_id"], spread_by=time)
+    """Copy each station's hours or dates to every main station that it serves, which becomes their ``station_id``."""
+    linked = join_dimension(df, links, ["station_id"], spread_by=time, bounded=True)
     return linked.withColumn("station_id", F.col("main_id")).drop("main_id")
 
 

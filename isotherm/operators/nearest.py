@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named, stacked
 from isotherm.operators.blocks import entire
-from isotherm.operators.joins import join_dimension
 from isotherm.operators.selection import top_k
+from isotherm.operators.skew import fits_broadcast, join_dimension
 from isotherm.session import checkpoint
 
 EARTH_RADIUS_KM = 6371.0
@@ -68,7 +68,7 @@ def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 4, key: st
     members = memberships.join(cells.where("is_leaf"), "cell", "left_semi").select(
         "cell", "station_id", F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon")
     )
-    candidates = join_dimension(search, members, ["cell"], key, rows=levels[0].stations if levels else 0)
+    candidates = _join_on_cell(search, members, levels[0].stations if levels else 0, key, "inner")
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("station_lat"), F.col("station_lon"))
     measured = candidates.select(key, "station_id", distance.alias("distance_km"))
     nearest = top_k(measured, -F.rint(F.col("distance_km") * 10.0**_TIE_DECIMALS), k, "station_id", [key])
@@ -91,7 +91,8 @@ def _cell(bits: int) -> Column:
 
 def _memberships(stations: DataFrame, k: int) -> DataFrame:
     """Each station's cell and parent cell at every level. Only ``k`` stations per position can be nearest."""
-    turn = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("station_id"))
+    position = ["lat", F.when(F.abs("lat") < 90, F.col("lon"))]
+    turn = F.row_number().over(Window.partitionBy(*position).orderBy("station_id"))
     contenders = _located(stations, "station_id").withColumn("turn", turn).where(F.col("turn") <= k)
     numbers = {bits: _cell(bits) for bits in _LEVEL_BITS}
     levels = {bits: {"parent": numbers[above], "cell": numbers[bits]} for above, bits in pairwise(_LEVEL_BITS)}
@@ -117,10 +118,17 @@ def _descend(search: DataFrame, cells: DataFrame, n_cells: int, key: str) -> Dat
     far = _length(f"greatest({axis} - {axis}_min, {axis}_max - {axis})" for axis in _AXES)
     entered = {"cell": "child", "size": "child_size", "near": near, "far": far}
     current = [f"if(child is null, {name}, {value}) as {name}" for name, value in entered.items()]
-    joined = join_dimension(search, children, ["cell"], key, "left", n_cells)
+    joined = _join_on_cell(search, children, n_cells, key, "left")
     return joined.selectExpr(key, "lat", "lon", *_AXES, "reach", *current).where(_WITHIN_REACH)
 
 
+def _join_on_cell(search: DataFrame, contents: DataFrame, rows: int, key: str, how: str) -> DataFrame:
+    """A salted join reads the search twice, so it is stored first and the levels above aren't repeated."""
+    if not fits_broadcast(search.sparkSession, rows):
+        search = checkpoint(search)
+    return join_dimension(search, contents, ["cell"], key, how, rows)
+
+
 def _prune(search: DataFrame, k: int, key: str) -> DataFrame:
     """Drop the cells that begin beyond ``reach``, a distance within which ``k`` stations surely lie."""
     by_distance = entire(Window.partitionBy(key).orderBy("far"))

@@ -1,4 +1,4 @@
-"""Telling the few series that are too large for one task from the many that aren't.
+"""Telling the few keys that are too large for one task from the many that aren't.
 
 An ordinary series is cheapest as a whole: one shuffle brings it to a task, and one sort serves its
 deduplication and every window after that. A heavy one has to be pre-aggregated or cut into blocks,
@@ -7,37 +7,38 @@ which takes further shuffles. Counting the rows per key, a scan of one column, t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.columns import ColumnLike
+from isotherm.functions.weather import or_zero
 from isotherm.schema import Timeline
-from isotherm.session import MAX_SERIES_ROWS, setting
+from isotherm.session import BROADCAST_ROWS, MAX_SERIES_ROWS, setting, work_partitions
 
-# With more heavy series than this, none is named and all are treated as heavy.
-MAX_NAMED_SERIES = 1000
+# Only this many of the largest keys are ever collected.
+MAX_NAMED_KEYS = 1000
 
-# A series within the limit would still hold its stage up if it had this share of all rows, unless it is tiny.
+# A key with more rows than this in a dimension multiplies its facts too much for one task.
+MAX_FAN_OUT = 1000
+FAN_OUT_SALTS = 64
+
+# A key within the limit would still hold its stage up if it had this share of all rows, unless it is tiny.
 _DOMINANT_SHARE = 0.25
 _TINY_ROWS = 20_000
 
 
 def heavy_series(df: DataFrame, timeline: Timeline) -> Column | None:
-    """The condition that a row belongs to a heavy series, or None if there is none. Runs one aggregation."""
-    # A filter on the key itself lets the scan of the heavy rows skip the files that have none.
-    series = F.col(timeline.keys[0]) if len(timeline.keys) == 1 else F.xxhash64(*timeline.keys)
-    sizes = df.groupBy(series.alias("series")).agg(F.count("*").alias("rows"))
-    largest = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_SERIES + 1).collect()
-    dominant = max(_DOMINANT_SHARE * sum(size.rows for size in largest), _TINY_ROWS)
-    limit = min(setting(df.sparkSession, MAX_SERIES_ROWS), dominant)
-    heavy = [size.series for size in largest if size.rows > limit]
+    """The condition that a row belongs to a heavy series, or None if there is none. Runs one aggregation.
+
+    If there are too many heavy series to name, all series count as heavy.
+    """
+    heavy, found_ordinary = _heavy_keys(df, timeline.keys, setting(df.sparkSession, MAX_SERIES_ROWS))
     if not heavy:
         return None
-    if len(heavy) == len(largest) or None in heavy:
-        return F.lit(True)
-    return series.isNotNull() & series.isin(heavy)
+    return _is_among(timeline.keys, heavy) if found_ordinary else F.lit(True)
 
 
 def by_size(df: DataFrame, timeline: Timeline, operator: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
@@ -47,3 +48,56 @@ def by_size(df: DataFrame, timeline: Timeline, operator: Callable[[DataFrame, Ti
         return operator(df, replace(timeline, bounded=True))
     ordinary = operator(df.where(~heavy), replace(timeline, bounded=True))
     return ordinary.unionByName(operator(df.where(heavy), replace(timeline, bounded=False)))
+
+
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether a lookup table of that many rows may be sent to every executor."""
+    return rows <= setting(spark, BROADCAST_ROWS)
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: ColumnLike,
+    how: str = "inner",
+    rows: int | None = None,
+    bounded: bool = False,
+) -> DataFrame:
+    """Join a large table to a smaller one, when a key may be hot in either.
+
+    The dimension is counted unless its ``rows`` are known, and broadcast if it is small enough. If it
+    isn't, the hot keys are looked for and salted by ``spread_by``, a column of ``facts`` that varies
+    within a key. ``bounded`` says that no key has too many facts, so they needn't be counted. ``how``
+    is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    spark = facts.sparkSession
+    if fits_broadcast(spark, dimension.count() if rows is None else rows):
+        return facts.join(F.broadcast(dimension), list(on), how)
+    crowded = [] if bounded else _heavy_keys(facts, on, setting(spark, MAX_SERIES_ROWS))[0]
+    shared = _heavy_keys(dimension.dropna(subset=list(on)), on, MAX_FAN_OUT)[0]
+    salts = F.when(_is_among(on, shared), FAN_OUT_SALTS).when(_is_among(on, crowded), work_partitions(spark))
+    salted = facts.withColumn("_salt", or_zero(F.pmod(F.hash(spread_by), salts)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), or_zero(salts - 1))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _heavy_keys(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[list, bool]:
+    """The heavy ones among the largest keys, and whether an ordinary key was among those too."""
+    sizes = df.groupBy(_key(keys).alias("key")).agg(F.count("*").alias("rows"))
+    largest = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_KEYS).collect()
+    dominant = max(_DOMINANT_SHARE * sum(size.rows for size in largest), _TINY_ROWS)
+    heavy = [size.key for size in largest if size.rows > min(limit, dominant)]
+    return heavy, len(heavy) < len(largest)
+
+
+def _key(keys: Sequence[str]) -> Column:
+    """A single key stays itself, so that a filter on it lets the scan skip files."""
+    return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+
+
+def _is_among(keys: Sequence[str], values: Sequence) -> Column:
+    """Never null, so that its negation keeps every other row."""
+    key = _key(keys)
+    listed = key.isNotNull() & key.isin([value for value in values if value is not None])
+    return listed | key.isNull() if None in values else listed

@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.datasets import preparation, targets
+from isotherm.functions.weather import or_zero
+from isotherm.operators.dedupe import first_arrivals
 from isotherm.operators.grids import regularize
-from isotherm.operators.joins import station_links
 from isotherm.operators.profiles import null_profile
-from isotherm.operators.selection import labelled_union, select_features, slice_time
-from isotherm.schema import DAILY, DAILY_MEASURES, DAY, HOURLY, HOURLY_MEASURES
+from isotherm.operators.selection import labelled_union, on_the_hour, select_features, slice_time
+from isotherm.schema import DAILY, DAILY_MEASURES, DAY, HOURLY, HOURLY_MEASURES, MAIN_MEASURES
 from isotherm.sources.outputs import Workspace
 from isotherm.sources.tables import first_daily, read_table
 
@@ -77,12 +79,16 @@ def clean_daily_history(spark: SparkSession, input_dir: str, output_dir: str | N
 def clean_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hours in which a main station and three neighbours lack nothing once short gaps are bridged."""
     workspace = Workspace(spark, "clean_panel", output_dir)
-    hours = preparation.whole_hours(read_table(spark, input_dir, "hourly_readings"), preparation.ARCHIVE_START)
+    readings = on_the_hour(slice_time(read_table(spark, input_dir, "hourly_readings"), preparation.ARCHIVE_START))
     stations = read_table(spark, input_dir, "stations")
-    members = station_links(stations, preparation.CLEAN_PANEL_SIDES).select("station_id").distinct()
-    silent = members.join(hours.select("station_id").distinct(), "station_id", "left_anti")
-    panel = workspace.write("panel", preparation.clean_panel(hours, stations), stations_without_readings=silent)
-    workspace.report(dropped_hours=preparation.dropped_hours(hours, stations, panel))
+    panel = workspace.write(
+        "panel",
+        preparation.clean_panel(first_arrivals(readings, MAIN_MEASURES, HOURLY), stations),
+        stations_without_readings=preparation.silent_stations(readings, stations),
+        hours_with_readings=preparation.panel_coverage(readings, stations),
+    )
+    kept = workspace.reports["hours_with_readings"].join(panel.groupBy("station_id").count(), "station_id", "left")
+    workspace.report(dropped_hours=kept.withColumn("n_dropped", F.col("n_hours") - or_zero("count")).drop("count"))
     if n_silent := workspace.reports["stations_without_readings"].count():
         log.warning("stations of the panel without readings: %d; see %s", n_silent, workspace.path("reports"))
     return panel

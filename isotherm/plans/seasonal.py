@@ -145,6 +145,6 @@ def _write_with_residuals(
     tables = {"predictions": forecasts, "residuals": sarimax_residuals(rows, models, spec, timeline)}
     written = workspace.write_all(tables, coefficients=fit_summary(models, spec))
     return written["predictions"], {
-        "residual_distribution": residual_distribution(written["residuals"], timeline.keys),
+        "residual_distribution": residual_distribution(written["residuals"], timeline),
         "residual_autocorrelation": autocorrelation(written["residuals"], timeline),
     }

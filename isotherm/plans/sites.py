@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.datasets.preparation import clean_daily, clean_hourly
 from isotherm.operators import nearest
-from isotherm.operators.joins import join_dimension
+from isotherm.operators.skew import join_dimension
 from isotherm.schema import DAILY
 from isotherm.session import checkpoint
 from isotherm.sources.archive import extract_observations

@@ -19,7 +19,7 @@ from isotherm.models import presets
 from isotherm.models.base import Model
 from isotherm.models.linear import fit_least_squares, fit_ridge
 from isotherm.models.recipes import period_trials
-from isotherm.models.trees import fit_boosted, fit_forest
+from isotherm.models.trees import Boosting, fit_boosted, fit_forest
 from isotherm.models.trials import Trial, all_predictions, all_rankings, feature_names, hold_out_rows, hold_out_year
 from isotherm.operators.grids import series_extent
 from isotherm.operators.selection import head_tail, labelled_union
@@ -62,10 +62,15 @@ def boosted_spatial_forecast(
     night_hour: int = NIGHT_HOUR,
     sides: Sequence[str] = SIDES,
     aligned: bool = False,
+    cautious: bool = False,
 ) -> DataFrame:
-    """Forecast a main station's coming day and night with boosted trees that also see its neighbours."""
+    """Forecast a main station's coming day and night with boosted trees that also see its neighbours.
+
+    With ``cautious``, the trees learn more slowly and each sees fewer rows and features.
+    """
+    settings = presets.CAUTIOUS_PERIOD_BOOSTING if cautious else presets.PERIOD_BOOSTING
     dataset = features.spatial_features(spark, input_dir, day_hour, night_hour, sides, aligned)
-    return _forecast_periods(Workspace(spark, "boosted_spatial_forecast", output_dir), dataset)
+    return _forecast_periods(Workspace(spark, "boosted_spatial_forecast", output_dir), dataset, settings)
 
 
 def boosted_next_day_forecast(
@@ -160,8 +165,10 @@ def _publish(workspace: Workspace, predictions: DataFrame, by: Sequence[str] = (
     return written
 
 
-def _forecast_periods(workspace: Workspace, dataset: DataFrame) -> DataFrame:
-    trials = period_trials(dataset)
+def _forecast_periods(
+    workspace: Workspace, dataset: DataFrame, settings: Boosting = presets.PERIOD_BOOSTING
+) -> DataFrame:
+    trials = period_trials(dataset, settings)
     predictions = workspace.write(
         "predictions", all_predictions(trials, "period"), importances=all_rankings(trials, "period", 12)
     )

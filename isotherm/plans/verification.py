@@ -50,7 +50,7 @@ def latest_forecasts(spark: SparkSession, input_dir: str, n: int = 120) -> DataF
 
 def standardized_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every forecast error in deviations from its series' mean, to show drift and outliers over time."""
-    standardized = residuals.standardized_residuals(_stored_errors(spark, input_dir), SERIES, "obs_time")
+    standardized = residuals.standardized_residuals(_stored_errors(spark, input_dir), TEMP_FORECASTS)
     return standardized.select(*TEMP_FORECASTS.columns, "error", "z")
 
 
@@ -61,7 +61,7 @@ def residual_autocorrelation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def residual_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each forecast series' errors look normal: moments, Jarque-Bera and a histogram."""
-    return residuals.residual_distribution(_stored_errors(spark, input_dir), SERIES)
+    return residuals.residual_distribution(_stored_errors(spark, input_dir), TEMP_FORECASTS)
 
 
 def residual_qq_points(spark: SparkSession, input_dir: str) -> DataFrame:

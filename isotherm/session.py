@@ -26,7 +26,7 @@ MAX_FOREST_TREES = "spark.isotherm.maxForestTrees"
 
 DEFAULTS = {BROADCAST_ROWS: 500_000, MAX_SERIES_ROWS: 500_000, MAX_BOOSTED_TREES: 60, MAX_FOREST_TREES: 100}
 
-# Recording the Python call site of every column expression triples the time to build a wide plan.
+# Recording the Python call site of every column expression makes wide plans slow to build.
 _SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 _TASKS_PER_CORE = 3
@@ -47,7 +47,7 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def work_partitions(spark: SparkSession) -> int:
     """A partition count for rows that are more work than their size suggests, which Spark would merge."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 

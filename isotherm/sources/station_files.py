@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnLike, named
 from isotherm.functions.weather import or_zero
-from isotherm.operators.joins import join_dimension
 from isotherm.operators.selection import coerce_numeric
+from isotherm.operators.skew import join_dimension
 from isotherm.schema import HOURLY_MEASURES
 from isotherm.session import small_table
 from isotherm.sources import storage

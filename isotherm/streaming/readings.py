@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from isotherm.functions.columns import named
 from isotherm.functions.times import PERIOD_HOURS, add_seconds, half_day_start, seconds_in
 from isotherm.functions.weather import spatial_gradients
-from isotherm.operators.joins import align_stations, join_dimension, lend_to_mains, referenced_rows, station_links
+from isotherm.operators.joins import align_stations, lend_to_mains, referenced_rows, station_links
 from isotherm.operators.resample import half_day_agg, means, statistics
 from isotherm.operators.selection import on_the_hour
+from isotherm.operators.skew import join_dimension
 from isotherm.operators.windows import rolling_stats, shifted
 from isotherm.schema import HALF_DAILY, HOUR, HOURLY, SIDES
 from isotherm.streaming.views import LiveView
@@ -82,7 +83,7 @@ class CompleteHours(LiveView):
         aligned = align_stations(arrivals.dropna(), self.stations, self.measures, self.measures, SIDES)
         mains = self.stations.where("is_main").select("station_id", *[f"{side}_id" for side in SIDES])
         return (
-            join_dimension(aligned, mains, ["station_id"], "obs_time")
+            join_dimension(aligned, mains, ["station_id"], "obs_time", bounded=True)
             .where(" and ".join(f"({side}_id is null or temp_{side} is not null)" for side in SIDES))
             .where("temp is not null")
             .select(*HOURLY.columns, *self.measures, *named(spatial_gradients(SIDES)))
@@ -92,7 +93,8 @@ class CompleteHours(LiveView):
         return lend_to_mains(times, self.links).select(*HOURLY.columns).distinct()
 
     def inputs_of(self, keys: DataFrame, arrivals: DataFrame) -> DataFrame:
-        members = join_dimension(keys.withColumnRenamed("station_id", "main_id"), self.links, ["main_id"], "obs_time")
+        hours = keys.withColumnRenamed("station_id", "main_id")
+        members = join_dimension(hours, self.links, ["main_id"], "obs_time", bounded=True)
         return referenced_rows(arrivals, members)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from isotherm.models.sarimax import Sarimax, step_through, usable
-from isotherm.operators.joins import join_dimension
+from isotherm.operators.skew import join_dimension
 from isotherm.schema import Timeline
 from isotherm.session import ship_with_tasks
 
@@ -46,7 +46,7 @@ def forecast_stream(rows: DataFrame, models: DataFrame, spec: Sarimax, timeline:
 
     fitted = usable(models).select(*timeline.keys, *_MODEL_COLUMNS)
     return (
-        join_dimension(rows, fitted, timeline.keys, time, "left")
+        join_dimension(rows, fitted, timeline.keys, time, "left", bounded=True)
         .groupBy(*timeline.keys)
         .applyInPandasWithState(advance, schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )

@@ -38,6 +38,7 @@ def on(df, day, period=None):
 def test_lags_skip_the_hours_after_the_snapshot_unless_aligned(spark, aligned, lags):
     row = on(snapshots.lag_features(ramp(spark), aligned=aligned), 5, "day")
     assert (row.temp_lag_0, row.temp_lag_6, row.temp_lag_12, row.temp_lag_24, row.target) == (101, *lags, 107.5)
+    assert ("wdir_sin" in row) == aligned
 
 
 def test_other_snapshot_hours_keep_the_target(spark):

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.datasets.preparation import clean_station
 from isotherm.functions.times import from_epoch_seconds
 from isotherm.operators import blocks, skew
 from isotherm.operators.dedupe import dedupe_times, first_arrivals
 from isotherm.operators.impute import fill_forward
-from isotherm.operators.joins import join_dimension
+from isotherm.operators.skew import join_dimension
 from isotherm.operators.windows import add_lags, rolling_mean_centered
 from isotherm.schema import HOURLY, READINGS
 from isotherm.session import BROADCAST_ROWS, MAX_SERIES_ROWS, small_table
-from tests.support import assert_same_rows, plan_of, series, settings, values_of
+from isotherm.sources.outputs import materialize
+from tests.support import assert_same_rows, frame, plan_of, series, settings, values_of
 
 
 @pytest.fixture
@@ -75,7 +78,37 @@ def test_a_salted_join_equals_a_broadcast_one(spark, lopsided, how):
     facts = lopsided.where("seq < 600")
     dimension = small_table(spark, [("hot", 1), ("hot", 2), ("1", 3), (None, 4)], "station_id string, tag int")
     broadcast = join_dimension(facts, dimension, ["station_id"], "seq", how)
-    with settings(spark, {BROADCAST_ROWS: 3}):
+    with settings(spark, {BROADCAST_ROWS: 3, MAX_SERIES_ROWS: 100}):
         salted = join_dimension(facts, dimension, ["station_id"], "seq", how)
     assert "BroadcastHashJoin" in plan_of(broadcast) and "Broadcast" not in plan_of(salted)
     assert_same_rows(salted.toArrow(), broadcast.toArrow())
+
+
+@pytest.mark.parametrize(("fact_rows", "dimension_rows"), [(30_000, 1), (60, 1500)])
+def test_a_key_that_is_hot_on_either_side_of_a_join_is_spread(spark, fact_rows, dimension_rows):
+    facts = spark.range(fact_rows).withColumn("station_id", F.lit("hot"))
+    dimension = spark.range(dimension_rows).select(F.lit("hot").alias("station_id"), F.col("id").alias("tag"))
+    with settings(spark, {BROADCAST_ROWS: 0, "spark.sql.adaptive.enabled": False}):
+        joined = join_dimension(materialize(facts), materialize(dimension), ["station_id"], "id")
+        sizes = values_of(joined.groupBy(F.spark_partition_id()).count(), "count", "count")
+    assert sum(sizes) == fact_rows * dimension_rows and max(sizes) < sum(sizes) / 3
+
+
+def test_a_station_that_reports_every_few_seconds_is_cleaned_by_many_tasks(spark):
+    number = F.col("id")
+    readings = spark.range(60_000).select(
+        number.alias("seq"),
+        F.when(number % 2 == 0, "mast").otherwise((number % 40).cast("string")).alias("station_id"),
+        from_epoch_seconds(number * 1000).alias("obs_time"),
+        F.when(number % 20_000 < 40, number.cast("double")).alias("temp"),
+    )
+    cleaned = clean_station(readings, ["temp"], READINGS).withColumn("task", F.spark_partition_id())
+    mast = frame(cleaned, "obs_time").query("station_id == 'mast'")
+    assert mast.task.value_counts().max() < len(mast) / 5
+    np.testing.assert_allclose(mast.temp, np.minimum(np.arange(0, 60_000, 2), 40_038))
+
+
+def test_rows_without_a_key_are_kept(spark):
+    rows = small_table(spark, [(None,), ("A",), ("A",), ("B",)], "station_id string")
+    with settings(spark, {MAX_SERIES_ROWS: 1}):
+        assert skew.by_size(rows, READINGS, lambda part, _: part).count() == 4
