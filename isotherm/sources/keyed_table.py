@@ -19,8 +19,8 @@ _FOLDER = re.compile(r"commits-(\d+)-(\d+)")
 class KeyedTable:
     """One row per series and time, kept as a base folder and a folder of changed rows per commit.
 
-    A commit costs what it changes, not what the table holds, and counts only once Spark has marked
-    its folder as complete. So readers never see half a commit, a stopped writer can just run again,
+    A commit costs what it changes, not what the table holds, and counts only once its folder
+    is marked as complete. So readers never see half a commit, a stopped writer can just run again,
     and repeating a finished commit does nothing. One writer at a time is assumed.
 
     Files are sorted by time, so that a filter on time skips most of a large table.
@@ -101,15 +101,19 @@ class KeyedTable:
         live = []
         for span in sorted(spans, key=lambda span: (span[0], -span[1])):
             covered = live and span[1] <= live[-1][1]
-            if not covered and storage.exists(self.spark, storage.join_path(self._folder(span), "_SUCCESS")):
+            if not covered and storage.exists(self.spark, self._marker(span)):
                 live.append(span)
         return live
 
     def _folder(self, span: tuple[int, int]) -> str:
         return storage.join_path(self.path, f"commits-{span[0]:08d}-{span[1]:08d}")
 
+    def _marker(self, span: tuple[int, int]) -> str:
+        return storage.join_path(self._folder(span), "_COMMITTED")
+
     def _scan(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
         return self.spark.read.parquet(*[self._folder(span) for span in spans])
 
     def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
         write_series(rows.sortWithinPartitions(self.timeline.time), self._folder(span))
+        storage.touch(self.spark, self._marker(span))

@@ -74,7 +74,7 @@ class Workspace:
         for name in reports:
             self.reports[name] = written.pop(f"reports/{name}")
             if log.isEnabledFor(logging.INFO):
-                top = self.reports[name].limit(_LOGGED_ROWS).toPandas()
+                top = self.reports[name].orderBy(self.reports[name].columns).limit(_LOGGED_ROWS).toPandas()
                 log.info("%s\n%s", self.path("reports", name), top.to_string(index=False))
         return written
 

@@ -76,6 +76,8 @@ class ViewKeeper:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Take in one micro-batch."""
+        if self.result.next_commit() not in (number, number + 1):
+            raise RuntimeError(f"{self.checkpoint} is at batch {number}, which doesn't fit {self.result.path}")
         view = self.view
         firsts = first_arrivals(batch, ["seq", *view.measures])
         if number == 0:

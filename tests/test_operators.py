@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators import impute, joins, profiles, resample, splits, windows
-from isotherm.schema import HOUR, HOURLY, PERIODS, READINGS
+from isotherm.schema import HOUR, HOURLY, PERIODS, READINGS, Timeline
 from isotherm.session import small_table
 from tests.support import series, values_of
 
@@ -96,3 +96,15 @@ def test_each_hour_sees_its_own_cutoff_or_nothing(spark):
 def test_the_previous_date_must_be_the_calendar_one(spark):
     df = series(spark, [1, 3, 5, 7, 9], hours=[0, 1, 24, 30, 72])
     assert values_of(windows.add_previous_date(df, {"mean": F.avg("x")}), "mean_lag_1") == [_, _, 2, 2, _]
+
+
+def test_operators_chain_on_series_with_other_names(spark):
+    readings = series(spark, [1, 3, 7], hours=[0, 0.5, 2]).toDF("sensor", "at", "level")
+    raw = Timeline(keys=("sensor",), time="at", bounded=False)
+    hourly = raw.on_grid("at")
+    features = (
+        readings.transform(resample.resample_mean, HOUR, ["level"], raw)
+        .transform(impute.fill_forward, ["level"], hourly)
+        .transform(windows.add_lags, ["level"], [1, 24], hourly)
+    )
+    assert values_of(features, "level_lag_1", "at") == [_, 2, 2]

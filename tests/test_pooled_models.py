@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from functools import partial
 
@@ -130,6 +131,15 @@ def test_one_class_gives_null_predictions(wet_and_dry, name):
     assert scored.where("probability is null and prediction is null").count() == 300
 
 
+@pytest.mark.parametrize("name", [*CLASSIFIERS, "regression"])
+@pytest.mark.parametrize("feature", [1.0, None])
+def test_two_rows_with_a_useless_feature_still_give_finite_predictions(spark, name, feature):
+    days = [("A", date(2024, 1, 1 + n), feature, n % 2, split) for n, split in enumerate(["fit", "fit", "test"])]
+    rows = small_table(spark, days, "station_id string, obs_date date, x double, actual int, split string")
+    fit = CLASSIFIERS.get(name, partial(trees.fit_boosted, settings=Boosting(4, 0.1, 3, 0.3, 0.3, patience=2)))
+    assert all(map(math.isfinite, predictions(fit(rows, ["x"], DAILY), rows).first()[2:]))
+
+
 def test_balancing_finds_more_of_a_rare_class(planted):
     rows = planted.withColumn("actual", (F.col("actual") + 4 * F.col("noise") > 7).cast("int"))
 

@@ -20,7 +20,7 @@ from isotherm.streaming.readings import HalfDayMeans
 from isotherm.streaming.views import ViewKeeper
 from isotherm.streaming.walk_forward import forecast_stream, store_forecasts
 from tests.networks import awkward_network
-from tests.support import arrow_table, assert_matches_statement, assert_same_rows
+from tests.support import arrow_table, assert_matches_statement, assert_same_rows, series
 
 
 @pytest.fixture
@@ -68,6 +68,11 @@ def test_a_crash_between_the_two_commits_of_a_batch_loses_nothing(spark, deliver
     assert_matches_statement(resumed.toArrow(), "stream_half_day_means", input_dir)
 
 
+def test_a_checkpoint_that_is_ahead_of_the_tables_is_refused(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="batch 3"):
+        ViewKeeper(HalfDayMeans(), Workspace(spark, "view", str(tmp_path))).apply(series(spark, [1]), 3)
+
+
 @pytest.fixture(scope="module")
 def batch_forecasts(spark, sample):
     return seasonal.sarimax_half_day_forecast(spark, sample).drop("period").toArrow()
