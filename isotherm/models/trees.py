@@ -15,11 +15,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PredictionModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.evaluation.classification import with_decision
@@ -31,6 +31,7 @@ from isotherm.session import MAX_BOOSTED_TREES, MAX_FOREST_TREES, checkpoint, se
 log = logging.getLogger(__name__)
 
 BOOSTING_BINS = 64
+_LENGTHENING = 6
 
 # Below the first size a partition costs more to schedule than to scan; above the second it caches badly.
 _MIN_PARTITION_ROWS = 3_000
@@ -44,7 +45,7 @@ class Boosting:
     """Settings for gradient boosting.
 
     With a ``patience``, rows whose ``split`` is 'validate' aren't fitted: boosting stops
-    once that many trees in a row have failed to lower their loss, and those trees are given up.
+    once that many trees in a row have failed to lower their loss. Trees after the best are given up.
     """
 
     trees: int
@@ -150,15 +151,15 @@ def fit_forest(
     return TreeModel(_scoring(estimator.fit(examples), classify), means)
 
 
-def stopping_point(losses: Sequence[float], patience: int) -> int | None:
-    """The number of trees to keep if ``patience`` more brought no lower loss; None if boosting may go on."""
+def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The best number of trees by the loss after each, and whether ``patience`` more failed to beat it."""
     best = 0
     for index, loss in enumerate(losses):
         if loss < losses[best]:
             best = index
         elif index - best >= patience:
-            return best + 1
-    return None
+            return best + 1, True
+    return best + 1, False
 
 
 def arrange_for_training(rows: DataFrame, n_rows: int, timeline: Timeline) -> DataFrame:
@@ -210,26 +211,33 @@ def _boost(
     """Boost with early stopping.
 
     MLlib's own rule gives up at the first tree that doesn't help, and it can't continue a fit. With
-    a fixed seed, though, a longer fit begins with the trees of a shorter one. So the length is
-    doubled until the validation loss shows where to stop.
+    a fixed seed, though, a longer fit begins with the trees of a shorter one. So the fit is
+    lengthened until the validation loss shows where to stop.
     """
 
     def grow(trees: int) -> PredictionModel:
         return estimator.fit(examples.where("_fits"), {estimator.maxIter: trees})
 
     validation = examples.where("not _fits")
-    if not patience or limit <= patience or validation.isEmpty():
+    if not patience or validation.isEmpty():
         return grow(limit)
     loss = ["squared"] if isinstance(estimator, GBTRegressor) else []
-    trees = min(limit, 4 * patience)
+    trees = patience
     while True:
+        trees = min(limit, _LENGTHENING * trees)
         ensemble = grow(trees)
-        keep = stopping_point(ensemble.evaluateEachIteration(validation, *loss), patience)
-        if keep is not None:
-            return grow(keep)
-        if trees == limit:
-            return ensemble
-        trees = min(limit, 2 * trees)
+        best, stopped = stopping_point(ensemble.evaluateEachIteration(validation, *loss), patience)
+        if stopped or trees == limit:
+            return ensemble if best == trees else _first_trees(ensemble, best, examples.sparkSession)
+
+
+def _first_trees(ensemble: PredictionModel, n: int, spark: SparkSession) -> PredictionModel:
+    """A boosted model cut to its first trees. Only the JVM side has a constructor for that."""
+    whole = ensemble._java_obj
+    sizes = [whole.numFeatures(), *([whole.numClasses()] if isinstance(ensemble, GBTClassificationModel) else [])]
+    constructor = getattr(spark._jvm, whole.getClass().getName())
+    shorter = constructor(whole.uid(), whole.trees()[:n], whole.treeWeights()[:n], *sizes)
+    return type(ensemble)(shorter).setFeaturesCol(ensemble.getFeaturesCol())
 
 
 def _scoring(ensemble: PredictionModel, classify: bool) -> PredictionModel:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.columns import named
 from isotherm.functions.times import as_time
-from isotherm.functions.weather import or_zero
 from isotherm.operators.dedupe import first_arrivals_with_versions
 from isotherm.operators.joins import station_links
-from isotherm.schema import DAILY, DAILY_MEASURES, HOURLY_MEASURES, READINGS, SIDES
-from isotherm.session import run_together
+from isotherm.operators.selection import labelled_union
+from isotherm.schema import DAILY, DAILY_MEASURES, HOURLY_MEASURES, READINGS, SIDES, Timeline
+from isotherm.session import checkpoint, run_together
 from isotherm.sources import station_files
 from isotherm.sources.archive import extract_observations, read_series_csv, write_by_station
 from isotherm.sources.keyed_table import KeyedTable
@@ -21,10 +24,20 @@ from isotherm.sources.outputs import Workspace
 from isotherm.sources.refetches import apply_refetches, start_archive
 from isotherm.sources.tables import doubles, read_table
 
-# For each grain: its table, timeline, measures, the type of its time, and the ending of its file names.
+
+class _Grain(NamedTuple):
+    """How one of the two archives is exported."""
+
+    table: str
+    timeline: Timeline
+    measures: Sequence[str]
+    time_type: str
+    file_ending: str
+
+
 _GRAINS = {
-    "hourly": ("hourly_readings", READINGS, HOURLY_MEASURES, "timestamp_ntz", ".csv"),
-    "daily": ("daily_readings", DAILY, DAILY_MEASURES, "date", "_daily.csv"),
+    "hourly": _Grain("hourly_readings", READINGS, HOURLY_MEASURES, "timestamp_ntz", ".csv"),
+    "daily": _Grain("daily_readings", DAILY, DAILY_MEASURES, "date", "_daily.csv"),
 }
 
 
@@ -52,27 +65,15 @@ def export_station_archive(
         "daily": stations.where("is_main"),
     }
 
-    def export(grain: str) -> DataFrame:
-        table, timeline, measures, time_type, ending = _GRAINS[grain]
-        rows = extract_observations(read_table(spark, input_dir, table), chosen[grain], start, end, timeline)
-        write_by_station(rows, workspace.path(grain), measures, timeline)
-        schema = f"time {time_type}, {doubles(measures)}, station_id string"
-        measured = (
-            read_series_csv(spark, workspace.path(grain), schema)
-            .groupBy("station_id")
-            .agg(
-                F.count("*").alias("n_rows"),
-                as_time(F.min("time")).alias("first_time"),
-                as_time(F.max("time")).alias("last_time"),
-                F.avg("temp").alias("temp_mean"),
-            )
-        )
-        file_name = station_files.file_name_of(F.coalesce("station_name", "station_id"), ending)
-        files = chosen[grain].select("station_id", F.lit(grain).alias("grain"), file_name.alias("file_name"))
-        return files.join(measured, "station_id", "left").withColumn("n_rows", or_zero("n_rows"))
-
-    exports = run_together(spark, {grain: partial(export, grain) for grain in _GRAINS})
-    return workspace.write("manifest", exports["hourly"].unionByName(exports["daily"]))
+    def export(name: str) -> DataFrame:
+        grain = _GRAINS[name]
+        archive = read_table(spark, input_dir, grain.table)
+        rows = extract_observations(archive, chosen[name], start, end, grain.timeline)
+        write_by_station(rows, workspace.path(name), grain.measures, grain.timeline)
+        return checkpoint(_manifest(chosen[name], workspace.path(name), grain))
+
+    manifest = labelled_union(run_together(spark, {name: partial(export, name) for name in _GRAINS}), "grain")
+    return workspace.write("manifest", manifest.select("station_id", *manifest.drop("station_id").columns))
 
 
 def load_station_files(
@@ -105,6 +106,21 @@ def merge_refetches(spark: SparkSession, input_dir: str, output_dir: str | None
     return archive.read().select(*READINGS.columns, "fetched_at", *HOURLY_MEASURES)
 
 
+def _manifest(stations: DataFrame, folder: str, grain: _Grain) -> DataFrame:
+    """Each exported station's file name, and what reading its CSV back finds."""
+    schema = f"time {grain.time_type}, {doubles(grain.measures)}, station_id string"
+    findings = {
+        "n_rows": F.count("*"),
+        "first_time": as_time(F.min("time")),
+        "last_time": as_time(F.max("time")),
+        "temp_mean": F.avg("temp"),
+    }
+    measured = read_series_csv(stations.sparkSession, folder, schema).groupBy("station_id").agg(*named(findings))
+    file_name = station_files.file_name_of(F.coalesce("station_name", "station_id"), grain.file_ending)
+    files = stations.select("station_id", file_name.alias("file_name"))
+    return files.join(measured, "station_id", "left").fillna(0, "n_rows")
+
+
 def _downloads(spark: SparkSession, input_dir: str, csv_folder: str | None) -> DataFrame:
     if csv_folder is None:
         return read_table(spark, input_dir, "station_files")

@@ -95,16 +95,27 @@ def test_trees_find_the_signal_whatever_the_test_rows_and_row_order(planted, fit
 
 
 @pytest.mark.parametrize(
-    ("losses", "keep"), [([3, 2, 2.5, 1], None), ([3, 2, 2, 2.1], 2), ([1, 2, 3, 0], 1), ([], None)]
+    ("losses", "keep", "stopped"),
+    [([3, 2, 2.5, 1], 4, False), ([3, 2, 2.5], 2, False), ([3, 2, 2, 2.1], 2, True), ([1, 2, 3, 0], 1, True)],
 )
-def test_stopping_point(losses, keep):
-    assert trees.stopping_point(losses, patience=2) == keep
+def test_stopping_point(losses, keep, stopped):
+    assert trees.stopping_point(losses, patience=2) == (keep, stopped)
 
 
-def test_boosting_stops_when_it_only_learns_noise(spark, planted):
+@pytest.mark.parametrize("classify", [False, True])
+def test_boosting_on_noise_stops_early_and_equals_a_fit_of_that_length(spark, planted, wet_and_dry, classify):
+    rows = wet_and_dry if classify else planted
     with settings(spark, {MAX_BOOSTED_TREES: 50}):
-        model = trees.fit_boosted(planted, ["noise"], DAILY, Boosting(50, 0.5, 4, patience=2))
-    assert model.n_trees < 6
+        stopped = trees.fit_boosted(rows, ["noise"], DAILY, Boosting(50, 0.5, 4, 0.8, patience=2), classify)
+        short = trees.fit_boosted(rows, ["noise"], DAILY, Boosting(stopped.n_trees, 0.5, 4, 0.8, patience=2), classify)
+    assert short.n_trees == stopped.n_trees < 6
+    assert stopped.importances == {"noise": 1.0}
+    assert_same_rows(predictions(stopped, rows).toArrow(), predictions(short, rows).toArrow())
+
+
+def test_boosting_goes_on_while_the_validation_loss_falls(spark, planted):
+    with settings(spark, {MAX_BOOSTED_TREES: 50}):
+        assert trees.fit_boosted(planted, ["signal"], DAILY, Boosting(9, 0.05, 1, patience=1)).n_trees == 9
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
