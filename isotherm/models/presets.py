@@ -26,8 +26,8 @@ RAIN_ADABOOST = Adaptive(trees=300, rate=0.05, leaf_rows=10)
 # Temperature, by regression with seasonal ARMA errors.
 THREE_HOUR_SARIMAX = Sarimax(regressors.THREE_HOUR_REGRESSORS, Order(3, 1, 1, 1, season=8))
 HALF_DAY_SARIMAX = Sarimax(regressors.HALF_DAY_REGRESSORS, Order(2, 1, 0, 1, season=2))
-CUTOFF_SARIMAX = Sarimax(regressors.CUTOFF_REGRESSORS, Order(3, 2, 2, 1, season=8))
-DAY_NIGHT_SARIMAX = Sarimax(("doy_sin", "doy_cos"), Order(7, 3))
+CUTOFF_SARIMAX = Sarimax(regressors.CUTOFF_REGRESSORS, Order(3, 2, 2, 1, season=8), far_ahead=True)
+DAY_NIGHT_SARIMAX = Sarimax(("doy_sin", "doy_cos"), Order(7, 3), far_ahead=True)
 INTERVAL_SARIMAX = Sarimax(
     regressors.CONCURRENT_REGRESSORS, Order(7, 7, 5, 5, season=24), max_iterations=20, min_rows=1000
 )

@@ -114,6 +114,11 @@ def test_the_fit_summary_lists_every_term_or_why_there_is_none(spark, sample):
     assert set(summary[summary.term.isna()].status) == {"too_few_rows"}
 
 
+def test_a_year_ahead_from_short_histories_still_beats_a_constant(spark, sample):
+    scores = regression_metrics(seasonal.sarimax_cutoff_forecast(spark, sample), ["station_id"]).where("n > 0")
+    assert min(values_of(scores, "r2", "station_id")) > 0.5
+
+
 def test_the_temperature_study_resumes_after_a_stop(spark, sample, tmp_path, monkeypatch):
     def stop(*_args):
         raise RuntimeError("stopped on purpose")

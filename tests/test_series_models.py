@@ -54,7 +54,9 @@ def models(fleet):
     return materialize(sarimax.sarimax_fit(fleet, SPEC, HOURLY))
 
 
-def test_planted_coefficients_are_recovered_within_their_standard_errors(models):
+@pytest.mark.parametrize("far_ahead", [False, True])
+def test_planted_coefficients_are_recovered_within_their_standard_errors(fleet, far_ahead):
+    models = sarimax.sarimax_fit(fleet, SPEC._replace(far_ahead=far_ahead), HOURLY)
     summary = frame(sarimax.fit_summary(models, SPEC).where("station_id like 'S%'"), "station_id")
     truths = {}
     for seed in range(6):
@@ -66,6 +68,7 @@ def test_planted_coefficients_are_recovered_within_their_standard_errors(models)
     assert len(summary) == 30 and (summary.status == "converged").all()
     assert ((summary.coefficient - truth).abs() < 0.3).all()
     assert 0.5 < ((summary.coefficient - truth) / summary.std_error)[arma_terms].std() < 2
+    assert ((summary.coefficient - truth).abs() < 3.5 * summary.std_error).all()
     np.testing.assert_allclose(summary.sigma2, 1, atol=0.1)
 
 
