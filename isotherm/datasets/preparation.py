@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
@@ -65,16 +65,35 @@ def fill_grid(hours: DataFrame) -> DataFrame:
     return fill_by_rules(flagged, GRID_RULES, step=HOUR).fillna(False, "observed")
 
 
-def grid_audit(hours: DataFrame) -> DataFrame:
-    """Per station: its rows, missing hours, longest gap, and the percentage of nulls in each measure."""
-    step, seconds = seconds_in(HOUR), epoch_seconds("obs_time")
-    findings = [
-        "count(*) as n_rows",
-        f"coalesce(sum(gap div {step} - 1), 0) as missing_hours",
-        f"max(if(gap > {step}, gap, 0)) as longest_gap_seconds",
-        *[f"100 - 100 * count({name}) / count(*) as {name}_null_pct" for name in MAIN_MEASURES],
-    ]
-    return hours.withColumn("gap", seconds - shifted(seconds, -1)).groupBy("station_id").agg(*map(F.expr, findings))
+def filling_audit(hours: DataFrame) -> DataFrame:
+    """Per station and ``stage`` ('before', 'after') of :func:`fill_grid`: its gaps and null percentages.
+
+    Each reading carries its gap, and its nulls as the bits of one number, through the fill. So one
+    pass measures both stages.
+    """
+    step = seconds_in(HOUR)
+    nulls = F.expr(" + ".join(f"if({name} is null, {1 << bit}, 0)" for bit, name in enumerate(MAIN_MEASURES)))
+
+    def marked(rows: DataFrame, stage: str) -> DataFrame:
+        noted = rows.withColumns({f"nulls_{stage}": nulls, "at": epoch_seconds("obs_time")})
+        return noted.withColumn(f"gap_{stage}", F.col("at") - shifted("at", -1))
+
+    def findings(stage: str) -> Column:
+        figures = [
+            f"count(nulls_{stage}) as n_rows",
+            f"coalesce(sum(gap_{stage} div {step} - 1), 0) as missing_hours",
+            f"max(if(gap_{stage} > {step}, gap_{stage}, 0)) as longest_gap_seconds",
+            *[f"100 * avg(getbit(nulls_{stage}, {bit})) as {name}_null_pct" for bit, name in enumerate(MAIN_MEASURES)],
+        ]
+        return F.expr(f"struct({', '.join(figures)}) as {stage}")
+
+    return (
+        marked(fill_by_rules(marked(hours, "before"), GRID_RULES, step=HOUR), "after")
+        .groupBy("station_id")
+        .agg(findings("before"), findings("after"))
+        .unpivot("station_id", ["before", "after"], "stage", "findings")
+        .select("station_id", "stage", "findings.*")
+    )
 
 
 def combined_panel(filled: DataFrame, stations: DataFrame) -> DataFrame:

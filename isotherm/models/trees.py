@@ -31,6 +31,8 @@ from isotherm.session import MAX_BOOSTED_TREES, MAX_FOREST_TREES, checkpoint, se
 log = logging.getLogger(__name__)
 
 BOOSTING_BINS = 64
+
+# Each fit in search of the stopping point is this many times longer than the one before.
 _LENGTHENING = 6
 
 # Below the first size a partition costs more to schedule than to scan; above the second it caches badly.
@@ -180,6 +182,7 @@ def _prepare(
     """The training rows as MLlib examples, and the feature means; None if there is nothing to learn."""
     training = rows.where(is_training())
     fits = F.col("split") != "validate" if validate else F.lit(True)
+    # The means are cut to single precision, so that the order of summation can't move a split.
     summary = training.agg(
         F.count("*").alias("n"),
         F.avg("actual").alias("label_mean"),

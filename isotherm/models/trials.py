@@ -6,13 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotherm.datasets.targets import TEST_DAYS
 from isotherm.evaluation.importance import ranked
+from isotherm.functions.times import add_seconds, seconds_in
 from isotherm.models.base import Model
-from isotherm.operators.selection import drop_incomplete, labelled_union, select_features
+from isotherm.operators.selection import drop_incomplete, head_tail, labelled_union, select_features
 from isotherm.operators.splits import is_test, split_fraction, split_last_period, split_last_rows
-from isotherm.schema import Timeline
+from isotherm.schema import HOUR, HOURLY, Timeline
 from isotherm.sources.outputs import materialize
 
 
@@ -54,6 +56,14 @@ def feature_names(rows: DataFrame) -> list[str]:
     return select_features(rows, exclude=["actual"]).columns
 
 
+def forecast_latest(model: Model, hours: DataFrame, horizon: int = 24) -> DataFrame:
+    """Score each station's last rows, whose targets lie ahead, and stamp them with the hours after its end."""
+    ahead = (horizon + 1 - F.col("place")) * seconds_in(HOUR)
+    forecast_time = add_seconds(F.max("obs_time").over(HOURLY.whole), ahead).alias("forecast_time")
+    latest = head_tail(hours, horizon, from_end=True)
+    return model.predict(latest).select(*HOURLY.columns, forecast_time, "prediction")
+
+
 def all_predictions(trials: Mapping[str, Trial], label: str) -> DataFrame:
     """The predictions of several trials, told apart by a column ``label`` that follows the key."""
     key = next(iter(trials.values())).timeline.columns

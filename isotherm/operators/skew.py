@@ -85,7 +85,8 @@ def join_dimension(
 def _heavy_keys(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[list, bool]:
     """The heavy ones among the largest keys, and whether an ordinary key was among those too."""
     sizes = df.groupBy(_key(keys).alias("key")).agg(F.count("*").alias("rows"))
-    largest = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_KEYS).collect()
+    # Collecting the limit directly would fetch that many rows from every partition.
+    (largest,) = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_KEYS).selectExpr("collect_list(struct(*))").first()
     dominant = max(_DOMINANT_SHARE * sum(size.rows for size in largest), _TINY_ROWS)
     heavy = [size.key for size in largest if size.rows > min(limit, dominant)]
     return heavy, len(heavy) < len(largest)

@@ -12,7 +12,7 @@ from isotherm.functions.weather import or_zero
 from isotherm.operators.dedupe import first_arrivals
 from isotherm.operators.grids import regularize
 from isotherm.operators.profiles import null_profile
-from isotherm.operators.selection import labelled_union, on_the_hour, select_features, slice_time
+from isotherm.operators.selection import on_the_hour, select_features, slice_time
 from isotherm.schema import DAILY, DAILY_MEASURES, DAY, HOURLY, HOURLY_MEASURES, MAIN_MEASURES
 from isotherm.sources.outputs import Workspace
 from isotherm.sources.tables import first_daily, read_table
@@ -38,10 +38,8 @@ def combined_panel(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     workspace = Workspace(spark, "combined_panel", output_dir)
     hours = preparation.whole_hours(read_table(spark, input_dir, "hourly_readings"), preparation.GRID_START)
-    filled = preparation.fill_grid(hours)
-    audits = {"before": preparation.grid_audit(hours), "after": preparation.grid_audit(filled)}
-    panel = preparation.combined_panel(filled, read_table(spark, input_dir, "stations"))
-    panel = workspace.write("combined", panel, filling=labelled_union(audits, "stage"))
+    panel = preparation.combined_panel(preparation.fill_grid(hours), read_table(spark, input_dir, "stations"))
+    panel = workspace.write("combined", panel, filling=preparation.filling_audit(hours))
     nulls = null_profile(panel, select_features(panel).columns, ["station_id"])
     workspace.write("rain", slice_time(panel, preparation.RAIN_START), nulls_after_aligning=nulls)
     return panel

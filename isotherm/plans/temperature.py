@@ -14,24 +14,29 @@ from pyspark.sql import functions as F
 from isotherm.datasets.snapshots import DAY_HOUR, NIGHT_HOUR
 from isotherm.datasets.summaries import HOURLY_LAG_FEATURES
 from isotherm.evaluation.regression import mae_by_month, regression_metrics
-from isotherm.functions.times import add_seconds, seconds_in
 from isotherm.models import presets
-from isotherm.models.base import Model
 from isotherm.models.linear import fit_least_squares, fit_ridge
 from isotherm.models.recipes import period_trials
 from isotherm.models.trees import Boosting, fit_boosted, fit_forest
-from isotherm.models.trials import Trial, all_predictions, all_rankings, feature_names, hold_out_rows, hold_out_year
+from isotherm.models.trials import (
+    Trial,
+    all_predictions,
+    all_rankings,
+    feature_names,
+    forecast_latest,
+    hold_out_rows,
+    hold_out_year,
+)
 from isotherm.operators.grids import series_extent
-from isotherm.operators.selection import head_tail, labelled_union
+from isotherm.operators.selection import labelled_union
 from isotherm.plans import features
-from isotherm.schema import DAILY, HOUR, HOURLY, SIDES
+from isotherm.schema import DAILY, HOURLY, SIDES
 from isotherm.session import run_together
 from isotherm.sources.archive import extract_observations
 from isotherm.sources.outputs import Workspace, materialize
 
 MIN_PANEL_ROWS = 1000
 WEEK_HOURS = 168
-HOURS_AHEAD = 24
 
 
 def boosted_snapshot_forecast(
@@ -123,7 +128,7 @@ def next_24_hours_forecast(
     trial = Trial(fit_boosted(rows, HOURLY_LAG_FEATURES, HOURLY, presets.HOURLY_LAG_BOOSTING), rows, HOURLY)
     kinds = {
         "test": trial.predictions().withColumn("forecast_time", F.lit(None).cast("timestamp_ntz")),
-        "future": _forecast_latest(trial.model, hours).withColumn("actual", F.lit(None).cast("double")),
+        "future": forecast_latest(trial.model, hours).withColumn("actual", F.lit(None).cast("double")),
     }
     forecasts = labelled_union(kinds, "kind").select(*HOURLY.columns, "kind", "forecast_time", "actual", "prediction")
     return _publish(Workspace(spark, "next_24_hours_forecast", output_dir), forecasts)
@@ -182,11 +187,3 @@ def _forecast_periods(
 def _ridge_trial(spark: SparkSession, input_dir: str) -> Trial:
     rows = hold_out_rows(features.daily_linear_features(spark, input_dir), "target", DAILY)
     return Trial(fit_ridge(rows, feature_names(rows)), rows, DAILY)
-
-
-def _forecast_latest(model: Model, hours: DataFrame) -> DataFrame:
-    """Score each station's last rows, and stamp them with the hours that follow its last time."""
-    ahead = (HOURS_AHEAD + 1 - F.col("place")) * seconds_in(HOUR)
-    forecast_time = add_seconds(F.max("obs_time").over(HOURLY.whole), ahead).alias("forecast_time")
-    latest = head_tail(hours, HOURS_AHEAD, from_end=True)
-    return model.predict(latest).select(*HOURLY.columns, forecast_time, "prediction")

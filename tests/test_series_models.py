@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.times import moment
 from isotherm.models import additive, arma, baselines, sarimax
-from isotherm.operators.splits import is_test, is_training
+from isotherm.operators.splits import is_test, is_training, split_last_rows
 from isotherm.schema import DAY, HOURLY
 from isotherm.session import small_table
 from isotherm.sources.outputs import materialize
 from isotherm.sources.tables import doubles
-from tests.support import assert_same_rows, frame, hour
+from tests.support import assert_same_rows, frame, hour, series
 
 SPEC = sarimax.Sarimax(("x",), arma.Order(1, 1, 1, 0, season=4))
 
@@ -139,3 +139,11 @@ def test_baselines_look_up_the_forecast_date_only_if_aligned(spark, aligned, mon
     forecast = baselines.daily_forecasts(pairs, aligned).first()
     assert forecast.obs_date == date(2025, 1, 31)
     assert (forecast.monthly, forecast.decomposition, forecast.noisy) == pytest.approx((monthly, line, line))
+
+
+@pytest.mark.parametrize(("aligned", "usual"), [(False, 1.0), (True, 2.0)])
+def test_the_hour_after_a_months_last_is_looked_up_in_the_next_month_only_if_aligned(spark, aligned, usual):
+    hours = series(spark, [1, 2, 9], hours=[0, 31 * 24, (366 + 31) * 24 - 1])
+    labelled = hours.withColumns(dict.fromkeys(["temp", "target_1", "target_24"], F.col("x")))
+    forecasts = baselines.hourly_forecasts(split_last_rows(labelled, 1, HOURLY), aligned)
+    assert forecasts.where("horizon = 1").first().climatology == usual
