@@ -25,6 +25,7 @@ from isotherm.schema import Timeline
 from isotherm.session import MAX_BOOSTED_TREES, checkpoint, setting
 
 BINS = 32
+_PARTITION_ROWS = 5_000
 
 # After this many steps, their votes are added to the stored rows, so that no step has many to count.
 _STEPS_PER_CHECKPOINT = 20
@@ -96,7 +97,7 @@ def fit_adaboost(rows: DataFrame, features: Sequence[str], timeline: Timeline, s
         return Unfitted(is_classifier=True)
 
     columns = {"actual": F.col("actual").cast("int"), "_bins": _bins(features, edges), "vote": F.lit(0.0)}
-    current = arrange_for_training(training, n_rows, timeline).select(*named(columns))
+    current = arrange_for_training(training, n_rows, timeline, _PARTITION_ROWS).select(*named(columns))
     trees = []
     for step in range(min(settings.trees, setting(rows.sparkSession, MAX_BOOSTED_TREES))):
         if step % _STEPS_PER_CHECKPOINT == 0:

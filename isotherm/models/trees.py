@@ -35,8 +35,10 @@ BOOSTING_BINS = 64
 # Each fit in search of the stopping point is this many times longer than the one before.
 _LENGTHENING = 6
 
-# Below the first size a partition costs more to schedule than to scan; above the second it caches badly.
-_MIN_PARTITION_ROWS = 3_000
+# With fewer rows than this, a partition costs more to schedule than to scan. A forest works on all its
+# trees in each pass, so it is worth spreading sooner. With more rows than the last, a partition caches badly.
+_BOOSTING_PARTITION_ROWS = 20_000
+_FOREST_PARTITION_ROWS = 3_000
 _MAX_PARTITION_ROWS = 500_000
 
 _COLUMNS = {"featuresCol": "_features", "labelCol": "actual"}
@@ -113,7 +115,8 @@ def fit_boosted(
 
     With ``balance``, each positive row weighs the training count of negatives over positives.
     """
-    prepared = _prepare(rows, features, timeline, classify, balance, validate=bool(settings.patience))
+    validate = bool(settings.patience)
+    prepared = _prepare(rows, features, timeline, _BOOSTING_PARTITION_ROWS, classify, balance, validate)
     if prepared is None:
         return Unfitted(classify)
     examples, means = prepared
@@ -138,7 +141,7 @@ def fit_forest(
     rows: DataFrame, features: Sequence[str], timeline: Timeline, settings: Forest, classify: bool = False
 ) -> Model:
     """Grow a forest on bootstrap samples, for a value or, if ``classify``, a probability."""
-    prepared = _prepare(rows, features, timeline, classify)
+    prepared = _prepare(rows, features, timeline, _FOREST_PARTITION_ROWS, classify)
     if prepared is None:
         return Unfitted(classify)
     examples, means = prepared
@@ -164,10 +167,10 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     return best + 1, False
 
 
-def arrange_for_training(rows: DataFrame, n_rows: int, timeline: Timeline) -> DataFrame:
+def arrange_for_training(rows: DataFrame, n_rows: int, timeline: Timeline, partition_rows: int) -> DataFrame:
     """Lay rows out by their keys alone, so that seeded sampling doesn't depend on how they were read."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(n_rows / _MIN_PARTITION_ROWS), cores), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    partitions = max(min(math.ceil(n_rows / partition_rows), cores), math.ceil(n_rows / _MAX_PARTITION_ROWS))
     return rows.repartition(partitions, *timeline.columns).sortWithinPartitions(*timeline.columns)
 
 
@@ -175,6 +178,7 @@ def _prepare(
     rows: DataFrame,
     features: Sequence[str],
     timeline: Timeline,
+    partition_rows: int,
     classify: bool,
     balance: bool = False,
     validate: bool = False,
@@ -193,7 +197,7 @@ def _prepare(
         return None
     means = {name: mean or 0.0 for name, mean in zip(features, summary.means)}
     positive_weight = 1 / summary.label_mean - 1 if balance else 1.0
-    examples = _assemble(arrange_for_training(training, summary.n, timeline), means).select(
+    examples = _assemble(arrange_for_training(training, summary.n, timeline, partition_rows), means).select(
         "_features",
         F.col("actual").cast("double"),
         F.when(F.col("actual") == 1, positive_weight).otherwise(1.0).alias("_weight"),

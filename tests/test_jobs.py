@@ -176,10 +176,13 @@ def test_the_command_line_explains_mistakes(spark, tmp_path, capsys, arguments,
     assert message in capsys.readouterr().err
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_only_a_local_session_may_go_without_a_shared_folder(spark, tmp_path, monkeypatch):
     assert session.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     monkeypatch.setattr(session, "SHARED_FOLDER", "spark.isotherm.unset")
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    assert Path(session.shared_folder(spark)).parent == tmp_path
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors"):
         session.shared_folder(spark)

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from isotherm.cli import all_jobs
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 JOBS = all_jobs()
 
@@ -44,3 +44,20 @@ def test_the_scan_reads_only_the_columns_and_years_needed(spark, sample):
         plan = plan_of(JOBS["day_night_pairs"](spark, sample))
     assert "ReadSchema: struct<seq:bigint,station_id:string,obs_time:timestamp_ntz,temp:double>" in plan
     assert "GreaterThanOrEqual(obs_time,2018-01-01T00:00)" in plan
+
+
+def lose_all_executor_state(spark):
+    """Forget every cached block and shuffle file, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize("name", ["nearest_stations", "daily_baseline_forecasts", "residual_distribution"])
+def test_a_result_comes_out_the_same_after_executors_are_lost(spark, awkward, name):
+    result = JOBS[name](spark, awkward)
+    before = result.toArrow()
+    lose_all_executor_state(spark)
+    assert_same_rows(result.toArrow(), before)
