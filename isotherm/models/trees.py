@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 BOOSTING_BINS = 64
 
+# MLlib doesn't shrink its first tree, so a leaf of one faulty reading would go into forecasts in full.
+BOOSTING_LEAF_ROWS = 10
+
 # Each fit in search of the stopping point is this many times longer than the one before.
 _LENGTHENING = 6
 
@@ -128,6 +131,7 @@ def fit_boosted(
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         maxBins=BOOSTING_BINS,
+        minInstancesPerNode=BOOSTING_LEAF_ROWS,
         checkpointInterval=20,
         seed=SEED,
     )
