@@ -7,16 +7,18 @@ which takes further shuffles. Counting the rows per key, a scan of one column, t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from isotherm.functions.columns import ColumnLike
 from isotherm.functions.weather import or_zero
 from isotherm.schema import Timeline
-from isotherm.session import BROADCAST_ROWS, MAX_SERIES_ROWS, setting, work_partitions
+from isotherm.session import BROADCAST_BYTES, BROADCAST_ROWS, MAX_SERIES_ROWS, setting, work_partitions
 
 # Only this many of the largest keys are ever collected.
 MAX_NAMED_KEYS = 1000
@@ -38,7 +40,7 @@ def heavy_series(df: DataFrame, timeline: Timeline) -> Column | None:
     heavy, found_ordinary = _heavy_keys(df, timeline.keys, setting(df.sparkSession, MAX_SERIES_ROWS))
     if not heavy:
         return None
-    return _is_among(timeline.keys, heavy) if found_ordinary else F.lit(True)
+    return _is_among(timeline.keys, list(heavy)) if found_ordinary else F.lit(True)
 
 
 def by_size(df: DataFrame, timeline: Timeline, operator: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
@@ -51,10 +53,16 @@ def by_size(df: DataFrame, timeline: Timeline, operator: Callable[[DataFrame, Ti
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether a lookup table of that many rows may be sent to every executor."""
+    """Whether a lookup table of that many narrow rows may be sent to every executor."""
     return rows <= setting(spark, BROADCAST_ROWS)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a table may be sent to every executor, by its rows and by its bytes. Runs one aggregation."""
+    rows, size = df.agg(F.count("*"), F.sum(sum(map(_bytes_of, df.schema), F.lit(0).cast("long")))).first()
+    return fits_broadcast(df.sparkSession, rows) and (size or 0) <= setting(df.sparkSession, BROADCAST_BYTES)
+
+
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -66,32 +74,51 @@ def join_dimension(
 ) -> DataFrame:
     """Join a large table to a smaller one, when a key may be hot in either.
 
-    The dimension is counted unless its ``rows`` are known, and broadcast if it is small enough. If it
+    The dimension is measured unless its ``rows`` are known, and broadcast if it is small enough. If it
     isn't, the hot keys are looked for and salted by ``spread_by``, a column of ``facts`` that varies
     within a key. ``bounded`` says that no key has too many facts, so they needn't be counted. ``how``
     is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     spark = facts.sparkSession
-    if fits_broadcast(spark, dimension.count() if rows is None else rows):
+    if is_small(dimension) if rows is None else fits_broadcast(spark, rows):
         return facts.join(F.broadcast(dimension), list(on), how)
-    crowded = [] if bounded else _heavy_keys(facts, on, setting(spark, MAX_SERIES_ROWS))[0]
-    shared = _heavy_keys(dimension.dropna(subset=list(on)), on, MAX_FAN_OUT)[0]
-    salts = F.when(_is_among(on, shared), FAN_OUT_SALTS).when(_is_among(on, crowded), work_partitions(spark))
-    salted = facts.withColumn("_salt", or_zero(F.pmod(F.hash(spread_by), salts)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), or_zero(salts - 1))))
+    crowded = F.lit(1) if bounded else _salts(facts, on, setting(spark, MAX_SERIES_ROWS), work_partitions(spark))
+    salts = F.greatest(crowded, _salts(dimension.dropna(subset=list(on)), on, MAX_FAN_OUT, FAN_OUT_SALTS))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _heavy_keys(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[list, bool]:
-    """The heavy ones among the largest keys, and whether an ordinary key was among those too."""
+def _salts(df: DataFrame, keys: Sequence[str], limit: int, ways: int) -> Column:
+    """How many ways to split a row's key: ``ways`` for a heavy one, and else one.
+
+    If there are too many heavy keys to name, all others are split enough for the largest of them.
+    """
+    heavy, _ = _heavy_keys(df, keys, limit)
+    others = min(ways, math.ceil(min(heavy.values()) / limit)) if len(heavy) == MAX_NAMED_KEYS else 1
+    return F.when(_is_among(keys, list(heavy)), ways).otherwise(others)
+
+
+def _heavy_keys(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict, bool]:
+    """The row counts of the heavy ones among the largest keys, and whether an ordinary key was among those too."""
     sizes = df.groupBy(_key(keys).alias("key")).agg(F.count("*").alias("rows"))
     # Collecting the limit directly would fetch that many rows from every partition.
     (largest,) = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_KEYS).selectExpr("collect_list(struct(*))").first()
     dominant = max(_DOMINANT_SHARE * sum(size.rows for size in largest), _TINY_ROWS)
-    heavy = [size.key for size in largest if size.rows > min(limit, dominant)]
+    heavy = {size.key: size.rows for size in largest if size.rows > min(limit, dominant)}
     return heavy, len(heavy) < len(largest)
 
 
+def _bytes_of(field: StructField) -> Column:
+    """Roughly what a column takes in a row."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, (StringType, BinaryType)):
+        return F.lit(8)
+    return 8 + or_zero(F.octet_length(value))
+
+
 def _key(keys: Sequence[str]) -> Column:
     """A single key stays itself, so that a filter on it lets the scan skip files."""
     return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
