@@ -28,9 +28,10 @@ class Words:
     owners: np.ndarray
     n_texts: int
 
-    def total(self, per_word: np.ndarray | None = None) -> np.ndarray:
-        """The sum of a value over each text's words, or by default their number."""
-        return np.bincount(self.owners, per_word, self.n_texts)
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(np.searchsorted(self.owners, np.arange(self.n_texts + 1)))
 
     def respelled(self, spellings: pa.Array) -> Words:
         """The same words with each vocabulary entry replaced. Those that become empty are left out."""

@@ -166,7 +166,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch], disclosure: Disclosure)
 def _term_lists(batches: Iterator[pa.RecordBatch], disclosure: Disclosure) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         for terms in _distinct_terms(chunk["text"], disclosure):
-            lists = pa.ListArray.from_arrays(bounds_of(terms.total()), terms.vocabulary.take(terms.codes))
+            lists = pa.ListArray.from_arrays(bounds_of(terms.counts), terms.vocabulary.take(terms.codes))
             yield pa.record_batch({"digest": chunk["digest"], "terms": lists})
 
 

@@ -39,7 +39,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     Case is ignored for A to Z. A text with fewer words than ``width`` is one shingle, unless it has none.
     """
     words = split_words(pc.ascii_lower(texts))
-    n_words = words.total()
+    n_words = words.counts
     # Blanks follow each text, so that no shingle reaches into the next one.
     starts = bounds_of(n_words + width - 1)
     padded = np.zeros(starts[-1] + width, np.uint64)

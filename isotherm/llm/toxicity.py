@@ -19,9 +19,10 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import byte_lengths, chunks, slices, split_words
+from isotherm.llm.arrays import byte_lengths, chunks, ranges, slices, split_words
 from isotherm.llm.frames import id_and_text, lookup_table, text_digest, whole_text
-from isotherm.llm.toxicity_features import STRENGTHS, Lexicon, dense_features, spellings, term_strength
+from isotherm.llm.shingles import shingle_sets
+from isotherm.llm.toxicity_features import STRENGTHS, Lexicon, dense_features, entry_strength, stems_of, terms_of
 from isotherm.schema import SEED
 from isotherm.session import checkpoint, small_table
 from isotherm.sources.outputs import materialize
@@ -33,17 +34,21 @@ _CALIBRATION_EVERY = 4
 
 _PARTITION_ROWS = 10_000
 
+# Near copies are recognised by this many least hashes of their shingles of this many words.
+_FAMILY_HASHES = 6
+_FAMILY_WORDS = 5
+
 
 @dataclass(frozen=True)
 class Training:
     """Settings of a fit.
 
     At most ``max_texts`` different labelled texts are learnt from, chosen by their hash. The lexicon
-    keeps the ``max_terms`` strongest terms. These two bound all that reaches the driver or a broadcast.
+    keeps the ``max_entries`` strongest entries. These two bound all that reaches the driver or a broadcast.
     """
 
     max_texts: int = 50_000
-    max_terms: int = 100_000
+    max_entries: int = 50_000
     trees: int = 25
     depth: int = 3
     rate: float = 0.2
@@ -79,10 +84,10 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    Other labels, and those without a document, are ignored. A text counts once however many rows have
-    it, and as toxic if any of its labels says so. With no labels at all, every score is 0.
+    Other labels, and those without a document, are ignored. A text counts once however many copies
+    or near copies it has, and as toxic if any of its labels says so. With no labels, every score is 0.
     """
-    spark, examples = docs.sparkSession, _labelled_texts(docs, labels, training.max_texts)
+    spark, examples = docs.sparkSession, _one_per_family(_labelled_texts(docs, labels, training.max_texts))
     calibrates = F.pmod(F.xxhash64("digest"), F.lit(_CALIBRATION_EVERY)) == 0
     n_texts, base_rate, fitted_rate = examples.agg(
         F.count("*"), F.avg("label"), F.avg(F.when(~calibrates, F.col("label")))
@@ -90,7 +95,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     if fitted_rate in (None, 0, 1):
         return ToxicityModel(base_rate or 0.0)
 
-    lexicon = _learn_lexicon(examples, base_rate, training.max_terms)
+    lexicon = _learn_lexicon(examples, base_rate, training.max_entries)
     # Laid out by content alone, so that the trees don't depend on how the rows were read.
     featured = checkpoint(
         examples.select("digest", "label", _features(spark, lexicon, F.col("text"), F.col("label")))
@@ -131,26 +136,41 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataF
     return materialize(texts.join(chosen, ["doc_id", "digest"]).select("digest", "label", "text").distinct())
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    counts = examples.mapInArrow(_term_counts, "term string, texts long, toxic long")
-    totals = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    # A term is kept if it would count for a clean training text, which is judged without itself.
-    at_best = term_strength(F.col("toxic"), F.greatest(F.col("texts") - 1, "toxic", F.lit(1)), base_rate)
-    strong = totals.where((F.col("toxic") > 1) & (at_best >= STRENGTHS[0]))
-    kept = strong.orderBy(at_best.desc(), "term").limit(max_terms).toArrow()
-    return Lexicon(kept["term"].combine_chunks(), kept["texts"].to_numpy(), kept["toxic"].to_numpy(), base_rate)
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Leave out texts that mostly repeat another, or every rare word of a much-edited toxic text would look toxic."""
+    hashes = materialize(examples.select("digest", "text").mapInArrow(_least_shingles, "digest binary, shingle long"))
+    first = hashes.groupBy("shingle").agg(F.min(F.xxhash64("digest")).alias("first"))
+    repeated = F.avg((F.xxhash64("digest") != F.col("first")).cast("int")).alias("repeated")
+    followers = hashes.join(first, "shingle").groupBy("digest").agg(repeated).where("repeated >= 0.5")
+    return examples.join(lookup_table(followers), "digest", "left_anti")
+
+
+def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        hashes, bounds = shingle_sets(chunk["text"], _FAMILY_WORDS)
+        taken = np.minimum(np.diff(bounds), _FAMILY_HASHES)
+        digests = chunk["digest"].take(np.repeat(np.arange(len(chunk)), taken))
+        yield pa.record_batch({"digest": digests, "shingle": hashes[ranges(bounds[:-1], taken)].view(np.int64)})
+
+
+def _learn_lexicon(examples: DataFrame, base_rate: float, max_entries: int) -> Lexicon:
+    counts = examples.mapInArrow(_entry_uses, "entry string, uses long, toxic long")
+    totals = counts.groupBy("entry").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+    # An entry is kept if it would count for a clean training text, which is judged without its own use.
+    at_best = entry_strength(F.col("toxic"), F.greatest(F.col("uses") - 1, "toxic", F.lit(1)), base_rate)
+    kept = totals.where(at_best >= STRENGTHS[0]).orderBy(at_best.desc(), "entry").limit(max_entries).toArrow()
+    return Lexicon(kept["entry"].combine_chunks(), kept["uses"].to_numpy(), kept["toxic"].to_numpy(), base_rate)
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entry_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words, is_toxic = split_words(chunk["text"]), chunk["label"].to_numpy() == 1
-        for spelling in spellings(words.vocabulary):
-            terms = words.respelled(spelling).distinct()
-            texts, toxic = (
-                np.bincount(codes, minlength=len(terms.vocabulary))
-                for codes in (terms.codes, terms.codes[is_toxic[terms.owners]])
-            )
-            yield pa.record_batch({"term": terms.vocabulary, "texts": texts, "toxic": toxic})
+        terms = terms_of(split_words(chunk["text"])).distinct()
+        in_toxic = terms.codes[chunk["label"].to_numpy()[terms.owners] == 1]
+        uses, toxic = (np.bincount(codes, minlength=len(terms.vocabulary)) for codes in (terms.codes, in_toxic))
+        for spelling in (terms.vocabulary, *stems_of(terms.vocabulary)):
+            counted = pa.table({"entry": spelling, "uses": uses, "toxic": toxic}).filter(byte_lengths(spelling) > 0)
+            summed = counted.group_by("entry", use_threads=False).aggregate([("uses", "sum"), ("toxic", "sum")])
+            yield from summed.rename_columns(counted.column_names).to_batches()
 
 
 def _features(spark: SparkSession, lexicon: Lexicon, text: Column, *label: Column) -> Column:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from isotherm.llm.arrays import Words, bare, byte_lengths, byte_set, pack, split_words, unpack
+from isotherm.llm.arrays import Words, bare, byte_set, pack, split_words, tally, unpack
 
 # Everyday English insults and profanity. They count even where the labelled texts happen to lack them.
 SEED_LEXICON = (
@@ -29,11 +30,11 @@ _UNDISGUISED = np.frombuffer(bytes.maketrans(b"013457@$!", b"oieastasi"), np.uin
 # A sign or digit between letters, or one letter three times running.
 _DISGUISE = "|".join([r"[a-z][0-9@$*#!]+[a-z]", *(3 * letter for letter in string.ascii_lowercase)])
 
-# Inflected forms share their first letters, so a stem of this length is a term too.
-_STEM_LETTERS = 5
+# Inflected and compound words share their first letters, so stems of these lengths enter the lexicon too.
+_STEM_LETTERS = range(3, 8)
 
-# The lexicons are nested: each holds the terms of at least one of these strengths.
-STRENGTHS = (0.3, 0.45, 0.6, 0.75)
+# The lexicons are nested: each holds the entries of at least one of these strengths.
+STRENGTHS = (0.4, 0.55, 0.7, 0.85)
 
 # The normal quantile of a one-sided 95% bound.
 _Z = 1.645
@@ -41,82 +42,98 @@ _Z = 1.645
 _CAPITALS, _MARKS, _SIGNS = (byte_set(own.encode()) for own in (string.ascii_uppercase, "!?", string.punctuation))
 
 
-def term_strength(toxic, texts, base_rate: float):
-    """How far the toxic share of a term's texts surely lies above the base rate, as a share of the way to 1.
+def entry_strength(toxic, uses, base_rate: float):
+    """How far the toxic share of an entry's uses surely lies above the base rate, as a share of the way to 1.
 
-    This is Wilson's lower bound, so a term seen in few texts is weak. It takes arrays or columns.
+    This is Wilson's lower bound, so an entry with few uses is weak. It takes arrays or columns.
     """
-    spread = _Z * (toxic * (texts - toxic) / texts + _Z**2 / 4) ** 0.5
-    return ((toxic + _Z**2 / 2 - spread) / (texts + _Z**2) - base_rate) / (1 - base_rate)
+    spread = _Z * (toxic * (uses - toxic) / uses + _Z**2 / 4) ** 0.5
+    return ((toxic + _Z**2 / 2 - spread) / (uses + _Z**2) - base_rate) / (1 - base_rate)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Learnt terms, with the number of training texts that have each and the number of toxic ones among them."""
+    """Learnt terms and stems, with their ``uses`` in all training texts and in the ``toxic`` ones.
 
-    terms: pa.Array
-    texts: np.ndarray
+    A text uses a term once at most, and a stem once for each different term that has it.
+    """
+
+    entries: pa.Array
+    uses: np.ndarray
     toxic: np.ndarray
     base_rate: float
 
-    def strengths(self, spellings: pa.Array, words: Words, labels: np.ndarray | None) -> np.ndarray:
-        """The strength of each word under a spelling of the vocabulary.
+    def strengths(self, spelling: pa.Array, terms: Words, labels: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the terms that are listed under this spelling of their vocabulary, and their strengths.
 
-        Given the ``labels`` of training texts, each is judged without its own counts, as a new text is.
+        Given the ``labels`` of training texts, each is judged without its own uses, as a new text is.
         """
-        entries = pc.index_in(spellings, self.terms).fill_null(-1).to_numpy()[words.codes]
-        listed = np.flatnonzero(entries >= 0)
-        toxic, texts = self.toxic[entries[listed]], self.texts[entries[listed]]
+        found = pc.index_in(spelling, self.entries).fill_null(-1).to_numpy()
+        listed = np.flatnonzero((found >= 0).take(terms.codes))
+        owners, entries = terms.owners[listed], found[terms.codes[listed]]
+        toxic, uses = self.toxic[entries], self.uses[entries]
         if labels is not None:
-            toxic, texts = toxic - labels[words.owners[listed]], texts - 1
-        strengths = np.zeros(len(entries), np.float32)
-        strengths[listed] = term_strength(toxic, texts, self.base_rate)
-        return strengths
+            used = Words(terms.vocabulary, terms.codes[listed], owners, terms.n_texts).distinct()
+            pairs, counts = tally(used.owners << 32 | found[used.codes])
+            own = counts[np.searchsorted(pairs, owners << 32 | entries)]
+            toxic, uses = toxic - own * labels[owners], np.maximum(uses - own, 1)
+        return listed, entry_strength(toxic, uses, self.base_rate)
+
 
+def terms_of(words: Words) -> Words:
+    """The words bare and undisguised. Those of punctuation alone are left out."""
+    data, bounds = unpack(bare(words.vocabulary))
+    return words.respelled(pack(_UNDISGUISED.take(data), bounds, pa.string()))
 
-def spellings(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each word as a term, bare and undisguised, and as a stem. Words too short for a stem have an empty one."""
-    data, bounds = unpack(bare(vocabulary))
-    terms = pack(_UNDISGUISED.take(data), bounds, pa.string())
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, _STEM_LETTERS), "-", "")
-    return terms, pc.if_else(pc.greater_equal(pc.utf8_length(terms), _STEM_LETTERS), stems, "")
+
+def stems_of(terms: pa.Array) -> Iterator[pa.Array]:
+    """For each stem length, the stem of each term. It is empty unless the term is longer."""
+    for letters in _STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, letters), "-", "")
+        yield pc.if_else(pc.greater(pc.utf8_length(terms), letters), stems, "")
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon, labels: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Lexicon densities, nearness to a second person, and rates of capitals, punctuation and disguise."""
     words = split_words(texts)
-    terms, stems = spellings(words.vocabulary)
-    n_words = np.maximum(words.total(), 1)
-
-    def flags(marked: pa.Array) -> np.ndarray:
-        return marked.to_numpy(zero_copy_only=False)[words.codes]
+    terms = terms_of(words)
+    by_term = _marked(terms, pc.is_in(terms.vocabulary, pa.array(SEED_LEXICON))).astype(np.float32)
+    np.maximum.at(by_term, *lexicon.strengths(terms.vocabulary, terms, labels))
+    by_either = by_term.copy()
+    for stems in stems_of(terms.vocabulary):
+        np.maximum.at(by_either, *lexicon.strengths(stems, terms, labels))
 
-    def share(marked: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owners[marked], minlength=len(texts)) / n_words
-
-    by_term = np.maximum(lexicon.strengths(terms, words, labels), flags(pc.is_in(terms, pa.array(SEED_LEXICON))))
-    by_either = np.maximum(by_term, lexicon.strengths(stems, words, labels))
     features = {}
     for kind, strengths in {"term": by_term, "term_or_stem": by_either}.items():
         for least in STRENGTHS:
-            density = share(strengths >= least)
+            density = _share(terms, strengths >= least)
             features[f"{kind}_density_{least}"] = density
             # The same density is better evidence in a longer text.
-            features[f"{kind}_evidence_{least}"] = density * np.sqrt(n_words)
+            features[f"{kind}_evidence_{least}"] = density * np.sqrt(terms.counts)
 
-    addressed = flags(pc.is_in(terms, pa.array(SECOND_PERSON)))
     data, bounds = unpack(texts)
-    n_bytes = np.maximum(byte_lengths(texts), 1)
     for name, members in {"capitals": _CAPITALS, "exclamations": _MARKS, "punctuation": _SIGNS}.items():
-        features[name] = np.diff(np.searchsorted(np.flatnonzero(members.take(data)), bounds)) / n_bytes
+        counts = np.diff(np.searchsorted(np.flatnonzero(members.take(data)), bounds))
+        features[name] = counts / np.maximum(np.diff(bounds), 1)
+    addressed = _marked(terms, pc.is_in(terms.vocabulary, pa.array(SECOND_PERSON)))
+    shouted = pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(pc.utf8_length(words.vocabulary), 2))
+    disguised = pc.match_substring_regex(pc.ascii_lower(words.vocabulary), _DISGUISE)
     return features | {
-        "second_person": share(addressed),
-        "second_person_nearness": _nearness(words, np.flatnonzero(by_either >= STRENGTHS[1]), np.flatnonzero(addressed)),
-        "shouted": share(flags(pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(pc.utf8_length(terms), 1)))),
-        "disguised": share(flags(pc.match_substring_regex(pc.ascii_lower(words.vocabulary), _DISGUISE))),
+        "second_person": _share(terms, addressed),
+        "nearness": _nearness(terms, np.flatnonzero(by_either >= STRENGTHS[1]), np.flatnonzero(addressed)),
+        "shouted": _share(words, _marked(words, shouted)),
+        "disguised": _share(words, _marked(words, disguised)),
     }
 
 
+def _marked(words: Words, in_vocabulary: pa.Array) -> np.ndarray:
+    return in_vocabulary.to_numpy(zero_copy_only=False).take(words.codes)
+
+
+def _share(words: Words, marked: np.ndarray) -> np.ndarray:
+    return np.bincount(words.owners[marked], minlength=words.n_texts) / np.maximum(words.counts, 1)
+
+
 def _nearness(words: Words, hits: np.ndarray, pronouns: np.ndarray) -> np.ndarray:
     """For each text, one over the least distance in words between a lexicon hit and a pronoun; else 0."""
     nearness = np.zeros(words.n_texts)
