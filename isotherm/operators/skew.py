@@ -52,15 +52,15 @@ def by_size(df: DataFrame, timeline: Timeline, operator: Callable[[DataFrame, Ti
     return ordinary.unionByName(operator(df.where(heavy), replace(timeline, bounded=False)))
 
 
-def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether a lookup table of that many narrow rows may be sent to every executor."""
-    return rows <= setting(spark, BROADCAST_ROWS)
+def fits_broadcast(spark: SparkSession, rows: int, size: int = 0) -> bool:
+    """Whether a lookup table of that many rows, and if they are wide that many bytes, may go to every executor."""
+    return rows <= setting(spark, BROADCAST_ROWS) and size <= setting(spark, BROADCAST_BYTES)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether a table may be sent to every executor, by its rows and by its bytes. Runs one aggregation."""
-    rows, size = df.agg(F.count("*"), F.sum(sum(map(_bytes_of, df.schema), F.lit(0).cast("long")))).first()
-    return fits_broadcast(df.sparkSession, rows) and (size or 0) <= setting(df.sparkSession, BROADCAST_BYTES)
+def extent(df: DataFrame) -> list[Column]:
+    """Aggregates for a table's ``rows`` and its rough ``size`` in bytes."""
+    row_bytes = sum(map(_bytes_of, df.schema), F.lit(0).cast("long"))
+    return [F.count("*").alias("rows"), or_zero(F.sum(row_bytes)).alias("size")]
 
 
 def join_dimension(
@@ -79,9 +79,17 @@ def join_dimension(
     within a key. ``bounded`` says that no key has too many facts, so they needn't be counted. ``how``
     is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    spark = facts.sparkSession
-    if is_small(dimension) if rows is None else fits_broadcast(spark, rows):
+    measured = dimension.agg(*extent(dimension)).first() if rows is None else [rows]
+    if fits_broadcast(facts.sparkSession, *measured):
         return facts.join(F.broadcast(dimension), list(on), how)
+    return join_salted(facts, dimension, on, spread_by, how, bounded)
+
+
+def join_salted(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: ColumnLike, how: str, bounded: bool = False
+) -> DataFrame:
+    """:func:`join_dimension` for a dimension that is too large to broadcast."""
+    spark = facts.sparkSession
     crowded = F.lit(1) if bounded else _salts(facts, on, setting(spark, MAX_SERIES_ROWS), work_partitions(spark))
     salts = F.greatest(crowded, _salts(dimension.dropna(subset=list(on)), on, MAX_FAN_OUT, FAN_OUT_SALTS))
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
