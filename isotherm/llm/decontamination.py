@@ -14,9 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.frames import document_key, lookup_table, unused_name, whole_text
-from isotherm.operators.skew import join_dimension
-from isotherm.sources.outputs import materialize
+from isotherm.llm.frames import document_key, join_lookup, lookup_table, store, unused_name, whole_text
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
@@ -36,17 +34,17 @@ def shared_windows(
     if not 1 <= gram <= window:
         raise ValueError("gram must be from 1 to window")
     items = benchmark.select(F.col("item_id").alias("key"), _words()).where(F.col("key").isNotNull())
-    items = materialize(items.withColumn("length", F.least(F.size("words"), F.lit(window)))).where("length > 0")
-    short_items = items.where(F.col("length") < window)
-    short_lengths = [row.length for row in short_items.select("length").distinct().collect()]
-    known = _winnow(items, window, gram).select("fingerprint")
-    known = materialize(known.union(short_items.select(F.xxhash64("words"))).distinct())
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(window)))
+    items, *counts = store(items, *[F.count_if(F.col("length") == length) for length in range(window)])
+    items, short_lengths = items.where("length > 0"), [length for length in range(1, window) if counts[length]]
+    whole_items = items.where(F.col("length") < window).select(F.xxhash64("words"))
+    known = _winnow(items, window, gram).select("fingerprint").union(whole_items).distinct()
 
     keyed = docs.select(document_key().alias("key"), whole_text())
     prints = _winnow(keyed.select("key", _words()), window, gram)
     if short_lengths:
         prints = prints.union(_every_gram(keyed.select("key", _words()), short_lengths))
-    hits = join_dimension(prints, known, ["fingerprint"], "key", "left_semi")
+    hits = join_lookup(prints, known, ["fingerprint"], "key", "left_semi")
     extended = (
         hits.selectExpr("key", "length", "explode(sequence(greatest(position - reach, 0), position)) as start")
         .groupBy("key")
@@ -61,8 +59,8 @@ def shared_windows(
         .select("key", "start", "length", _passage())
     )
     passages = items.withColumn("start", F.expr("explode(sequence(0, size(words) - length))"))
-    passages = materialize(passages.select(_passage(), F.col("key").alias("item_id")).distinct())
-    return join_dimension(candidates, passages, ["passage"], "key").drop("passage")
+    passages = passages.select(_passage(), F.col("key").alias("item_id")).distinct()
+    return join_lookup(candidates, passages, ["passage"], "key").drop("passage")
 
 
 def contamination_report(

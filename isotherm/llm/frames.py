@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators.skew import fits_broadcast, is_small
+from isotherm.functions.columns import ColumnLike
+from isotherm.operators.skew import extent, fits_broadcast, join_salted
 from isotherm.sources.outputs import materialize
 from isotherm.sources.tables import table_path
 
@@ -49,10 +50,25 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def store(df: DataFrame, *figures: Column) -> tuple:
+    """Compute ``df`` into the shared folder. Returns the table and, from the same pass, its row count or ``figures``."""
+    observation = Observation()
+    table = materialize(df.observe(observation, *(figures or [F.count("*")])))
+    return table, *observation.get.values()
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """Store ``df``, and mark it for broadcast if it proves small. Otherwise joins with it shuffle."""
-    stored = materialize(df)
-    return F.broadcast(stored) if fits_broadcast(df.sparkSession, stored.count()) and is_small(stored) else stored
+    table, rows, size = store(df, *extent(df))
+    return F.broadcast(table) if fits_broadcast(df.sparkSession, rows, size) else table
+
+
+def join_lookup(facts: DataFrame, df: DataFrame, on: Sequence[str], spread_by: ColumnLike, how: str = "inner") -> DataFrame:
+    """Store ``df`` and join it to ``facts``: by broadcast if it proves small, and else with hot keys salted."""
+    table, rows, size = store(df, *extent(df))
+    if fits_broadcast(df.sparkSession, rows, size):
+        return facts.join(F.broadcast(table), list(on), how)
+    return join_salted(facts, table, on, spread_by, how)
 
 
 def count_parts(df: DataFrame, size: Column, part_size: int) -> int:

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import PUNCTUATION, Words, bare, bounds_of, chunks, split_words
-from isotherm.llm.frames import text_digest, whole_text
+from isotherm.llm.frames import join_lookup, text_digest, whole_text
 from isotherm.llm.identifiers import CLUE, Span, entity_of, find_identifiers
-from isotherm.operators.skew import join_dimension
 from isotherm.sources.outputs import materialize
 
 TERM = "term"
@@ -60,7 +59,7 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
         .groupBy("term")
         .agg(F.sum("n").alias("term_docs"))
     )
-    naming = join_dimension(texts, materialize(cohorts.select("digest").distinct()), ["digest"], "text", "left_semi")
+    naming = join_lookup(texts, cohorts.select("digest").distinct(), ["digest"], "text", "left_semi")
     terms = materialize(
         naming.distinct().mapInArrow(lambda batches: _term_lists(batches, disclosure), "digest binary, terms array<string>")
     )
@@ -77,7 +76,7 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
         .where((disclosed > 0) & (disclosed >= disclosure.share * information))
         .select("cohort", "term")
     )
-    found = join_dimension(meetings.select("digest", "cohort", "term"), materialize(revealing), ["cohort", "term"], "digest")
+    found = join_lookup(meetings.select("digest", "cohort", "term"), revealing, ["cohort", "term"], "digest")
     return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 
@@ -105,7 +104,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
     docs = docs.drop("spans")
     rows = docs.select(F.struct("*").alias("row"), text_digest())
-    marked = join_dimension(rows, materialize(revealing_terms(docs, disclosure)), ["digest"], F.to_json("row"), "left")
+    marked = join_lookup(rows, revealing_terms(docs, disclosure), ["digest"], F.to_json("row"), "left")
     result = marked.select("row", sanitised(whole_text("row.text"), "terms").alias("result"))
     row = F.col("row").withField("text", F.coalesce("result.text", F.col("row.text").cast("string")))
     return result.select(row.alias("row"), "result.spans").select("row.*", "spans")
@@ -124,7 +123,7 @@ def _cohorts(texts: DataFrame, min_texts: int) -> DataFrame:
         )
         .where(F.col("texts") >= min_texts)
     )
-    named = join_dimension(mentions, materialize(entities), ["entity"], "digest")
+    named = join_lookup(mentions, entities, ["entity"], "digest")
     return named.select("digest", "copies", "cohort", "entity_docs").distinct()
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import byte_lengths, chunks, ranges, slices, split_words
-from isotherm.llm.frames import id_and_text, lookup_table, text_digest, whole_text
+from isotherm.llm.frames import id_and_text, lookup_table, store, text_digest, whole_text
 from isotherm.llm.shingles import shingle_sets
 from isotherm.llm.toxicity_features import STRENGTHS, Lexicon, dense_features, entry_strength, stems_of, terms_of
 from isotherm.schema import SEED
@@ -49,7 +49,7 @@ class Training:
 
     max_texts: int = 50_000
     max_entries: int = 50_000
-    trees: int = 25
+    trees: int = 15
     depth: int = 3
     rate: float = 0.2
     leaf_texts: int = 5
@@ -123,14 +123,14 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataF
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").try_cast("int").alias("label"))
     marks = marks.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = id_and_text(docs).withColumn("digest", text_digest())
-    different = materialize(
+    different, n_different = store(
         texts.drop("text")
         .join(marks, "doc_id")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     )
     # Digests are uniform, so the least ones lie below a cut that spares the last task all the others.
-    cut = math.ceil((2 * max_texts + 100) / max(different.count(), 1) * 2**48)
+    cut = math.ceil((2 * max_texts + 100) / max(n_different, 1) * 2**48)
     early = different.where(F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long") < min(cut, 2**48))
     chosen = lookup_table(early.orderBy("digest").limit(max_texts))
     return materialize(texts.join(chosen, ["doc_id", "digest"]).select("digest", "label", "text").distinct())

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import chunks
 from isotherm.llm.dom import HEADINGS, Matcher, Node, Shape, parse, tag_of
-from isotherm.llm.frames import whole_text
+from isotherm.llm.frames import join_lookup, store, whole_text
 from isotherm.operators.skew import join_dimension
-from isotherm.sources.outputs import materialize
 
 # A text is template if more than this share of the host's pages have it in one slot.
 TEMPLATE_SHARE = 0.5
@@ -49,7 +48,7 @@ def induce_wrappers(pages: DataFrame, template_share: float = TEMPLATE_SHARE) ->
     """
     pages = pages.select(_host(), whole_text("html")).where("host != '' and html != ''")
     tags = F.array_distinct(F.regexp_extract_all("html", F.lit("<([a-zA-Z][a-zA-Z0-9]*)")))
-    skeletons = materialize(
+    skeletons, n_hosts = store(
         pages.groupBy("host", F.xxhash64(tags).alias("layout"))
         .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("html"), "html")).alias("example"))
         .groupBy("host")
@@ -68,7 +67,7 @@ def induce_wrappers(pages: DataFrame, template_share: float = TEMPLATE_SHARE) ->
     )
     constant = F.col("on_different_pages") & (F.col("pages") > template_share * F.col("n_pages"))
     slots = (
-        join_dimension(texts, skeletons.drop("skeleton"), ["host"], "text_hash")
+        join_dimension(texts, skeletons.drop("skeleton"), ["host"], "text_hash", rows=n_hosts)
         .groupBy("host", "slot")
         .agg(
             F.sum(F.when(constant, 0).otherwise(F.col("weight"))).alias("varying"),
@@ -81,7 +80,7 @@ def induce_wrappers(pages: DataFrame, template_share: float = TEMPLATE_SHARE) ->
         )
     )
     wrapper = "host string, skeleton string, template array<struct<text_hash: long, pages: long>>"
-    return materialize(slots.join(skeletons, "host").mapInArrow(_wrappers, f"{wrapper}, content_slot array<int>"))
+    return slots.join(skeletons, "host").mapInArrow(_wrappers, f"{wrapper}, content_slot array<int>")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -103,7 +102,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             texts = [_main_text(parse(page), opened.get(own), matcher) for page, own in zip(_pages(chunk), stored)]
             yield pa.record_batch({"page": chunk["page"], "text": pa.array(texts, pa.string())})
 
-    wrapped = join_dimension(rows, rules, ["host"], "page", "left")
+    wrapped = join_lookup(rows, rules, ["host"], "page", "left")
     return wrapped.mapInArrow(extract, rows.select("page", F.col("html").alias("text")).schema).select("page.*", "text")
 
 
