@@ -11,7 +11,7 @@ from isotherm.evaluation.classification import class_scores, confusion_matrix
 from isotherm.models.base import Model
 from isotherm.operators.selection import top_k
 from isotherm.schema import SEED, Timeline
-from isotherm.session import small_table
+from isotherm.session import small_table, work_partitions
 
 
 def ranked(spark: SparkSession, values: Mapping[str, float], name: str, k: int | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def permutation_importance(
     # The rows multiply by the number of features next, so they are spread whatever their size now.
     shuffled = (
         recipients.join(donors, [*trial.keys, "seat"])
-        .repartition(test.sparkSession.sparkContext.defaultParallelism, *trial.columns)
+        .repartition(work_partitions(test.sparkSession), *trial.columns)
         .withColumn("feature", F.explode(F.lit([None, *features])))
         .withColumns(swapped)
     )

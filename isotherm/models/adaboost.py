@@ -22,7 +22,7 @@ from isotherm.models.base import Model, Unfitted
 from isotherm.models.trees import arrange_for_training
 from isotherm.operators.splits import is_training
 from isotherm.schema import Timeline
-from isotherm.session import MAX_BOOSTED_TREES, checkpoint, setting
+from isotherm.session import checkpoint
 
 BINS = 32
 _PARTITION_ROWS = 5_000
@@ -99,7 +99,7 @@ def fit_adaboost(rows: DataFrame, features: Sequence[str], timeline: Timeline, s
     columns = {"actual": F.col("actual").cast("int"), "_bins": _bins(features, edges), "vote": F.lit(0.0)}
     current = arrange_for_training(training, n_rows, timeline, _PARTITION_ROWS).select(*named(columns))
     trees = []
-    for step in range(min(settings.trees, setting(rows.sparkSession, MAX_BOOSTED_TREES))):
+    for step in range(settings.trees):
         if step % _STEPS_PER_CHECKPOINT == 0:
             stored, n_stored = checkpoint(current), step
         guesses = list(dict.fromkeys(tree.root for tree in reversed(trees)))[:_ROOT_GUESSES]

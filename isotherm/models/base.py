@@ -33,6 +33,7 @@ class Unfitted:
     is_classifier: bool = False
     features: Sequence[str] = ()
     importances: Mapping[str, float] = field(default_factory=dict)
+    split_counts: Mapping[str, int] = field(default_factory=dict)
 
     def predict(self, df: DataFrame) -> DataFrame:
         unknown = F.lit(None).cast("double")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from typing import TypeVar
+
 from isotherm.datasets import regressors
 from isotherm.models.adaboost import Adaptive
 from isotherm.models.arma import Order
 from isotherm.models.sarimax import Sarimax
 from isotherm.models.trees import Boosting, Forest
 
+Ensemble = TypeVar("Ensemble", Boosting, Forest, Adaptive)
+
 # Temperature, by tree ensembles.
 PERIOD_BOOSTING = Boosting(trees=1500, rate=0.02, depth=5, row_share=0.8, feature_share=0.8, patience=50)
 CAUTIOUS_PERIOD_BOOSTING = Boosting(trees=2000, rate=0.015, depth=5, row_share=0.7, feature_share=0.5, patience=50)
@@ -31,3 +36,8 @@ DAY_NIGHT_SARIMAX = Sarimax(("doy_sin", "doy_cos"), Order(7, 3), far_ahead=True)
 INTERVAL_SARIMAX = Sarimax(
     regressors.CONCURRENT_REGRESSORS, Order(7, 7, 5, 5, season=24), max_iterations=20, min_rows=1000
 )
+
+
+def sized(settings: Ensemble, trees: int | None) -> Ensemble:
+    """The settings with another number of ``trees``, if one is given."""
+    return settings if trees is None else replace(settings, trees=trees)

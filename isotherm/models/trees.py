@@ -1,24 +1,27 @@
 """Gradient-boosted trees and random forests on MLlib.
 
 MLlib spends one Spark job on each level of each boosted tree, so the number of trees decides the
-running time. Two session settings put a ceiling on every model's own limit:
-``spark.isotherm.maxBoostedTrees`` and ``spark.isotherm.maxForestTrees``.
+running time. Only a model's own limit or its stopping rule ends a fit.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import re
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PredictionModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +29,9 @@ from isotherm.evaluation.classification import with_decision
 from isotherm.models.base import Model, Unfitted
 from isotherm.operators.splits import is_training
 from isotherm.schema import SEED, Timeline
-from isotherm.session import MAX_BOOSTED_TREES, MAX_FOREST_TREES, checkpoint, setting
+from isotherm.session import checkpoint
+from isotherm.sources import storage
+from isotherm.sources.outputs import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +40,16 @@ BOOSTING_BINS = 64
 # MLlib doesn't shrink its first tree, so a leaf of one faulty reading would go into forecasts in full.
 BOOSTING_LEAF_ROWS = 10
 
-# Each fit in search of the stopping point is this many times longer than the one before.
-_LENGTHENING = 6
+# The one trial fit that looks for an early stop is this many times as long as the patience.
+_TRIAL_PATIENCES = 6
 
 # With fewer rows than this, a partition costs more to schedule than to scan. A forest works on all its
-# trees in each pass, so it is worth spreading sooner. With more rows than the last, a partition caches badly.
+# trees in each pass, so it is worth spreading sooner.
 _BOOSTING_PARTITION_ROWS = 20_000
 _FOREST_PARTITION_ROWS = 3_000
+
+# Beyond this many, partitions grow instead of multiplying, until they have as many rows as cache well.
+_SMALL_PARTITIONS = 8
 _MAX_PARTITION_ROWS = 500_000
 
 _COLUMNS = {"featuresCol": "_features", "labelCol": "actual"}
@@ -91,13 +99,36 @@ class TreeModel:
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the loss reduction of all splits."""
-        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
+        gains = {name: self._splits.get(name, (0.0, 0))[0] for name in self.features}
+        return {name: gain / (sum(gains.values()) or 1.0) for name, gain in gains.items()}
 
     @property
     def split_counts(self) -> dict[str, int]:
         """How many splits use each feature."""
-        used = Counter(map(int, re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString)))
-        return {name: used[index] for index, name in enumerate(self.features)}
+        return {name: self._splits.get(name, (0.0, 0))[1] for name in self.features}
+
+    @cached_property
+    def _splits(self) -> dict[str, tuple[float, int]]:
+        """The total gain and the number of each used feature's splits, from the saved model's table of nodes.
+
+        MLlib fits the first boosted tree to the label, and later ones to twice the residual under either
+        loss. Their gains are thus four times too large.
+        """
+        spark = SparkSession.active()
+        folder = fresh_folder(spark, "ensemble")
+        self.ensemble.save(folder)
+        # A node's statistics are its weight per class, or else its weight followed by two moments.
+        by_class = isinstance(self.ensemble, RandomForestClassificationModel)
+        weight = "impurityStats[0] + impurityStats[1]" if by_class else "impurityStats[0]"
+        later_scale = 4 if isinstance(self.ensemble, (GBTClassificationModel, GBTRegressionModel)) else 1
+        totals = (
+            spark.read.parquet(storage.join_path(folder, "data"))
+            .select("treeID", "nodeData.*")
+            .where("leftChild >= 0")
+            .groupBy("split.featureIndex")
+            .agg(F.expr(f"sum(gain * ({weight}) / if(treeID = 0, 1, {later_scale}))"), F.count("*"))
+        )
+        return {self.features[index]: (gain, count) for index, gain, count in totals.collect()}
 
     def predict(self, df: DataFrame) -> DataFrame:
         scored = self.ensemble.transform(_assemble(df, self.feature_means))
@@ -135,9 +166,8 @@ def fit_boosted(
         checkpointInterval=20,
         seed=SEED,
     )
-    limit = min(settings.trees, setting(rows.sparkSession, MAX_BOOSTED_TREES))
-    ensemble = _boost(estimator, examples, limit, settings.patience)
-    log.info("boosted %d trees, of at most %d", ensemble.getNumTrees, limit)
+    ensemble = _boost(estimator, examples, settings.trees, settings.patience)
+    log.info("boosted %d trees, of at most %d", ensemble.getNumTrees, settings.trees)
     return TreeModel(_scoring(ensemble, classify), means)
 
 
@@ -151,7 +181,7 @@ def fit_forest(
     examples, means = prepared
     estimator = (RandomForestClassifier() if classify else RandomForestRegressor()).setParams(
         **_COLUMNS,
-        numTrees=min(settings.trees, setting(rows.sparkSession, MAX_FOREST_TREES)),
+        numTrees=settings.trees,
         maxDepth=settings.depth,
         featureSubsetStrategy=settings.split_features,
         minInstancesPerNode=settings.leaf_rows,
@@ -172,9 +202,8 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
 
 
 def arrange_for_training(rows: DataFrame, n_rows: int, timeline: Timeline, partition_rows: int) -> DataFrame:
-    """Lay rows out by their keys alone, so that seeded sampling doesn't depend on how they were read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(n_rows / partition_rows), cores), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    """Lay rows out by their number and keys alone, so that seeded sampling is the same on any cluster."""
+    partitions = max(min(math.ceil(n_rows / partition_rows), _SMALL_PARTITIONS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
     return rows.repartition(partitions, *timeline.columns).sortWithinPartitions(*timeline.columns)
 
 
@@ -222,8 +251,8 @@ def _boost(
     """Boost with early stopping.
 
     MLlib's own rule gives up at the first tree that doesn't help, and it can't continue a fit. With
-    a fixed seed, though, a longer fit begins with the trees of a shorter one. So the fit is
-    lengthened until the validation loss shows where to stop.
+    a fixed seed, though, a longer fit begins with the trees of a shorter one. So one short trial
+    looks for the stopping point. If it isn't there, the whole length is fitted and cut back to it.
     """
 
     def grow(trees: int) -> PredictionModel:
@@ -233,13 +262,12 @@ def _boost(
     if not patience or validation.isEmpty():
         return grow(limit)
     loss = ["squared"] if isinstance(estimator, GBTRegressor) else []
-    trees = patience
-    while True:
-        trees = min(limit, _LENGTHENING * trees)
+    for trees in sorted({min(limit, _TRIAL_PATIENCES * patience), limit}):
         ensemble = grow(trees)
         best, stopped = stopping_point(ensemble.evaluateEachIteration(validation, *loss), patience)
-        if stopped or trees == limit:
-            return ensemble if best == trees else _first_trees(ensemble, best, examples.sparkSession)
+        if stopped:
+            break
+    return ensemble if best == trees else _first_trees(ensemble, best, examples.sparkSession)
 
 
 def _first_trees(ensemble: PredictionModel, n: int, spark: SparkSession) -> PredictionModel:
@@ -248,7 +276,7 @@ def _first_trees(ensemble: PredictionModel, n: int, spark: SparkSession) -> Pred
     sizes = [whole.numFeatures(), *([whole.numClasses()] if isinstance(ensemble, GBTClassificationModel) else [])]
     constructor = getattr(spark._jvm, whole.getClass().getName())
     shorter = constructor(whole.uid(), whole.trees()[:n], whole.treeWeights()[:n], *sizes)
-    return type(ensemble)(shorter).setFeaturesCol(ensemble.getFeaturesCol())
+    return type(ensemble)(shorter).copy(ensemble.extractParamMap())
 
 
 def _scoring(ensemble: PredictionModel, classify: bool) -> PredictionModel:

@@ -76,5 +76,12 @@ def all_rankings(trials: Mapping[str, Trial], label: str, k: int | None = None)
     return labelled_union({name: trial.ranking(k) for name, trial in trials.items()}, label)
 
 
+def all_split_counts(trials: Mapping[str, Trial], label: str) -> DataFrame:
+    """The features of several tree models by ``n_splits``, the number of splits that use them."""
+    spark = next(iter(trials.values())).rows.sparkSession
+    counts = {name: ranked(spark, trial.model.split_counts, "n_splits") for name, trial in trials.items()}
+    return labelled_union(counts, label).withColumn("n_splits", F.col("n_splits").cast("long"))
+
+
 def _labelled(dataset: DataFrame, label: str) -> DataFrame:
     return drop_incomplete(dataset, [label]).withColumnRenamed(label, "actual")

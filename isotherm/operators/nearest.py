@@ -20,7 +20,7 @@ from isotherm.functions.columns import named, stacked
 from isotherm.operators.blocks import entire
 from isotherm.operators.selection import top_k
 from isotherm.operators.skew import fits_broadcast, join_dimension
-from isotherm.session import checkpoint
+from isotherm.session import checkpoint, work_partitions
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -57,7 +57,7 @@ def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 4, key: st
 
     search = (
         _located(points, key)
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, key)
+        .repartition(work_partitions(points.sparkSession), key)
         .withColumn("cell", F.explode(F.lit(_OCTANTS).cast("array<bigint>")))
         .withColumns({"reach": F.lit(math.inf), **dict.fromkeys(("size", "near", "far"), F.lit(None))})
     )

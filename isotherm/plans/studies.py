@@ -1,7 +1,8 @@
 """Entry points that go from raw readings to a finished set of tables in one run.
 
 The two model studies resume: run again on the same output folder and inputs, they reuse every stage
-that had finished. Changed inputs or tree limits make them start afresh.
+that had finished. Changed inputs make them start afresh, and so does another number of ``trees``, which
+replaces that of each model in ``models.presets``.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from isotherm.operators.selection import labelled_union, slice_time
 from isotherm.operators.splits import is_training, split_last_rows
 from isotherm.plans.baselines import DAILY_BASELINES
 from isotherm.schema import DAILY, HALF_DAILY
-from isotherm.session import MAX_BOOSTED_TREES, MAX_FOREST_TREES, run_together, setting
+from isotherm.session import run_together
 from isotherm.sources import storage
 from isotherm.sources.outputs import Workspace, materialize
 from isotherm.sources.tables import first_daily, first_hourly, read_table, table_path
@@ -58,14 +59,16 @@ def exploration_report(spark: SparkSession, input_dir: str, output_dir: str | No
     return labelled_union({name: table.agg(*counts) for name, table in written.items()}, "table_name")
 
 
-def temperature_study_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def temperature_study_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
     """Compare three baselines, three boosted models and the half-day ARMA model, by day and by night."""
-    study = _Study(spark, "temperature_study_run", input_dir, output_dir)
+    study = _Study(spark, "temperature_study_run", input_dir, output_dir, trees)
     filled = study.stage("filled", lambda: preparation.filled_hours(study.readings))
     combined = study.stage("combined", lambda: preparation.combined_panel(filled, study.stations))
 
     def boosted(dataset: DataFrame) -> DataFrame:
-        return all_predictions(period_trials(dataset), "period")
+        return all_predictions(period_trials(dataset, trees), "period")
 
     def half_days() -> DataFrame:
         rows = half_day_rows(regressors.half_day_regressors(filled))
@@ -94,9 +97,11 @@ def temperature_study_run(spark: SparkSession, input_dir: str, output_dir: str |
     )
 
 
-def rain_study_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rain_study_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
     """Compare four baselines and four classifiers of tomorrow's rain."""
-    study = _Study(spark, "rain_study_run", input_dir, output_dir)
+    study = _Study(spark, "rain_study_run", input_dir, output_dir, trees)
     filled = study.stage("filled", lambda: slice_time(preparation.filled_hours(study.readings), RAIN_START))
     panel = study.stage("rain", lambda: preparation.combined_panel(filled, study.stations))
     datasets = study.stages(
@@ -111,10 +116,10 @@ def rain_study_run(spark: SparkSession, input_dir: str, output_dir: str | None =
         "predictions",
         {
             "baselines": lambda: baselines.rain_forecasts(datasets["daily"]),
-            "boosted_daily": lambda: rain_trial(rows["daily"], "boosted").predictions(),
-            "boosted_snapshot": lambda: rain_trial(rows["snapshot"], "boosted").predictions(),
-            "forest": lambda: rain_trial(rows["snapshot"], "forest").predictions(),
-            "adaboost": lambda: rain_trial(rows["snapshot"], "adaboost").predictions(),
+            "boosted_daily": lambda: rain_trial(rows["daily"], "boosted", trees).predictions(),
+            "boosted_snapshot": lambda: rain_trial(rows["snapshot"], "boosted", trees).predictions(),
+            "forest": lambda: rain_trial(rows["snapshot"], "forest", trees).predictions(),
+            "adaboost": lambda: rain_trial(rows["snapshot"], "adaboost", trees).predictions(),
         },
     )
     simple = predictions.pop("baselines").withColumnRenamed("baseline", "model")
@@ -129,10 +134,9 @@ def rain_study_run(spark: SparkSession, input_dir: str, output_dir: str | None =
 class _Study:
     """A study's inputs, and its stages: tables that are built once per version of those inputs."""
 
-    def __init__(self, spark: SparkSession, job: str, input_dir: str, output_dir: str | None):
+    def __init__(self, spark: SparkSession, job: str, input_dir: str, output_dir: str | None, trees: int | None):
         inputs = [table_path(spark, input_dir, name) for name in ("hourly_readings", "stations")]
-        tree_limits = [setting(spark, name) for name in (MAX_BOOSTED_TREES, MAX_FOREST_TREES)]
-        self.version = storage.fingerprint(spark, inputs, __version__, *tree_limits)
+        self.version = storage.fingerprint(spark, inputs, __version__, trees)
         self.readings = read_table(spark, input_dir, "hourly_readings")
         self.stations = read_table(spark, input_dir, "stations")
         self.workspace = Workspace(spark, job, output_dir)

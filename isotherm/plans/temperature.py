@@ -1,6 +1,7 @@
 """Jobs that forecast temperature with one linear or tree model pooled over all stations.
 
-Each writes its test ``predictions`` and reports on them.
+Each writes its test ``predictions`` and reports on them. ``trees`` replaces the number of trees that
+``models.presets`` allows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from isotherm.models.trials import (
     Trial,
     all_predictions,
     all_rankings,
+    all_split_counts,
     feature_names,
     forecast_latest,
     hold_out_rows,
@@ -45,18 +47,19 @@ def boosted_snapshot_forecast(
     output_dir: str | None = None,
     day_hour: int = DAY_HOUR,
     night_hour: int = NIGHT_HOUR,
+    trees: int | None = None,
 ) -> DataFrame:
     """Forecast the coming day and night with boosted trees on the station's own snapshot."""
     dataset = features.snapshot_features(spark, input_dir, day_hour, night_hour)
-    return _forecast_periods(Workspace(spark, "boosted_snapshot_forecast", output_dir), dataset)
+    return _forecast_periods(Workspace(spark, "boosted_snapshot_forecast", output_dir), dataset, trees)
 
 
 def boosted_lag_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, aligned: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, aligned: bool = False, trees: int | None = None
 ) -> DataFrame:
     """Forecast the coming day and night with boosted trees on lags, trends and rolling statistics."""
     dataset = features.lag_features(spark, input_dir, aligned)
-    return _forecast_periods(Workspace(spark, "boosted_lag_forecast", output_dir), dataset)
+    return _forecast_periods(Workspace(spark, "boosted_lag_forecast", output_dir), dataset, trees)
 
 
 def boosted_spatial_forecast(
@@ -68,6 +71,7 @@ def boosted_spatial_forecast(
     sides: Sequence[str] = SIDES,
     aligned: bool = False,
     cautious: bool = False,
+    trees: int | None = None,
 ) -> DataFrame:
     """Forecast a main station's coming day and night with boosted trees that also see its neighbours.
 
@@ -75,18 +79,18 @@ def boosted_spatial_forecast(
     """
     settings = presets.CAUTIOUS_PERIOD_BOOSTING if cautious else presets.PERIOD_BOOSTING
     dataset = features.spatial_features(spark, input_dir, day_hour, night_hour, sides, aligned)
-    return _forecast_periods(Workspace(spark, "boosted_spatial_forecast", output_dir), dataset, settings)
+    return _forecast_periods(Workspace(spark, "boosted_spatial_forecast", output_dir), dataset, trees, settings)
 
 
 def boosted_next_day_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, lags: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, lags: bool = False, trees: int | None = None
 ) -> DataFrame:
     """Forecast tomorrow's day and night from this evening's snapshot, or with ``lags`` from the lag set."""
     dataset = features.evening_features(spark, input_dir, lags)
-    return _forecast_periods(Workspace(spark, "boosted_next_day_forecast", output_dir), dataset)
+    return _forecast_periods(Workspace(spark, "boosted_next_day_forecast", output_dir), dataset, trees)
 
 
-def tree_feature_importance(spark: SparkSession, input_dir: str, k: int = 12) -> DataFrame:
+def tree_feature_importance(spark: SparkSession, input_dir: str, k: int = 12, trees: int | None = None) -> DataFrame:
     """The features that gain most in the day and night models of the snapshot, lag and spatial sets."""
     builders = {
         "snapshot": features.snapshot_features,
@@ -95,37 +99,44 @@ def tree_feature_importance(spark: SparkSession, input_dir: str, k: int = 12) ->
     }
 
     def rankings(name: str) -> DataFrame:
-        return all_rankings(period_trials(builders[name](spark, input_dir)), "period", k)
+        return all_rankings(period_trials(builders[name](spark, input_dir), trees), "period", k)
 
     return labelled_union(run_together(spark, {name: partial(rankings, name) for name in builders}), "feature_set")
 
 
-def boosted_daily_mean_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_daily_mean_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
     """Forecast tomorrow's mean temperature with boosted trees on daily summaries of the hourly readings."""
     rows = hold_out_rows(features.daily_summary_features(spark, input_dir), "target", DAILY)
-    trial = Trial(fit_boosted(rows, feature_names(rows), DAILY, presets.DAILY_MEAN_BOOSTING), rows, DAILY)
+    settings = presets.sized(presets.DAILY_MEAN_BOOSTING, trees)
+    trial = Trial(fit_boosted(rows, feature_names(rows), DAILY, settings), rows, DAILY)
     workspace = Workspace(spark, "boosted_daily_mean_forecast", output_dir)
     return _publish(workspace, trial.predictions(), importances=trial.ranking(15))
 
 
-def boosted_panel_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_panel_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
     """Forecast each hour a day ahead with boosted trees on a main station and three neighbours."""
     workspace = Workspace(spark, "boosted_panel_forecast", output_dir)
     rows = hold_out_year(features.hourly_panel_features(spark, input_dir), "target", HOURLY)
     sizes = materialize(series_extent(rows, HOURLY, MIN_PANEL_ROWS))
     rows = extract_observations(rows, sizes.where("enough"))
-    trial = Trial(fit_boosted(rows, feature_names(rows), HOURLY, presets.PANEL_BOOSTING), rows, HOURLY)
+    settings = presets.sized(presets.PANEL_BOOSTING, trees)
+    trial = Trial(fit_boosted(rows, feature_names(rows), HOURLY, settings), rows, HOURLY)
     refused = sizes.where("not enough").drop("enough")
     return _publish(workspace, trial.predictions(), importances=trial.ranking(20), refused_stations=refused)
 
 
 def next_24_hours_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, aligned: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, aligned: bool = False, trees: int | None = None
 ) -> DataFrame:
     """Boost on hourly lags, test on each station's last week, and forecast the 24 hours after its end."""
     hours = materialize(features.hourly_lag_features(spark, input_dir, aligned))
     rows = hold_out_rows(hours.select(*HOURLY.columns, *HOURLY_LAG_FEATURES, "target"), "target", HOURLY, WEEK_HOURS)
-    trial = Trial(fit_boosted(rows, HOURLY_LAG_FEATURES, HOURLY, presets.HOURLY_LAG_BOOSTING), rows, HOURLY)
+    settings = presets.sized(presets.HOURLY_LAG_BOOSTING, trees)
+    trial = Trial(fit_boosted(rows, HOURLY_LAG_FEATURES, HOURLY, settings), rows, HOURLY)
     kinds = {
         "test": trial.predictions().withColumn("forecast_time", F.lit(None).cast("timestamp_ntz")),
         "future": forecast_latest(trial.model, hours).withColumn("actual", F.lit(None).cast("double")),
@@ -152,16 +163,19 @@ def linear_daily_forecast(spark: SparkSession, input_dir: str, output_dir: str |
     return _publish(Workspace(spark, "linear_daily_forecast", output_dir), trial.predictions())
 
 
-def tree_daily_forecasts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_daily_forecasts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
     """Forecast the next day's temperature from daily lags with a random forest and with boosted trees."""
     rows = hold_out_rows(features.daily_lag_features(spark, input_dir), "target", DAILY)
     fits = {
-        "forest": partial(fit_forest, rows, feature_names(rows), DAILY, presets.DAILY_LAG_FOREST),
-        "boosted": partial(fit_boosted, rows, feature_names(rows), DAILY, presets.DAILY_LAG_BOOSTING),
+        "forest": partial(fit_forest, rows, feature_names(rows), DAILY, presets.sized(presets.DAILY_LAG_FOREST, trees)),
+        "boosted": partial(fit_boosted, rows, feature_names(rows), DAILY, presets.sized(presets.DAILY_LAG_BOOSTING, trees)),
     }
     trials = {name: Trial(model, rows, DAILY) for name, model in run_together(spark, fits).items()}
     workspace = Workspace(spark, "tree_daily_forecasts", output_dir)
-    return _publish(workspace, all_predictions(trials, "model"), ["model"], importances=all_rankings(trials, "model"))
+    reports = {"importances": all_rankings(trials, "model"), "split_counts": all_split_counts(trials, "model")}
+    return _publish(workspace, all_predictions(trials, "model"), ["model"], **reports)
 
 
 def _publish(workspace: Workspace, predictions: DataFrame, by: Sequence[str] = (), **reports: DataFrame) -> DataFrame:
@@ -171,11 +185,14 @@ def _publish(workspace: Workspace, predictions: DataFrame, by: Sequence[str] = (
 
 
 def _forecast_periods(
-    workspace: Workspace, dataset: DataFrame, settings: Boosting = presets.PERIOD_BOOSTING
+    workspace: Workspace, dataset: DataFrame, trees: int | None, settings: Boosting = presets.PERIOD_BOOSTING
 ) -> DataFrame:
-    trials = period_trials(dataset, settings)
+    trials = period_trials(dataset, trees, settings)
     predictions = workspace.write(
-        "predictions", all_predictions(trials, "period"), importances=all_rankings(trials, "period", 12)
+        "predictions",
+        all_predictions(trials, "period"),
+        importances=all_rankings(trials, "period", 12),
+        split_counts=all_split_counts(trials, "period"),
     )
     workspace.report(
         scores=regression_metrics(predictions, ["period"]),

@@ -22,16 +22,9 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 BROADCAST_ROWS = "spark.isotherm.broadcastRows"
 BROADCAST_BYTES = "spark.isotherm.broadcastBytes"
 MAX_SERIES_ROWS = "spark.isotherm.maxSeriesRows"
-MAX_BOOSTED_TREES = "spark.isotherm.maxBoostedTrees"
-MAX_FOREST_TREES = "spark.isotherm.maxForestTrees"
-
-DEFAULTS = {
-    BROADCAST_ROWS: 500_000,
-    BROADCAST_BYTES: 48 << 20,
-    MAX_SERIES_ROWS: 500_000,
-    MAX_BOOSTED_TREES: 60,
-    MAX_FOREST_TREES: 100,
-}
+BUCKET_DAYS = "spark.isotherm.bucketDays"
+
+DEFAULTS = {BROADCAST_ROWS: 500_000, BROADCAST_BYTES: 48 << 20, MAX_SERIES_ROWS: 500_000, BUCKET_DAYS: 128}
 
 # Recording the Python call site of every column expression makes wide plans slow to build.
 _SESSION_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}

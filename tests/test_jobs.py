@@ -68,7 +68,12 @@ def test_the_exploration_report_writes_each_table_as_its_own_job_does(spark, awk
 @pytest.mark.parametrize(
     ("job", "dataset", "keys", "reports"),
     [
-        (temperature.boosted_next_day_forecast, features.evening_features, ["period"], {"mae_by_month", "importances"}),
+        (
+            temperature.boosted_next_day_forecast,
+            features.evening_features,
+            ["period"],
+            {"mae_by_month", "importances", "split_counts"},
+        ),
         (temperature.boosted_daily_mean_forecast, features.daily_summary_features, [], {"importances"}),
         (temperature.ridge_daily_forecast, features.daily_linear_features, [], set()),
         (temperature.linear_daily_forecast, features.daily_lag_features, [], set()),
@@ -76,7 +81,8 @@ def test_the_exploration_report_writes_each_table_as_its_own_job_does(spark, awk
 )
 def test_pooled_forecasts_cover_each_stations_last_year(spark, sample, tmp_path, job, dataset, keys, reports):
     keys = ["station_id", *keys]
-    predicted = frame(job(spark, sample, str(tmp_path)), *keys, "obs_date")
+    options = {"trees": 4} if "importances" in reports else {}
+    predicted = frame(job(spark, sample, str(tmp_path), **options), *keys, "obs_date")
     expected = last_rows(dataset(spark, sample), 365, keys)
     assert predicted[[*keys, "obs_date"]].equals(expected[[*keys, "obs_date"]])
     np.testing.assert_allclose(predicted.actual, expected.target, atol=1e-9)
@@ -89,7 +95,7 @@ def test_the_panel_forecast_refuses_short_stations(spark, awkward, tmp_path):
 
 
 def test_the_next_24_hours_follow_each_stations_last(spark, awkward):
-    forecasts = frame(temperature.next_24_hours_forecast(spark, awkward), "station_id", "obs_time")
+    forecasts = frame(temperature.next_24_hours_forecast(spark, awkward, trees=4), "station_id", "obs_time")
     assert np.isfinite(forecasts.prediction).all()
     mast = forecasts[forecasts.station_id == "0000MAST"]
     assert mast.kind.tolist() == ["test"] * 168 + ["future"] * 24
@@ -98,7 +104,7 @@ def test_the_next_24_hours_follow_each_stations_last(spark, awkward):
 
 
 def test_a_classifier_reports_its_scores(spark, sample, tmp_path):
-    predictions = rain.rain_forest_classifier(spark, sample, str(tmp_path))
+    predictions = rain.rain_forest_classifier(spark, sample, str(tmp_path), trees=8)
     folder = tmp_path / "rain_forest_classifier"
     assert reports_in(folder) == {"scores", "confusion_matrix", "roc_auc", "thresholds", "importances"}
     sweep = stored(spark, folder, "reports/thresholds").selectExpr("tp + fp + fn + tn as n")
@@ -126,13 +132,13 @@ def test_the_temperature_study_resumes_after_a_stop(spark, sample, tmp_path, mon
     folder = tmp_path / "temperature_study_run"
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="on purpose"):
         patched.setattr(studies, "sarimax_fit", stop)
-        studies.temperature_study_run(spark, sample, str(tmp_path))
+        studies.temperature_study_run(spark, sample, str(tmp_path), trees=4)
     finished = set(folder.rglob("part-*"))
     half_written = folder / "predictions" / "sarimax_half_day"
     half_written.mkdir()
     (half_written / "part-00000.parquet").write_text("cut off on purpose")
 
-    comparison = frame(studies.temperature_study_run(spark, sample, str(tmp_path)), "model", "period")
+    comparison = frame(studies.temperature_study_run(spark, sample, str(tmp_path), trees=4), "model", "period")
     assert finished < set(folder.rglob("part-*"))
     assert len(comparison) == 14 and (comparison.n_scored > 0).all()
     written = frame(regression_metrics(stored(spark, half_written), ["period"]), "period")
@@ -140,7 +146,7 @@ def test_the_temperature_study_resumes_after_a_stop(spark, sample, tmp_path, mon
 
 
 def test_the_rain_study_agrees_with_its_written_predictions(spark, sample, tmp_path):
-    comparison = {row.model: row for row in studies.rain_study_run(spark, sample, str(tmp_path)).collect()}
+    comparison = {row.model: row for row in studies.rain_study_run(spark, sample, str(tmp_path), trees=4).collect()}
     assert len(comparison) == 8 and comparison["coin"].auc == 0.5
     folder = tmp_path / "rain_study_run" / "predictions"
     assert_matches_statement(stored(spark, folder, "baselines").toArrow(), "rain_baselines", sample)

@@ -19,9 +19,9 @@ from isotherm.models.trees import Boosting, Forest
 from isotherm.models.trials import Trial
 from isotherm.operators.splits import is_training, split_fraction
 from isotherm.schema import DAILY, DAY
-from isotherm.session import MAX_BOOSTED_TREES, small_table
+from isotherm.session import small_table
 from isotherm.sources.outputs import materialize
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 FEATURES = ["signal", "noise", "constant"]
 CLASSIFIERS = {
@@ -103,19 +103,44 @@ def test_stopping_point(losses, keep, stopped):
 
 
 @pytest.mark.parametrize("classify", [False, True])
-def test_boosting_on_noise_stops_early_and_equals_a_fit_of_that_length(spark, planted, wet_and_dry, classify):
+def test_boosting_on_noise_stops_early_and_equals_a_fit_of_that_length(planted, wet_and_dry, classify):
     rows = wet_and_dry if classify else planted
-    with settings(spark, {MAX_BOOSTED_TREES: 50}):
-        stopped = trees.fit_boosted(rows, ["noise"], DAILY, Boosting(50, 0.5, 4, 0.8, patience=2), classify)
-        short = trees.fit_boosted(rows, ["noise"], DAILY, Boosting(stopped.n_trees, 0.5, 4, 0.8, patience=2), classify)
+    stopped = trees.fit_boosted(rows, ["noise"], DAILY, Boosting(50, 0.5, 4, 0.8, patience=2), classify)
+    short = trees.fit_boosted(rows, ["noise"], DAILY, Boosting(stopped.n_trees, 0.5, 4, 0.8, patience=2), classify)
     assert short.n_trees == stopped.n_trees < 6
-    assert stopped.importances == {"noise": 1.0}
+    assert stopped.importances == {"noise": 1.0} and stopped.ensemble.getLabelCol() == "actual"
     assert_same_rows(predictions(stopped, rows).toArrow(), predictions(short, rows).toArrow())
 
 
-def test_boosting_goes_on_while_the_validation_loss_falls(spark, planted):
-    with settings(spark, {MAX_BOOSTED_TREES: 50}):
-        assert trees.fit_boosted(planted, ["signal"], DAILY, Boosting(9, 0.05, 1, patience=1)).n_trees == 9
+@pytest.fixture(scope="module")
+def two_switches(planted):
+    """``actual`` is the sum of two independent switches, which have 80% and 20% of its variance."""
+    day = F.unix_date("obs_date")
+    switches = planted.withColumns({"strong": (day % 2).cast("double"), "weak": (day % 4 > 1).cast("double")})
+    return switches.withColumn("actual", F.expr("2 * strong + weak"))
+
+
+def test_boosting_goes_to_its_limit_after_one_trial_while_the_validation_loss_falls(two_switches, monkeypatch):
+    def noting(losses, patience):
+        lengths.append(len(losses))
+        return stopping_point(losses, patience)
+
+    lengths, stopping_point = [], trees.stopping_point
+    monkeypatch.setattr(trees, "stopping_point", noting)
+    assert trees.fit_boosted(two_switches, ["strong", "weak"], DAILY, Boosting(64, 0.01, 1, patience=1)).n_trees == 64
+    assert lengths == [6, 64]
+
+
+def test_importances_of_features_learnt_in_different_trees_are_on_one_scale(two_switches):
+    model = trees.fit_boosted(two_switches, ["strong", "weak"], DAILY, Boosting(2, 0.5, 1))
+    assert model.importances == pytest.approx({"strong": 0.8, "weak": 0.2})
+    assert model.split_counts == {"strong": 1, "weak": 1}
+
+
+@pytest.mark.parametrize(("n_rows", "partitions"), [(50_000, 3), (1_000_000, 8), (10_000_000, 20)])
+def test_the_training_layout_ignores_the_core_count(spark, planted, monkeypatch, n_rows, partitions):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert trees.arrange_for_training(planted, n_rows, DAILY, 20_000).rdd.getNumPartitions() == partitions
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
@@ -184,11 +209,10 @@ def adaboost_by_exhaustive_search(x, y, steps, rate):
     return votes
 
 
-def test_adaboost_equals_an_exhaustive_search(spark, wet_and_dry):
+def test_adaboost_equals_an_exhaustive_search(wet_and_dry):
     coarse = {name: F.greatest(F.least(F.round(name), F.lit(1)), F.lit(-2)) for name in ("signal", "noise")}
     rows = wet_and_dry.withColumns(coarse).where(is_training())
-    with settings(spark, {MAX_BOOSTED_TREES: 22}):
-        model = fit_adaboost(rows, list(coarse), DAILY, Adaptive(22, 0.3))
+    model = fit_adaboost(rows, list(coarse), DAILY, Adaptive(22, 0.3))
     scored = frame(model.predict(rows), "station_id", "obs_date")
     votes = adaboost_by_exhaustive_search(scored[list(coarse)].to_numpy(), 2 * scored.actual.to_numpy() - 1, 22, 0.3)
     np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-2 * votes)), atol=1e-9)
