@@ -1,29 +1,33 @@
-"""A Parquet table that takes upserts without being rewritten."""
+"""A Parquet table that takes upserts by rewriting only the spans of time that they touch."""
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from isotherm.operators.dedupe import dedupe_times
-from isotherm.schema import Timeline
+from isotherm.functions.times import epoch_seconds, seconds_in
+from isotherm.schema import DAY, Timeline
+from isotherm.session import BUCKET_DAYS, setting
 from isotherm.sources import storage
-from isotherm.sources.outputs import write_series
+from isotherm.sources.outputs import materialize, write_series
 
-_FOLDER = re.compile(r"commits-(\d+)-(\d+)")
+_COMMIT = re.compile(r"commit-(\d+)")
+_BUCKET = re.compile(r"_bucket=(-?\d+)")
 
 
 class KeyedTable:
-    """One row per series and time, kept as a base folder and a folder of changed rows per commit.
+    """One row per series and time, stored in buckets of time whose width is fixed by the first commit.
 
-    A commit costs what it changes, not what the table holds, and counts only once its folder
-    is marked as complete. So readers never see half a commit, a stopped writer can just run again,
-    and repeating a finished commit does nothing. One writer at a time is assumed.
-
-    Files are sorted by time, so that a filter on time skips most of a large table.
+    A commit writes the buckets that it touches into a new folder, and then a manifest that says which
+    commit holds each bucket. It counts only once that is there. So readers never see half a commit, a
+    stopped writer can just run again, and repeating a finished commit does nothing. Reading is a plain
+    scan. One writer at a time is assumed, and replaced buckets stay for readers still at work on them.
     """
 
     def __init__(self, spark: SparkSession, path: str, timeline: Timeline):
@@ -33,87 +37,88 @@ class KeyedTable:
 
     def next_commit(self) -> int:
         """The number after that of the last finished commit; 0 for a table not yet written."""
-        spans = self._live_spans()
-        return spans[-1][1] + 1 if spans else 0
+        numbers = sorted(self._numbered(self.path, _COMMIT), reverse=True)
+        return next((number + 1 for number in numbers if storage.exists(self.spark, self._manifest_path(number))), 0)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its buckets, as of its last finished commit."""
+        return self._scan(buckets).where("_present").drop("_present", "_commit")
+
+    def buckets_near(self, rows: DataFrame, time: str, reach: timedelta = timedelta()) -> set[int]:
+        """The buckets with any time within ``reach`` of these rows'."""
+        days = self._manifest()["bucket_days"]
+        near = F.sequence(_bucket(time, days, -reach), _bucket(time, days, reach))
+        return {bucket for (bucket,) in rows.select(F.explode(near)).distinct().collect()}
 
     def commit(self, number: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the stored rows with their keys.
 
         ``replacing`` narrows the commit to a table of keys, and removes those for which it has no row.
         """
-        if number < self.next_commit():
+        due = self.next_commit()
+        if number < due:
             return
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
             changes = replacing.join(changes, self.timeline.columns, "left")
-        self._write(changes.withColumn("_commit", F.lit(number).cast("long")), (number, number))
+        changes = changes.withColumn("_commit", F.lit(number).cast("long"))
+        if due == 0:
+            self._write(number, changes, setting(self.spark, BUCKET_DAYS), {})
+            return
+        changes, manifest = materialize(changes), self._manifest()
+        touched = self._scan(self.buckets_near(changes, self.timeline.time)).where("_present")
+        unchanged = touched.join(changes, self.timeline.columns, "left_anti")
+        self._write(number, unchanged.unionByName(changes), manifest["bucket_days"], dict(manifest["holders"]))
 
     def upsert(self, number: int, rows: DataFrame, rank: Column, within: Column | None = None) -> None:
         """Commit those of ``rows`` that are new, or have a higher ``rank`` than the stored row.
 
         ``within`` limits the search to the stored rows that could outrank them.
         """
-        if self.next_commit() > 0:
-            stored = self.read() if within is None else self.read().where(within)
-            rivals = stored.select(*self.timeline.columns, rank.alias("_rival"))
+        if 0 < self.next_commit() <= number:
+            stored = self.read(self.buckets_near(rows, self.timeline.time))
+            rivals = (stored if within is None else stored.where(within)).select(*self.timeline.columns, rank.alias("_rival"))
             contested = rows.join(rivals, self.timeline.columns, "left")
             rows = contested.where(F.col("_rival").isNull() | (rank > F.col("_rival"))).drop("_rival")
         self.commit(number, rows)
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished commit."""
-        spans = self._live_spans()
-        if not spans:
-            raise FileNotFoundError(f"no finished commit in {self.path}")
-        return self._merged(spans).where("_present").drop("_present", "_commit")
-
     def changed_keys(self, number: int) -> DataFrame:
         """The keys that the latest commit, given by its number, wrote or removed."""
-        latest = self._scan(self._live_spans()[-1:])
-        return latest.where(F.col("_commit") == number).select(*self.timeline.columns)
+        written = {bucket for bucket, holder in self._manifest()["holders"] if holder == number}
+        return self._scan(written).where(F.col("_commit") == number).select(*self.timeline.columns)
+
+    def _scan(self, buckets: Collection[int] | None) -> DataFrame:
+        manifest = self._manifest()
+        schema = StructType.fromJson(manifest["schema"])
+        folders = [
+            storage.join_path(self._folder(holder), f"_bucket={bucket}")
+            for bucket, holder in manifest["holders"]
+            if buckets is None or bucket in buckets
+        ]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, number: int, rows: DataFrame, bucket_days: int, holders: dict[int, int]) -> None:
+        bucketed = rows.withColumn("_bucket", _bucket(self.timeline.time, bucket_days)).hint("rebalance", "_bucket")
+        write_series(bucketed, self._folder(number), partition_by=["_bucket"])
+        holders = holders | dict.fromkeys(self._numbered(self._folder(number), _BUCKET), number)
+        manifest = {"schema": rows.schema.jsonValue(), "bucket_days": bucket_days, "holders": sorted(holders.items())}
+        storage.write_text(self.spark, self._manifest_path(number), json.dumps(manifest))
+
+    def _manifest(self) -> dict:
+        due = self.next_commit()
+        if due == 0:
+            raise FileNotFoundError(f"no finished commit in {self.path}")
+        return json.loads(storage.read_text(self.spark, self._manifest_path(due - 1)))
 
-    def compact(self, include_base: bool = False) -> None:
-        """Fold the folders of changes into one, or everything into a new base, to make reading cheaper.
+    def _numbered(self, folder: str, pattern: re.Pattern) -> list[int]:
+        return [int(match[1]) for match in map(pattern.fullmatch, storage.list_names(self.spark, folder)) if match]
 
-        The folders that this supersedes stay, for readers that are still at work on them.
-        """
-        spans = self._live_spans()[0 if include_base else 1 :]
-        if len(spans) > 1:
-            merged = self._merged(spans)
-            self._write(merged.where("_present") if include_base else merged, (spans[0][0], spans[-1][1]))
-
-    def _merged(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
-        """The oldest folder is the large one: it is only filtered by the others' keys, never aggregated."""
-        oldest = self._scan(spans[:1])
-        if len(spans) == 1:
-            return oldest
-        changes = self._scan(spans[1:])
-        untouched = oldest.join(changes.select(*self.timeline.columns), self.timeline.columns, "left_anti")
-        if len(spans) > 2:
-            values = [name for name in changes.columns if name not in self.timeline.columns]
-            changes = dedupe_times(changes, values, "_commit", self.timeline, keep_last=True)
-        return untouched.unionByName(changes)
-
-    def _live_spans(self) -> list[tuple[int, int]]:
-        """The first and last commit of each finished folder that no wider one covers, oldest first."""
-        matches = [_FOLDER.fullmatch(name) for name in storage.list_names(self.spark, self.path)]
-        spans = [(int(match[1]), int(match[2])) for match in matches if match]
-        live = []
-        for span in sorted(spans, key=lambda span: (span[0], -span[1])):
-            covered = live and span[1] <= live[-1][1]
-            if not covered and storage.exists(self.spark, self._marker(span)):
-                live.append(span)
-        return live
-
-    def _folder(self, span: tuple[int, int]) -> str:
-        return storage.join_path(self.path, f"commits-{span[0]:08d}-{span[1]:08d}")
-
-    def _marker(self, span: tuple[int, int]) -> str:
-        return storage.join_path(self._folder(span), "_COMMITTED")
-
-    def _scan(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
-        return self.spark.read.parquet(*[self._folder(span) for span in spans])
-
-    def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
-        write_series(rows.sortWithinPartitions(self.timeline.time), self._folder(span))
-        storage.touch(self.spark, self._marker(span))
+    def _folder(self, number: int) -> str:
+        return storage.join_path(self.path, f"commit-{number:08d}")
+
+    def _manifest_path(self, number: int) -> str:
+        return storage.join_path(self._folder(number), "_MANIFEST")
+
+
+def _bucket(time: str, days: int, shift: timedelta = timedelta()) -> Column:
+    return F.floor((epoch_seconds(time) + int(shift.total_seconds())) / seconds_in(days * DAY))

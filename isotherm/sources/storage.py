@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,34 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    files, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    with closing(files.create(draft, True)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not files.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    files, location = _resolve(spark, pattern)
+    return len(files.globStatus(location) or ()) > 0
+
+
+def glob_literal(path: str) -> str:
+    """A glob pattern that stands for just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str], *settings: object) -> str:
     """A short digest that changes when one of the tables at ``paths``, or one of ``settings``, does."""
     facts = list(settings)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +62,7 @@ def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder. A pattern matches a single file as well.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.removesuffix("parquet")) + "{parquet}"
+    pattern = storage.glob_literal(path.removesuffix("parquet")) + "{parquet}"
     return nan_to_null(reader.parquet(pattern))
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm import __version__
 from isotherm.datasets.targets import TEST_DAYS
+from isotherm.functions.times import PERIOD_HOURS
 from isotherm.models import presets
 from isotherm.models.sarimax import sarimax_fit
 from isotherm.operators.splits import is_test, split_last_rows
 from isotherm.plans import features
-from isotherm.schema import HALF_DAILY, PERIODS
+from isotherm.schema import HALF_DAILY, HOUR, PERIODS
 from isotherm.sources import storage
 from isotherm.sources.outputs import Workspace
 from isotherm.sources.tables import read_table, stream_table, table_path
@@ -44,14 +48,19 @@ def stream_complete_hours(
     return keeper.catch_up(stream_table(spark, input_dir, "hourly_readings", files_per_batch))
 
 
-def stream_walk_forward(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_walk_forward(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 4
+) -> DataFrame:
     """Fit the half-day models, then stream each station's last year through them period by period.
 
+    The year is delivered as ``batches`` slices in time order, and each is one micro-batch. A run that was
+    stopped goes on from its last slice, with the stored models and state.
+
     The state belongs to the models that it was built with, so each version of the archive has a
     stream, and a table of forecasts, of its own.
     """
     workspace, spec = Workspace(spark, "stream_walk_forward", output_dir), presets.HALF_DAY_SARIMAX
-    version = storage.fingerprint(spark, [table_path(spark, input_dir, "hourly_readings")], __version__)
+    version = storage.fingerprint(spark, [table_path(spark, input_dir, "hourly_readings")], __version__, batches)
 
     def periods() -> DataFrame:
         regressors = features.half_day_regressors(spark, input_dir).withColumnRenamed("temp", "actual")
@@ -59,9 +68,14 @@ def stream_walk_forward(spark: SparkSession, input_dir: str, output_dir: str | N
 
     rows = workspace.stage("periods", version, periods)
     models = workspace.stage("models", version, lambda: sarimax_fit(rows, spec, HALF_DAILY))
-    arriving = spark.readStream.schema(rows.schema).parquet(workspace.path("periods")).where(is_test())
-    return store_forecasts(
-        forecast_stream(arriving, models, spec, HALF_DAILY),
-        workspace.path(f"forecasts-{version}"),
-        workspace.path(f"checkpoint-{version}"),
-    )
+    sliced = rows.where(is_test()).withColumn("slice", F.ntile(batches).over(HALF_DAILY.ordered))
+    inbox = f"arrivals-{version}"
+    for number in range(max(len(storage.list_names(spark, workspace.path(inbox))), 1), batches + 1):
+        workspace.stage(f"{inbox}/{number}", version, partial(sliced.where, F.col("slice") == number))
+        arriving = spark.readStream.schema(rows.schema).parquet(workspace.path(inbox), recursiveFileLookup=True)
+        forecasts = store_forecasts(
+            forecast_stream(arriving, models, spec, HALF_DAILY, PERIOD_HOURS * HOUR),
+            workspace.path(f"forecasts-{version}"),
+            workspace.path(f"checkpoint-{version}"),
+        )
+    return forecasts

@@ -3,7 +3,8 @@
 Readings may be months late, and a late one may displace another, so no watermark is safe, and Spark's
 state store would have to hold the whole archive. The state is a stored table of first arrivals
 instead. Each micro-batch upserts into it, works out which result rows that touches, and recomputes
-just those. Both commits bear the batch's number, so replaying a batch changes nothing.
+just those, reading and rewriting only the buckets of time around its readings.
+Both commits bear the batch's number, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -12,19 +13,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.columns import any_of
-from isotherm.functions.times import date_of, moment
 from isotherm.operators.dedupe import first_arrivals
 from isotherm.schema import READINGS, Timeline
 from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.outputs import Workspace
 
-COMPACT_EVERY = 20
-
 
 class LiveView(ABC):
     """A query over first arrivals, and how far the effect of one reading spreads in it."""
@@ -84,16 +81,8 @@ class ViewKeeper:
             self.arrivals.commit(number, firsts)
             self.result.commit(number, view.compute(self.arrivals.read()))
             return
-        nearby = _near_times_of(batch, view.reach)
-        self.arrivals.upsert(number, firsts, -F.col("seq"), within=nearby)
-        keys = view.affected_by(self.arrivals.changed_keys(number))
-        self.result.commit(number, view.compute(view.inputs_of(keys, self.arrivals.read().where(nearby))), keys)
-        if number % COMPACT_EVERY == 0:
-            self.arrivals.compact()
-            self.result.compact()
-
-
-def _near_times_of(batch: DataFrame, reach: timedelta) -> Column:
-    """A filter that Parquet can skip by. It has a range per year, so one stray old row doesn't void it."""
-    spans = batch.groupBy(F.year(date_of("obs_time"))).agg(F.min("obs_time"), F.max("obs_time")).collect()
-    return any_of(F.col("obs_time").between(moment(first - reach), moment(last + reach)) for _, first, last in spans)
+        self.arrivals.upsert(number, firsts, -F.col("seq"))
+        changed = self.arrivals.changed_keys(number)
+        nearby = self.arrivals.read(self.arrivals.buckets_near(changed, READINGS.time, view.reach))
+        keys = view.affected_by(changed)
+        self.result.commit(number, view.compute(view.inputs_of(keys, nearby)), keys)

@@ -2,46 +2,59 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from isotherm.functions.times import seconds_in
 from isotherm.models.sarimax import Sarimax, step_through, usable
 from isotherm.operators.skew import join_dimension
 from isotherm.schema import Timeline
 from isotherm.session import ship_with_tasks
 
 _MODEL_COLUMNS = ("centres", "scales", "coefficients", "ar", "ma", "past_errors", "past_shocks")
-_STATE_SCHEMA = "last_time string, past_errors array<double>, past_shocks array<double>"
+_STATE_SCHEMA = "run_starts array<long>, run_ends array<long>, past_errors array<double>, past_shocks array<double>"
 
 ship_with_tasks(__name__)
 
 
-def forecast_stream(rows: DataFrame, models: DataFrame, spec: Sarimax, timeline: Timeline) -> DataFrame:
+def forecast_stream(rows: DataFrame, models: DataFrame, spec: Sarimax, timeline: Timeline, step: timedelta) -> DataFrame:
     """Forecast each streamed row, then let its ``actual`` value update the state of its series.
 
-    The state is the few past errors and shocks that the model looks back on, so it never grows.
-    Batches must follow each other in time; a row at or before the last one seen is a repeat and
-    is passed over. Series without a usable model get null forecasts.
+    The state is the few past errors and shocks that the model looks back on, and the runs of times, a
+    ``step`` apart, that it has seen. Batches must follow each other in time. A repeated row is passed
+    over, but a new one that comes too late stops the stream, since the forecasts after it are already
+    out. Series without a usable model get null forecasts.
     """
-    time, kept = timeline.time, [*timeline.columns, "actual"]
+    time, kept, stride = timeline.time, [*timeline.columns, "actual"], seconds_in(step)
     schema = StructType([*rows.select(*kept).schema]).add("prediction", "double")
 
-    def advance(_key, batches, state):
+    def advance(key, batches, state):
         series = pd.concat(batches).drop_duplicates(time).sort_values(time)
-        model = series.iloc[0]
-        history = model["past_errors"], model["past_shocks"]
-        if state.exists:
-            last_time, *history = state.get
-            series = series[series[time] > pd.Timestamp(last_time)]
-        if series.empty:
-            return
+        model, times = series.iloc[0], series[time].to_numpy("datetime64[s]").astype(np.int64)
+        starts, ends, *history = state.get if state.exists else ([], [], model["past_errors"], model["past_shocks"])
+        if ends:
+            run = np.searchsorted(starts, times, "right") - 1
+            seen = (run >= 0) & (times <= np.take(ends, run)) & ((times - np.take(starts, run)) % stride == 0)
+            series, times = series[~seen], times[~seen]
+            if series.empty:
+                return
+            if times[0] < ends[-1]:
+                raise ValueError(f"{series[time].iloc[0]} of series {key} came after later rows had been forecast")
         if model["coefficients"] is None:
             forecasts, history = None, ([], [])
         else:
             forecasts, *history = step_through(series, model, spec, *history)
-        state.update((series[time].iloc[-1].isoformat(), *[list(map(float, past)) for past in history]))
+        for at in times.tolist():
+            if ends and at == ends[-1] + stride:
+                ends[-1] = at
+            else:
+                starts, ends = [*starts, at], [*ends, at]
+        state.update((starts, ends, *[list(map(float, past)) for past in history]))
         yield series[kept].assign(prediction=forecasts)
 
     fitted = usable(models).select(*timeline.keys, *_MODEL_COLUMNS)

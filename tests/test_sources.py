@@ -1,20 +1,18 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import pandas as pd
 import pytest
 
 from isotherm.plans import ingest
 from isotherm.schema import HOURLY, HOURLY_MEASURES, READINGS
-from isotherm.session import MAX_SERIES_ROWS
+from isotherm.session import BUCKET_DAYS, MAX_SERIES_ROWS
 from isotherm.sources import outputs
 from isotherm.sources.archive import read_series_csv
 from isotherm.sources.keyed_table import KeyedTable
 from isotherm.sources.refetches import apply_refetches, start_archive
 from isotherm.sources.tables import read_table
 from tests.networks import awkward_network
-from tests.support import assert_matches_statement, assert_same_rows, series, settings, values_of, write_inputs
+from tests.support import assert_matches_statement, assert_same_rows, plan_of, series, settings, values_of, write_inputs
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -93,7 +91,7 @@ def test_refetches_give_the_same_archive_in_any_batches(spark, awkward, tmp_path
 def test_a_stopped_commit_is_not_read_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), HOURLY)
     table.commit(0, series(spark, [1, 2]))
-    half_written = tmp_path / "commits-00000001-00000001"
+    half_written = tmp_path / "commit-00000001"
     half_written.mkdir()
     (half_written / "part-00000.parquet").write_text("cut off on purpose")
     assert values_of(table.read(), "x") == [1, 2]
@@ -102,13 +100,23 @@ def test_a_stopped_commit_is_not_read_and_can_be_repeated(spark, tmp_path):
     assert values_of(table.read(), "x") == [7, 2]
 
 
-@pytest.mark.parametrize("include_base", [False, True])
-def test_compaction_keeps_updates_and_removals(spark, tmp_path, include_base):
+def test_one_late_row_rewrites_only_its_bucket_and_reading_needs_no_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), HOURLY)
+    with settings(spark, {BUCKET_DAYS: 1}):
+        table.commit(0, series(spark, range(120)))
+    table.commit(1, series(spark, [-1], hours=[50]))
+    assert spark.read.parquet(str(tmp_path / "commit-00000001")).count() == 24
+    assert values_of(table.read(), "x") == [*range(50), -1, *range(51, 120)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange" not in plan_of(table.read()) and "Join" not in plan_of(table.read())
+
+
+def test_later_commits_keep_updates_and_removals(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), HOURLY)
-    table.commit(0, series(spark, [1, 2, 3]))
-    table.commit(1, series(spark, [10]), replacing=series(spark, [0, 0]).drop("x"))
+    table.commit(0, series(spark, [1, 2, 3, 9], hours=[0, 1, 2, 9000]))
+    table.commit(1, series(spark, [10]), replacing=series(spark, [0, 0, 0], hours=[0, 1, 9000]).drop("x"))
+    assert table.changed_keys(1).count() == 3
     table.commit(2, series(spark, [11, 4], hours=[0, 3]))
-    table.compact(include_base)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == (1 if include_base else 2)
+    table.commit(3, series(spark, []))
     assert values_of(table.read(), "x") == [11, 3, 4]
-    assert table.next_commit() == 3
+    assert table.next_commit() == 4

@@ -12,10 +12,10 @@ from isotherm.models.sarimax import sarimax_fit
 from isotherm.operators.selection import slice_time
 from isotherm.operators.splits import is_test
 from isotherm.plans import features, seasonal
-from isotherm.schema import HALF_DAILY
+from isotherm.schema import HALF_DAILY, HOUR
 from isotherm.sources.outputs import Workspace, materialize
 from isotherm.sources.tables import stream_table
-from isotherm.streaming import jobs, views
+from isotherm.streaming import jobs
 from isotherm.streaming.readings import HalfDayMeans
 from isotherm.streaming.views import ViewKeeper
 from isotherm.streaming.walk_forward import forecast_stream, store_forecasts
@@ -40,9 +40,8 @@ def deliveries(tmp_path):
 
 
 @pytest.mark.parametrize("job", [jobs.stream_half_day_means, jobs.stream_rolling_stats, jobs.stream_complete_hours])
-def test_late_and_repeated_readings_across_restarts(spark, deliveries, tmp_path, monkeypatch, job):
+def test_late_and_repeated_readings_across_restarts(spark, deliveries, tmp_path, job):
     input_dir, deliver = deliveries
-    monkeypatch.setattr(views, "COMPACT_EVERY", 2)
     assert job(spark, input_dir, str(tmp_path)).count() == 0
     deliver(0)
     assert_matches_statement(job(spark, input_dir, str(tmp_path)).toArrow(), job.__name__, input_dir)
@@ -78,18 +77,48 @@ def batch_forecasts(spark, sample):
     return seasonal.sarimax_half_day_forecast(spark, sample).drop("period").toArrow()
 
 
-def test_the_walk_forward_job_equals_the_batch_and_can_be_rerun(spark, sample, tmp_path, batch_forecasts):
+def test_the_walk_forward_job_resumes_midway_without_refitting(spark, sample, tmp_path, batch_forecasts, monkeypatch):
+    def commits():
+        return len(list(tmp_path.glob("stream_walk_forward/checkpoint-*/commits/[0-9]*")))
+
+    def store_two_batches(*args):
+        if commits() == 2:
+            raise RuntimeError("stopped on purpose")
+        return store_forecasts(*args)
+
     assert 0 < batch_forecasts["prediction"].null_count < batch_forecasts.num_rows
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="on purpose"):
+        patched.setattr(jobs, "store_forecasts", store_two_batches)
+        jobs.stream_walk_forward(spark, sample, str(tmp_path))
+    monkeypatch.delattr(jobs, "sarimax_fit")
     for _ in range(2):
         assert_same_rows(jobs.stream_walk_forward(spark, sample, str(tmp_path)).toArrow(), batch_forecasts)
+    assert commits() == 4
 
 
-def test_the_model_state_survives_restarts_and_repeated_rows(spark, sample, tmp_path, batch_forecasts):
+@pytest.fixture
+def deliver_periods(spark, sample, tmp_path):
+    """A function that delivers the held-out periods between two dates, and returns all forecasts so far."""
     spec, inbox = presets.HALF_DAY_SARIMAX, str(tmp_path / "periods")
     rows = half_day_rows(features.half_day_regressors(spark, sample))
     models = materialize(sarimax_fit(rows, spec, HALF_DAILY))
-    for start, end in ((None, "2025-04-01"), ("2025-03-01", "2025-09-01"), ("2025-09-02", None)):
+
+    def deliver(start, end):
         slice_time(rows.where(is_test()), start, end, "period_start").write.mode("append").parquet(inbox)
-        stream = forecast_stream(spark.readStream.schema(rows.schema).parquet(inbox), models, spec, HALF_DAILY)
-        stored = store_forecasts(stream, str(tmp_path / "forecasts"), str(tmp_path / "checkpoint"))
+        stream = forecast_stream(spark.readStream.schema(rows.schema).parquet(inbox), models, spec, HALF_DAILY, 12 * HOUR)
+        return store_forecasts(stream, str(tmp_path / "forecasts"), str(tmp_path / "checkpoint"))
+
+    return deliver
+
+
+def test_the_model_state_survives_restarts_and_repeated_rows(deliver_periods, batch_forecasts):
+    for start, end in ((None, "2025-04-01"), ("2025-03-01", "2025-09-01"), ("2025-09-02", None)):
+        stored = deliver_periods(start, end)
     assert_same_rows(stored.toArrow(), batch_forecasts)
+
+
+def test_an_unseen_late_period_stops_the_stream(deliver_periods):
+    deliver_periods(None, "2025-05-31")
+    deliver_periods("2025-07-01", None)
+    with pytest.raises(StreamingQueryException, match="2025-06.* came after later rows"):
+        deliver_periods("2025-06-01", "2025-06-30")
