@@ -30,13 +30,9 @@ def series_extent(df: DataFrame, timeline: Timeline = READINGS, min_rows: int |
 
 def time_grid(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = READINGS) -> DataFrame:
     """Every step of each series from its first time up to its last, built in runs of bounded length."""
-    last = F.col("_last")
-    run_end = F.least(F.col("_run") + (_STEPS_PER_RUN - 1), last)
     return (
         series_extent(df, timeline)
-        .withColumn("_last", _steps_between("first_time", "last_time", step))
-        .withColumn("_run", F.explode(F.sequence(F.lit(0), last, F.lit(_STEPS_PER_RUN))))
-        .withColumn("_step", F.explode(F.sequence("_run", run_end)))
+        .transform(_count_up, _steps_between("first_time", "last_time", step))
         .select(*timeline.keys, _stepped(df, "first_time", step, timeline))
     )
 
@@ -67,11 +63,7 @@ def add_missing_steps(
             return name
         return F.when(F.col("_step") == 0, F.col(name)).alias(name)
 
-    return (
-        df.withColumn("_missing", or_zero(distance - 1))
-        .withColumn("_step", F.explode(F.sequence(F.lit(0), "_missing", F.lit(1))))
-        .select(*[value(name) for name in df.columns])
-    )
+    return _count_up(df, or_zero(distance - 1)).select(*[value(name) for name in df.columns])
 
 
 def regularize(df: DataFrame, step: timedelta = HOUR, timeline: Timeline = READINGS) -> DataFrame:
@@ -93,13 +85,14 @@ def grid_mismatches(df: DataFrame, step: timedelta = HOUR, timeline: Timeline =
     """The times that only the grid has (``kind`` 'missing') or only the series has ('off_grid')."""
     size = seconds_in(step)
     due = f"previous - (previous - origin) % {size} + {size}"
-    skipped = f"if(due < at, sequence(due, at - 1, {size}), array())"
-    stray = f"if((at - origin) % {size} > 0, array(at), array())"
+    # The steps from the one due run up to the row itself if that is off the grid, and else stop before it.
+    last_step = f"(at - due + {size} - 1) div {size} - int((at - origin) % {size} = 0)"
     return (
         _traced(df, timeline)
         .withColumn("due", F.expr(due))
         .where("at > previous and at <> due")
-        .withColumn("at", F.explode(F.expr(f"concat({skipped}, {stray})")))
+        .transform(_count_up, F.expr(last_step))
+        .withColumn("at", F.expr(f"least(due + _step * {size}, at)"))
         .select(
             *timeline.keys,
             from_epoch_seconds("at").cast(df.schema[timeline.time].dataType).alias(timeline.time),
@@ -155,6 +148,15 @@ def _traced(df: DataFrame, timeline: Timeline) -> DataFrame:
     return by_size(df.select(*keys, epoch_seconds(timeline.time).alias("at")), Timeline(keys, "at"), trace)
 
 
+def _count_up(df: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row for ``_step`` from 0 to ``last``, in runs, so that even a gap of centuries is no large array."""
+    return (
+        df.withColumn("_last", last)
+        .withColumn("_run", F.expr(f"explode(sequence(0, _last, {_STEPS_PER_RUN}))"))
+        .withColumn("_step", F.expr(f"explode(sequence(_run, least(_run + {_STEPS_PER_RUN - 1}, _last)))"))
+    )
+
+
 def _steps_between(start: ColumnLike, end: ColumnLike, step: timedelta) -> Column:
     return F.floor((as_time(end) - as_time(start)).cast("long") / seconds_in(step))
 

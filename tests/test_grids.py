@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.operators import grids
 from isotherm.schema import HOUR
 from isotherm.session import MAX_SERIES_ROWS
-from tests.support import hour, series, settings, values_of
+from tests.support import hour, plan_of, series, settings, values_of
 
 
 @pytest.fixture(params=[1, 1000], ids=["heavy", "ordinary"])
@@ -42,3 +42,11 @@ def test_added_steps_carry_only_the_named_columns(spark):
     unbroken = grids.add_missing_steps(df, carry=["y"])
     assert values_of(unbroken, "x") == [1, None, None, 2]
     assert values_of(unbroken, "y") == [1, 1, 1, 2]
+
+
+def test_a_gap_of_centuries_is_emitted_in_bounded_runs(spark):
+    n_hours = 300 * 8766
+    df = series(spark, [1, 2], hours=[0, n_hours])
+    for steps, expected in ((grids.add_missing_steps(df), n_hours + 1), (grids.missing_times(df), n_hours - 1)):
+        assert steps.agg(F.count("*"), F.count_distinct("obs_time")).first() == (expected, expected)
+        assert plan_of(steps).count("explode(sequence(") == 2

@@ -14,7 +14,7 @@ from isotherm.operators.impute import fill_forward
 from isotherm.operators.skew import join_dimension
 from isotherm.operators.windows import add_lags, rolling_mean_centered
 from isotherm.schema import HOURLY, READINGS
-from isotherm.session import BROADCAST_ROWS, MAX_SERIES_ROWS, small_table
+from isotherm.session import BROADCAST_BYTES, BROADCAST_ROWS, MAX_SERIES_ROWS, small_table
 from isotherm.sources.outputs import materialize
 from tests.support import assert_same_rows, frame, plan_of, series, settings, values_of
 
@@ -94,6 +94,21 @@ def test_a_key_that_is_hot_on_either_side_of_a_join_is_spread(spark, fact_rows,
     assert sum(sizes) == fact_rows * dimension_rows and max(sizes) < sum(sizes) / 3
 
 
+def test_more_hot_keys_than_can_be_named_are_all_spread(spark):
+    facts, dimension = spark.range(1500 * 100).withColumn("key", F.col("id") % 1500), spark.range(1500).toDF("key")
+    with settings(spark, {BROADCAST_ROWS: 0, MAX_SERIES_ROWS: 10, "spark.sql.adaptive.enabled": False}):
+        joined = join_dimension(facts, dimension, ["key"], "id").withColumn("task", F.spark_partition_id())
+        tasks = values_of(joined.groupBy("key").agg(F.count_distinct("task").alias("tasks")), "tasks", "key")
+    assert len(tasks) == 1500 and min(tasks) > 1
+
+
+def test_a_dimension_of_few_but_wide_rows_is_not_broadcast(spark):
+    wide = materialize(spark.range(10).withColumn("weights", F.sequence(F.lit(1), F.lit(1000))))
+    with settings(spark, {BROADCAST_BYTES: 10_000}):
+        assert "Broadcast" not in plan_of(join_dimension(spark.range(100), wide, ["id"], "id"))
+        assert "Broadcast" in plan_of(join_dimension(spark.range(100), wide.select("id"), ["id"], "id"))
+
+
 def test_a_station_that_reports_every_few_seconds_is_cleaned_by_many_tasks(spark):
     number = F.col("id")
     readings = spark.range(60_000).select(
