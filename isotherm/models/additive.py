@@ -29,46 +29,67 @@ BEND_SCALE = 0.05
 LINE_SCALE = 5.0
 SEASON_SCALE = 1.0
 
+# Less than two years can't tell a trend from the season.
+FULL_TREND_DAYS = 2 * YEAR_DAYS
+
 _REWEIGHTINGS = 15
 _FREQUENCIES = 2 * math.pi * np.arange(1, HARMONICS + 1) / YEAR_DAYS
 
 ship_with_tasks(__name__)
 
 
-def additive_fit(training: DataFrame, col: str, timeline: Timeline = DAILY) -> DataFrame:
-    """Per series with two or more known values: the trend's end and slope there, and the harmonics."""
+def additive_fit(
+    training: DataFrame, col: str, timeline: Timeline = DAILY, full_trend_days: float = FULL_TREND_DAYS
+) -> DataFrame:
+    """Per series with two or more known values: the trend's end and slope there, its bends, and the harmonics.
+
+    For a series that spans less than ``full_trend_days``, the prior scales of the slope and the bends
+    shrink with the fourth power of its share of that span. With 0, all series have the same priors.
+    """
     known = training.where(F.col(col).isNotNull())
     days = known.select(*timeline.keys, F.unix_date(timeline.time).alias(timeline.time), col)
     time = timeline.time
 
     def fit(rows: pd.DataFrame) -> dict:
-        return _fit(rows[time].to_numpy(), rows[col].to_numpy(float)) if len(rows) > 1 else {}
+        return _fit(rows[time].to_numpy(), rows[col].to_numpy(float), full_trend_days) if len(rows) > 1 else {}
 
-    schema = "last_day int, level double, slope double, sines array<double>, cosines array<double>"
+    arrays = ", ".join(f"{name} array<double>" for name in ("bend_days", "bends", "sines", "cosines"))
+    schema = f"last_day int, level double, slope double, {arrays}"
     return summarize_series(days, timeline, fit, schema).dropna()
 
 
 def additive_forecast(models: DataFrame, periods: int, timeline: Timeline = DAILY) -> DataFrame:
     """The ``prediction``, ``trend`` and ``yearly`` part for the ``periods`` dates after each series' last."""
-    day = F.col("last_day") + F.col("ahead")
+    day = F.explode(F.sequence(F.col("last_day") + 1, F.col("last_day") + periods))
+    return _components(models.withColumn("day", day), timeline)
+
+
+def additive_history(models: DataFrame, training: DataFrame, col: str, timeline: Timeline = DAILY) -> DataFrame:
+    """The fitted ``prediction``, ``trend`` and ``yearly`` part beside each training value, where the bends show."""
+    days = training.select(*timeline.keys, F.unix_date(timeline.time).alias("day"), col)
+    return _components(days.join(models, list(timeline.keys)), timeline, col)
+
+
+def _components(models: DataFrame, timeline: Timeline, *kept: str) -> DataFrame:
+    """Each row's model on its ``day``. The trend is followed back from its end, undoing each bend on the way."""
+    day = F.col("day")
     waves = (
         F.col("sines")[k] * F.sin(day * frequency) + F.col("cosines")[k] * F.cos(day * frequency)
         for k, frequency in enumerate(_FREQUENCIES.tolist())
     )
-    return (
-        models.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(periods))))
-        .withColumns({"trend": F.col("level") + F.col("slope") * F.col("ahead"), "yearly": sum(waves)})
-        .select(
-            *timeline.keys,
-            F.date_from_unix_date(day).alias(timeline.time),
-            (F.col("trend") + F.col("yearly")).alias("prediction"),
-            "trend",
-            "yearly",
-        )
+    undone = "zip_with(bend_days, bends, (at, bend) -> bend * greatest(at - day, 0))"
+    trend = F.expr(f"aggregate({undone}, level + slope * (day - last_day), (total, part) -> total + part)")
+    return models.withColumns({"trend": trend, "yearly": sum(waves)}).select(
+        *timeline.keys,
+        F.date_from_unix_date(day).alias(timeline.time),
+        *kept,
+        (F.col("trend") + F.col("yearly")).alias("prediction"),
+        "trend",
+        "yearly",
     )
 
 
-def _fit(days: np.ndarray, values: np.ndarray) -> dict:
+def _fit(days: np.ndarray, values: np.ndarray, full_trend_days: float) -> dict:
     """The most probable coefficients, by ridge regressions that are reweighted to mimic the Laplace prior."""
     scale = np.abs(values).max() or 1.0
     span = float(days[-1] - days[0])
@@ -78,8 +99,7 @@ def _fit(days: np.ndarray, values: np.ndarray) -> dict:
     trend_terms = np.column_stack([np.ones(len(y)), progress, np.maximum(progress[:, None] - bends, 0)])
     design = np.column_stack([trend_terms, np.sin(angles), np.cos(angles)])
 
-    # Less than two years can't tell a trend from the season, so the trend is held back until then.
-    trust = min(span / (2 * YEAR_DAYS), 1.0) ** 4
+    trust = (span / max(span, full_trend_days)) ** 4
     season_variances = np.tile((SEASON_SCALE / np.arange(1, HARMONICS + 1)) ** 2, 2)
     gram, moments = design.T @ design, design.T @ y
     noise, bend_sizes = max(y.var(), 1e-6), np.full(CHANGEPOINTS, BEND_SCALE)
@@ -94,6 +114,8 @@ def _fit(days: np.ndarray, values: np.ndarray) -> dict:
         "last_day": int(days[-1]),
         "level": trend_terms[-1] @ trend,
         "slope": trend[1:].sum() / span,
+        "bend_days": days[0] + span * bends,
+        "bends": trend[2:] / span,
         "sines": sines,
         "cosines": cosines,
     }

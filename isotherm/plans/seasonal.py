@@ -1,7 +1,8 @@
 """Jobs that give every station a time-series model of its own.
 
 The ARMA jobs write the fitted ``models`` and the test ``predictions``, and report the coefficients
-and fit status of each series.
+and fit status of each series. They also report on its training ``residuals``: standardised over time,
+their distribution, their Q-Q points and their autocorrelation.
 """
 
 from __future__ import annotations
@@ -12,10 +13,16 @@ from isotherm.datasets.snapshots import BY_PERIOD
 from isotherm.datasets.targets import TEST_DAYS, pairs_by_period
 from isotherm.evaluation import stationarity
 from isotherm.evaluation.regression import mae_by_month, metrics_by_period, regression_metrics, rolled_up_metrics
-from isotherm.evaluation.residuals import autocorrelation, residual_distribution, residual_tests
+from isotherm.evaluation.residuals import (
+    autocorrelation,
+    qq_points,
+    residual_distribution,
+    residual_tests,
+    standardized_residuals,
+)
 from isotherm.functions.times import year_cycle
 from isotherm.models import presets
-from isotherm.models.additive import additive_fit, additive_forecast
+from isotherm.models.additive import FULL_TREND_DAYS, additive_fit, additive_forecast, additive_history
 from isotherm.models.recipes import half_day_predictions, half_day_rows
 from isotherm.models.sarimax import (
     Sarimax,
@@ -78,8 +85,8 @@ def sarimax_cutoff_forecast(
     workspace, spec = Workspace(spark, "sarimax_cutoff_forecast", output_dir), presets.CUTOFF_SARIMAX
     regressors = features.cutoff_regressors(spark, input_dir, aligned)
     rows = hold_out_rows(regressors, "temp", HOURLY, spec.order.season * TEST_DAYS)
-    predictions = _forecast_blind(workspace, rows, spec, HOURLY)
-    workspace.report(day_and_night_scores=rolled_up_metrics(predictions, ["station_id"]))
+    predictions, diagnostics = _forecast_blind(workspace, rows, spec, HOURLY)
+    workspace.report(day_and_night_scores=rolled_up_metrics(predictions, ["station_id"]), **diagnostics)
     return predictions.select(*_SCORED)
 
 
@@ -88,8 +95,8 @@ def sarimax_day_night_forecast(spark: SparkSession, input_dir: str, output_dir:
     workspace = Workspace(spark, "sarimax_day_night_forecast", output_dir)
     periods = pairs_by_period(features.day_night_pairs(spark, input_dir))
     rows = materialize(periods.withColumns(year_cycle("obs_date", 365.25)))
-    predictions = _forecast_blind(workspace, rows, presets.DAY_NIGHT_SARIMAX, BY_PERIOD)
-    workspace.report(scores=regression_metrics(predictions, ["period"]))
+    predictions, diagnostics = _forecast_blind(workspace, rows, presets.DAY_NIGHT_SARIMAX, BY_PERIOD)
+    workspace.report(scores=regression_metrics(predictions, ["period"]), **diagnostics)
     return predictions.select(*DAILY.columns, "period", "actual", "prediction")
 
 
@@ -97,27 +104,39 @@ def sarimax_interval_forecast(spark: SparkSession, input_dir: str, output_dir: s
     """Forecast 30 days of 3-hour means with 95% intervals, given the other weather at the same times."""
     workspace = Workspace(spark, "sarimax_interval_forecast", output_dir)
     rows = materialize(features.concurrent_regressors(spark, input_dir).withColumnRenamed("temp", "actual"))
-    predictions = _forecast_blind(workspace, rows, presets.INTERVAL_SARIMAX, HOURLY)
-    workspace.report(scores=regression_metrics(predictions))
+    predictions, diagnostics = _forecast_blind(workspace, rows, presets.INTERVAL_SARIMAX, HOURLY)
+    workspace.report(scores=regression_metrics(predictions), **diagnostics)
     return predictions
 
 
-def additive_daily_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast a year of each station's daily temperature as a bending trend plus a yearly season."""
+def additive_daily_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, full_trend_days: float = FULL_TREND_DAYS
+) -> DataFrame:
+    """Forecast a year of each station's daily temperature as a bending trend plus a yearly season.
+
+    The report ``components`` has both parts over the training history. The trend of a history shorter
+    than ``full_trend_days`` is damped.
+    """
     workspace = Workspace(spark, "additive_daily_forecast", output_dir)
     days = first_daily(spark, input_dir, ["temp"]).withColumnRenamed("temp", "actual")
-    training = split_last_rows(days, TEST_DAYS, DAILY).where(is_training())
-    forecasts = additive_forecast(additive_fit(training, "actual"), TEST_DAYS).join(days, DAILY.columns, "left")
+    days = materialize(split_last_rows(days, TEST_DAYS, DAILY))
+    training = days.where(is_training()).dropna()
+    models = workspace.write("models", additive_fit(training, "actual", DAILY, full_trend_days))
+    forecasts = additive_forecast(models, TEST_DAYS).join(days, DAILY.columns, "left")
     predictions = workspace.write(
-        "predictions", forecasts.select(*DAILY.columns, "actual", "prediction", "trend", "yearly")
+        "predictions",
+        forecasts.select(*DAILY.columns, "actual", "prediction", "trend", "yearly"),
+        components=additive_history(models, training, "actual"),
     )
     workspace.report(scores=regression_metrics(predictions))
     return predictions
 
 
-def stationarity_test(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test every station's 3-hour temperature series for a unit root."""
-    return stationarity.stationarity_test(features.concurrent_regressors(spark, input_dir), "temp").drop("p_value")
+def stationarity_test(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test every station's 3-hour temperature series for a unit root. The report ``unit_roots`` adds the p-value."""
+    workspace = Workspace(spark, "stationarity_test", output_dir)
+    workspace.report(unit_roots=stationarity.stationarity_test(features.concurrent_regressors(spark, input_dir), "temp"))
+    return workspace.reports["unit_roots"].drop("p_value")
 
 
 def _bucket_rows(spark: SparkSession, input_dir: str, hours: int, aligned: bool) -> tuple[DataFrame, Sarimax]:
@@ -128,14 +147,13 @@ def _bucket_rows(spark: SparkSession, input_dir: str, hours: int, aligned: bool)
     return rows, spec._replace(order=spec.order._replace(season=per_day))
 
 
-def _forecast_blind(workspace: Workspace, rows: DataFrame, spec: Sarimax, timeline: Timeline) -> DataFrame:
+def _forecast_blind(
+    workspace: Workspace, rows: DataFrame, spec: Sarimax, timeline: Timeline
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     models = workspace.write("models", sarimax_fit(rows, spec, timeline))
     forecasts = sarimax_forecast(rows.where(is_test()), models, spec, timeline)
-    return workspace.write(
-        "predictions",
-        forecasts.select(*timeline.columns, "actual", "prediction", "lower_95", "upper_95"),
-        coefficients=fit_summary(models, spec),
-    )
+    forecasts = forecasts.select(*timeline.columns, "actual", "prediction", "lower_95", "upper_95")
+    return _write_with_residuals(workspace, forecasts, rows, models, spec, timeline)
 
 
 def _write_with_residuals(
@@ -145,6 +163,8 @@ def _write_with_residuals(
     tables = {"predictions": forecasts, "residuals": sarimax_residuals(rows, models, spec, timeline)}
     written = workspace.write_all(tables, coefficients=fit_summary(models, spec))
     return written["predictions"], {
+        "standardized_residuals": standardized_residuals(written["residuals"], timeline).drop("n"),
+        "residual_qq_points": qq_points(written["residuals"], timeline),
         "residual_distribution": residual_distribution(written["residuals"], timeline),
         "residual_autocorrelation": autocorrelation(written["residuals"], timeline),
     }

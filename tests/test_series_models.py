@@ -121,13 +121,16 @@ def test_the_additive_model_separates_a_bent_trend_from_the_season(spark):
     lengths = {"long": 1826, "two rows": 2, "one row": 1}
     rows = [(name, date(2018, 1, 1) + n * DAY, values[n]) for name, length in lengths.items() for n in range(length)]
     training = small_table(spark, rows, "station_id string, obs_date date, x double")
-    forecasts = frame(additive.additive_forecast(additive.additive_fit(training, "x"), 365), "station_id", "obs_date")
+    models = additive.additive_fit(training, "x")
+    forecasts = frame(additive.additive_forecast(models, 365), "station_id", "obs_date")
+    history = frame(additive.additive_history(models, training, "x"), "station_id", "obs_date")
 
     assert forecasts.station_id.value_counts().to_dict() == {"long": 365, "two rows": 365}
     assert forecasts.prediction.abs().max() < 50
     assert forecasts.obs_date[0] == date(2023, 1, 1)
     np.testing.assert_allclose(forecasts.trend[:365], trend[-365:], atol=0.3)
     np.testing.assert_allclose(forecasts.yearly[:365], yearly[-365:], atol=0.3)
+    np.testing.assert_allclose(history.trend[:1826], trend[:1826], atol=0.3)
 
 
 @pytest.mark.parametrize(("aligned", "monthly", "line"), [(False, 15.0, 396), (True, 45.0, 397)])
