@@ -65,19 +65,25 @@ def fill_grid(hours: DataFrame) -> DataFrame:
     return fill_by_rules(flagged, GRID_RULES, step=HOUR).fillna(False, "observed")
 
 
-def filling_audit(hours: DataFrame) -> DataFrame:
-    """Per station and ``stage`` ('before', 'after') of :func:`fill_grid`: its gaps and null percentages.
+def marked_fill(hours: DataFrame) -> DataFrame:
+    """Fill as :func:`fill_grid` does, with the marks that :func:`filling_audit` reads.
 
     Each reading carries its gap, and its nulls as the bits of one number, through the fill. So one
-    pass measures both stages.
+    pass gives the filled hours and measures both stages.
     """
-    step = seconds_in(HOUR)
     nulls = F.expr(" + ".join(f"if({name} is null, {1 << bit}, 0)" for bit, name in enumerate(MAIN_MEASURES)))
 
     def marked(rows: DataFrame, stage: str) -> DataFrame:
         noted = rows.withColumns({f"nulls_{stage}": nulls, "at": epoch_seconds("obs_time")})
         return noted.withColumn(f"gap_{stage}", F.col("at") - shifted("at", -1))
 
+    return marked(fill_by_rules(marked(hours, "before"), GRID_RULES, step=HOUR), "after").drop("at")
+
+
+def filling_audit(marked: DataFrame) -> DataFrame:
+    """Per station and ``stage`` ('before', 'after') of :func:`marked_fill`: its gaps and null percentages."""
+    step = seconds_in(HOUR)
+
     def findings(stage: str) -> Column:
         figures = [
             f"count(nulls_{stage}) as n_rows",
@@ -88,8 +94,7 @@ def filling_audit(hours: DataFrame) -> DataFrame:
         return F.expr(f"struct({', '.join(figures)}) as {stage}")
 
     return (
-        marked(fill_by_rules(marked(hours, "before"), GRID_RULES, step=HOUR), "after")
-        .groupBy("station_id")
+        marked.groupBy("station_id")
         .agg(findings("before"), findings("after"))
         .unpivot("station_id", ["before", "after"], "stage", "findings")
         .select("station_id", "stage", "findings.*")

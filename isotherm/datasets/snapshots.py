@@ -7,11 +7,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.datasets.targets import next_day_targets
-from isotherm.functions.columns import named, stacked
-from isotherm.functions.times import PERIOD_HOURS, PERIOD_START_HOURS, year_cycle
+from isotherm.functions.columns import named
+from isotherm.functions.times import PERIOD_HOURS, PERIOD_START_HOURS, half_day_period, year_cycle
 from isotherm.functions.weather import dew_point, direction_vector, spatial_gradients
-from isotherm.operators.joins import join_target
 from isotherm.operators.selection import drop_incomplete
 from isotherm.operators.snapshots import Frame, at_lag, over_lags, snapshot_delta, summarize_snapshots, target_mean
 from isotherm.schema import DAILY, PERIODS, SIDES
@@ -75,17 +73,21 @@ def spatial_features(
 
 
 def evening_features(filled: DataFrame, lags: bool = False) -> DataFrame:
-    """This evening's snapshot set (or lag set, without lag 0), with tomorrow's mean as ``target``."""
+    """This evening's snapshot set (or lag set, without lag 0), with tomorrow's mean as ``target``.
+
+    A date is kept only if tomorrow has both a day and a night mean.
+    """
     if lags:
-        reach = range(max(LAGS) + 1)
-        frames = {period: Frame(_lag_hours(hour, reach, True)) for period, hour in EVENING_LAG_HOURS.items()}
-        features = summarize_snapshots(filled, frames, _lag_aggregates(LAGS[1:])).withColumns(_calendar())
+        hours = {period: _lag_hours(hour, range(max(LAGS) + 1), True) for period, hour in EVENING_LAG_HOURS.items()}
+        aggregates, calendar = _lag_aggregates(LAGS[1:]), _calendar()
     else:
-        frames = {period: Frame(_lag_hours(hour, (0, 1, 3))) for period, hour in EVENING_SNAPSHOT_HOURS.items()}
-        features = summarize_snapshots(filled, frames, _snapshot_aggregates())
-    by_period = stacked("period", {period: {"target": f"target_temp_{period}"} for period in PERIODS})
-    targets = next_day_targets(filled).select(*DAILY.columns, by_period)
-    return join_target(features, targets, BY_PERIOD).select(*features.columns, "target")
+        hours = {period: _lag_hours(hour, (0, 1, 3)) for period, hour in EVENING_SNAPSHOT_HOURS.items()}
+        aggregates, calendar = _snapshot_aggregates(), {}
+    tomorrow = [24 + hour for period in PERIODS for hour in _target_hours(period)]
+    frames = {period: Frame(lag_hours, tomorrow) for period, lag_hours in hours.items()}
+    means = {period: target_mean(F.when(half_day_period("obs_time") == period, F.col("temp"))) for period in PERIODS}
+    rows = drop_incomplete(summarize_snapshots(filled, frames, aggregates | means), list(means))
+    return rows.select(*KEYS, *aggregates, *named(calendar), F.expr("if(period = 'day', day, night) as target"))
 
 
 def _snapshot_aggregates() -> dict[str, Column]:

@@ -10,7 +10,6 @@ from isotherm.datasets.preparation import RAIN_START, whole_hours
 from isotherm.functions.times import date_of, day_of_year
 from isotherm.operators import profiles, resample
 from isotherm.operators.dedupe import first_arrivals
-from isotherm.operators.joins import lookup_profile
 from isotherm.operators.selection import slice_time
 from isotherm.schema import DAILY, HOUR
 from isotherm.sources.tables import first_daily, first_hourly, read_table
@@ -42,10 +41,9 @@ def seasonal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def temperature_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each day's temperature with the season taken out: less the station's mean for that day of the year."""
-    days = first_daily(spark, input_dir, ["temp"])
-    usual = profiles.seasonal_profile(days, "temp").select("station_id", "day_of_year", "temp_mean")
-    found = lookup_profile(days, usual, {"day_of_year": day_of_year("obs_date")}, DAILY)
-    return found.withColumn("anomaly", F.col("temp") - F.col("temp_mean"))
+    usual = F.avg("temp").over(DAILY.grouped_by(day_of_year("obs_date")))
+    days = first_daily(spark, input_dir, ["temp"]).withColumn("temp_mean", usual)
+    return days.withColumn("anomaly", F.col("temp") - F.col("temp_mean"))
 
 
 def temperature_moving_means(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.datasets import preparation, rain, regressors, snapshots, summaries, targets
 from isotherm.datasets.snapshots import CORE_MEASURES, DAY_HOUR, NIGHT_HOUR
+from isotherm.operators.joins import join_target
 from isotherm.operators.selection import slice_time
 from isotherm.operators.splits import split_both_ways, split_last_rows
 from isotherm.operators.windows import recent_event_flag, rolling_stats
@@ -16,6 +17,11 @@ from isotherm.schema import DAILY, HOUR, HOURLY, NEIGHBOR_MEASURES, READINGS, SI
 from isotherm.sources.tables import first_daily, read_table
 
 
+def daily_archive_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each date's measures from the daily archive, with tomorrow's day and night mean from the hourly one."""
+    return join_target(first_daily(spark, input_dir), targets.next_day_targets(filled_hours(spark, input_dir)))
+
+
 def chronological_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Assign each station's distinct times to fitting, validation or test, by row count and by period."""
     times = read_table(spark, input_dir, "hourly_readings").select(*READINGS.columns).distinct()

@@ -10,17 +10,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.datasets.preparation import whole_hours
 from isotherm.functions.columns import named
 from isotherm.functions.times import as_time
 from isotherm.operators.dedupe import first_arrivals_with_versions
 from isotherm.operators.joins import station_links
-from isotherm.operators.selection import labelled_union
+from isotherm.operators.selection import drop_empty_columns, filter_hours, labelled_union, snapshot_at_hour
 from isotherm.schema import DAILY, DAILY_MEASURES, HOURLY_MEASURES, READINGS, SIDES, Timeline
 from isotherm.session import checkpoint, run_together
 from isotherm.sources import station_files
 from isotherm.sources.archive import extract_observations, read_series_csv, write_by_station
 from isotherm.sources.keyed_table import KeyedTable
-from isotherm.sources.outputs import Workspace
+from isotherm.sources.outputs import Workspace, materialize, write_series
 from isotherm.sources.refetches import apply_refetches, start_archive
 from isotherm.sources.tables import doubles, read_table
 
@@ -76,6 +77,18 @@ def export_station_archive(
     return workspace.write("manifest", manifest.select("station_id", *manifest.drop("station_id").columns))
 
 
+def noon_bulletin(spark: SparkSession, input_dir: str, output_dir: str | None = None, hour: int = 12) -> DataFrame:
+    """Export every station's daily reading at one hour as CSV, without the measures that none records at that hour.
+
+    Returns the exported values, a row for each known one.
+    """
+    readings = whole_hours(filter_hours(read_table(spark, input_dir, "hourly_readings"), hour, hour), None, HOURLY_MEASURES)
+    days = materialize(snapshot_at_hour(readings, hour))
+    recorded = drop_empty_columns(days.select(*HOURLY_MEASURES)).columns
+    write_series(days.select(*DAILY.columns, *recorded), Workspace(spark, "noon_bulletin", output_dir).path("csv"), "csv")
+    return days.unpivot(DAILY.columns, list(HOURLY_MEASURES), "measure", "value").dropna()
+
+
 def load_station_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
@@ -84,10 +97,9 @@ def load_station_files(
     The files come from the table ``station_files``, or from ``csv_folder`` if it is given.
     """
     files, stations = _downloads(spark, input_dir, csv_folder), read_table(spark, input_dir, "stations")
+    lines = materialize(station_files.parse_expected(files, stations))
     return Workspace(spark, "load_station_files", output_dir).write(
-        "readings",
-        station_files.read_stations(files, stations),
-        rejected_lines=station_files.rejected_lines(files, stations),
+        "readings", station_files.read_stations(lines, stations), rejected_lines=station_files.rejected_lines(lines)
     )
 
 

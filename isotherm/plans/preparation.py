@@ -14,7 +14,7 @@ from isotherm.operators.grids import regularize
 from isotherm.operators.profiles import null_profile
 from isotherm.operators.selection import on_the_hour, select_features, slice_time
 from isotherm.schema import DAILY, DAILY_MEASURES, DAY, HOURLY, HOURLY_MEASURES, MAIN_MEASURES
-from isotherm.sources.outputs import Workspace
+from isotherm.sources.outputs import Workspace, materialize
 from isotherm.sources.tables import first_daily, read_table
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,9 @@ def combined_panel(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     workspace = Workspace(spark, "combined_panel", output_dir)
     hours = preparation.whole_hours(read_table(spark, input_dir, "hourly_readings"), preparation.GRID_START)
-    panel = preparation.combined_panel(preparation.fill_grid(hours), read_table(spark, input_dir, "stations"))
-    panel = workspace.write("combined", panel, filling=preparation.filling_audit(hours))
+    filled = materialize(preparation.marked_fill(hours))
+    panel = preparation.combined_panel(filled, read_table(spark, input_dir, "stations"))
+    panel = workspace.write("combined", panel, filling=preparation.filling_audit(filled))
     nulls = null_profile(panel, select_features(panel).columns, ["station_id"])
     workspace.write("rain", slice_time(panel, preparation.RAIN_START), nulls_after_aligning=nulls)
     return panel

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.datasets.verification import TEMP_FORECASTS, rain_pairs, temperature_pairs
 from isotherm.evaluation import classification, regression, residuals
 from isotherm.functions.times import date_of
-from isotherm.operators.selection import head_tail
+from isotherm.operators.joins import referenced_rows
+from isotherm.operators.selection import common_times, filter_hours, filter_months, head_tail
 from isotherm.sources.outputs import materialize
 from isotherm.sources.tables import read_table
 
@@ -42,6 +46,19 @@ def rolled_up_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return regression.rolled_up_metrics(forecast_errors(spark, input_dir), SERIES)
 
 
+def winter_night_scoreboard(
+    spark: SparkSession, input_dir: str, months: Sequence[int] = (12, 1, 2), first_hour: int = 18, last_hour: int = 5
+) -> DataFrame:
+    """Compare the providers in one season and band of hours: by default, when frost threatens.
+
+    Only the times that all of them forecast count, so none gains by leaving out the hard ones.
+    """
+    judged = materialize(filter_hours(filter_months(forecast_errors(spark, input_dir), months), first_hour, last_hour))
+    providers = [judged.where(F.col("model") == model) for (model,) in judged.select("model").distinct().collect()]
+    shared = reduce(common_times, providers or [judged])
+    return regression.regression_metrics(referenced_rows(judged, shared), ["model"]).drop("r2")
+
+
 def latest_forecasts(spark: SparkSession, input_dir: str, n: int = 120) -> DataFrame:
     """The last ``n`` checked forecasts of each series beside the truth: the table behind a forecast chart."""
     pairs = forecast_errors(spark, input_dir).select(*TEMP_FORECASTS.columns, "actual", "prediction")

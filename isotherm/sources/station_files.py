@@ -14,8 +14,9 @@ from isotherm.functions.weather import or_zero
 from isotherm.operators.selection import coerce_numeric
 from isotherm.operators.skew import join_dimension
 from isotherm.schema import HOURLY_MEASURES
-from isotherm.session import small_table
+from isotherm.session import small_table, work_partitions
 from isotherm.sources import storage
+from isotherm.sources.tables import SCHEMAS
 
 _LINE_END = r"\r?\n"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -29,12 +30,12 @@ def file_name_of(station_name: ColumnLike, ending: str = ".csv") -> Column:
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of CSV files as a table of ``file_name`` and ``csv_text``."""
     storage.require(spark, folder, "folder of station files")
-    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.csv")
-    texts = files.select(F.col("_metadata.file_path").alias("path"), "value")
-    # A scan skips files of length zero, which only the listing reveals.
-    listed = small_table(spark, [(path, "") for path in files.inputFiles()], "path string, value string")
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    return texts.union(listed).groupBy(name.alias("file_name")).agg(F.max("value").alias("csv_text"))
+    pattern = storage.join_path(storage.glob_literal(folder), "*.csv")
+    if not storage.matches_any(spark, pattern):
+        return small_table(spark, [], SCHEMAS["station_files"])
+    # The DataFrame readers skip files of length zero, which the audit has to see.
+    files = spark.sparkContext.wholeTextFiles(pattern, work_partitions(spark)).toDF(SCHEMAS["station_files"])
+    return files.withColumn("file_name", F.substring_index("file_name", "/", -1))
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -68,24 +69,28 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_stations(files: DataFrame, stations: DataFrame) -> DataFrame:
-    """The good lines of each station's file as typed rows. Stations that share a name share the file."""
-    good = parse_lines(files).where(F.col("problem").isNull())
+def parse_expected(files: DataFrame, stations: DataFrame) -> DataFrame:
+    """:func:`parse_lines` of just those files that some station expects."""
+    expected = _expected_files(stations).select("file_name").distinct()
+    return parse_lines(join_dimension(files, expected, ["file_name"], "file_name", "left_semi", bounded=True))
+
+
+def read_stations(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """The good parsed lines of each station's file as typed rows. Stations that share a name share the file."""
+    good = lines.where(F.col("problem").isNull())
     rows = join_dimension(good, _expected_files(stations), ["file_name"], spread_by="line_no")
     return rows.select("station_id", "line_no", "obs_time", *HOURLY_MEASURES)
 
 
-def rejected_lines(files: DataFrame, stations: DataFrame) -> DataFrame:
-    """The lines of stations' files that gave no row, each with the reason."""
-    bad = parse_lines(files).where(F.col("problem").isNotNull())
-    wanted = join_dimension(bad, _expected_files(stations), ["file_name"], "line_no", "left_semi")
-    return wanted.select("file_name", "line_no", "problem", "line")
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that give no row, each with the reason."""
+    return lines.where(F.col("problem").isNotNull()).select("file_name", "line_no", "problem", "line")
 
 
 def audit_files(files: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: its file's status, counts of good, bad and repeated lines, and absent measures."""
     good_time = F.when(F.col("problem").isNull(), F.col("obs_time"))
-    line_counts = parse_lines(files).groupBy("file_name").agg(
+    line_counts = parse_expected(files, stations).groupBy("file_name").agg(
         F.count("*").alias("lines"), F.count(good_time).alias("good"), F.count_distinct(good_time).alias("times")
     )
     status = (

@@ -109,7 +109,7 @@ def test_later_hours_do_not_change_features(spark, build, known_until, row, labe
 
 def test_the_filling_audit_measures_both_stages(spark):
     hours = ramp(spark, 10).where("temp not in (3, 4, 7)").withColumn("pres", F.when(F.col("temp") > 0, 1.0))
-    after, before = sorted(preparation.filling_audit(hours).collect())
+    after, before = sorted(preparation.filling_audit(preparation.marked_fill(hours)).collect())
     assert (before[2:5], after[2:5]) == ((7, 3, 3 * 3600), (10, 0, 0))
     assert (before.pres_null_pct, after.pres_null_pct) == pytest.approx((100 / 7, 10))
 
