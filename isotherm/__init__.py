@@ -1,3 +1,3 @@
 """Prepare, forecast and score the time series of a network of weather stations on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

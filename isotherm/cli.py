@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -34,19 +35,19 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job and show the top of its result. A job that writes nothing itself gets a ``result`` table."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     job, options = jobs[args.job], {name: _parse_value(text) for name, text in args.set}

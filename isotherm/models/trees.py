@@ -203,7 +203,8 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
 
 def arrange_for_training(rows: DataFrame, n_rows: int, timeline: Timeline, partition_rows: int) -> DataFrame:
     """Lay rows out by their number and keys alone, so that seeded sampling is the same on any cluster."""
-    partitions = max(min(math.ceil(n_rows / partition_rows), _SMALL_PARTITIONS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    few = min(math.ceil(n_rows / partition_rows), _SMALL_PARTITIONS)
+    partitions = max(few, math.ceil(n_rows / _MAX_PARTITION_ROWS))
     return rows.repartition(partitions, *timeline.columns).sortWithinPartitions(*timeline.columns)
 
 

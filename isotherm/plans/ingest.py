@@ -82,10 +82,11 @@ def noon_bulletin(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Returns the exported values, a row for each known one.
     """
-    readings = whole_hours(filter_hours(read_table(spark, input_dir, "hourly_readings"), hour, hour), None, HOURLY_MEASURES)
-    days = materialize(snapshot_at_hour(readings, hour))
+    readings = filter_hours(read_table(spark, input_dir, "hourly_readings"), hour, hour)
+    days = materialize(snapshot_at_hour(whole_hours(readings, None, HOURLY_MEASURES), hour))
     recorded = drop_empty_columns(days.select(*HOURLY_MEASURES)).columns
-    write_series(days.select(*DAILY.columns, *recorded), Workspace(spark, "noon_bulletin", output_dir).path("csv"), "csv")
+    path = Workspace(spark, "noon_bulletin", output_dir).path("csv")
+    write_series(days.select(*DAILY.columns, *recorded), path, "csv")
     return days.unpivot(DAILY.columns, list(HOURLY_MEASURES), "measure", "value").dropna()
 
 

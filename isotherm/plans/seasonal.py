@@ -135,7 +135,8 @@ def additive_daily_forecast(
 def stationarity_test(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test every station's 3-hour temperature series for a unit root. The report ``unit_roots`` adds the p-value."""
     workspace = Workspace(spark, "stationarity_test", output_dir)
-    workspace.report(unit_roots=stationarity.stationarity_test(features.concurrent_regressors(spark, input_dir), "temp"))
+    buckets = features.concurrent_regressors(spark, input_dir)
+    workspace.report(unit_roots=stationarity.stationarity_test(buckets, "temp"))
     return workspace.reports["unit_roots"].drop("p_value")
 
 

@@ -168,9 +168,10 @@ def tree_daily_forecasts(
 ) -> DataFrame:
     """Forecast the next day's temperature from daily lags with a random forest and with boosted trees."""
     rows = hold_out_rows(features.daily_lag_features(spark, input_dir), "target", DAILY)
+    forest, boosting = (presets.sized(own, trees) for own in (presets.DAILY_LAG_FOREST, presets.DAILY_LAG_BOOSTING))
     fits = {
-        "forest": partial(fit_forest, rows, feature_names(rows), DAILY, presets.sized(presets.DAILY_LAG_FOREST, trees)),
-        "boosted": partial(fit_boosted, rows, feature_names(rows), DAILY, presets.sized(presets.DAILY_LAG_BOOSTING, trees)),
+        "forest": partial(fit_forest, rows, feature_names(rows), DAILY, forest),
+        "boosted": partial(fit_boosted, rows, feature_names(rows), DAILY, boosting),
     }
     trials = {name: Trial(model, rows, DAILY) for name, model in run_together(spark, fits).items()}
     workspace = Workspace(spark, "tree_daily_forecasts", output_dir)

@@ -77,7 +77,8 @@ class KeyedTable:
         """
         if 0 < self.next_commit() <= number:
             stored = self.read(self.buckets_near(rows, self.timeline.time))
-            rivals = (stored if within is None else stored.where(within)).select(*self.timeline.columns, rank.alias("_rival"))
+            stored = stored if within is None else stored.where(within)
+            rivals = stored.select(*self.timeline.columns, rank.alias("_rival"))
             contested = rows.join(rivals, self.timeline.columns, "left")
             rows = contested.where(F.col("_rival").isNull() | (rank > F.col("_rival"))).drop("_rival")
         self.commit(number, rows)

@@ -22,7 +22,9 @@ _STATE_SCHEMA = "run_starts array<long>, run_ends array<long>, past_errors array
 ship_with_tasks(__name__)
 
 
-def forecast_stream(rows: DataFrame, models: DataFrame, spec: Sarimax, timeline: Timeline, step: timedelta) -> DataFrame:
+def forecast_stream(
+    rows: DataFrame, models: DataFrame, spec: Sarimax, timeline: Timeline, step: timedelta
+) -> DataFrame:
     """Forecast each streamed row, then let its ``actual`` value update the state of its series.
 
     The state is the few past errors and shocks that the model looks back on, and the runs of times, a

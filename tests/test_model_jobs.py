@@ -73,13 +73,15 @@ def assert_decides_by_probability(result):
 
 def assert_ranked(rows, n, features):
     ordered = rows.sort_values(["importance", "feature"], ascending=[False, True])
-    assert ordered.place.tolist() == list(range(1, n + 1)) and rows.feature.is_unique and set(rows.feature) <= set(features)
+    assert ordered.place.tolist() == list(range(1, n + 1))
+    assert rows.feature.is_unique and set(rows.feature) <= set(features)
 
 
 def assert_null_only_if_unfittable(result, training, label, min_rows):
     sizes = training.dropna().groupby("station_id")[label].agg(["count", "std"])
     fittable = result.station_id.isin(sizes.index[(sizes["count"] >= min_rows) & (sizes["std"] > 1e-6)])
-    assert fittable.any() and np.isfinite(result.prediction[fittable]).all() and result.prediction[~fittable].isna().all()
+    assert fittable.any() and np.isfinite(result.prediction[fittable]).all()
+    assert result.prediction[~fittable].isna().all()
 
 
 def assert_diagnosed(report, result, keys):
@@ -89,7 +91,8 @@ def assert_diagnosed(report, result, keys):
     standardized, points = report("standardized_residuals"), report("residual_qq_points")
     spreads = standardized.groupby(keys)[["error", "z"]].std(ddof=0)
     np.testing.assert_allclose(spreads.z, np.where(spreads.error >= 1e-6, 1, np.nan))
-    np.testing.assert_allclose(points.sort_values([*keys, "order_no"]).z, standardized.sort_values([*keys, "z"]).z, atol=1e-9)
+    by_size = standardized.sort_values([*keys, "z"]).z
+    np.testing.assert_allclose(points.sort_values([*keys, "order_no"]).z, by_size, atol=1e-9)
 
 
 @pytest.mark.parametrize("job", [f"boosted_{name}_forecast" for name in PERIOD_SETS])
@@ -202,7 +205,8 @@ def test_intervals_are_centred_and_never_narrow(result, report, stated):
 @pytest.mark.parametrize("job", ["additive_daily_forecast"])
 def test_the_additive_forecast_and_its_history(result, report, stated):
     days = stated("first_daily_readings")[[*DATE_KEY, "temp"]]
-    training = days.drop(last_rows(days, DATE_KEY).index).dropna().groupby("station_id").filter(lambda rows: len(rows) > 1)
+    known = days.drop(last_rows(days, DATE_KEY).index).dropna()
+    training = known.groupby("station_id").filter(lambda rows: len(rows) > 1)
     ends = training.groupby("station_id").obs_date.max()
     coming = [(station, end + pd.Timedelta(days=ahead)) for station, end in ends.items() for ahead in range(1, 366)]
     assert_covers(result, pd.DataFrame(coming, columns=DATE_KEY).merge(days, "left"), DATE_KEY, "temp")

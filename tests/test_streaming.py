@@ -105,7 +105,8 @@ def deliver_periods(spark, sample, tmp_path):
 
     def deliver(start, end):
         slice_time(rows.where(is_test()), start, end, "period_start").write.mode("append").parquet(inbox)
-        stream = forecast_stream(spark.readStream.schema(rows.schema).parquet(inbox), models, spec, HALF_DAILY, 12 * HOUR)
+        arriving = spark.readStream.schema(rows.schema).parquet(inbox)
+        stream = forecast_stream(arriving, models, spec, HALF_DAILY, 12 * HOUR)
         return store_forecasts(stream, str(tmp_path / "forecasts"), str(tmp_path / "checkpoint"))
 
     return deliver
