@@ -36,6 +36,9 @@ _STEM_LETTERS = range(3, 8)
 # The lexicons are nested: each holds the entries of at least one of these strengths.
 STRENGTHS = (0.4, 0.55, 0.7, 0.85)
 
+# A smoothed density counts this many more harmless words, so that one hit in a short text weighs less.
+_SMOOTHING_WORDS = 100
+
 # The normal quantile of a one-sided 95% bound.
 _Z = 1.645
 
@@ -103,13 +106,13 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, labels: np.ndarray | None
     for stems in stems_of(terms.vocabulary):
         np.maximum.at(by_either, *lexicon.strengths(stems, terms, labels))
 
+    # The surest lexicons come first, since a tree takes the first of several equally good features.
     features = {}
-    for kind, strengths in {"term": by_term, "term_or_stem": by_either}.items():
-        for least in STRENGTHS:
+    for least in reversed(STRENGTHS):
+        for kind, strengths in {"term_or_stem": by_either, "term": by_term}.items():
             density = _share(terms, strengths >= least)
             features[f"{kind}_density_{least}"] = density
-            # The same density is better evidence in a longer text.
-            features[f"{kind}_evidence_{least}"] = density * np.sqrt(terms.counts)
+            features[f"{kind}_smoothed_{least}"] = density * terms.counts / (terms.counts + _SMOOTHING_WORDS)
 
     data, bounds = unpack(texts)
     for name, members in {"capitals": _CAPITALS, "exclamations": _MARKS, "punctuation": _SIGNS}.items():
