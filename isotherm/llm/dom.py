@@ -7,7 +7,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, takewhile
+from operator import eq
 
 TEXT = "#text"
 
@@ -117,8 +118,16 @@ class Matcher:
                     yield from self.place(child, *below)
 
     def _match_children(self, ones: tuple, others: tuple) -> tuple[int, dict[int, int]]:
-        if ones == others:
-            return 1 + sum(self.match(own, own)[0] for own in ones), {index: index for index in range(len(ones))}
+        """Equal children at either end are partners in some best matching, so only the middle is searched."""
+        head = _common_length(ones, others)
+        tail = _common_length(ones[head:][::-1], others[head:][::-1])
+        partners = {index: index for index in range(head)}
+        partners |= {len(ones) - back: len(others) - back for back in range(1, tail + 1)}
+        size, middle = self._align(ones[head : len(ones) - tail], others[head : len(others) - tail])
+        size += sum(self.match(ones[index], ones[index])[0] for index in partners)
+        return 1 + size, partners | {head + one: head + other for one, other in middle.items()}
+
+    def _align(self, ones: tuple, others: tuple) -> tuple[int, dict[int, int]]:
         gains = {own: [self.match(own, other)[0] for other in others] for own in set(ones)}
         best = [[0] * (len(others) + 1)]
         for own in ones:
@@ -135,7 +144,7 @@ class Matcher:
             else:
                 i, j = i - 1, j - 1
                 partners[i] = j
-        return 1 + best[-1][-1], partners
+        return best[-1][-1], partners
 
 
 class _Builder:
@@ -215,6 +224,10 @@ class _Builder:
             self._parts, self._link_chars = [], 0
 
 
+def _common_length(ones: tuple, others: tuple) -> int:
+    return sum(takewhile(bool, map(eq, ones, others)))
+
+
 def _shaped(node: Node) -> Node:
     node.shape = node.label, tuple(shape for shape, _ in groupby(child.shape for child in node.children))
     return node

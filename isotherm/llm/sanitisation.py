@@ -27,6 +27,7 @@ TERM = "term"
 
 _WORD = re.compile(r"[^ \t-\r]+")
 
+_TERM_LISTS = "digest binary, terms array<string>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: long, end: long, replacement: string>>>"
 
@@ -58,21 +59,22 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
         .mapInArrow(lambda batches: _document_counts(batches, disclosure), "term string, n long")
         .groupBy("term")
         .agg(F.sum("n").alias("term_docs"))
+        .where(F.col("term_docs") >= disclosure.min_texts)
     )
     naming = join_lookup(texts, cohorts.select("digest").distinct(), ["digest"], "text", "left_semi")
-    terms = materialize(
-        naming.distinct().mapInArrow(lambda batches: _term_lists(batches, disclosure), "digest binary, terms array<string>")
+    lists = naming.distinct().mapInArrow(lambda batches: _term_lists(batches, disclosure), _TERM_LISTS)
+    meetings = cohorts.join(materialize(lists), "digest").withColumn("term", F.explode("terms"))
+    together = materialize(
+        meetings.groupBy("cohort", "entity_docs", "term")
+        .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("both_texts"))
+        .where(F.col("both_texts") >= disclosure.min_texts)
     )
-    meetings = cohorts.join(terms, "digest").withColumn("term", F.explode("terms"))
 
     n_docs = float(docs.count())
     information = F.log(n_docs / F.col("entity_docs"))
     disclosed = information + F.log(F.col("both_docs") / F.col("term_docs"))
     revealing = (
-        meetings.groupBy("cohort", "entity_docs", "term")
-        .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("both_texts"))
-        .where(F.col("both_texts") >= disclosure.min_texts)
-        .join(frequencies.hint("merge"), "term")
+        join_lookup(together, frequencies, ["term"], "cohort")
         .where((disclosed > 0) & (disclosed >= disclosure.share * information))
         .select("cohort", "term")
     )
@@ -112,8 +114,11 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 def _cohorts(texts: DataFrame, min_texts: int) -> DataFrame:
     """Each text's ``digest`` and ``copies``, with each ``cohort`` that it names and that cohort's ``entity_docs``."""
-    mentions = texts.mapInArrow(_mentions, "digest binary, entity string").groupBy("entity", "digest").count()
-    mentions = materialize(mentions.select(F.xxhash64("entity").alias("entity"), "digest", F.col("count").alias("copies")))
+    mentions = materialize(
+        texts.mapInArrow(_mentions, "digest binary, entity string")
+        .groupBy(F.xxhash64("entity").alias("entity"), "digest")
+        .agg(F.count("*").alias("copies"))
+    )
     entities = (
         mentions.groupBy("entity")
         .agg(

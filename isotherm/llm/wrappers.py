@@ -1,7 +1,7 @@
 """Main-text extraction by wrapper induction.
 
-Each host gets a skeleton: the tree of one page with its commonest layout. All its pages are aligned
-with that skeleton by simple tree matching, which gives every text a slot. A text that fills the same
+Each host gets a skeleton: the tree of the shortest page with its commonest layout. All its pages are
+aligned with it by simple tree matching, which gives every text a slot. A text that fills the same
 slot on most pages is template. The subtree where the varying text gathers is the content slot.
 
 Rotating adverts and reader comments vary too, so parts that the markup itself marks as such never count
@@ -38,6 +38,7 @@ _CONTAINERS = _LANDMARKS | {"div", "section", "form", "center", "table", "tbody"
 # The content slot narrows to a child that has this share of the varying text.
 _DOMINANT_SHARE = 0.6
 
+_HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _TEXTS = "host string, slot array<int>, text_hash long, weight long, page_hash long"
 
 
@@ -50,7 +51,7 @@ def induce_wrappers(pages: DataFrame, template_share: float = TEMPLATE_SHARE) ->
     tags = F.array_distinct(F.regexp_extract_all("html", F.lit("<([a-zA-Z][a-zA-Z0-9]*)")))
     skeletons, n_hosts = store(
         pages.groupBy("host", F.xxhash64(tags).alias("layout"))
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("html"), "html")).alias("example"))
+        .agg(F.count("*").alias("n"), F.min(F.struct(F.octet_length("html"), "html")).alias("example"))
         .groupBy("host")
         .agg(F.sum("n").alias("n_pages"), F.max_by("example.html", F.struct("n", "layout")).alias("html"))
         .mapInArrow(_skeletons, "host string, n_pages long, skeleton string")
@@ -204,7 +205,7 @@ def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract(whole_text("url"), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host")
+    return F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host")
 
 
 def _pages(chunk: pa.RecordBatch) -> list[str]:
