@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm import cli
 from isotherm.llm.decontamination import drop_contaminated
 from isotherm.llm.frames import read_corpus
 from isotherm.llm.jaccard_join import drop_near_duplicates
-from isotherm.llm.jobs import pack_documents, toxicity_model
+from isotherm.llm.recipes import pack_documents, toxicity_model
 from isotherm.llm.sanitisation import sanitise
 from isotherm.sources.outputs import Workspace
 
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = workspace.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

@@ -72,12 +72,12 @@ def contamination_report(
     and rows that repeat an ``item_id`` are one item. Repeated rows and null ids of documents are
     reported like any others. Other columns are ignored; an empty benchmark leaves all documents clean.
     """
-    covered = "size(array_distinct(flatten(transform(windows, own -> sequence(own.start + 1, own.start + own.length)))))"
+    covered = F.expr("flatten(transform(windows, own -> sequence(own.start + 1, own.start + own.length)))")
     found = (
         shared_windows(docs, benchmark, window, gram)
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "length")).alias("windows"), F.collect_set("item_id").alias("item_ids"))
-        .select("key", F.expr(covered).alias("n_hit"), F.sort_array("item_ids").alias("item_ids"))
+        .select("key", F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array("item_ids").alias("item_ids"))
     )
     counted = docs.select(document_key().alias("key"), F.regexp_count(whole_text(), F.lit(_WORD)).alias("n_words"))
     return counted.join(lookup_table(found), "key", "left").selectExpr(

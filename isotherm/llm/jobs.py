@@ -11,16 +11,14 @@ from isotherm.llm.encoding import tokenizer_path
 from isotherm.llm.frames import read_corpus, whole_text
 from isotherm.llm.identifiers import KINDS
 from isotherm.llm.jaccard_join import JaccardJoin
-from isotherm.llm.packing import Limits, conversation_examples, document_examples, pack_examples
+from isotherm.llm.packing import Limits, conversation_examples, pack_examples
+from isotherm.llm.recipes import BYTE_TOKENIZER, is_held_out, pack_documents, toxicity_model
 from isotherm.llm.sanitisation import sanitise
 from isotherm.llm.shuffle import shuffle_into_shards, write_shards
 from isotherm.llm.token_store import write_token_store
-from isotherm.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from isotherm.llm.toxicity import THRESHOLD
 from isotherm.llm.wrappers import extract_main_text
-from isotherm.sources.outputs import Workspace
-
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
+from isotherm.sources.outputs import Workspace, materialize
 
 SHARDS = 24
 
@@ -40,7 +38,7 @@ def packed_documents(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
 
 def packed_conversations(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack conversations for instruction tuning, where only the assistant's turns bear loss."""
-    examples = conversation_examples(read_corpus(spark, input_dir, "conversations"))
+    examples = materialize(conversation_examples(read_corpus(spark, input_dir, "conversations")))
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     pieces = pack_examples(examples, ["conv_id", "part"], tokenizer, INSTRUCTION_LIMITS)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
@@ -56,7 +54,9 @@ def wavelet_token_store(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def shuffled_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
+def shuffled_shards(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, shards: int = SHARDS
+) -> DataFrame:
     """Write the documents in random order to shards of equal row counts, and list them as they read back.
 
     The ``law`` is 'rows'. A new shard count deals all rows anew, so there is no ``grown_shard``.
@@ -89,13 +89,13 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_corpus(spark, input_dir, "documents").select("doc_id", "text")
     scored = toxicity_model(docs, read_corpus(spark, input_dir, "labels")).score(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say for every document how many of its words lie in ten-word passages of the benchmark, and of which items."""
-    report = contamination_report(read_corpus(spark, input_dir, "documents"), read_corpus(spark, input_dir, "benchmark"))
-    return report.selectExpr(
+    docs, benchmark = (read_corpus(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -120,27 +120,3 @@ def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
-
-
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of documents in their sequences, each with its ``ids`` and their checksum."""
-    pieces = pack_examples(document_examples(docs), ["doc_id"], tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    return pieces.selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(ids) as ids_crc32",
-        "example_tokens as doc_tokens",
-        "sequence_id",
-        "offset",
-        "ids",
-    )
-
-
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the labels of all documents but the fifth that is held out."""
-    return fit_toxicity(docs, labels.where(~_is_held_out()))
-
-
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from isotherm.llm.encoding import ID_TYPE, tokenizer_path
-from isotherm.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
+from isotherm.llm.recipes import BYTE_TOKENIZER, WORD_TOKENIZER
 from isotherm.llm.statements import statement
 from isotherm.session import small_table
 

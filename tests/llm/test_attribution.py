@@ -51,8 +51,10 @@ def test_gaps_overlaps_and_broken_sections(spark):
 
 
 def test_fields_are_counted_within_their_joined_text(spark):
-    table = small_table(spark, [(1, "A title", "and its body"), (2, None, "alone")], "doc_id long, title string, body string")
-    found = attribute_tokens(join_fields(table, ["title", "body"], " "), BYTES, F.col("sections")).where("name is not null")
+    rows = [(1, "A title", "and its body"), (2, None, "alone")]
+    table = small_table(spark, rows, "doc_id long, title string, body string")
+    joined = join_fields(table, ["title", "body"], " ")
+    found = attribute_tokens(joined, BYTES, F.col("sections")).where("name is not null")
     assert sorted((row.doc_id, row.name, row.n_tokens) for row in found.collect()) == [
         (1, "body", 3),
         (1, "title", 2),

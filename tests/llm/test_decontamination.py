@@ -71,7 +71,8 @@ def test_clean_rows_stay_with_all_their_columns(spark, benchmark):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert unordered(row[:2] for row in kept.collect()) == unordered(doc for doc in DOCS if not compare_every_window(*doc)[2])
+    clean = [doc for doc in DOCS if not compare_every_window(*doc)[2]]
+    assert unordered(row[:2] for row in kept.collect()) == unordered(clean)
 
 
 def test_empty_tables(spark, benchmark):

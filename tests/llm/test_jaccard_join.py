@@ -34,7 +34,8 @@ TEXTS = [
     *[edited(prose(60, number // 4), number % 4, number) for number in range(60)],
     *[" ".join(CHAIN[start : start + 50]) for start in range(0, 90, 6)],
     *[f"{prose(80, 'boilerplate')} {prose(number, -number)}" for number in range(5, 45)],
-    *["a b c d e f g", "a b c d e f g h", "a b c d e f g h i j k", "Two Words", "two\twords", "two words more", "É", "é"],
+    *["a b c d e f g", "a b c d e f g h", "a b c d e f g h i j k"],
+    *["Two Words", "two\twords", "two words more", "É", "é"],
     *["a text with many copies"] * 30,
     *["one id", "with two different texts", "a row without an id", "", None],
 ]

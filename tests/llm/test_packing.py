@@ -54,7 +54,8 @@ def test_odd_documents_come_back_whole_and_in_the_same_places_however_they_are_r
     checked_sequences(pieces, limits)
     whole = [(doc_id, [*encode(WORDS, text).ids, 2]) for doc_id, text in ODD_ROWS]
     expected = [(doc_id, at, ids[at : at + 1000], len(ids)) for doc_id, ids in whole for at in range(0, len(ids), 1000)]
-    assert unordered((own.doc_id, own.start, ids_of(own.ids), own.example_tokens) for own in pieces) == unordered(expected)
+    found = [(own.doc_id, own.start, ids_of(own.ids), own.example_tokens) for own in pieces]
+    assert unordered(found) == unordered(expected)
     assert unordered(pieces) == unordered(again)
 
 
@@ -74,7 +75,8 @@ def test_conversations_bear_loss_on_the_assistant_only(spark):
 
     said = [(role, [*encode(BYTES, text).ids, 2]) for _, _, role, text in [*turns, odd[-1]]]
     assert [token for piece in pieces for token in ids_of(piece.ids)] == [token for _, ids in said for token in ids]
-    assert b"".join(piece.loss_mask for piece in pieces) == bytes(role == "assistant" for role, ids in said for _ in ids)
+    mask = bytes(role == "assistant" for role, ids in said for _ in ids)
+    assert b"".join(piece.loss_mask for piece in pieces) == mask
     assert all(piece.loss_tokens == sum(piece.loss_mask) for piece in pieces)
 
     assembled = assemble_sequences(stored, limits).collect()

@@ -10,7 +10,8 @@ from tests.llm.support import ODD_ROWS, WORDS, documents, encode, ids_of, prose,
 
 
 def write_inputs(spark, folder, rows, labels, items):
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

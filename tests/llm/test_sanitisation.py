@@ -27,7 +27,8 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@._-+() é😀\n07", "a", "b.c", "a@b", "1.2", ".255", ".0256", "4111 1111 ", "1111-1111", "+1 (555) ", "010-0199"]
+NUMBERS = ["1.2", ".255", ".0256", "4111 1111 ", "1111-1111", "+1 (555) ", "010-0199"]
+FRAGMENTS = [*"@._-+() é😀\n07", "a", "b.c", "a@b", *NUMBERS]
 
 
 def by_plain_patterns(text):
@@ -57,8 +58,8 @@ def test_long_runs_take_linear_time():
 CASES = [
     *[(number, f"the quiet doctor visit{number}", None) for number in range(40)],
     *[
-        (50 + number, f"the doctor (Quillon) Xzavier, q@clinic.example n{number}", f"the doctor (qui*) <TERM>, <EMAIL> n{number}")
-        for number in range(5)
+        (n, f"the doctor (Quillon) Xzavier, q@clinic.example n{n}", f"the doctor (qui*) <TERM>, <EMAIL> n{n}")
+        for n in range(50, 55)
     ],
     (60, "Xzavier alone", None),
     *[(61, "copied Rarename at 10.0.0.1", "copied Rarename at <IP>")] * 4,

@@ -62,5 +62,6 @@ def test_fewer_rows_than_shards(spark):
 def test_the_job_lists_the_samples(spark, sample):
     rows = jobs.shuffled_shards(spark, sample).collect()
     texts = {row.doc_id: row.text.encode() for row in read_corpus(spark, sample, "documents").collect()}
-    assert sorted(row[:4] for row in rows) == [(key, len(own) + 8, zlib.crc32(own), "rows") for key, own in sorted(texts.items())]
+    expected = [(key, len(own) + 8, zlib.crc32(own), "rows") for key, own in sorted(texts.items())]
+    assert sorted(row[:4] for row in rows) == expected
     assert_even_and_gapless(rows, 24)

@@ -55,7 +55,9 @@ def test_access_counts_and_occurrences_span_the_shards(spark, folder):
     start, wanted = len(corpus) - 20_000, corpus[-1000]
     assert sorted(store.tokens_between(start, len(corpus) + 9).collect()) == list(enumerate(corpus))[start:]
     assert dict(store.counts([2, wanted, 50_000]).collect()) == {2: len(ROWS), wanted: corpus.count(wanted), 50_000: 0}
-    places = [(row.start + at, row.doc_id, at) for row in stored for at, own in enumerate(ids_of(row.ids)) if own == wanted]
+    places = [
+        (row.start + at, row.doc_id, at) for row in stored for at, own in enumerate(ids_of(row.ids)) if own == wanted
+    ]
     assert unordered(store.occurrences(wanted).collect()) == unordered(places)
 
 

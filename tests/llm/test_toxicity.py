@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from isotherm.llm import jobs
+from isotherm.llm import jobs, recipes
 from isotherm.llm.frames import read_corpus
 from isotherm.llm.toxicity import Training, fit_toxicity
 from isotherm.llm.toxicity_features import Lexicon, dense_features
@@ -76,7 +76,7 @@ def test_the_job_is_accurate_and_calibrated_on_held_out_labels(spark, monkeypatc
         return fit_toxicity(docs, labels)
 
     learnt, tables = set(), data_dir("sf0.1")
-    monkeypatch.setattr(jobs, "fit_toxicity", spying)
+    monkeypatch.setattr(recipes, "fit_toxicity", spying)
     scored = jobs.toxicity_scores(spark, tables).where("held_out")
     held = frame(scored.join(read_corpus(spark, tables, "labels"), "doc_id"), "doc_id")
     hits = (held.predicted * held.toxic).sum()
