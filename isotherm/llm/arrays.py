@@ -18,6 +18,9 @@ CHUNK_BYTES = 4 << 20
 # ASCII punctuation, and the quotes, dashes and marks of Western European prose.
 PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„–—…·"
 
+# An odd 64-bit multiplier: the fractional part of the golden ratio.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -125,6 +128,14 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
+def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Fold 64-bit values into hashes, in place."""
+    hashes += values
+    hashes *= _MIXER
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
 def byte_set(members: Iterable[int]) -> np.ndarray:
     """A table that says for each byte value whether it is among ``members``."""
     return np.isin(np.arange(256), list(members))

@@ -11,7 +11,7 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,23 +20,26 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from isotherm.llm.arrays import bounds_of, byte_set, pack, ranges, unpack
+from isotherm.llm.arrays import bounds_of, byte_set, mix, pack, unpack
 
 END_ID = 2
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_MAX_CACHED_TOKENS = 2_000_000
+_MAX_CACHE_BYTES = 64 << 20
 
 _LETTERS = byte_set(string.ascii_letters.encode())
-_WORD_CLOSERS = byte_set(b".,;:!?\n")
+_WORD_CLOSERS = set(f"{string.punctuation}\n".encode()) - set(b"'")
+
+# Latin and Cyrillic letters. Normalising one of them doesn't depend on the letters beside it.
+_PLAIN_LETTERS = [letter for letter in map(chr, [*range(0x250), *range(0x400, 0x460)]) if letter.isalpha()]
 
 # The first UTF-8 bytes of all white space and control characters.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 # A tokenizer that encodes this differently in pieces gets whole texts.
-_PROBE = "It's a  test, isn't it?! Über 12.5 km;\n\n then\tmore\nwords: done. "
+_PROBE = "It's a  test, isn't it?! Über 12.5 km;\n\n then\tmore\n\nwords: co-operative naïveSlovo Слово. "
 
 
 @dataclass(frozen=True)
@@ -58,76 +61,117 @@ class Encoded:
 class Encoder:
     """A tokenizer with a bounded cache of the pieces that it has seen."""
 
-    def __init__(self, definition: str, with_spans: bool = False, max_cached_tokens: int = _MAX_CACHED_TOKENS):
+    def __init__(self, definition: str, with_spans: bool = False, max_cache_bytes: int = _MAX_CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._with_spans, self._max_cached_tokens = with_spans, max_cached_tokens
-        self._slots: dict[str, int] = {}
-        self._bounds = np.zeros(1, np.int64)
-        self._ids, self._spans = np.zeros(0, ID_TYPE), np.zeros((0, 2), np.int32)
+        self._with_spans, self._cache = with_spans, _Cache(max_cache_bytes)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._word_openers = ~byte_set([*_SPACE_LEADS, *(token.encode()[0] for token in added)])
-        self._cuts_words = True
+        self._word_closers = byte_set(_WORD_CLOSERS - set("".join(added).encode())).tobytes()
+        self._cuts_words, self._spellings = True, {} if with_spans else self._plain_spellings()
         probe = _PROBE + "".join(f"a  {token} b{token}, " for token in added)
-        whole = self._tokenizer.encode(probe, add_special_tokens=False)
-        self._cuts_words = self.encode(pa.array([probe])).ids.tolist() == whole.ids
+        if self.encode(pa.array([probe])).ids.tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
+            self._cuts_words, self._spellings, self._cache = False, {}, _Cache(max_cache_bytes)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode texts, none of them null."""
         data, text_bounds = unpack(texts)
         cuts = self._cuts(data, text_bounds)
         pieces = pack(data, cuts, pa.string()).dictionary_encode()
-        codes = pieces.indices.to_numpy()
-        slots = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
-        lengths = (self._bounds[slots + 1] - self._bounds[slots])[codes]
-        cached = ranges(self._bounds[slots][codes], lengths)
-        ids, bounds = self._ids[cached], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        known = self._cache.fetch(pieces.dictionary, self._encode_pieces)
+        ids, piece_bounds = unpack(known["ids"].take(pieces.indices), ID_TYPE)
+        bounds = piece_bounds[np.searchsorted(cuts, text_bounds)]
         if not self._with_spans:
             return Encoded(ids, bounds)
-        piece_starts = bounds_of(pc.utf8_length(pieces.dictionary).to_numpy()[codes])[:-1]
-        return Encoded(ids, bounds, self._spans.take(cached, axis=0) + np.repeat(piece_starts, lengths)[:, None])
+        piece_starts = bounds_of(pc.utf8_length(pieces.dictionary).take(pieces.indices))[:-1].astype(np.int32)
+        spans, span_bounds = unpack(known["spans"].take(pieces.indices), np.int32)
+        return Encoded(ids, bounds, (spans + np.repeat(piece_starts, np.diff(span_bounds))).reshape(-1, 2))
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, before the space that leads a word, and before punctuation that ends one."""
+        """Cut between texts, before a word's leading space, around the line break before a word, and after a word."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = self._word_openers[data[spaces + 1]]
-            closers = np.flatnonzero(_WORD_CLOSERS.take(data))
+            closers = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._word_closers), bool))
             is_cut[closers] = _LETTERS[data[closers - 1]]
-            # A text's last byte was judged by the first of the next text.
-            is_cut[text_bounds - 1] = False
+            blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            is_cut[text_bounds] = True
+            leading = blanks[self._word_openers.take(data.take(blanks + 1)) & ~is_cut.take(blanks + 1)]
+            is_cut[leading] = is_cut[leading[data.take(leading) == ord("\n")] + 1] = True
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, pieces: np.ndarray) -> np.ndarray:
-        """The cache slots of different pieces, after encoding those that are new."""
-        if len(self._ids) > self._max_cached_tokens:
-            self._forget_newest()
-        slots = np.fromiter(map(self._slots.get, pieces, repeat(-1)), np.int64, len(pieces))
-        missing = np.flatnonzero(slots < 0)
-        if len(missing):
-            new = pieces[missing].tolist()
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            slots[missing] = len(self._slots) + np.arange(len(new))
-            self._slots.update(zip(new, slots[missing].tolist()))
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, np.array(encoding.ids, ID_TYPE)])
-            if self._with_spans:
-                spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2)
-                self._spans = np.concatenate([self._spans, spans])
-        return slots
-
-    def _forget_newest(self) -> None:
-        """Halve the cache. Frequent words were met early, so the older half is the one worth keeping."""
-        kept = np.searchsorted(self._bounds, self._max_cached_tokens // 2, "right") - 1
-        while len(self._slots) > kept:
-            self._slots.popitem()
-        self._bounds = self._bounds[: kept + 1]
-        self._ids, self._spans = self._ids[: self._bounds[-1]], self._spans[: self._bounds[-1]]
+    def _encode_pieces(self, pieces: pa.Array) -> pa.RecordBatch:
+        """Each ``piece`` with its ``ids`` and, if they are wanted, their ``spans`` in it. The order may change."""
+        if not self._spellings:
+            return self._encode_in_full(pieces)
+        letters = "".join(map(chr, self._spellings)).replace(" ", "")
+        is_plain = pc.match_substring_regex(pieces, f"^ ?[{letters}]+$")
+        plain, others = pieces.filter(is_plain), pieces.filter(pc.invert(is_plain))
+        return pa.concat_batches([self._encode_plain(plain), self._encode_in_full(others)])
+
+    def _encode_in_full(self, pieces: pa.Array) -> pa.RecordBatch:
+        encoding = self._tokenizer.encode(_strings(pieces), is_pretokenized=True, add_special_tokens=False)
+        bounds = bounds_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces)))
+        columns = {"piece": pieces, "ids": pack(np.array(encoding.ids, ID_TYPE), bounds)}
+        if self._with_spans:
+            columns["spans"] = pack(np.fromiter(chain.from_iterable(encoding.offsets), np.int32), 2 * bounds)
+        return pa.record_batch(columns)
+
+    def _encode_plain(self, words: pa.Array) -> pa.RecordBatch:
+        """Words of plain letters go straight to the tokenizer's model, which takes a third of the time."""
+        ids, bounds, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in _strings(words):
+            ids += [token.id for token in tokenize(word.translate(self._spellings))]
+            bounds.append(len(ids))
+        return pa.record_batch({"piece": words, "ids": pack(np.array(ids, ID_TYPE), np.array(bounds))})
+
+    def _plain_spellings(self) -> dict[int, str]:
+        """How the tokenizer spells each plain letter, and a leading space, for its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [part for part, _ in splitter.pre_tokenize_str(normal)]
+
+        if splitter is None or len(spelled(" a")) != 1:
+            return {}
+        letters = {ord(letter): parts[0] for letter in _PLAIN_LETTERS if len(parts := spelled(letter)) == 1}
+        return letters | {ord(" "): spelled(" a")[0].removesuffix("a")}
+
+
+class _Cache:
+    """Rows by their string ``piece``, kept in Arrow arrays and found through sorted hashes."""
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes, self._rows = max_bytes, None
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def fetch(self, pieces: pa.Array, compute: Callable[[pa.Array], pa.RecordBatch]) -> pa.RecordBatch:
+        """The rows of different pieces in their order, computing those that are new."""
+        if self._rows is not None and self._rows.nbytes > self._max_bytes:
+            self._forget_newer_half()
+        hashes, places, is_new = _rough_hashes(pieces), np.zeros(len(pieces), np.int32), np.ones(len(pieces), bool)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        if len(self._places):
+            places[order] = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._rows["piece"].take(places), pieces).to_numpy(zero_copy_only=False)
+
+        new, slots = order[is_new[order]], slots[is_new[order]]
+        computed = compute(pieces.take(new))
+        places[new] = len(self._places) + pc.index_in(pieces.take(new), computed["piece"]).to_numpy()
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        self._rows = computed if self._rows is None else pa.concat_batches([self._rows, computed])
+        return self._rows.drop_columns("piece").take(places)
+
+    def _forget_newer_half(self) -> None:
+        """Frequent words were met early, so the older half is the one worth keeping."""
+        self._rows = self._rows[: len(self._rows) // 2]
+        kept = self._places < len(self._rows)
+        self._hashes, self._places = self._hashes[kept], self._places[kept]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -146,3 +190,19 @@ def shared_encoder(spark: SparkSession, path: str, with_spans: bool = False) ->
         return shared.value["encoder"]
 
     return encoder
+
+
+def _rough_hashes(pieces: pa.Array) -> np.ndarray:
+    """Hashes of the length and of the first, middle and last eight bytes. A collision only costs a cache miss."""
+    data, bounds = unpack(pieces)
+    octets = np.ndarray(len(data) + 1, "<u8", data.tobytes() + bytes(8), strides=(1,))
+    lengths = np.diff(bounds)
+    unused_bits, beyond = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64), np.maximum(lengths - 8, 0)
+    hashes = lengths.astype(np.uint64)
+    for offset in (0, beyond // 2, beyond):
+        hashes = mix(hashes, octets[bounds[:-1] + offset] << unused_bits)
+    return hashes
+
+
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()

@@ -15,28 +15,37 @@ from tokenizers import Tokenizer
 from isotherm.llm.encoding import Encoder
 from tests.llm.support import BYTES, WORDS, encode
 
-FRAGMENTS = [*" \n\t\r.,;:!?'<1aZéΣİ😀\x00\x1c\x85\xa0́ 　", "  ", "'s", " the", "word", "<|endoftext|>"]
+CHARACTERS = " \n\t\r.,;:!?'<|*-1aZЖßéΣİ😀\x00\x1c\x85\xa0\u0301\u2003\u3000"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", " the", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=5)
 
 
 @cache
-def forgetful(path):
-    return Encoder(Path(path).read_text(encoding="utf-8"), with_spans=True, max_cached_tokens=200)
+def forgetful(path, with_spans):
+    return Encoder(Path(path).read_text(encoding="utf-8"), with_spans, max_cache_bytes=2000)
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS], ids=["bytes", "words"])
+@pytest.mark.parametrize("with_spans", [False, True])
 @settings(max_examples=400, deadline=None)
 @given(texts=TEXTS)
-def test_ids_and_spans_equal_those_of_the_whole_text(path, texts):
-    encoded, origin = forgetful(path).encode(pa.array(texts, pa.string())), 0
+def test_ids_and_spans_equal_those_of_the_whole_text(path, with_spans, texts):
+    encoded, origin = forgetful(path, with_spans).encode(pa.array(texts, pa.string())), 0
     assert len(encoded.bounds) == len(texts) + 1
     for text, start, stop in zip(texts, encoded.bounds, encoded.bounds[1:]):
         expected = encode(path, text)
         assert encoded.ids[start:stop].tolist() == expected.ids
-        assert list(map(tuple, (encoded.spans[start:stop] - origin).tolist())) == expected.offsets
+        if with_spans:
+            assert list(map(tuple, (encoded.spans[start:stop] - origin).tolist())) == expected.offsets
         origin += len(text)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS], ids=["bytes", "words"])
+def test_every_letter_inside_a_word(path):
+    text = " ".join(f"{chr(code)}a{chr(code)}" for code in range(0x500))
+    assert forgetful(path, False).encode(pa.array([text])).ids.tolist() == encode(path, text).ids
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     definition = json.loads(Path(BYTES).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
