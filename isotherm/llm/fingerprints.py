@@ -4,12 +4,16 @@ For each sample and term, a hash gives r and c from Gamma(2, 1) and a uniform be
 has the level t = floor(ln S / r + beta) and the key c / exp(r (t - beta + 1)). The sample is the term
 with the least key, together with its level. Two documents agree on a sample with a probability equal to
 their generalised Jaccard similarity: the sum of the terms' lesser weights over that of the greater.
+
+Spark's logarithm is slow, so the gamma variates are read from tables of quantiles, and keys compared by
+their logarithms. Only the long tail of r, which decides the samples of long documents, is computed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +27,18 @@ _DIGITS = 4
 _SAMPLE_BITS = 4 * _DIGITS
 
 # A document's least key is exponential, with its total weight as the rate. It exceeds this many times
-# its mean less than once in a million samples, so larger keys needn't be worked out.
+# its mean less than once in a million samples, so larger keys needn't be compared.
 _KEY_REACH = 14.0
 
+# A draw's 64 bits give two uniforms for r, the quantile of c, and beta.
+_UNIFORM_BITS = 20
+_TABLE_BITS = 10
+_BETA_BITS = 14
+_TAIL_SHARE = 1 / 64
+
+# Draws are hashed this many at a time. With all at once, the generated method is too long for the JIT compiler.
+_BLOCK_SAMPLES = 8
+
 
 def damped(count: Column) -> Column:
     """A term's weight as one plus the logarithm of its count, so that stop words don't dominate."""
@@ -47,17 +60,18 @@ def fingerprint_texts(
     """
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\S+"), 0)
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+    run_ends = "filter(sequence(0, size(hashes)), i -> i > 0 and not hashes[i - 1] <=> get(hashes, i))"
 
     def weighted(end: Column, index: Column) -> Column:
         count = end - F.coalesce(F.get("ends", index - 1), F.lit(0))
         return F.struct(F.get("hashes", end - 1).alias("term"), weight(count).cast("double").alias("weight"))
 
     counted = (
-        docs.select(F.struct(*keys).alias("key"), hashes.alias("hashes"))
-        .withColumn("ends", F.expr("filter(sequence(0, size(hashes)), i -> i > 0 and not hashes[i - 1] <=> get(hashes, i))"))
-        .select("key", F.transform("ends", weighted).alias("terms"))
+        docs.select(*_numbered(keys), hashes.alias("hashes"))
+        .withColumn("ends", F.expr(run_ends))
+        .withColumn("terms", F.transform("ends", weighted))
     )
-    return _sample(counted, samples, seed)
+    return _sample(counted, keys, samples, seed)
 
 
 def fingerprint_terms(df: DataFrame, keys: Sequence[str], samples: int = SAMPLES, seed: int = SEED) -> DataFrame:
@@ -68,50 +82,90 @@ def fingerprint_terms(df: DataFrame, keys: Sequence[str], samples: int = SAMPLES
     ignored, and an empty table stays empty.
     """
     usable = F.expr("filter(terms, entry -> entry.weight > 0 and entry.weight < double('inf'))")
-    return _sample(df.select(F.struct(*keys).alias("key"), usable.alias("terms")), samples, seed)
+    return _sample(df.select(*_numbered(keys), usable.alias("terms")), keys, samples, seed)
 
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of samples on which two fingerprints agree, which estimates their similarity."""
-    starts = F.sequence(F.lit(1), F.length(first), F.lit(_DIGITS))
-    agreeing = F.filter(starts, lambda at: first.substr(at, F.lit(_DIGITS)) == second.substr(at, F.lit(_DIGITS)))
-    return F.when(second.isNotNull(), F.size(agreeing) / F.size(starts))
+    ones, others = (F.regexp_extract_all(own, F.lit(f".{{{_DIGITS}}}"), 0) for own in (first, second))
+    agreeing = F.array_remove(F.zip_with(ones, others, lambda one, other: one == other), False)
+    return F.when(first.isNotNull() & second.isNotNull(), F.size(agreeing) / F.size(ones))
 
 
-def _sample(rows: DataFrame, samples: int, seed: int) -> DataFrame:
+def _numbered(keys: Sequence[str]) -> list[Column]:
+    """The key columns under names that can't clash. They stay separate, so that a partitioning by them is reused."""
+    return [F.col(key).alias(f"key_{number}") for number, key in enumerate(keys)]
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], samples: int, seed: int) -> DataFrame:
     """All draws are made and reduced in one generated loop; none of them is stored."""
-    draws = (
-        rows.selectExpr(
-            "key",
-            "xxhash64(terms) as content",
-            f"aggregate(terms, 0d, (total, entry) -> total + entry.weight) / {_KEY_REACH}d as scale",
-            "terms",
-        )
-        .selectExpr("key", "content", "scale", "inline_outer(terms) as (term, weight)")
+    names = [f"key_{number}" for number in range(len(keys))]
+    hashes = ", ".join(f"xxhash64(term ^ block ^ {lane})" for lane in range(_BLOCK_SAMPLES))
+    r = f"({_exponential(0)} + {_exponential(_UNIFORM_BITS)})"
+    log_c = _look_up(np.log(_gamma_quantiles()), 2 * _UNIFORM_BITS)
+    beta = _uniform(2 * _UNIFORM_BITS + _TABLE_BITS, _BETA_BITS)
+    total = "aggregate(terms, 0d, (total, entry) -> total + entry.weight)"
+    contenders = (
+        rows.selectExpr(*names, "xxhash64(terms) as content", f"{total} / {_KEY_REACH}d as scale", "terms")
+        .withColumn("log_scale", F.log("scale"))
+        .selectExpr(*names, "content", "scale", "log_scale", "inline_outer(terms) as (term, weight)")
         .withColumns({"term": F.xxhash64(F.lit(seed), "term"), "log_weight": F.log("weight")})
-        .withColumn("sample", F.explode(F.lit(list(range(samples)))))
-        .withColumns({name: F.expr(f"xxhash64(term ^ (3L * sample + {lane}))") for lane, name in enumerate("rcb")})
+        .withColumn("room", F.expr("weight * weight / (scale * scale)"))
+        .withColumn("block", F.explode(F.lit(list(range(0, samples, _BLOCK_SAMPLES)))))
+        .selectExpr("*", f"posexplode(array({hashes})) as (lane, bits)")
+        .withColumn("sample", F.expr("block | lane"))
+        .where(f"room is null or {_squared_bound()} < room")
+        .withColumn("level", F.expr(f"floor(log_weight / {r} + {beta})"))
+        .withColumn("log_key", F.expr(f"log_scale + {log_c} - {r} * (level - {beta} + 1)"))
+        .where("log_weight is null or log_key < 0")
     )
-    # Each gamma variate is minus the logarithm of a product of two uniforms. As -ln x >= 1 - x and
-    # t - beta <= ln S / r, the products alone bound the key from below, and most draws end there.
-    r_product, c_product = (f"{_uniform(name, 0)} * {_uniform(name, 32)}" for name in "rc")
-    contenders = (
-        draws.where(f"weight is null or {r_product} * (1d - {c_product}) * scale < weight")
-        .withColumns(
-            {"r": F.expr(f"-ln({r_product})"), "c": F.expr(f"-ln({c_product})"), "b": F.expr(_uniform("b", 0))}
-        )
-        .withColumn("level", F.expr("floor(log_weight / r + b)"))
-        .withColumn("rank", F.expr(f"bigint(least(c * exp(r * (b - level - 1)) * scale, 1d) * {2 ** (62 - _SAMPLE_BITS)}d)"))
-        .withColumn("entry", F.expr(f"shiftleft(rank, {_SAMPLE_BITS}) | (xxhash64(term, level) & {2**_SAMPLE_BITS - 1})"))
-        .withColumn("entry", F.expr("if(weight is null, 0L, entry)"))
+    # One number orders by the key and ends in the sample's digits, so a plain minimum finds both.
+    digits = f"xxhash64(term, level) & {2**_SAMPLE_BITS - 1}"
+    entries = contenders.withColumn("entry", F.expr(f"shiftleft(floor(log_key * {2**36}d), {_SAMPLE_BITS}) | {digits}"))
+    least = ", ".join(f"min(entry) filter (where sample = {sample})" for sample in range(samples))
+    sampled = entries.groupBy(*names, "content").agg(F.expr(f"array({least})").alias("entries"))
+    written = f"lpad(hex(coalesce(entry, 0) & {2**_SAMPLE_BITS - 1}), {_DIGITS}, '0')"
+    joined = f"lower(array_join(transform(entries, entry -> {written}), ''))"
+    return sampled.selectExpr(*names, joined).toDF(*keys, "fingerprint")
+
+
+def _squared_bound() -> str:
+    """At most the square of a key times its weight. Most draws fail this test, which needs no table.
+
+    That product is at least c exp(-r). Here exp(-r) is the product of two uniforms, and the c of
+    quantile q has a square of at least 2 q + 6 q^2.
+    """
+    one, other, q = (
+        f"({_bits(shift, _TABLE_BITS)} * {2.0**-_TABLE_BITS}d)"
+        for shift in (_UNIFORM_BITS - _TABLE_BITS, 2 * _UNIFORM_BITS - _TABLE_BITS, 2 * _UNIFORM_BITS)
     )
-    least = [F.expr(f"min(if(sample = {sample}, entry, null))") for sample in range(samples)]
-    digits = [F.coalesce(entry.bitwiseAND(2**_SAMPLE_BITS - 1), F.lit(0)) for entry in least]
-    sampled = contenders.groupBy("key", "content").agg(F.array(*digits).alias("samples"))
-    text = f"lower(array_join(transform(samples, sample -> lpad(hex(sample), {_DIGITS}, '0')), ''))"
-    return sampled.selectExpr("key.*", f"{text} as fingerprint")
+    return f"({one} * {other}) * ({one} * {other}) * ({q} * (2d + 6d * {q}))"
+
+
+def _exponential(shift: int) -> str:
+    """Minus the logarithm of the uniform at ``shift``. Two of these sum to a Gamma(2, 1) variate."""
+    tabled = _look_up(-np.log(_midpoints()), shift + _UNIFORM_BITS - _TABLE_BITS)
+    in_tail = f"{_bits(shift, _UNIFORM_BITS)} < {int(_TAIL_SHARE * 2**_UNIFORM_BITS)}"
+    return f"if({in_tail}, -ln({_uniform(shift, _UNIFORM_BITS)}), {tabled})"
+
+
+def _gamma_quantiles() -> np.ndarray:
+    grid = np.geomspace(1e-3, 20, 100_000)
+    return np.interp(_midpoints(), 1 - (1 + grid) * np.exp(-grid), grid)
+
+
+def _midpoints() -> np.ndarray:
+    return (np.arange(2**_TABLE_BITS) + 0.5) / 2**_TABLE_BITS
+
+
+def _look_up(table: np.ndarray, shift: int) -> str:
+    values = ",".join(f"{value:.6f}" for value in table)
+    return f"get(cast(split('{values}', ',') as array<double>), int({_bits(shift, _TABLE_BITS)}))"
+
+
+def _uniform(shift: int, width: int) -> str:
+    return f"(({_bits(shift, width)} + 0.5d) * {2.0**-width}d)"
 
 
-def _uniform(bits: str, shift: int) -> str:
-    """Half of a 64-bit hash as a number strictly between 0 and 1."""
-    return f"(double(shiftrightunsigned({bits}, {shift}) & {2**32 - 1}) + 0.5d) * {2.0**-32}d"
+def _bits(shift: int, width: int) -> str:
+    return f"(shiftrightunsigned(bits, {shift}) & {2**width - 1})"

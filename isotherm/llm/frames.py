@@ -39,7 +39,8 @@ def text_digest() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, tells apart texts under one id, and spreads the copies of a text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # The cast gives it the type that it has once stored. Else a join would cast it, and lose its partitioning.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -51,7 +52,7 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def store(df: DataFrame, *figures: Column) -> tuple:
-    """Compute ``df`` into the shared folder. Returns the table and, from the same pass, its row count or ``figures``."""
+    """Compute ``df`` into the shared folder. Returns the table, then its row count or the given ``figures``."""
     observation = Observation()
     table = materialize(df.observe(observation, *(figures or [F.count("*")])))
     return table, *observation.get.values()
@@ -63,7 +64,9 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(df.sparkSession, rows, size) else table
 
 
-def join_lookup(facts: DataFrame, df: DataFrame, on: Sequence[str], spread_by: ColumnLike, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, df: DataFrame, on: Sequence[str], spread_by: ColumnLike, how: str = "inner"
+) -> DataFrame:
     """Store ``df`` and join it to ``facts``: by broadcast if it proves small, and else with hot keys salted."""
     table, rows, size = store(df, *extent(df))
     if fits_broadcast(df.sparkSession, rows, size):
