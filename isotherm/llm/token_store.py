@@ -31,6 +31,14 @@ _SHARD = (
 )
 _PART = "part int, part_start long"
 
+# A file has one row, which neither a dictionary nor a long search for matches would shorten.
+_FILE_OPTIONS = {
+    "maxRecordsPerFile": 1,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def write_token_store(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, shard_bytes: int = CHUNK_BYTES
@@ -72,7 +80,7 @@ def write_token_store(
         .mapInArrow(build, _SHARD)
     )
     path = storage.join_path(folder, "shards")
-    shards.write.options(compression="zstd", maxRecordsPerFile=1).parquet(path)
+    shards.write.options(**_FILE_OPTIONS).parquet(path)
 
     # One number for each task of the write.
     sizes = sorted(spark.read.schema(_SHARD).parquet(path).groupBy("part").sum("n_tokens").collect())
@@ -87,8 +95,9 @@ class TokenStore:
     def __init__(self, spark: SparkSession, folder: str):
         finished = storage.require(spark, storage.join_path(folder, "parts"), "the part list of a token store")
         parts = spark.read.schema(_PART).parquet(finished)
-        shards = spark.read.schema(_SHARD).parquet(storage.join_path(folder, "shards"))
-        placed = shards.join(F.broadcast(parts) if fits_broadcast(spark, parts.count()) else parts, "part")
+        n_parts = max(parts.count(), spark.sparkContext.defaultParallelism)
+        shards = spark.read.schema(_SHARD).parquet(storage.join_path(folder, "shards")).coalesce(n_parts)
+        placed = shards.join(F.broadcast(parts) if fits_broadcast(spark, n_parts) else parts, "part")
         self.shards = placed.withColumn("start", F.col("part_start") + F.col("start")).drop("part", "part_start")
 
     def documents(self) -> DataFrame:

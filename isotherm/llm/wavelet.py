@@ -61,13 +61,14 @@ class WaveletMatrix:
         for plane, shift in zip(planes, reversed(range(len(planes)))):
             bits = (codes & (1 << shift)).astype(bool)
             plane[: (len(bits) + 7) // 8] = np.packbits(bits)
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            if shift:
+                codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
         return cls(alphabet, planes, len(tokens))
 
     def decode(self) -> np.ndarray:
         """All tokens, by undoing each plane's sort from the bottom up."""
-        codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
-        for shift, plane in enumerate(self.planes[::-1]):
+        codes = np.unpackbits(self.planes[-1], count=self.length).astype(np.min_scalar_type(len(self.alphabet)))
+        for shift, plane in enumerate(self.planes[-2::-1], start=1):
             bits = np.unpackbits(plane, count=self.length).view(bool)
             zeros, above = np.flatnonzero(~bits), np.empty_like(codes)
             above[zeros] = codes[: len(zeros)]
