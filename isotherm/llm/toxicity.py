@@ -44,7 +44,7 @@ class Training:
     """Settings of a fit.
 
     At most ``max_texts`` different labelled texts are learnt from, chosen by their hash. The lexicon
-    keeps the ``max_entries`` strongest entries. These two bound all that reaches the driver or a broadcast.
+    keeps the ``max_entries`` strongest entries. These two bound all that is collected or broadcast.
     """
 
     max_texts: int = 50_000
