@@ -1,32 +1,54 @@
 """Connected components by alternating large and small stars (Kiveris et al. 2014).
 
-Every step is a minimum by key and a join, so no task ever gathers a node's neighbours.
+Every step is a minimum by key and a join, so no task ever gathers a node's neighbours. Between steps,
+each task also merges the edges that it happens to hold, which saves most of the steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.frames import store
 from isotherm.operators.skew import join_dimension
-from isotherm.sources.outputs import materialize
+
+# A task merges the edges of this many Arrow batches at a time.
+_MERGED_BATCHES = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` with the least node of its ``component``, given links as two columns of integers.
+    """Each ``node`` with the least node of its ``component``, given links as two columns of longs.
 
     A node that is itself the least has no row. Links to self or to null are ignored.
     """
     pairs = links.toDF("one", "other").where("one != other")
     edges = pairs.selectExpr("greatest(one, other) as node", "least(one, other) as parent")
     while True:
-        edges = materialize(edges.distinct())
-        if _are_stars(edges):
+        edges, n_edges = store(edges.distinct().mapInArrow(_merge_locally, "node long, parent long"))
+        if n_edges < 2 or _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
-        n_edges = edges.count()
         edges = _small_star(_large_star(edges, n_edges), n_edges)
 
 
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by stars that connect the same nodes."""
+    while held := list(islice(batches, _MERGED_BATCHES)):
+        edges = pa.Table.from_batches(held)
+        nodes, ends = np.unique([edges["node"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"node": nodes, "parent": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Pass each node's greater neighbours on to its least one."""
     least = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")

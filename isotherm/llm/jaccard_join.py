@@ -8,9 +8,9 @@ No task could hold a tree of the whole corpus, so the index is a forest:
 3. Two cells form a tile if they share a prefix shingle. A tile indexes one cell in an R-tree, searches
    it with the other (``count_tree``), and verifies the surviving pairs on their shingle sets.
 
-Grouping needs only enough links to connect each group. It first links each slice to one other, and then
-searches in full only between texts that are still apart. So a huge group of near copies costs about its
-size, not its square, and no link between different groups is lost.
+Grouping needs only enough links to connect each group. It first searches among the texts that share an
+anchor shingle, in overlapping slices, and then in full only between texts that are still apart. So a huge
+group of near copies costs about its size, not its square, and no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -23,13 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.count_tree import CountTree, count_vectors, is_similar
 from isotherm.llm.components import connected_components
-from isotherm.llm.frames import id_and_text, lookup_table, split_repeats, text_digest, unused_name
+from isotherm.llm.count_tree import CountTree, count_vectors, is_similar
+from isotherm.llm.frames import id_and_text, join_lookup, lookup_table, split_repeats, store, text_digest, unused_name
 from isotherm.llm.shingles import BATCH_BYTES, shingle_sets, text_profiles
 from isotherm.operators.skew import join_dimension
-from isotherm.session import work_partitions
-from isotherm.sources.outputs import materialize
 
 # The number of count groups follows a tile's mean set size within these bounds, which keeps the bound tight.
 _GROUP_RANGE = (16, 4096)
@@ -71,62 +69,85 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         docs = id_and_text(docs)
         self._similarity = similarity
-        self._profiles = materialize(text_profiles(docs, similarity.width, similarity.percent, similarity.batch_bytes))
-        self._rows = materialize(docs.select("doc_id", text_digest()))
-        first = self._rows.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-        self._classes = materialize(self._profiles.drop("text").join(first, "digest"))
+        profiles, n_texts = store(text_profiles(docs, similarity.width, similarity.percent, similarity.batch_bytes))
+        self._searchable = profiles.where("class_id is not null and size(anchors) > 0")
+        sizes = profiles.select("digest", "n_shingles", "class_id")
+        rows = join_dimension(docs.select("doc_id", text_digest()), sizes, ["digest"], "doc_id", rows=n_texts)
+        class_id = "if(n_shingles > 0 and doc_id is not null, class_id, doc_id) as class_id"
+        self._classes, self._n_rows = store(rows.selectExpr("doc_id", "n_shingles", class_id))
 
     def classes(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``class_id``: the least id with the same text, if it has words."""
-        sizes = self._classes.select("digest", "n_shingles", "class_id")
-        return join_dimension(self._rows, sizes, ["digest"], "doc_id").selectExpr(
-            "doc_id", "n_shingles", "if(n_shingles > 0 and doc_id is not null, class_id, doc_id) as class_id"
-        )
+        return self._classes
 
     def pairs(self) -> DataFrame:
         """Every link between two classes, as ``left_id`` < ``right_id`` with ``n_shared`` and ``n_union``."""
-        members = self._cells(self._searchable().withColumnRenamed("class_id", "label"))
-        return self._search(members, _tiles_sharing_shingles(members), spanning=False)
+        return self._search(self._tiles(self._searchable.withColumnRenamed("class_id", "label")), spanning=False)
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links reach from it."""
-        rows, texts = materialize(self.classes()), self._searchable()
-        members = self._cells(texts.withColumnRenamed("class_id", "label"))
-        nearby = members.selectExpr("cell as probe", "explode(array(cell, parent_cell)) as tree").distinct()
-        links = self._search(members, nearby, spanning=True).select("left_id", "right_id")
-        groups = connected_components(links.union(rows.select("class_id", "doc_id")))
-
-        members = self._cells(_with_component(texts, "class_id", groups, "label"))
-        links = self._search(members, _tiles_sharing_shingles(members), spanning=True).select("left_id", "right_id")
-        groups = connected_components(links.union(groups))
-        return _with_component(rows, "doc_id", groups, "component_id").select("doc_id", "n_shingles", "component_id")
+        links = self._search(self._anchor_tiles(), spanning=True).select("left_id", "right_id")
+        groups = connected_components(links.union(self._classes.select("class_id", "doc_id")))
+        tiles = self._tiles(self._with_component(self._searchable, "class_id", groups, "label"))
+        groups = connected_components(self._search(tiles, spanning=True).select("left_id", "right_id").union(groups))
+        return self._with_component(self._classes, "doc_id", groups, "component_id").drop("class_id")
+
+    def _with_component(self, df: DataFrame, node: str, groups: DataFrame, name: str) -> DataFrame:
+        groups = groups.withColumnRenamed("node", node)
+        joined = join_dimension(df, groups, [node], node, "left", rows=self._n_rows, bounded=True)
+        return joined.withColumn(name, F.coalesce("component", node)).drop("component")
+
+    def _anchor_tiles(self) -> DataFrame:
+        """A tile for each slice of an anchor's holders. Slice n also joins slice n / 2, so all can connect."""
+        load = F.col("holders") * (F.col("n_shingles") + _TEXT_SHINGLES)
+        return (
+            self._searchable.select("*", F.inline("anchors"))
+            .withColumn("slice", F.pmod(F.xxhash64("digest", "shingle"), F.ceil(load / self._similarity.cell_shingles)))
+            .withColumn("joined", F.expr("explode(array_distinct(array(slice, slice div 2)))"))
+            .selectExpr("struct(shingle, joined) as tile", "true as in_tree", "class_id as label", "text")
+        )
 
-    def _searchable(self) -> DataFrame:
-        return self._classes.where("class_id is not null and size(prefix) > 0")
+    def _tiles(self, texts: DataFrame) -> DataFrame:
+        """A tile for each pair of cells with a common prefix shingle, unless both are settled for it."""
+        members = self._cells(texts)
+        held, n_held = store(
+            members.selectExpr("cell", "inline(postings)")
+            .groupBy("shingle", "cell")
+            .agg(F.bool_or("indexed").alias("indexed"), F.bool_and("settled").alias("settled"))
+        )
+        seeking = held.where("not settled").selectExpr("shingle", "cell as seeker", "indexed as seeker_indexed")
+        sides = (
+            join_dimension(held, seeking, ["shingle"], "cell", rows=n_held)
+            .where("indexed or seeker_indexed")
+            .selectExpr("least(cell, seeker) as probe", "greatest(cell, seeker) as tree")
+            .distinct()
+            .withColumn("cell", F.explode(F.array_distinct(F.array("probe", "tree"))))
+        )
+        placed = self._searchable.select("digest", "text").join(members.select("digest", "label", "cell"), "digest")
+        tiled = join_lookup(placed, sides, ["cell"], "digest")
+        return tiled.selectExpr("struct(probe, tree) as tile", "cell = tree as in_tree", "label", "text")
 
     def _cells(self, texts: DataFrame) -> DataFrame:
         """Give a cell to each text that shares a prefix shingle with a text of another ``label``.
 
         A text is settled for a shingle if its label has the most holders of it, and many.
         """
-        postings = texts.selectExpr(
-            "digest", "label", "n_shingles", "n_indexed", "posexplode(prefix) as (place, shingle)"
-        ).selectExpr("digest", "label", "n_shingles", "shingle", "place < n_indexed as indexed")
+        postings = texts.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
+            "digest", "label", "n_shingles", "shingle", "place < n_indexed as indexed"
+        )
         contested = (
             postings.groupBy("shingle", "label")
             .agg(F.count("*").alias("n"), F.bool_or("indexed").alias("indexed"))
             .groupBy("shingle")
             .agg(
                 F.sum("n").alias("holders"),
-                F.expr(f"max_by(label, if(n >= {_SETTLED_TEXTS}, shiftleft(n, 24) + pmod(label, 1 << 24), null))").alias(
-                    "leader"
-                ),
+                F.max_by("label", F.when(F.col("n") >= _SETTLED_TEXTS, F.col("n"))).alias("leader"),
                 F.expr("count(*) > 1 and bool_or(indexed)").alias("contested"),
             )
             .where("contested")
         )
-        homed = materialize(
-            join_dimension(postings, materialize(contested), ["shingle"], "digest")
+        homed, n_homed = store(
+            join_lookup(postings, contested, ["shingle"], "digest")
             .withColumn("settled", F.col("label").eqNullSafe(F.col("leader")))
             .groupBy("digest", "label", "n_shingles")
             .agg(
@@ -136,23 +157,11 @@ class JaccardJoin:
         )
         load = F.sum(F.col("n_shingles") + _TEXT_SHINGLES)
         homes = homed.groupBy("home").agg(F.ceil(load / self._similarity.cell_shingles).alias("slices"))
-        return (
-            join_dimension(homed, homes, ["home"], "digest", rows=homed.count())
-            .withColumn("slice", F.pmod(F.xxhash64("digest", "home"), "slices"))
-            .withColumns({"cell": F.xxhash64("home", "slice"), "parent_cell": F.expr("xxhash64(home, slice div 2)")})
-        )
+        sliced = join_dimension(homed, homes, ["home"], "digest", rows=n_homed)
+        return sliced.withColumn("cell", F.xxhash64("home", F.pmod(F.xxhash64("digest", "home"), "slices")))
 
-    def _search(self, members: DataFrame, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """Send the texts of each tile's ``probe`` and ``tree`` cells to one task, and search there."""
-        sides = materialize(tiles).withColumn("cell", F.explode(F.array_distinct(F.array("probe", "tree"))))
-        texts = self._profiles.select("digest", "text").dropna().join(members.select("digest", "label", "cell"), "digest")
-        member = F.struct((F.col("cell") == F.col("tree")).alias("in_tree"), "label", "text")
-        gathered = (
-            join_dimension(texts, sides, ["cell"], "digest", bounded=True)
-            .repartition(work_partitions(tiles.sparkSession), "probe", "tree")
-            .groupBy("probe", "tree")
-            .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        )
+    def _search(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """Gather the texts of each ``tile`` in one row, and search there."""
         similarity = self._similarity
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +170,9 @@ class JaccardJoin:
                     if links := list(_tile_links(tile.values, similarity, spanning)):
                         yield pa.record_batch(list(np.array(links, np.int64).T), _LINK_COLUMNS)
 
-        return gathered.select("members").mapInArrow(search, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
+        members = F.sort_array(F.collect_list(F.struct("in_tree", "label", "text"))).alias("members")
+        gathered = tiles.groupBy("tile").agg(members).select("members").where("size(members) > 1")
+        return gathered.mapInArrow(search, ", ".join(f"{name} long" for name in _LINK_COLUMNS))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -181,28 +192,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 
-def _with_component(df: DataFrame, node: str, groups: DataFrame, name: str) -> DataFrame:
-    joined = join_dimension(df, groups.withColumnRenamed("node", node), [node], node, "left", bounded=True)
-    return joined.withColumn(name, F.coalesce("component", node)).drop("component")
-
-
-def _tiles_sharing_shingles(members: DataFrame) -> DataFrame:
-    """The pairs of cells with a common prefix shingle, unless both are settled for it."""
-    held = (
-        members.selectExpr("cell", "inline(postings)")
-        .groupBy("shingle", "cell")
-        .agg(F.bool_or("indexed").alias("indexed"), F.bool_and("settled").alias("settled"))
-    )
-    held = materialize(held)
-    seeking = held.where("not settled").selectExpr("shingle", "cell as seeker", "indexed as seeker_indexed")
-    return (
-        join_dimension(held, seeking, ["shingle"], "cell")
-        .where("indexed or seeker_indexed")
-        .selectExpr("least(cell, seeker) as probe", "greatest(cell, seeker) as tree")
-        .distinct()
-    )
-
-
 def _tile_links(members: pa.StructArray, similarity: Similarity, spanning: bool) -> Iterator[tuple[int, ...]]:
     """The verified links of a tile. If ``spanning``, pairs that earlier links already connect are skipped.
 

@@ -19,18 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import bounds_of, hash_strings, pack, ranges, run_bounds, split_words, tally, unpack
+from isotherm.llm.arrays import bounds_of, hash_strings, mix, pack, ranges, run_bounds, split_words, tally, unpack
 from isotherm.llm.frames import count_parts, text_digest
 
 BATCH_BYTES = 6 << 20
 
-# An odd 64-bit multiplier: the fractional part of the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 _MAX_REMEMBERED_TEXTS = 500_000
 
+# With two anchors, a text that lost the first of its group to an edit still meets the group at the second.
+_ANCHORS = 2
+
 _COUNTS = "batch long, bucket long, codes binary, counts binary"
-_PROFILE = "digest binary, n_shingles long, prefix array<long>, n_indexed long, text string"
+_PROFILE = (
+    "digest binary, class_id long, n_shingles long, prefix array<long>, n_indexed long, "
+    "anchors array<struct<shingle: long, holders: long>>, text string"
+)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +49,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded[ranges(starts[:-1], n_words)] = hash_strings(words.vocabulary)[words.codes]
     rolling = np.zeros(starts[-1], np.uint64)
     for offset in range(width):
-        rolling += padded[offset : offset + len(rolling)]
-        rolling *= _MIXER
-        rolling ^= rolling >> np.uint64(32)
+        mix(rolling, padded[offset : offset + len(rolling)])
 
     sizes = np.maximum(n_words - width + 1, n_words > 0)
     hashes, bounds = rolling[ranges(starts[:-1], sizes)], bounds_of(sizes)
@@ -63,13 +64,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def text_profiles(docs: DataFrame, width: int, percent: int, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A row for each different text: ``digest``, ``n_shingles``, and the shared shingles of its ``prefix``.
 
-    The smaller set of a similar pair has a common shingle even among its first ``n_indexed`` (Xiao et
-    al. 2008). A text whose prefix is all its own is similar to no other, and has a null ``text`` here.
+    ``class_id`` is the least ``doc_id`` with that text. The smaller set of a similar pair has a common
+    shingle even among its first ``n_indexed`` (Xiao et al. 2008). ``anchors`` are the shared shingles with
+    the least hashes, which near copies mostly agree on. A text whose prefix is all its own is similar to
+    no other, and has no anchors and a null ``text`` here.
     """
     parts = count_parts(docs, F.octet_length("text") + 64, batch_bytes)
     texts = (
-        docs.select(text_digest(), "text")
-        .mapInArrow(_skip_copies, "digest binary, text string")
+        docs.select(text_digest(), "doc_id", "text")
+        .mapInArrow(_skip_copies, "digest binary, doc_id long, text string")
         .withColumn("batch", F.pmod(F.xxhash64("digest"), F.lit(parts)))
     )
 
@@ -88,18 +91,23 @@ def text_profiles(docs: DataFrame, width: int, percent: int, batch_bytes: int =
 
 
 def _skip_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on each text once. Before a shuffle, this keeps a much-copied text from flooding its batch."""
-    seen = set()
+    """Pass a text on again only with a lesser id. Before a shuffle, this keeps its copies from flooding a batch."""
+    least = {}
     for batch in batches:
-        rows = {digest: row for row, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
-        if len(seen) < _MAX_REMEMBERED_TEXTS:
-            seen.update(rows)
+        if len(least) > _MAX_REMEMBERED_TEXTS:
+            least.clear()
+        rows, ids = {}, batch["doc_id"].fill_null(2**63 - 1).to_pylist()
+        for row, digest in enumerate(batch["digest"].to_pylist()):
+            if ids[row] < least.get(digest, 2**63):
+                least[digest], rows[digest] = ids[row], row
         yield batch.take(np.fromiter(rows.values(), np.int64))
 
 
 def _different(batch: pa.Table) -> pa.RecordBatch:
-    first = pc.index_in(pc.unique(batch["digest"]), batch["digest"].combine_chunks())
-    return batch.take(first).combine_chunks().to_batches()[0]
+    """Each text once, with its least id."""
+    by_id = pc.sort_indices(batch["doc_id"])
+    digests = batch["digest"].take(by_id).combine_chunks()
+    return batch.take(by_id.take(pc.index_in(pc.unique(digests), digests))).combine_chunks().to_batches()[0]
 
 
 def _count_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -138,16 +146,20 @@ def _profile(batch: pa.RecordBatch, shared: pa.Table, width: int, percent: int,
     sizes, n_own = np.diff(bounds), np.diff(bounds_of(frequencies == 1)[bounds])
     n_prefix = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
     n_shared = np.maximum(n_prefix - n_own, 0)
-    prefixes = [hashes[:0]]
+    prefixes, anchors = [hashes[:0]], [[]] * len(batch)
     for row in np.flatnonzero(n_shared):
-        own = slice(bounds[row], bounds[row + 1])
-        prefixes.append(hashes[own][np.argsort(frequencies[own], kind="stable")[n_own[row] : n_prefix[row]]])
+        own, holders = hashes[bounds[row] : bounds[row + 1]], frequencies[bounds[row] : bounds[row + 1]]
+        prefixes.append(own[np.argsort(holders, kind="stable")[n_own[row] : n_prefix[row]]])
+        least = np.flatnonzero(holders > 1)[:_ANCHORS]
+        anchors[row] = list(zip(own[least].view(np.int64).tolist(), holders[least].tolist()))
     return pa.table(
         {
             "digest": batch["digest"],
+            "class_id": batch["doc_id"],
             "n_shingles": sizes,
             "prefix": pa.ListArray.from_arrays(bounds_of(n_shared), np.concatenate(prefixes).view(np.int64)),
             "n_indexed": sizes * (100 - percent) // (100 + percent) + 1 - n_own,
+            "anchors": pa.array(anchors, pa.list_(pa.struct({"shingle": pa.int64(), "holders": pa.int64()}))),
             "text": pc.if_else(n_shared > 0, batch["text"], None),
         }
     )

@@ -97,6 +97,19 @@ def test_boilerplate_alone_makes_no_candidates(spark):
     assert [row.prefix for row in profiles.collect()] == [[]] * 50
 
 
+def test_a_crowd_of_near_copies_is_linked_in_linear_work(spark, monkeypatch):
+    def counting(join, tiles, spanning):
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        return search(join, tiles, spanning)
+
+    sizes, search = [], JaccardJoin._search
+    monkeypatch.setattr(JaccardJoin, "_search", counting)
+    rows = [(number, f"{edited(prose(120, 'crowd'), 1, number)} n{number}") for number in range(3000)]
+    groups = JaccardJoin(documents(spark, rows), Similarity(cell_shingles=5000)).components()
+    assert groups.select("component_id").distinct().collect() == [(0,)]
+    assert max(sizes) < 150 and sum(sizes) < 6 * len(rows)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(1).sample(range(40), 40)
     links = [*zip(path, path[1:]), *[(200, leaf) for leaf in range(100, 150)], (7, 7), (300, None)]
