@@ -3,6 +3,8 @@
 Each host gets a skeleton: the tree of the shortest page with its commonest layout. All its pages are
 aligned with it by simple tree matching, which gives every text a slot. A text that fills the same
 slot on most pages is template. The subtree where the varying text gathers is the content slot.
+A longer page may have parts beside that slot which the skeleton lacks. Those are judged on the page
+itself, so an article keeps its further sections however few of the host's pages have any.
 
 Rotating adverts and reader comments vary too, so parts that the markup itself marks as such never count
 as content. Pages are aligned where they are read and only counts are shuffled, so a host may be of any
@@ -35,6 +37,9 @@ _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 _LANDMARKS = frozenset({"article", "main"})
 _CONTAINERS = _LANDMARKS | {"div", "section", "form", "center", "table", "tbody", "tr", "td"}
 
+# Labels so common that two siblings needn't be of one kind for sharing them.
+_PLAIN = frozenset({"div", "td", "tr"})
+
 # The content slot narrows to a child that has this share of the varying text.
 _DOMINANT_SHARE = 0.6
 
@@ -126,7 +131,7 @@ def content_slot(skeleton: Shape, varying: Mapping[tuple, int]) -> tuple:
             break
         chosen = children.pop(best)
         title_beside = any(holds(child, path, {"h1"}) for path, child in children.items())
-        continued = chosen[0] not in ("div", "td", "tr") and any(child[0] == chosen[0] for child in children.values())
+        continued = chosen[0] not in _PLAIN and any(child[0] == chosen[0] for child in children.values())
         dominant = below[best] >= _DOMINANT_SHARE * below[slot]
         prose_beside = any(tag_of(child[0]) in _PROSE for child in children.values())
         if continued or (title_beside and not holds(chosen, best, {"h1"})):
@@ -148,9 +153,72 @@ class _Wrapper:
     def is_template(self, block: Node, tag: str, slot: tuple) -> bool:
         return self._template.get(_text_hash(block, slot), 0) >= (_PROSE_PAGES if tag in _PROSE else 1)
 
+    def article(self, node: Node, shape: Shape, matcher: Matcher, slot: tuple = ()) -> list[tuple[Node, str, tuple]]:
+        """The texts of the content slot below ``node`` and of the parts that continue it; none if it lacks the slot."""
+        if slot == self.slot:
+            return _within(matcher.place(node, shape, slot), slot)
+        step, partners = self.slot[len(slot)], matcher.match(node.shape, shape)[1]
+        section, inner = shape[1][step], (*slot, step)
+        known, unknown = {}, {}
+        for index, run in enumerate(node.runs()):
+            if index not in partners:
+                unknown |= {child: self._unmatched(node, child, section, inner, matcher) for child in run}
+            elif partners[index] == step:
+                known |= {child: self.article(child, section, matcher, inner) for child in run}
+        if not any(known.values()):
+            return []
+        if any(unknown.values()):
+            marked, inside = _passes_landmark(section, self.slot[len(inner) :]), _passes_landmark(self.skeleton, slot)
+            known |= {part: unknown[part] for part in _continuations(node, known, unknown, section[0], marked, inside)}
+        return [text for child in node.children for text in known.get(child, ())]
+
+    def _unmatched(
+        self, parent: Node, part: Node, section: Shape, slot: tuple, matcher: Matcher
+    ) -> list[tuple[Node, str, tuple]]:
+        """The texts of a part beside the ``section`` at ``slot``, less those that are template in either place."""
+        placed = list(matcher.place(Node(parent.label, children=[part]), None, slot[:-1]))
+        as_section = matcher.place(part, (part.label, section[1]), slot)
+        template = {text[0] for text in (*placed, *as_section) if self.is_template(*text)}
+        return [text for text in placed if not text[0].furniture and text[0] not in template]
+
+
+def _continuations(
+    parent: Node, known: Mapping[Node, list], unknown: Mapping[Node, list], label: str, marked: bool, inside: bool
+) -> Iterator[Node]:
+    """Those of the ``unknown`` children that belong to the article in the ``known`` ones, which have this ``label``.
+
+    Another section of their kind does, and so does their missing title. Nothing else does if a landmark
+    has ``marked`` the article's bounds. Otherwise the article runs on from its title, leaving out lists of
+    links and, unless ``inside`` a landmark, small boxes of bare text.
+    """
+    tags = {part: {tag for block, tag, _ in texts if _weight(block, tag)} for part, texts in unknown.items()}
+    boxes = {part for part in unknown if tags[part] == {"div"} and part.label != label and not part.text}
+    weights = {part: sum(_weight(*text[:2]) for text in texts) for part, texts in {**known, **unknown}.items()}
+    small_boxes = sum(map(weights.get, boxes)) <= (1 - _DOMINANT_SHARE) * sum(weights.values())
+    titled = any(tag == "h1" for texts in known.values() for _, tag, _ in texts)
+    begun = not titled
+    for part in parent.children:
+        if part not in unknown:
+            belongs = False
+        elif (part.label == label and label not in _PLAIN) or ("h1" in tags[part] and not titled):
+            belongs = True
+        elif marked or not tags[part]:
+            belongs = False
+        elif begun:
+            belongs = inside or not (part in boxes and small_boxes)
+        else:
+            belongs = "h1" in tags[part] or tag_of(part.label) in _PROSE
+        begun = begun or belongs or part in known
+        if belongs:
+            yield part
+
+
+def _passes_landmark(shape: Shape, path: tuple) -> bool:
+    return tag_of(shape[0]) in _LANDMARKS or (bool(path) and _passes_landmark(shape[1][path[0]], path[1:]))
+
 
 def _main_text(page: Node, wrapper: _Wrapper | None, matcher: Matcher) -> str:
-    found = _within(matcher.place(page, wrapper.skeleton), wrapper.slot) if wrapper else []
+    found = wrapper.article(page, wrapper.skeleton, matcher) if wrapper else []
     if found:
         return "\n\n".join(block.text for block, tag, slot in found if not wrapper.is_template(block, tag, slot))
     placed, varying = list(matcher.place(page, page.shape)), Counter()

@@ -94,6 +94,38 @@ def test_templates_go_and_articles_stay(spark, broadcast_rows):
     assert unordered(found) == unordered((page_id, url, text) for page_id, url, _, text in CASES)
 
 
+# By host: what surrounds an article, its first section, and each further one.
+SECTIONED = {
+    "named": ("<main>{}</main>", "<div class=text>{}</div>", "<div class=text><p>{}</p></div>"),
+    "plain": ("<main>{}</main>", "<div>{}</div>", "<div><p>{}</p></div>"),
+    "nested": ("<main>{}</main>", "<section><div>{}</div></section>", "<section><div><p>{}</p></div></section>"),
+    "bare": ("<main>{}</main>", "<div class=text>{}</div>", "{}<hr>"),
+    "parts": ("<main>{}</main>", "<article>{}</article>", "<article><p>{}</p></article>"),
+    "unmarked": ("<div class=b>{}</div>", "<div class=text>{}</div>", "<div class=more><p>{}</p></div>"),
+    "listed": ("{}", "<div class=text>{}</div>", "<ul><li>{}</ul>"),
+}
+
+
+def sectioned_page(host, number):
+    """A page and its article. Two pages in twenty go on in further sections, and one of them has promotions."""
+    around, first, further = SECTIONED[host]
+    title, lead = prose(4, number), prose(60, (number, "lead"))
+    more = [prose(20, (number, part)) for part in range({7: 1, 13: 3}.get(number, 0))]
+    sections = first.format(f"<h1>{title}</h1><p>{lead}</p>") + "".join(map(further.format, more))
+    if host == "named":
+        sections = sections.removesuffix("</div>") + "<p>Thanks for reading.</p></div>"
+    promotion = f"<div class=k>{prose(5, 'offer')}</div>" * (number == 13)
+    extras = "<div class=comments><p>Nice</p></div><ol><li><a href='/'>Next</a></ol>" * (number == 13)
+    page = f"<div class=c>{prose(6, (number, 'side'))}</div>{promotion}{around.format(sections + extras)}{promotion}"
+    return page, "\n\n".join([title, lead, *more])
+
+
+def test_long_articles_keep_the_sections_that_short_pages_lack(spark):
+    cases = [(n, f"https://{host}.example/{n}", *sectioned_page(host, n)) for host in SECTIONED for n in range(20)]
+    found = extract_main_text(small_table(spark, [case[:3] for case in cases], PAGES)).collect()
+    assert {row.url: row.text for row in found} == {url: text for _, url, _, text in cases}
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(small_table(spark, [], PAGES)).count() == 0
 
