@@ -26,6 +26,7 @@ from isotherm.sources.outputs import materialize
 TERM = "term"
 
 _WORD = re.compile(r"[^ \t-\r]+")
+_NAME_PART = re.compile("[a-z]+")
 
 _TERM_LISTS = "digest binary, terms array<string>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
@@ -36,38 +37,40 @@ _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: long
 class Disclosure:
     """When a term counts as revealing an entity.
 
-    It must disclose ``share`` of the entity's information. It must also be seen with it in ``min_texts``
-    different texts, since any rare word would seem to reveal an entity that it met once by chance. A
-    generalised term keeps ``general_letters`` letters.
+    It must disclose ``share`` of the entity's information. Any rare word would seem to do so for an entity
+    that it met once by chance, so there must be a second sign. Either the two are seen together in
+    ``min_texts`` different texts, or an identifier spells the term out, or the term is written like a name
+    or number within ``near_words`` words of one. A generalised term keeps ``general_letters`` letters.
     """
 
     share: float = 0.9
     min_texts: int = 3
     general_letters: int = 3
+    near_words: int = 5
 
 
 def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """For each text's ``digest``, the ``terms`` and generalisations in it that reveal an entity it names.
 
+    Those that disclose as much, but in too few texts to rule out chance, are its ``suspects``.
+
     Entities that occur in exactly the same texts have the same statistics, and are counted as one
     cohort. So a long list of addresses costs no more than one address.
     """
     texts = docs.select(text_digest(), whole_text())
-    cohorts = materialize(_cohorts(texts, disclosure.min_texts))
+    cohorts = materialize(_cohorts(texts))
     frequencies = (
         texts.select("text")
         .mapInArrow(lambda batches: _document_counts(batches, disclosure), "term string, n long")
         .groupBy("term")
         .agg(F.sum("n").alias("term_docs"))
-        .where(F.col("term_docs") >= disclosure.min_texts)
     )
     naming = join_lookup(texts, cohorts.select("digest").distinct(), ["digest"], "text", "left_semi")
     lists = naming.distinct().mapInArrow(lambda batches: _term_lists(batches, disclosure), _TERM_LISTS)
     meetings = cohorts.join(materialize(lists), "digest").withColumn("term", F.explode("terms"))
     together = materialize(
         meetings.groupBy("cohort", "entity_docs", "term")
-        .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("both_texts"))
-        .where(F.col("both_texts") >= disclosure.min_texts)
+        .agg(F.sum("copies").alias("both_docs"), (F.count("*") >= disclosure.min_texts).alias("recurs"))
     )
 
     n_docs = float(docs.count())
@@ -76,10 +79,13 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
     revealing = (
         join_lookup(together, frequencies, ["term"], "cohort")
         .where((disclosed > 0) & (disclosed >= disclosure.share * information))
-        .select("cohort", "term")
+        .select("cohort", "term", "recurs")
     )
     found = join_lookup(meetings.select("digest", "cohort", "term"), revealing, ["cohort", "term"], "digest")
-    return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
+    return found.groupBy("digest").agg(
+        F.collect_set(F.when(F.col("recurs"), F.col("term"))).alias("terms"),
+        F.collect_set(F.when(~F.col("recurs"), F.col("term"))).alias("suspects"),
+    )
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
@@ -94,11 +100,12 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     """
 
     @F.arrow_udf(_SANITISED)
-    def sanitised(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    def sanitised(texts: pa.Array, terms: pa.Array, suspects: pa.Array) -> pa.Array:
         changed, spans = [None] * len(texts), [[]] * len(texts)
         for row, text, found in _identifiers(texts):
             marked = [(*span, f"<{span.kind.upper()}>") for span in found]
-            marked += _term_spans(text, found, set(terms[row].as_py() or ()), disclosure)
+            recurring, suspected = (set(own[row].as_py() or ()) for own in (terms, suspects))
+            marked += _term_spans(text, found, recurring, suspected, disclosure)
             spans[row] = sorted(marked, key=lambda span: span[1])
             changed[row] = _replace(text, spans[row])
         columns = [pa.array(changed, pa.string()), pa.array(spans, pa.list_(_SPAN))]
@@ -107,26 +114,21 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     docs = docs.drop("spans")
     rows = docs.select(F.struct("*").alias("row"), text_digest())
     marked = join_lookup(rows, revealing_terms(docs, disclosure), ["digest"], F.to_json("row"), "left")
-    result = marked.select("row", sanitised(whole_text("row.text"), "terms").alias("result"))
+    result = marked.select("row", sanitised(whole_text("row.text"), "terms", "suspects").alias("result"))
     row = F.col("row").withField("text", F.coalesce("result.text", F.col("row.text").cast("string")))
     return result.select(row.alias("row"), "result.spans").select("row.*", "spans")
 
 
-def _cohorts(texts: DataFrame, min_texts: int) -> DataFrame:
+def _cohorts(texts: DataFrame) -> DataFrame:
     """Each text's ``digest`` and ``copies``, with each ``cohort`` that it names and that cohort's ``entity_docs``."""
     mentions = materialize(
         texts.mapInArrow(_mentions, "digest binary, entity string")
         .groupBy(F.xxhash64("entity").alias("entity"), "digest")
         .agg(F.count("*").alias("copies"))
     )
-    entities = (
-        mentions.groupBy("entity")
-        .agg(
-            F.count("*").alias("texts"),
-            F.sum("copies").alias("entity_docs"),
-            F.bit_xor(F.xxhash64("digest")).alias("cohort"),
-        )
-        .where(F.col("texts") >= min_texts)
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"),
+        F.bit_xor(F.xxhash64("digest")).alias("cohort"),
     )
     named = join_lookup(mentions, entities, ["entity"], "digest")
     return named.select("digest", "copies", "cohort", "entity_docs").distinct()
@@ -174,21 +176,37 @@ def _term_lists(batches: Iterator[pa.RecordBatch], disclosure: Disclosure) -> It
             yield pa.record_batch({"digest": chunk["digest"], "terms": lists})
 
 
-def _term_spans(text: str, identifiers: list[Span], revealing: set[str], disclosure: Disclosure) -> Iterator[tuple]:
+def _term_spans(
+    text: str, identifiers: list[Span], recurring: set[str], suspects: set[str], disclosure: Disclosure
+) -> Iterator[tuple]:
     """The revealing terms outside the identifiers, each with its generalisation if that is safe."""
-    if not revealing:
+    unsafe = recurring | suspects
+    if not unsafe:
         return
-    covered = np.zeros(len(text), bool)
+    covered, spelled = np.zeros(len(text), bool), set()
     for _, start, end in identifiers:
         covered[start:end] = True
+        spelled.update(_NAME_PART.findall(text[start:end].lower()))
     words = list(_WORD.finditer(text))
     terms, generals = _spellings(pa.array([word[0] for word in words]), disclosure)
-    for word, term, general in zip(words, terms.to_pylist(), generals.to_pylist()):
-        if term in revealing:
+    revealing, candidates = recurring | (suspects & spelled), []
+    for at, (word, term, general) in enumerate(zip(words, terms.to_pylist(), generals.to_pylist())):
+        if term in unsafe:
             start = word.end() - len(word[0].lstrip(PUNCTUATION))
             end = word.start() + len(word[0].rstrip(PUNCTUATION))
             if not covered[start:end].any():
-                yield TERM, start, end, general if general and general not in revealing else f"<{TERM.upper()}>"
+                candidates.append((term, start, end, general))
+                around = words[max(at - disclosure.near_words, 0) : at + disclosure.near_words + 1]
+                if _like_a_name(word[0]) and covered[around[0].start() : around[-1].end()].any():
+                    revealing.add(term)
+    for term, start, end, general in candidates:
+        if term in revealing:
+            yield TERM, start, end, general if general and general not in unsafe else f"<{TERM.upper()}>"
+
+
+def _like_a_name(word: str) -> bool:
+    """Numbers and words in a script without capitals count too."""
+    return not word.islower() and any(map(str.isalnum, word))
 
 
 def _replace(text: str, spans: Iterable[tuple]) -> str:

@@ -62,7 +62,7 @@ CASES = [
         for n in range(50, 55)
     ],
     (60, "Xzavier alone", None),
-    *[(61, "copied Rarename at 10.0.0.1", "copied Rarename at <IP>")] * 4,
+    *[(61, "copied Rarename at 10.0.0.1", "copied <TERM> at <IP>")] * 4,
     (62, "😀 +1 555 010 0199 or 4111 1111 1111 1111@pay.example.", "😀 <PHONE> or <CARD>."),
     (63, "999.1.1.1 and 4111 1111 1111 1112", None),
     *[(doc_id, text, None) for doc_id, text in ODD_ROWS],
@@ -81,6 +81,19 @@ def test_revealing_terms_are_generalised_or_removed_and_others_left(spark, broad
     assert spans == [("term", 12, 19, "qui*"), ("term", 21, 28, "<TERM>"), ("email", 30, 46, "<EMAIL>")]
 
 
+def test_identifiers_of_one_or_two_texts_are_judged_too(spark):
+    cases = [
+        *[(f"ask the quiet doctor visit{number}",) * 2 for number in range(20)],
+        ("ask doctor Quillon q@clinic.example", "ask doctor qui* <EMAIL>"),
+        ("ask Xzavier 10.0.0.2", "ask <TERM> <IP>"),
+        ("the doctor Xzavier 10.0.0.2 once", "the doctor <TERM> <IP> once"),
+        ("ask Doctor yarrow at t.yarrow@clinic.example", "ask Doctor <TERM> at <EMAIL>"),
+        ("Seldom ask the quiet doctor about it 10.0.0.3", "Seldom ask the quiet doctor about it <IP>"),
+    ]
+    masked = sanitise(documents(spark, enumerate(text for text, _ in cases)))
+    assert sorted(row[:2] for row in masked.collect()) == list(enumerate(new for _, new in cases))
+
+
 def test_the_job_lists_the_identifiers_of_the_samples(spark, sample):
     found = {row.doc_id: row for row in jobs.personal_data_spans(spark, sample).collect()}
     assert any(row.spans for row in found.values())
