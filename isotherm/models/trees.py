@@ -1,7 +1,7 @@
-"""Gradient-boosted trees and random forests on MLlib.
+"""Gradient-boosted trees and random forests, grown from histograms that Spark sums over all training rows.
 
-MLlib spends one Spark job on each level of each boosted tree, so the number of trees decides the
-running time. Only a model's own limit or its stopping rule ends a fit.
+A pass over the rows serves several trees at once, since starting a job costs more than a level of a
+tree does. Only a model's own limit or its stopping rule ends a fit.
 """
 
 from __future__ import annotations
@@ -9,51 +9,46 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.ml import PredictionModel
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property, partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import ml
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.evaluation.classification import with_decision
 from isotherm.models.base import Model, Unfitted
+from isotherm.models.binned import BinnedRows, bin_edges, summed_trees
+from isotherm.models.histograms import LOSS, Growth, Tree, boosting_sums, forest_sums
 from isotherm.operators.splits import is_training
-from isotherm.schema import SEED, Timeline
-from isotherm.session import checkpoint
-from isotherm.sources import storage
-from isotherm.sources.outputs import fresh_folder
+from isotherm.schema import Timeline
+from isotherm.session import checkpoint, run_together
 
 log = logging.getLogger(__name__)
 
 BOOSTING_BINS = 64
+FOREST_BINS = 32
 
-# MLlib doesn't shrink its first tree, so a leaf of one faulty reading would go into forecasts in full.
+# The first tree isn't shrunk, so a leaf of one faulty reading would go into forecasts in full.
 BOOSTING_LEAF_ROWS = 10
 
-# The one trial fit that looks for an early stop is this many times as long as the patience.
-_TRIAL_PATIENCES = 6
+# The rates of the boosted trees that are under way at one time add up to at most this.
+_OVERLAPPING_RATE = 0.32
 
-# With fewer rows than this, a partition costs more to schedule than to scan. A forest works on all its
-# trees in each pass, so it is worth spreading sooner.
-_BOOSTING_PARTITION_ROWS = 20_000
-_FOREST_PARTITION_ROWS = 3_000
+# With fewer rows than this, a partition costs more to schedule than to scan. A forest's histograms
+# are larger, so it spreads its trees first: they grow in this many groups side by side.
+_BOOSTING_PARTITION_ROWS = 50_000
+_FOREST_PARTITION_ROWS = 250_000
+_FOREST_GROUPS = 12
 
 # Beyond this many, partitions grow instead of multiplying, until they have as many rows as cache well.
 _SMALL_PARTITIONS = 8
 _MAX_PARTITION_ROWS = 500_000
 
-_COLUMNS = {"featuresCol": "_features", "labelCol": "actual"}
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -81,12 +76,26 @@ class Forest:
     leaf_rows: int = 1
 
 
+class TreeSum(ml.Model, HasFeaturesCol, HasLabelCol, HasPredictionCol):
+    """Adds up its trees' values. With ``log_odds`` the sum is half the log-odds, and is given as a probability."""
+
+    def __init__(self, trees: Sequence[Tree], edges: Sequence[np.ndarray], log_odds: bool = False):
+        super().__init__()
+        self._setDefault(featuresCol="_features", labelCol="actual", predictionCol="_estimate")
+        self.trees, self.edges, self.log_odds = trees, edges, log_odds
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        score = summed_trees(self.trees, self.edges, F.col(self.getFeaturesCol()))
+        return dataset.withColumn(self.getPredictionCol(), (1 + F.tanh(score)) / 2 if self.log_odds else score)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted ensemble. A missing feature counts as that feature's mean over the rows it was fitted on."""
 
-    ensemble: PredictionModel
+    ensemble: TreeSum
     feature_means: Mapping[str, float]
+    is_classifier: bool = False
 
     @property
     def features(self) -> list[str]:
@@ -94,47 +103,41 @@ class TreeModel:
 
     @property
     def n_trees(self) -> int:
-        return self.ensemble.getNumTrees
+        return len(self.ensemble.trees)
 
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the loss reduction of all splits."""
-        gains = {name: self._splits.get(name, (0.0, 0))[0] for name in self.features}
-        return {name: gain / (sum(gains.values()) or 1.0) for name, gain in gains.items()}
+        gains = np.bincount(*self._splits, minlength=len(self.features))
+        return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
 
     @property
     def split_counts(self) -> dict[str, int]:
         """How many splits use each feature."""
-        return {name: self._splits.get(name, (0.0, 0))[1] for name in self.features}
+        return dict(zip(self.features, np.bincount(self._splits[0], minlength=len(self.features)).tolist()))
 
     @cached_property
-    def _splits(self) -> dict[str, tuple[float, int]]:
-        """The total gain and the number of each used feature's splits, from the saved model's table of nodes.
-
-        MLlib fits the first boosted tree to the label, and later ones to twice the residual under either
-        loss. Their gains are thus four times too large.
-        """
-        spark = SparkSession.active()
-        folder = fresh_folder(spark, "ensemble")
-        self.ensemble.save(folder)
-        # A node's statistics are its weight per class, or else its weight followed by two moments.
-        by_class = isinstance(self.ensemble, RandomForestClassificationModel)
-        weight = "impurityStats[0] + impurityStats[1]" if by_class else "impurityStats[0]"
-        later_scale = 4 if isinstance(self.ensemble, (GBTClassificationModel, GBTRegressionModel)) else 1
-        totals = (
-            spark.read.parquet(storage.join_path(folder, "data"))
-            .select("treeID", "nodeData.*")
-            .where("leftChild >= 0")
-            .groupBy("split.featureIndex")
-            .agg(F.expr(f"sum(gain * ({weight}) / if(treeID = 0, 1, {later_scale}))"), F.count("*"))
-        )
-        return {self.features[index]: (gain, count) for index, gain, count in totals.collect()}
+    def _splits(self) -> tuple[np.ndarray, np.ndarray]:
+        """The feature and the gain of every split."""
+        features = np.concatenate([level[0] for tree in self.ensemble.trees for level in tree.levels])
+        gains = np.concatenate([level for tree in self.ensemble.trees for level in tree.gains])
+        return features[gains > 0], gains[gains > 0]
 
     def predict(self, df: DataFrame) -> DataFrame:
         scored = self.ensemble.transform(_assemble(df, self.feature_means))
-        if "_chances" not in scored.columns:
-            return scored.select(*df.columns, "prediction")
-        return with_decision(scored.select(*df.columns, vector_to_array("_chances")[1].alias("probability")))
+        estimate = F.col(self.ensemble.getPredictionCol())
+        if not self.is_classifier:
+            return scored.select(*df.columns, estimate.alias("prediction"))
+        # Rounding can lift the shares of a forest that is unanimous just above 1.
+        return with_decision(scored.select(*df.columns, F.least(estimate, F.lit(1.0)).alias("probability")))
+
+
+class _Training(NamedTuple):
+    """The training rows as ``_features``, ``actual`` and ``_fits``, the feature means, and what a 1 weighs."""
+
+    examples: DataFrame
+    means: dict[str, float]
+    positive_weight: float
 
 
 def fit_boosted(
@@ -153,22 +156,12 @@ def fit_boosted(
     prepared = _prepare(rows, features, timeline, _BOOSTING_PARTITION_ROWS, classify, balance, validate)
     if prepared is None:
         return Unfitted(classify)
-    examples, means = prepared
-    estimator = (GBTClassifier() if classify else GBTRegressor()).setParams(
-        **_COLUMNS,
-        weightCol="_weight",
-        stepSize=settings.rate,
-        maxDepth=settings.depth,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=BOOSTING_BINS,
-        minInstancesPerNode=BOOSTING_LEAF_ROWS,
-        checkpointInterval=20,
-        seed=SEED,
-    )
-    ensemble = _boost(estimator, examples, settings.trees, settings.patience)
-    log.info("boosted %d trees, of at most %d", ensemble.getNumTrees, settings.trees)
-    return TreeModel(_scoring(ensemble, classify), means)
+    edges = bin_edges(prepared.examples.where("_fits"), len(features), BOOSTING_BINS)
+    growth = Growth(len(features), math.ceil(settings.feature_share * len(features)), BOOSTING_BINS, BOOSTING_LEAF_ROWS)
+    with closing(BinnedRows(prepared.examples, edges)) as binned:
+        trees = _boost(binned, growth, settings, classify, prepared.positive_weight)
+    log.info("boosted %d trees, of at most %d", len(trees), settings.trees)
+    return TreeModel(TreeSum(trees, edges, log_odds=classify), prepared.means, classify)
 
 
 def fit_forest(
@@ -178,16 +171,22 @@ def fit_forest(
     prepared = _prepare(rows, features, timeline, _FOREST_PARTITION_ROWS, classify)
     if prepared is None:
         return Unfitted(classify)
-    examples, means = prepared
-    estimator = (RandomForestClassifier() if classify else RandomForestRegressor()).setParams(
-        **_COLUMNS,
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        featureSubsetStrategy=settings.split_features,
-        minInstancesPerNode=settings.leaf_rows,
-        seed=SEED,
-    )
-    return TreeModel(_scoring(estimator.fit(examples), classify), means)
+    edges = bin_edges(prepared.examples, len(features), FOREST_BINS)
+    n_open = {"all": len(features), "sqrt": math.ceil(math.sqrt(len(features)))}[settings.split_features]
+    # For labels of 0 and 1, the squared error orders splits as the Gini impurity does.
+    growth = Growth(len(features), n_open, FOREST_BINS, settings.leaf_rows, per_leaf=True)
+
+    def grow(first: int) -> list[Tree]:
+        group = [Tree(number) for number in range(first, settings.trees, _FOREST_GROUPS)]
+        for _ in range(settings.depth):
+            group = binned.sums(partial(forest_sums, growth, group)).map(partial(growth.deepen_among, group)).collect()
+        return sorted(group, key=lambda tree: tree.number)
+
+    with closing(BinnedRows(prepared.examples, edges)) as binned:
+        firsts = range(min(_FOREST_GROUPS, settings.trees))
+        groups = run_together(rows.sparkSession, {first: partial(grow, first) for first in firsts})
+    trees = [_scaled(tree, 1 / settings.trees) for group in groups.values() for tree in group]
+    return TreeModel(TreeSum(trees, edges), prepared.means, classify)
 
 
 def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
@@ -216,8 +215,8 @@ def _prepare(
     classify: bool,
     balance: bool = False,
     validate: bool = False,
-) -> tuple[DataFrame, dict[str, float]] | None:
-    """The training rows as MLlib examples, and the feature means; None if there is nothing to learn."""
+) -> _Training | None:
+    """What a fit starts from; None if there is nothing to learn."""
     training = rows.where(is_training())
     fits = F.col("split") != "validate" if validate else F.lit(True)
     # The means are cut to single precision, so that the order of summation can't move a split.
@@ -234,54 +233,42 @@ def _prepare(
     examples = _assemble(arrange_for_training(training, summary.n, timeline, partition_rows), means).select(
         "_features",
         F.col("actual").cast("double"),
-        F.when(F.col("actual") == 1, positive_weight).otherwise(1.0).alias("_weight"),
         fits.alias("_fits"),
     )
-    return checkpoint(examples), means
+    return _Training(checkpoint(examples), means, positive_weight)
 
 
 def _assemble(df: DataFrame, means: Mapping[str, float]) -> DataFrame:
-    filled = {f"_filled_{name}": F.coalesce(name, F.lit(mean)) for name, mean in means.items()}
-    assembler = VectorAssembler(inputCols=list(filled), outputCol="_features")
-    return assembler.transform(df.withColumns(filled))
+    filled = [F.coalesce(F.col(name).cast("double"), F.lit(mean)) for name, mean in means.items()]
+    return df.withColumn("_features", F.array(*filled))
 
 
-def _boost(
-    estimator: GBTClassifier | GBTRegressor, examples: DataFrame, limit: int, patience: int | None
-) -> PredictionModel:
-    """Boost with early stopping.
+def _boost(rows: BinnedRows, growth: Growth, settings: Boosting, classify: bool, positive_weight: float) -> list[Tree]:
+    """Boost with early stopping, at one pass over the rows for each tree if the rate is small.
 
-    MLlib's own rule gives up at the first tree that doesn't help, and it can't continue a fit. With
-    a fixed seed, though, a longer fit begins with the trees of a shorter one. So one short trial
-    looks for the stopping point. If it isn't there, the whole length is fitted and cut back to it.
+    Trees follow each other a level apart, and a pass deepens all that are under way. So a tree's upper
+    splits are chosen before the last few trees ahead of it count. Its lowest splits and all its values
+    are fitted to what every earlier tree leaves. The same pass measures the validation loss.
     """
-
-    def grow(trees: int) -> PredictionModel:
-        return estimator.fit(examples.where("_fits"), {estimator.maxIter: trees})
-
-    validation = examples.where("not _fits")
-    if not patience or validation.isEmpty():
-        return grow(limit)
-    loss = ["squared"] if isinstance(estimator, GBTRegressor) else []
-    for trees in sorted({min(limit, _TRIAL_PATIENCES * patience), limit}):
-        ensemble = grow(trees)
-        best, stopped = stopping_point(ensemble.evaluateEachIteration(validation, *loss), patience)
-        if stopped:
-            break
-    return ensemble if best == trees else _first_trees(ensemble, best, examples.sparkSession)
-
-
-def _first_trees(ensemble: PredictionModel, n: int, spark: SparkSession) -> PredictionModel:
-    """A boosted model cut to its first trees. Only the JVM side has a constructor for that."""
-    whole = ensemble._java_obj
-    sizes = [whole.numFeatures(), *([whole.numClasses()] if isinstance(ensemble, GBTClassificationModel) else [])]
-    constructor = getattr(spark._jvm, whole.getClass().getName())
-    shorter = constructor(whole.uid(), whole.trees()[:n], whole.treeWeights()[:n], *sizes)
-    return type(ensemble)(shorter).copy(ensemble.extractParamMap())
-
-
-def _scoring(ensemble: PredictionModel, classify: bool) -> PredictionModel:
-    """Have a classifier work out its probabilities only."""
-    if classify:
-        return ensemble.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chances")
-    return ensemble
+    measure = partial(boosting_sums, growth, settings.row_share, classify, positive_weight)
+    overlap = max(int(_OVERLAPPING_RATE / settings.rate), 1)
+    growing, losses, keep = [], [], settings.trees
+    while True:
+        begun = len(rows.trees) + len(growing)
+        if begun < settings.trees and len(growing) < (overlap if rows.trees else 1):
+            growing.append(Tree(begun))
+        sums = rows.collect_sums(partial(measure, growing))
+        stopped = False
+        if LOSS in sums and len(losses) < len(rows.trees):
+            losses.append(float(sums[LOSS]))
+            keep, stopped = stopping_point(losses, settings.patience)
+        if stopped or not growing:
+            return rows.trees[:keep]
+        growing = [growth.deepen(tree, sums[tree.number]) for tree in growing]
+        if len(growing[0].levels) >= settings.depth:
+            # The first tree fits the label itself. After it, the gradient of either loss is twice the residual.
+            rows.add(_scaled(growing.pop(0), 2 * settings.rate if rows.trees else 1.0))
+
+
+def _scaled(tree: Tree, factor: float) -> Tree:
+    return tree._replace(values=tree.values.astype(float) * factor)

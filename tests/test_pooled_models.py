@@ -128,7 +128,7 @@ def test_boosting_goes_to_its_limit_after_one_trial_while_the_validation_loss_fa
     lengths, stopping_point = [], trees.stopping_point
     monkeypatch.setattr(trees, "stopping_point", noting)
     assert trees.fit_boosted(two_switches, ["strong", "weak"], DAILY, Boosting(64, 0.01, 1, patience=1)).n_trees == 64
-    assert lengths == [6, 64]
+    assert lengths == list(range(1, 65))
 
 
 def test_importances_of_features_learnt_in_different_trees_are_on_one_scale(two_switches):
