@@ -33,6 +33,16 @@ def classes(grid):
     return grid.withColumn("actual", (F.col("actual") > 0).cast("int"))
 
 
+def count_jobs(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def tree_by_exhaustive_search(x, y, depth):
     """The mean of each row's leaf, trying every split of every feature."""
     sides = [column > cut for column in x.T for cut in np.unique(column)]
@@ -53,3 +63,18 @@ def test_histograms_of_many_partitions_give_the_trees_of_an_exhaustive_search(gr
     x, y = scored[FEATURES].to_numpy(), scored.actual.to_numpy()
     first = tree_by_exhaustive_search(x, y, 7)
     np.testing.assert_allclose(scored.prediction, first + 0.5 * tree_by_exhaustive_search(x, y - first, 7), atol=1e-5)
+
+
+def test_slow_boosting_takes_about_one_job_a_tree(spark, grid):
+    assert count_jobs(spark, lambda: trees.fit_boosted(grid, FEATURES, DAILY, Boosting(40, 0.02, 5))) < 2 * 40
+
+
+def test_a_tree_begun_early_is_still_fitted_to_what_all_earlier_trees_leave(grid):
+    model = trees.fit_boosted(grid, FEATURES, DAILY, Boosting(105, 0.02, 3))
+    *earlier, last = model.ensemble.trees
+    parts = {"before": earlier, "step": [last]}
+    columns = {name: binned.summed_trees(own, model.ensemble.edges, F.array(*FEATURES)) for name, own in parts.items()}
+    scored = frame(grid.withColumns(columns), "obs_date")
+    leaves = (scored.actual - scored.before).groupby(scored.step).mean()
+    assert model.n_trees == 105 and len(leaves) > 4
+    np.testing.assert_allclose(leaves.index, 2 * 0.02 * leaves, rtol=1e-6)
