@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.columns import ColumnLike, stacked
 from isotherm.functions.times import PERIOD_START_HOURS, date_of, is_daytime, snapshot_cutoff
+from isotherm.functions.weather import or_zero
 from isotherm.operators.blocks import so_far
 from isotherm.operators.grids import series_extent
 from isotherm.operators.resample import by_date
@@ -18,6 +19,13 @@ from isotherm.session import checkpoint, work_partitions
 
 MAIN = "main"
 
+# A station that serves more main stations than this is spread over tasks before its dates are copied.
+MAX_SERVED = 32
+
+# Windows over a panel hold several wide copies of each hour, so a task takes few main stations.
+_MAINS_PER_TASK = 2
+_MAX_PANEL_PARTITIONS = 50_000
+
 
 def station_links(stations: DataFrame, sides: Sequence[str]) -> DataFrame:
     """Which ``station_id`` serves which ``main_id`` on which ``side``; each main station serves itself."""
@@ -46,14 +54,18 @@ def align_stations(
     """One row per main station and hour at which it or a neighbour has one, with ``<col>_<side>`` for neighbours.
 
     This stands in for an outer join per side. Hours travel as one row per date, which keeps the
-    shuffles small, and dates are spread before they are copied, so that a neighbour of many stations
-    doesn't weigh on one task. With ``by_station``, the result is partitioned for windows over its series.
+    shuffles small. If some station is a neighbour of many, dates are spread before they are copied, so
+    that it doesn't weigh on one task. With ``by_station``, the result is partitioned for windows over its series.
     """
     hour = F.struct("obs_time", *dict.fromkeys([*main_cols, *neighbor_cols]))
-    dates = by_date(hours, {"hours": F.collect_list(hour)}).repartition(*DAILY.columns)
-    lent = lend_to_mains(dates, station_links(stations, sides), "obs_date")
+    links = station_links(stations, sides)
+    served = links.groupBy("station_id").agg(F.count("*").alias("n"), F.count_if(F.col("side") == MAIN).alias("own"))
+    most_served, n_mains = served.agg(or_zero(F.max("n")), or_zero(F.sum("own"))).first()
+    dates = by_date(hours, {"hours": F.collect_list(hour)})
+    lent = lend_to_mains(dates.repartition(*DAILY.columns) if most_served > MAX_SERVED else dates, links, "obs_date")
     if by_station:
-        lent = lent.repartition(work_partitions(hours.sparkSession), "station_id")
+        partitions = min(n_mains // _MAINS_PER_TASK, _MAX_PANEL_PARTITIONS)
+        lent = lent.repartition(max(partitions, work_partitions(hours.sparkSession)), "station_id")
 
     members = (MAIN, *sides)
     all_times = ", ".join(f"coalesce({side}_times, array())" for side in members)
