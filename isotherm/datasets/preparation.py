@@ -48,6 +48,9 @@ AMOUNT_MEASURES = ("prcp", "snwd", "wpgt", "cldc", "tsun")
 CLEAN_PANEL_SIDES = ("west", "east", "north")
 CLEAN_PANEL_BRIDGE = 3
 
+# Cleaning holds a task's rows in three sorts at once, at about a kilobyte a row in all.
+CLEANING_TASK_ROWS = 1_000_000
+
 
 def whole_hours(readings: DataFrame, start: str | None, measures: Sequence[str] = MAIN_MEASURES) -> DataFrame:
     """The first arrival for each station and whole hour from ``start`` on."""
@@ -112,7 +115,9 @@ def enriched_panel(panel: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     return panel.withColumns(hour_cycle("obs_time") | year_cycle("obs_time") | spatial_gradients(sides))
 
 
-def clean_station(readings: DataFrame, measures: Sequence[str], timeline: Timeline) -> DataFrame:
+def clean_station(
+    readings: DataFrame, measures: Sequence[str], timeline: Timeline, task_rows: int = CLEANING_TASK_ROWS
+) -> DataFrame:
     """Keep first arrivals, interpolate the smooth measures and set missing amounts to 0.
 
     No row is added. A measure that a station never records stays null; ``has_<measure>`` tells which.
@@ -123,7 +128,7 @@ def clean_station(readings: DataFrame, measures: Sequence[str], timeline: Timeli
     def interpolated(rows: DataFrame, sized: Timeline) -> DataFrame:
         return interpolate_linear(keep_first(rows, measures, sized), smooth, sized, flag_recorded=measures)
 
-    cleaned = by_size(readings, timeline, interpolated)
+    cleaned = by_size(readings, timeline, interpolated, task_rows)
     return cleaned.withColumns({name: F.expr(f"if(has_{name}, {fill}, null)") for name, fill in fills.items()})
 
 

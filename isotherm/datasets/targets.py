@@ -16,6 +16,9 @@ from isotherm.schema import DAILY, HOURLY, HOURLY_MEASURES, PERIODS, READINGS
 TEST_DAYS = 365
 HORIZONS = (1, 24)
 
+# The hourly baselines add about seven sorts to the task that cleans their rows.
+_HOURLY_TASK_ROWS = 300_000
+
 
 def day_night_pairs(hours: DataFrame, night: str = "following") -> DataFrame:
     """Each date's day and night means beside those of the next date that has both, with the hold-out."""
@@ -50,8 +53,10 @@ def hourly_targets(readings: DataFrame) -> DataFrame:
     """
     may_stay_null = [name for name in HOURLY_MEASURES if name not in AMOUNT_MEASURES]
     complete = all_of(F.col(name).isNotNull() | ~F.col(f"has_{name}") for name in may_stay_null)
+    # Of the other measures only their presence counts, and zeros take next to no room in a shuffle.
+    presence = {name: F.when(F.col(name).isNotNull(), 0.0) for name in may_stay_null if name != "temp"}
     return (
-        clean_station(readings, may_stay_null, READINGS)
+        clean_station(readings.withColumns(presence), may_stay_null, READINGS, _HOURLY_TASK_ROWS)
         .transform(on_the_hour)
         .select(*HOURLY.columns, "temp", complete.alias("is_complete"))
         .transform(add_leads, "temp", HORIZONS)

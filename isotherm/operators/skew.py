@@ -31,24 +31,39 @@ FAN_OUT_SALTS = 64
 _DOMINANT_SHARE = 0.25
 _TINY_ROWS = 20_000
 
+# Partitions stay this small while there are few enough for Spark to write their shuffle without sorting it.
+_SMALL_TASK_ROWS = 125_000
+_UNSORTED_PARTITIONS = 200
+
 
 def heavy_series(df: DataFrame, timeline: Timeline) -> Column | None:
     """The condition that a row belongs to a heavy series, or None if there is none. Runs one aggregation.
 
     If there are too many heavy series to name, all series count as heavy.
     """
-    heavy, found_ordinary = _heavy_keys(df, timeline.keys, setting(df.sparkSession, MAX_SERIES_ROWS))
-    if not heavy:
-        return None
-    return _is_among(timeline.keys, list(heavy)) if found_ordinary else F.lit(True)
+    return _sized_series(df, timeline)[0]
 
 
-def by_size(df: DataFrame, timeline: Timeline, operator: Callable[[DataFrame, Timeline], DataFrame]) -> DataFrame:
-    """Apply an operator to the ordinary series with a bounded timeline, and to the heavy ones without."""
-    heavy = heavy_series(df, timeline)
+def by_size(
+    df: DataFrame,
+    timeline: Timeline,
+    operator: Callable[[DataFrame, Timeline], DataFrame],
+    task_rows: int | None = None,
+) -> DataFrame:
+    """Apply an operator to the ordinary series with a bounded timeline, and to the heavy ones without.
+
+    Spark sizes tasks by compressed bytes, which is too many rows for an operator that sorts them several
+    times. With ``task_rows``, tasks get at most about that many ordinary rows, however large the table is.
+    """
+    heavy, n_ordinary = _sized_series(df, timeline)
+    rows = df if heavy is None else df.where(~heavy)
+    if task_rows and n_ordinary > min(task_rows, _SMALL_TASK_ROWS):
+        small = min(math.ceil(n_ordinary / _SMALL_TASK_ROWS), _UNSORTED_PARTITIONS)
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(max(small, cores, math.ceil(n_ordinary / task_rows)), *timeline.keys)
+    ordinary = operator(rows, replace(timeline, bounded=True))
     if heavy is None:
-        return operator(df, replace(timeline, bounded=True))
-    ordinary = operator(df.where(~heavy), replace(timeline, bounded=True))
+        return ordinary
     return ordinary.unionByName(operator(df.where(heavy), replace(timeline, bounded=False)))
 
 
@@ -102,19 +117,30 @@ def _salts(df: DataFrame, keys: Sequence[str], limit: int, ways: int) -> Column:
 
     If there are too many heavy keys to name, all others are split enough for the largest of them.
     """
-    heavy, _ = _heavy_keys(df, keys, limit)
+    heavy, _, _ = _heavy_keys(df, keys, limit)
     others = min(ways, math.ceil(min(heavy.values()) / limit)) if len(heavy) == MAX_NAMED_KEYS else 1
     return F.when(_is_among(keys, list(heavy)), ways).otherwise(others)
 
 
-def _heavy_keys(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict, bool]:
-    """The row counts of the heavy ones among the largest keys, and whether an ordinary key was among those too."""
+def _sized_series(df: DataFrame, timeline: Timeline) -> tuple[Column | None, int]:
+    """:func:`heavy_series`, and the number of rows in the other series."""
+    heavy, found_ordinary, n_rows = _heavy_keys(df, timeline.keys, setting(df.sparkSession, MAX_SERIES_ROWS))
+    if not heavy:
+        return None, n_rows
+    if not found_ordinary:
+        return F.lit(True), 0
+    return _is_among(timeline.keys, list(heavy)), n_rows - sum(heavy.values())
+
+
+def _heavy_keys(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[dict, bool, int]:
+    """The row counts of the heavy ones among the largest keys, whether any of those is ordinary, and all rows."""
     sizes = df.groupBy(_key(keys).alias("key")).agg(F.count("*").alias("rows"))
     # Collecting the limit directly would fetch that many rows from every partition.
-    (largest,) = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_KEYS).selectExpr("collect_list(struct(*))").first()
+    listed = sizes.orderBy(F.desc("rows")).limit(MAX_NAMED_KEYS).selectExpr("collect_list(struct(*))", "0L")
+    (largest, _), (_, n_rows) = listed.union(sizes.selectExpr("null", "coalesce(sum(rows), 0)")).collect()
     dominant = max(_DOMINANT_SHARE * sum(size.rows for size in largest), _TINY_ROWS)
     heavy = {size.key: size.rows for size in largest if size.rows > min(limit, dominant)}
-    return heavy, len(heavy) < len(largest)
+    return heavy, len(heavy) < len(largest), n_rows
 
 
 def _bytes_of(field: StructField) -> Column:

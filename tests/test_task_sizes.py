@@ -31,3 +31,11 @@ def test_dates_are_spread_only_if_a_neighbour_serves_many(spark, n_mains, spread
     panel = joins.align_stations(hours, mains(spark, n_mains, "'A'"), ["x"], ["x"], ["west"])
     assert ("REPARTITION_BY_COL" in plan_of(panel)) == spread
     assert sorted(row.x_west for row in panel.collect()) == [1.0] * n_mains + [2.0] * n_mains
+
+
+def test_hourly_targets_are_shuffled_once_into_small_tasks(spark):
+    time = "timestampadd(hour, id % 4000, timestamp_ntz'2024-01-01') as obs_time"
+    measures = [f"double(id) as {name}" for name in HOURLY_MEASURES]
+    hours = spark.range(20_000_000).selectExpr("id as seq", "id div 4000 as station_id", time, *measures)
+    plan = plan_of(hourly_targets(hours))
+    assert plan.count("Exchange ") == 1 and ", 160), REPARTITION_BY_NUM" in plan
