@@ -11,10 +11,10 @@ from isotherm.functions.columns import ColumnLike, stacked
 from isotherm.functions.times import PERIOD_START_HOURS, date_of, is_daytime, snapshot_cutoff
 from isotherm.functions.weather import or_zero
 from isotherm.operators.blocks import so_far
-from isotherm.operators.grids import series_extent
+from isotherm.operators.grids import add_missing_steps, series_extent
 from isotherm.operators.resample import by_date
 from isotherm.operators.skew import join_dimension
-from isotherm.schema import DAILY, HOURLY, READINGS, Timeline
+from isotherm.schema import DAILY, DAY, HOURLY, READINGS, Timeline
 from isotherm.session import checkpoint, work_partitions
 
 MAIN = "main"
@@ -95,9 +95,27 @@ def join_target(
 
 
 def attach_daily(hourly: DataFrame, daily: DataFrame, lag_days: int = 0, timeline: Timeline = HOURLY) -> DataFrame:
-    """Give each hour the columns of ``daily`` for its own ``obs_date``, or for ``lag_days`` before."""
-    dated = hourly.withColumn("obs_date", F.date_sub(date_of(timeline.time), lag_days))
-    return dated.join(daily, [*timeline.keys, "obs_date"], "left").drop("obs_date")
+    """Give each hour the columns of ``daily`` for its own ``obs_date``, or for ``lag_days`` before.
+
+    A bounded series gets its dates as one array with a place for each. That is a join on the series
+    alone, so hours that windows have already partitioned aren't shuffled again.
+    """
+    keys, date = list(timeline.keys), F.date_sub(date_of(timeline.time), lag_days)
+    if not timeline.bounded:
+        return hourly.withColumn("obs_date", date).join(daily, [*keys, "obs_date"], "left").drop("obs_date")
+    days = timeline.on_grid("obs_date")
+    calendars = (
+        daily.dropna(subset="obs_date")
+        .repartition(*keys)
+        .groupBy(*days.columns)
+        .agg(F.collect_list(F.struct(*daily.drop(*days.columns).columns)).alias("_rows"))
+        .transform(add_missing_steps, DAY, days)
+        .groupBy(*keys)
+        .agg(F.min("obs_date").alias("_first"), F.expr("sort_array(collect_list(struct(obs_date, _rows))) as _dates"))
+    )
+    found = F.explode_outer(F.get("_dates", F.datediff(date, "_first"))["_rows"])
+    joined = hourly.join(calendars.hint("merge"), keys, "left").withColumn("_day", found)
+    return joined.select(*keys, *hourly.drop(*keys, "obs_date").columns, "_day.*")
 
 
 def lookup_profile(

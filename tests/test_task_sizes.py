@@ -39,3 +39,15 @@ def test_hourly_targets_are_shuffled_once_into_small_tasks(spark):
     hours = spark.range(20_000_000).selectExpr("id as seq", "id div 4000 as station_id", time, *measures)
     plan = plan_of(hourly_targets(hours))
     assert plan.count("Exchange ") == 1 and ", 160), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("lag_days", [0, 1])
+def test_hours_get_their_dates_without_being_shuffled_by_date(spark, lag_days):
+    hours = add_lags(series(spark, [float(n) for n in range(14)], range(0, 168, 12)), ["x"], [1])
+    days = [("A", date(2024, 1, day), value) for day, value in [(2, 1.0), (4, 2.0), (4, 2.0), (5, None)]]
+    odd = [("A", None, 8.0), ("B", date(2024, 1, 3), 9.0), (None, date(2024, 1, 3), 7.0)]
+    daily = small_table(spark, days + odd, "station_id string, obs_date date, y double")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        attached = joins.attach_daily(hours, daily, lag_days)
+        assert not any("Exchange" in line and "obs_date" in line for line in plan_of(attached).splitlines())
+        assert_same_rows(attached.toArrow(), joins.attach_daily(hours, daily, lag_days, READINGS).toArrow())
