@@ -1,41 +1,37 @@
 """Discrete AdaBoost over trees of depth two (Freund and Schapire 1997), which MLlib lacks.
 
 Features are binned once. A step is then a grouped sum of row weights per feature and bin; that small
-table decides the tree's splits and also gives its weighted error. Rows stay on the executors. Trees
-reach them as one literal value, so every step runs the same generated code.
+table decides the tree's splits and also gives its weighted error. Rows stay cached on the executors,
+at a byte for each feature.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from contextlib import closing
+from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.evaluation.classification import with_decision
-from isotherm.functions.columns import named
 from isotherm.models.base import Model, Unfitted
+from isotherm.models.binned import BinnedRows, summed_trees
+from isotherm.models.histograms import Tree as Levels
+from isotherm.models.histograms import adaboost_sums
 from isotherm.models.trees import arrange_for_training
 from isotherm.operators.splits import is_training
 from isotherm.schema import Timeline
-from isotherm.session import checkpoint
 
 BINS = 32
-_PARTITION_ROWS = 5_000
-
-# After this many steps, their votes are added to the stored rows, so that no step has many to count.
-_STEPS_PER_CHECKPOINT = 20
+_PARTITION_ROWS = 50_000
 
 # Roots recur. Each pass prepares for this many recent ones, which mostly spares a second pass.
 _ROOT_GUESSES = 3
 
-_SPLIT = "struct<feature: int, cut: int>"
-_TREES = f"array<struct<root: {_SPLIT}, low: {_SPLIT}, high: {_SPLIT}, votes: array<double>>>"
-
 
 @dataclass(frozen=True)
 class Adaptive:
@@ -83,8 +79,8 @@ class AdaBoostModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """The summed vote estimates half the log-odds of class 1 (Friedman, Hastie and Tibshirani 2000)."""
-        binned = df.withColumn("_bins", _bins(self.features, self.edges))
-        return with_decision(binned.withColumn("probability", (1 + F.tanh(_vote(self.trees))) / 2).drop("_bins"))
+        vote = summed_trees([_levels(tree) for tree in self.trees], self.edges, _assembled(self.features))
+        return with_decision(df.withColumn("probability", (1 + F.tanh(vote)) / 2))
 
 
 def fit_adaboost(rows: DataFrame, features: Sequence[str], timeline: Timeline, settings: Adaptive) -> Model:
@@ -96,28 +92,29 @@ def fit_adaboost(rows: DataFrame, features: Sequence[str], timeline: Timeline, s
     if positive_share in (None, 0, 1):
         return Unfitted(is_classifier=True)
 
-    columns = {"actual": F.col("actual").cast("int"), "_bins": _bins(features, edges), "vote": F.lit(0.0)}
-    current = arrange_for_training(training, n_rows, timeline, _PARTITION_ROWS).select(*named(columns))
+    edges = [own or [] for own in edges]
+    examples = arrange_for_training(training, n_rows, timeline, _PARTITION_ROWS).select(
+        _assembled(features).alias("_features"), F.col("actual").cast("double"), F.lit(True).alias("_fits")
+    )
     trees = []
-    for step in range(settings.trees):
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            stored, n_stored = checkpoint(current), step
-        guesses = list(dict.fromkeys(tree.root for tree in reversed(trees)))[:_ROOT_GUESSES]
-        tree, error = _grow(current, guesses, len(features), settings)
-        if error < 0.5:
-            trees.append(tree)
-        if not 0 < error < 0.5:
-            break
-        current = stored.withColumn("vote", F.col("vote") + _vote(trees[n_stored:]))
+    with closing(BinnedRows(examples, edges)) as binned:
+        for _ in range(settings.trees):
+            guesses = list(dict.fromkeys(tree.root for tree in reversed(trees)))[:_ROOT_GUESSES]
+            tree, error = _grow(binned, guesses, settings)
+            if error < 0.5:
+                trees.append(tree)
+            if not 0 < error < 0.5:
+                break
+            binned.add(_levels(tree))
     return AdaBoostModel(features, edges, trees)
 
 
-def _grow(rows: DataFrame, guesses: Sequence[Split], n_features: int, settings: Adaptive) -> tuple[Tree, float]:
+def _grow(rows: BinnedRows, guesses: Sequence[Split], settings: Adaptive) -> tuple[Tree, float]:
     """The next tree and its weighted error."""
-    histograms = _histograms(rows, guesses, n_features)
+    histograms = _histograms(rows, guesses)
     root = _best_split(histograms.sum(axis=0), settings.leaf_rows)
     if root not in guesses:
-        guesses, histograms = [root], _histograms(rows, [root], n_features)
+        guesses, histograms = [root], _histograms(rows, [root])
     is_high = (np.arange(len(histograms)) >> guesses.index(root)) % 2 == 1
     branches, leaves = [], []
     for side in (histograms[~is_high].sum(axis=0), histograms[is_high].sum(axis=0)):
@@ -129,23 +126,10 @@ def _grow(rows: DataFrame, guesses: Sequence[Split], n_features: int, settings:
     return Tree(root, *branches, [say if ones > zeros else -say for zeros, ones in leaves]), error
 
 
-def _histograms(rows: DataFrame, roots: Sequence[Split], n_features: int) -> np.ndarray:
+def _histograms(rows: BinnedRows, roots: Sequence[Split]) -> np.ndarray:
     """By sides of the roots (a bit each), feature and bin: the weights of both classes, and the row count."""
-    sides = (
-        f"aggregate({_literal([asdict(root) for root in reversed(roots)], f'array<{_SPLIT}>')}, 0, "
-        f"(bits, root) -> 2 * bits + {_is_high('root')})"
-    )
-    cells = (
-        rows.selectExpr(f"{sides} as sides", "actual", "exp((1 - 2 * actual) * vote) as weight", "_bins")
-        .selectExpr("sides", "actual", "weight", "posexplode(_bins) as (feature, bin)")
-        .groupBy("sides", "feature", "bin", "actual")
-        .agg(F.sum("weight"), F.count("*"))
-    )
-    histograms = np.zeros((2 ** len(roots), n_features, BINS, 3))
-    for *cell, actual, weight, count in cells.collect():
-        histograms[(*cell, actual)] = weight
-        histograms[(*cell, 2)] += count
-    return histograms
+    sums = rows.collect_sums(partial(adaboost_sums, [astuple(root) for root in roots], BINS))
+    return np.stack([sums[feature] for feature in sorted(sums)], axis=1)
 
 
 def _best_split(histogram: np.ndarray, leaf_rows: int) -> Split:
@@ -161,28 +145,13 @@ def _best_split(histogram: np.ndarray, leaf_rows: int) -> Split:
     return Split(*divmod(int(np.where(allowed, impurity.round(12), np.inf).argmin()), BINS))
 
 
-def _bins(features: Sequence[str], edges: Sequence[Sequence[float] | None]) -> Column:
-    """Each feature's bin, by binary search. A null falls in the lowest."""
-
-    def search(name: str, between: Sequence[float], lowest: int) -> str:
-        if not between:
-            return str(lowest)
-        middle = len(between) // 2
-        above, below = search(name, between[middle + 1 :], lowest + middle + 1), search(name, between[:middle], lowest)
-        return f"if(`{name}` > {between[middle]!r}d, {above}, {below})"
-
-    return F.array(*[F.expr(search(name, own, 0)) for name, own in zip(features, edges)])
-
-
-def _vote(trees: Sequence[Tree]) -> Column:
-    leaf = f"if({_is_high('tree.root')} = 1, 2 + {_is_high('tree.high')}, {_is_high('tree.low')})"
-    forest = _literal([asdict(tree) for tree in trees], _TREES)
-    return F.expr(f"aggregate({forest}, 0d, (total, tree) -> total + tree.votes[{leaf}])")
-
-
-def _is_high(split: str) -> str:
-    return f"int(_bins[{split}.feature] > {split}.cut)"
+def _assembled(features: Sequence[str]) -> Column:
+    """The features as one array. A null falls in the lowest bin."""
+    return F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(-math.inf)) for name in features])
 
 
-def _literal(value: object, kind: str) -> str:
-    return f"from_json('{json.dumps(value)}', '{kind}')"
+def _levels(tree: Tree) -> Levels:
+    """The tree as tasks read it, where the two leaves below the second cuts come before the two above."""
+    first = [(*astuple(tree.root), 1)]
+    second = [(*astuple(tree.low), 2), (*astuple(tree.high), 3)]
+    return Levels(0, (tuple(np.transpose(first)), tuple(np.transpose(second))), np.take(tree.votes, [0, 2, 1, 3]))

@@ -78,3 +78,7 @@ def test_a_tree_begun_early_is_still_fitted_to_what_all_earlier_trees_leave(grid
     leaves = (scored.actual - scored.before).groupby(scored.step).mean()
     assert model.n_trees == 105 and len(leaves) > 4
     np.testing.assert_allclose(leaves.index, 2 * 0.02 * leaves, rtol=1e-6)
+
+
+def test_adaboost_takes_about_one_job_a_tree(spark, classes):
+    assert count_jobs(spark, lambda: fit_adaboost(classes, FEATURES, DAILY, Adaptive(40, 0.05, 10))) < 2 * 40
