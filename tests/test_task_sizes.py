@@ -33,6 +33,13 @@ def test_dates_are_spread_only_if_a_neighbour_serves_many(spark, n_mains, spread
     assert sorted(row.x_west for row in panel.collect()) == [1.0] * n_mains + [2.0] * n_mains
 
 
+def test_cleaning_gets_more_partitions_for_more_rows(spark):
+    days = spark.range(20_000_000).selectExpr(
+        "id as seq", "id div 4000 as station_id", "date_from_unix_date(int(id % 4000)) as obs_date", "1d as temp"
+    )
+    assert ", 160), REPARTITION_BY_NUM" in plan_of(clean_station(days, ["temp"], DAILY))
+
+
 def test_hourly_targets_are_shuffled_once_into_small_tasks(spark):
     time = "timestampadd(hour, id % 4000, timestamp_ntz'2024-01-01') as obs_time"
     measures = [f"double(id) as {name}" for name in HOURLY_MEASURES]
