@@ -80,5 +80,13 @@ def test_a_tree_begun_early_is_still_fitted_to_what_all_earlier_trees_leave(grid
     np.testing.assert_allclose(leaves.index, 2 * 0.02 * leaves, rtol=1e-6)
 
 
+def test_a_forest_classifies_in_a_session_that_has_observed_metrics(spark, classes):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    model = trees.fit_forest(classes, FEATURES, DAILY, Forest(14, 7, "sqrt", 10), classify=True)
+    scored = frame(model.predict(classes), "obs_date")
+    assert model.n_trees == 14 and scored.probability.between(0, 1).all()
+    assert (scored.prediction == scored.actual).mean() > 0.9
+
+
 def test_adaboost_takes_about_one_job_a_tree(spark, classes):
     assert count_jobs(spark, lambda: fit_adaboost(classes, FEATURES, DAILY, Adaptive(40, 0.05, 10))) < 2 * 40
