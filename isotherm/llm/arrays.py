@@ -72,7 +72,9 @@ def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in ``column``."""
-    return (batch[rows] for batch in batches for rows in slices(byte_lengths(batch[column]), limit))
+    yield from (batch[rows] for batch in batches for rows in slices(byte_lengths(batch[column]), limit))
+    # The worker outlives its task, and would keep all that Arrow has freed while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:

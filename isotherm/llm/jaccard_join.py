@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.components import connected_components
 from isotherm.llm.count_tree import CountTree, count_vectors, is_similar
-from isotherm.llm.frames import id_and_text, join_lookup, lookup_table, split_repeats, store, text_digest, unused_name
+from isotherm.llm.frames import (
+    id_and_text,
+    join_lookup,
+    limit_batches,
+    lookup_table,
+    split_repeats,
+    store,
+    text_digest,
+    unused_name,
+)
 from isotherm.llm.shingles import BATCH_BYTES, shingle_sets, text_profiles
 from isotherm.operators.skew import join_dimension
 
@@ -67,6 +76,7 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
+        limit_batches(docs.sparkSession)
         docs = id_and_text(docs)
         self._similarity = similarity
         profiles, n_texts = store(text_profiles(docs, similarity.width, similarity.percent, similarity.batch_bytes))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from isotherm.llm.arrays import bounds_of, byte_lengths, pack, slices
 from isotherm.llm.encoding import END_ID, Encoder, shared_encoder
-from isotherm.llm.frames import count_parts, hash_rows, id_and_text, whole_text
+from isotherm.llm.frames import count_parts, hash_rows, id_and_text, limit_batches, whole_text
 from isotherm.schema import SEED
 
 POOL_BYTES = 12 << 20
@@ -85,6 +85,7 @@ def pack_examples(
     ``example_tokens``, ``ids`` (four bytes each, little-endian), ``loss_mask`` (a byte each), and its
     ``sequence_id`` and ``offset`` there. Sequence ids are unique but not consecutive.
     """
+    limit_batches(examples.sparkSession)
     examples = examples.select(*keys, "turns")
     size = F.expr(f"aggregate(turns, {_EXAMPLE_BYTES}L, (total, turn) -> total + octet_length(turn.text))")
     pools = count_parts(examples, size, pool_bytes)

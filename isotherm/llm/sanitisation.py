@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import PUNCTUATION, Words, bare, bounds_of, chunks, split_words
-from isotherm.llm.frames import join_lookup, text_digest, whole_text
+from isotherm.llm.frames import join_lookup, limit_batches, text_digest, whole_text
 from isotherm.llm.identifiers import CLUE, Span, entity_of, find_identifiers
 from isotherm.sources.outputs import materialize
 
@@ -57,6 +57,7 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
     Entities that occur in exactly the same texts have the same statistics, and are counted as one
     cohort. So a long list of addresses costs no more than one address.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(text_digest(), whole_text())
     cohorts = materialize(_cohorts(texts))
     frequencies = (

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import byte_lengths, chunks, ranges, slices, split_words
-from isotherm.llm.frames import id_and_text, lookup_table, store, text_digest, whole_text
+from isotherm.llm.frames import id_and_text, limit_batches, lookup_table, store, text_digest, whole_text
 from isotherm.llm.shingles import shingle_sets
 from isotherm.llm.toxicity_features import STRENGTHS, Lexicon, dense_features, entry_strength, stems_of, terms_of
 from isotherm.schema import SEED
@@ -87,6 +87,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Other labels, and those without a document, are ignored. A text counts once however many copies
     or near copies it has, and as toxic if any of its labels says so. With no labels, every score is 0.
     """
+    limit_batches(docs.sparkSession)
     spark, examples = docs.sparkSession, _one_per_family(_labelled_texts(docs, labels, training.max_texts))
     calibrates = F.pmod(F.xxhash64("digest"), F.lit(_CALIBRATION_EVERY)) == 0
     n_texts, base_rate, fitted_rate = examples.agg(
@@ -174,6 +175,7 @@ def _entry_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(spark: SparkSession, lexicon: Lexicon, text: Column, *label: Column) -> Column:
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(vars(lexicon))
 
     @F.arrow_udf("array<double>")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from isotherm.llm.arrays import CHUNK_BYTES
 from isotherm.session import small_table
 from tests.llm.support import ODD_ROWS, WORDS, documents, encode, ids_of, prose, unordered
 
@@ -46,3 +48,12 @@ def test_every_stage_removes_its_own_and_no_others(spark, tmp_path):
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], [])).count() == 0
+
+
+def test_long_texts_cross_to_python_in_small_batches(spark):
+    session = spark.newSession()
+    docs = session.range(0, 600, 1, 1).selectExpr("id as doc_id", "repeat('word ', 4000) as text")
+    masked = corpus_pipeline.mask_personal_data(session, docs, "")
+    sizes = masked.mapInArrow(lambda batches: (pa.record_batch({"n": [own.nbytes]}) for own in batches), "n long")
+    largest, total = sizes.agg(F.max("n"), F.sum("n")).first()
+    assert largest <= CHUNK_BYTES and total >= 600 * 20_000
