@@ -99,8 +99,10 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, number: int, rows: DataFrame, bucket_days: int, holders: dict[int, int]) -> None:
-        bucketed = rows.withColumn("_bucket", _bucket(self.timeline.time, bucket_days)).hint("rebalance", "_bucket")
-        write_series(bucketed, self._folder(number), partition_by=["_bucket"])
+        bucketed = rows.withColumn("_bucket", _bucket(self.timeline.time, bucket_days))
+        # Each task writes its own part of every bucket. Gathering them would shuffle several times the table's size.
+        ordered = bucketed.sortWithinPartitions("_bucket", *self.timeline.columns)
+        write_series(ordered, self._folder(number), partition_by=["_bucket"])
         holders = holders | dict.fromkeys(self._numbered(self._folder(number), _BUCKET), number)
         manifest = {"schema": rows.schema.jsonValue(), "bucket_days": bucket_days, "holders": sorted(holders.items())}
         storage.write_text(self.spark, self._manifest_path(number), json.dumps(manifest))

@@ -120,3 +120,14 @@ def test_later_commits_keep_updates_and_removals(spark, tmp_path):
     table.commit(3, series(spark, []))
     assert values_of(table.read(), "x") == [11, 3, 4]
     assert table.next_commit() == 4
+
+
+def test_a_first_commit_writes_its_rows_without_a_shuffle(spark, tmp_path):
+    table, context = KeyedTable(spark, str(tmp_path), HOURLY), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        table.commit(0, series(spark, range(5000)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert values_of(table.read(), "x") == list(range(5000))
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1
