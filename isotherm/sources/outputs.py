@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd"}
 
+# Parquet's second version stores times and arrival numbers as differences, which in a series are next to nothing.
+_SERIES_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # What Spark leaves in a table's folder: data files, markers, checksums and partition folders.
 _TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 _LOGGED_ROWS = 30
@@ -27,7 +30,8 @@ def write_series(df: DataFrame, path: str, file_format: str = "parquet", partiti
     foreign = [name for name in storage.list_names(df.sparkSession, path) if not _TABLE_ENTRY.match(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of a table")
-    writer = df.write.mode("overwrite").format(file_format).options(**(CSV_OPTIONS if file_format == "csv" else {}))
+    options = CSV_OPTIONS if file_format == "csv" else _parquet_options(df)
+    writer = df.write.mode("overwrite").format(file_format).options(**options)
     (writer.partitionBy(*partition_by) if partition_by else writer).save(str(path))
 
 
@@ -92,6 +96,12 @@ class Workspace:
         return table
 
 
+def _parquet_options(df: DataFrame) -> dict[str, str]:
+    """Compact encodings for a table with times. A dictionary of those would stand in the way of differences."""
+    plain_times = {f"parquet.enable.dictionary#{name}": "false" for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    return _SERIES_OPTIONS | plain_times if plain_times else {}
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     write_series(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
