@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.columns import named
-from isotherm.functions.times import PERIOD_HOURS, add_seconds, half_day_start, seconds_in
+from isotherm.functions.times import PERIOD_HOURS, add_seconds, date_of, half_day_start, seconds_in
 from isotherm.functions.weather import spatial_gradients
 from isotherm.operators.joins import align_stations, lend_to_mains, referenced_rows, station_links
 from isotherm.operators.resample import half_day_agg, means, statistics
@@ -80,7 +80,9 @@ class CompleteHours(LiveView):
         return on_the_hour(readings)
 
     def compute(self, arrivals: DataFrame) -> DataFrame:
-        aligned = align_stations(arrivals.dropna(), self.stations, self.measures, self.measures, SIDES)
+        # No hour needs another date, so this one shuffle brings stations together. Each has at most 24 rows a date.
+        dated = arrivals.dropna().repartition(date_of("obs_time"))
+        aligned = align_stations(dated, self.stations, self.measures, self.measures, SIDES)
         mains = self.stations.where("is_main").select("station_id", *[f"{side}_id" for side in SIDES])
         return (
             join_dimension(aligned, mains, ["station_id"], "obs_time", bounded=True)
