@@ -12,7 +12,7 @@ from isotherm.functions.times import PERIOD_HOURS, PERIOD_START_HOURS, half_day_
 from isotherm.functions.weather import dew_point, direction_vector, spatial_gradients
 from isotherm.operators.selection import drop_incomplete
 from isotherm.operators.snapshots import Frame, at_lag, over_lags, snapshot_delta, summarize_snapshots, target_mean
-from isotherm.schema import DAILY, PERIODS, SIDES
+from isotherm.schema import DAILY, HOURLY, PERIODS, SIDES
 
 BY_PERIOD = DAILY.per("period")
 KEYS = ("station_id", "obs_date", "period")
@@ -55,6 +55,13 @@ def lag_features(filled: DataFrame, hours: Mapping[str, int] = SNAPSHOT_HOURS, a
     return _with_calendar_and_target(filled, frames, _lag_aggregates(LAGS) | wind)
 
 
+def spatial_inputs(filled: DataFrame, hours: Mapping[str, int] = SNAPSHOT_HOURS) -> DataFrame:
+    """All filled hours, null wherever :func:`spatial_features` doesn't look, which makes them cheap to align."""
+    is_read = F.hour("obs_time").isin(0, *[hour % 24 for hour in hours.values()])
+    sparse = {name: F.when(is_read, F.col(name)) for name in (*CORE_MEASURES, "wdir") if name != "temp"}
+    return filled.select(*HOURLY.columns, "temp", *named(sparse))
+
+
 def spatial_features(
     panel: DataFrame, hours: Mapping[str, int] = SNAPSHOT_HOURS, sides: Sequence[str] = SIDES, aligned: bool = False
 ) -> DataFrame:

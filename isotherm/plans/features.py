@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.datasets import preparation, rain, regressors, snapshots, summaries, targets
-from isotherm.datasets.snapshots import CORE_MEASURES, DAY_HOUR, NIGHT_HOUR
+from isotherm.datasets.snapshots import DAY_HOUR, NIGHT_HOUR
 from isotherm.operators.joins import join_target
 from isotherm.operators.selection import slice_time
 from isotherm.operators.splits import split_both_ways, split_last_rows
@@ -60,7 +60,9 @@ def spatial_features(
 ) -> DataFrame:
     """Sixteen features that compare a main station with its neighbours before each day and night."""
     hours = {"day": day_hour, "night": night_hour}
-    return snapshots.spatial_features(_combined(spark, input_dir, [*CORE_MEASURES, "wdir"]), hours, sides, aligned)
+    filled = snapshots.spatial_inputs(filled_hours(spark, input_dir), hours)
+    panel = preparation.combined_panel(filled, read_table(spark, input_dir, "stations"))
+    return snapshots.spatial_features(panel, hours, sides, aligned)
 
 
 def evening_features(spark: SparkSession, input_dir: str, lags: bool = False) -> DataFrame:
