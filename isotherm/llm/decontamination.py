@@ -19,8 +19,9 @@ from isotherm.llm.frames import document_key, join_lookup, lookup_table, store,
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 
-# Runs of ASCII letters and digits and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters and digits and of anything beyond ASCII. The other characters are listed
+# one by one, since Java looks those up in a table, but tries ranges in turn, which is several times slower.
+_SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
 
 
 def shared_windows(
@@ -79,7 +80,7 @@ def contamination_report(
         .agg(F.collect_set(F.struct("start", "length")).alias("windows"), F.collect_set("item_id").alias("item_ids"))
         .select("key", F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array("item_ids").alias("item_ids"))
     )
-    counted = docs.select(document_key().alias("key"), F.regexp_count(whole_text(), F.lit(_WORD)).alias("n_words"))
+    counted = docs.select(document_key().alias("key"), F.size(_split(whole_text())).alias("n_words"))
     return counted.join(lookup_table(found), "key", "left").selectExpr(
         "key.doc_id",
         "bigint(n_words) as n_words",
@@ -97,9 +98,12 @@ def drop_contaminated(
     return docs.withColumn(name, document_key()).join(lookup_table(flagged), name, "left_anti").drop(name)
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATOR), "")
+
+
 def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    return _split(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)).alias("words")
 
 
 def _passage() -> Column:

@@ -75,6 +75,15 @@ def test_clean_rows_stay_with_all_their_columns(spark, benchmark):
     assert unordered(row[:2] for row in kept.collect()) == unordered(clean)
 
 
+def test_words_are_counted_by_splitting_at_exactly_the_separators(spark, benchmark):
+    # Made up for the test: each character between, before and after letters.
+    marks = map(chr, [*range(256), 0x2028, 0x1F600])
+    docs = [(number, f"{mark}a{mark}b{mark}{mark}c{mark}") for number, mark in enumerate(marks)]
+    report = contamination_report(documents(spark, docs).repartition(2), benchmark)
+    assert unordered(report.collect()) == unordered(compare_every_window(*doc) for doc in docs)
+    assert "split(" in plan_of(report) and "regexp_" not in plan_of(report)
+
+
 def test_empty_tables(spark, benchmark):
     assert contamination_report(documents(spark, []), benchmark).count() == 0
     assert contamination_report(documents(spark, DOCS[:1]), benchmark.limit(0)).collect() == [(0, 10, 0, [])]
