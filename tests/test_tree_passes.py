@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from isotherm.models import binned, trees
+from isotherm.models import binned, histograms, trees
 from isotherm.models.adaboost import Adaptive, fit_adaboost
 from isotherm.models.trees import Boosting, Forest
 from isotherm.schema import DAILY
@@ -90,3 +91,25 @@ def test_a_forest_classifies_in_a_session_that_has_observed_metrics(spark, class
 
 def test_adaboost_takes_about_one_job_a_tree(spark, classes):
     assert count_jobs(spark, lambda: fit_adaboost(classes, FEATURES, DAILY, Adaptive(40, 0.05, 10))) < 2 * 40
+
+
+@pytest.mark.parametrize(("row_share", "positive_weight"), [(1.0, 1.0), (0.8, 1.0), (0.8, 7.5)])
+def test_trees_share_scans_and_get_the_histograms_that_they_would_alone(row_share, positive_weight):
+    luck, n_rows = np.random.default_rng(0), 65_536
+    bins = luck.integers(0, 64, (5, n_rows), dtype=np.uint8)
+    actual = (bins.sum(axis=0) + luck.normal(0, 30, n_rows) > 170).astype(float)
+    block = histograms.Block((0, 0), True, bins, actual, luck.random(n_rows))
+    growth, residual = histograms.Growth(5, 4, 64, 10), actual - block.score
+    weight, growing = np.where(actual == 1, positive_weight, 1.0), []
+    for number in range(5):
+        growing = [growth.deepen(tree, growth.histogram(tree, bins, residual, weight)) for tree in growing]
+        growing.append(histograms.Tree(number))
+
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        sums = dict(histograms.boosting_sums(growth, row_share, False, positive_weight, growing, block))
+    assert add.at.call_count <= 2 * len(bins)
+    for tree in growing:
+        drawn = histograms._draws(tree, block) < row_share
+        alone = growth.histogram(tree, bins, residual, weight * drawn)
+        np.testing.assert_allclose(sums[tree.number][:2], alone, atol=1e-9)
+        np.testing.assert_array_equal(sums[tree.number][-1], growth.histogram(tree, bins, residual, drawn)[1])
