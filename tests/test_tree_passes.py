@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from unittest import mock
 
@@ -113,3 +114,11 @@ def test_trees_share_scans_and_get_the_histograms_that_they_would_alone(row_shar
         alone = growth.histogram(tree, bins, residual, weight * drawn)
         np.testing.assert_allclose(sums[tree.number][:2], alone, atol=1e-9)
         np.testing.assert_array_equal(sums[tree.number][-1], growth.histogram(tree, bins, residual, drawn)[1])
+
+
+def test_a_worker_stops_collecting_its_libraries_after_a_pass(spark):
+    def frozen_after_pass(blocks):
+        histograms.partition_sums(None, [], blocks)
+        yield gc.get_freeze_count()
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(frozen_after_pass).sum() > 0
