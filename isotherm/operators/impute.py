@@ -95,21 +95,28 @@ def interpolate_linear(
     at the start of each run of nulls are filled, though on the slope of the whole run. For each
     column in ``flag_recorded``, the same pass adds ``has_<column>``: whether the series ever has a value.
     """
+    keys = timeline.keys if timeline.bounded else (*timeline.keys, BLOCK)
+    backwards, forwards = (Window.partitionBy(*keys).orderBy(order(timeline.time)) for order in (F.desc, F.asc))
     if timeline.bounded:
-        rows, part = df.withColumn("_row", F.row_number().over(timeline.ordered)), timeline.whole
-        flags = {f"has_{name}": F.count(name).over(entire(timeline.ordered)) > 0 for name in flag_recorded}
-        rows = rows.withColumns(flags)
+        rows = df.withColumn("_row", -F.row_number().over(backwards))
+        flags = {f"has_{name}": F.count(name).over(entire(forwards)) > 0 for name in flag_recorded}
     else:
-        rows, part = _in_blocks(df, cols, timeline, flag_recorded), Window.partitionBy(*timeline.keys, BLOCK)
+        rows, flags = _in_blocks(df, cols, timeline, flag_recorded), {}
+
+    def anchors(side: str, order: WindowSpec) -> dict[str, Column]:
+        found = {f"_{side}_{name}": _latest(f"`{name}`", so_far(order)) for name in cols}
+        found |= {f"_{side}_row_{name}": _latest(_row_if_known(name), so_far(order)) for name in cols}
+        return found if timeline.bounded else {name: F.coalesce(in_block, name) for name, in_block in found.items()}
 
     # The pass in reverse comes first, which leaves the rows in time order for whatever follows.
-    for side, order in (("right", F.desc(timeline.time)), ("left", F.asc(timeline.time))):
-        frame = so_far(part.orderBy(order))
-        anchors = {f"_{side}_{name}": _latest(f"`{name}`", frame) for name in cols}
-        anchors |= {f"_{side}_row_{name}": _latest(_row_if_known(name), frame) for name in cols}
-        if not timeline.bounded:
-            anchors = {name: F.coalesce(in_block, name) for name, in_block in anchors.items()}
-        rows = rows.withColumns(anchors)
+    # A known value is its own right anchor, so the sort between the passes needn't hold it twice.
+    rows = (
+        rows.withColumns(anchors("right", backwards))
+        .drop(*cols)
+        .sortWithinPartitions(*keys, timeline.time)
+        .withColumns({name: F.expr(f"if(`_right_row_{name}` = _row, `_right_{name}`, null)") for name in cols})
+        .withColumns(anchors("left", forwards) | flags)
+    )
 
     def interpolated(name: str) -> str:
         slope = f"(`_right_{name}` - `_left_{name}`) / (`_right_row_{name}` - `_left_row_{name}`)"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+from isotherm.operators.impute import interpolate_linear
 from isotherm.operators.joins import align_stations
+from isotherm.operators.windows import add_lags
 from isotherm.session import small_table
-from tests.support import hour, series
+from tests.support import hour, plan_of, series
 
 
 def test_neighbours_send_only_the_columns_that_are_used(spark, capsys):
@@ -19,3 +21,11 @@ def test_neighbours_send_only_the_columns_that_are_used(spark, capsys):
     panel.explain("formatted")
     (size, unit), *_ = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
     assert unit == "KiB" and float(size) * 1024 < 32 * len(times)
+
+
+def test_bridging_gaps_and_the_windows_after_it_take_two_sorts(spark):
+    bridged = interpolate_linear(series(spark, [None, 1.0, None, None, 4.0, None]), ["x"], limit=1, flag_recorded=["x"])
+    lagged = add_lags(bridged, ["x"], [1])
+    assert plan_of(lagged).count("Sort [") == 2
+    rows = lagged.orderBy("obs_time").collect()
+    assert [row.x for row in rows] == [None, 1.0, 2.0, None, 4.0, 4.0] and all(row.has_x for row in rows)
