@@ -48,7 +48,7 @@ AMOUNT_MEASURES = ("prcp", "snwd", "wpgt", "cldc", "tsun")
 CLEAN_PANEL_SIDES = ("west", "east", "north")
 CLEAN_PANEL_BRIDGE = 3
 
-# Cleaning holds a task's rows in three sorts at once, at about a kilobyte a row in all.
+# Cleaning holds a task's rows in two sorts at once, at under half a kilobyte a row in all.
 CLEANING_TASK_ROWS = 1_000_000
 
 
@@ -126,7 +126,8 @@ def clean_station(
     fills = {name: f"coalesce({name}, 0)" if name in AMOUNT_MEASURES else name for name in measures}
 
     def interpolated(rows: DataFrame, sized: Timeline) -> DataFrame:
-        return interpolate_linear(keep_first(rows, measures, sized), smooth, sized, flag_recorded=measures)
+        firsts = keep_first(rows, measures, sized, backwards=True)
+        return interpolate_linear(firsts, smooth, sized, flag_recorded=measures)
 
     cleaned = by_size(readings, timeline, interpolated, task_rows)
     return cleaned.withColumns({name: F.expr(f"if(has_{name}, {fill}, null)") for name, fill in fills.items()})

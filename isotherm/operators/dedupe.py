@@ -46,11 +46,15 @@ def first_arrivals(df: DataFrame, cols: Sequence[str], timeline: Timeline = READ
     return keep_first(df, cols, timeline)
 
 
-def keep_first(df: DataFrame, cols: Sequence[str], timeline: Timeline) -> DataFrame:
-    """:func:`first_arrivals` for rows that :func:`isotherm.operators.skew.by_size` has already sized."""
+def keep_first(df: DataFrame, cols: Sequence[str], timeline: Timeline, backwards: bool = False) -> DataFrame:
+    """:func:`first_arrivals` for rows that :func:`isotherm.operators.skew.by_size` has already sized.
+
+    ``backwards`` leaves a bounded series in reverse time order, which spares a sort if the next window needs that.
+    """
     if not timeline.bounded:
         return dedupe_times(df, cols, timeline=timeline)
-    previous = F.lag(timeline.time).over(timeline.whole.orderBy(timeline.time, "seq"))
+    order = F.desc(timeline.time) if backwards else F.asc(timeline.time)
+    previous = F.lag(timeline.time).over(timeline.whole.orderBy(order, "seq"))
     firsts = df.withColumn("_repeat", previous.eqNullSafe(F.col(timeline.time))).where("not _repeat")
     return firsts.select(*timeline.columns, *cols)
 

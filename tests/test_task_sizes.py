@@ -40,6 +40,18 @@ def test_cleaning_gets_more_partitions_for_more_rows(spark):
     assert ", 160), REPARTITION_BY_NUM" in plan_of(clean_station(days, ["temp"], DAILY))
 
 
+def test_cleaning_holds_a_task_in_two_sorts_only(spark):
+    days = spark.range(24).selectExpr(
+        "id as seq",
+        "'A' as station_id",
+        "date_from_unix_date(int(id % 12)) as obs_date",
+        "if(id % 4 = 1 or id >= 12, double(id), null) as temp",
+    )
+    cleaned = clean_station(days, ["temp"], DAILY)
+    assert plan_of(cleaned).count("Sort [") == 2
+    assert [row.temp for row in cleaned.orderBy("obs_date").collect()] == [None, *range(1, 10), 9, 9]
+
+
 def test_hourly_targets_are_shuffled_once_into_small_tasks(spark):
     time = "timestampadd(hour, id % 4000, timestamp_ntz'2024-01-01') as obs_time"
     measures = [f"double(id) as {name}" for name in HOURLY_MEASURES]
