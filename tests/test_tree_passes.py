@@ -122,3 +122,26 @@ def test_a_worker_stops_collecting_its_libraries_after_a_pass(spark):
         yield gc.get_freeze_count()
 
     assert spark.sparkContext.parallelize([], 1).mapPartitions(frozen_after_pass).sum() > 0
+
+
+def test_a_worker_also_stops_collecting_what_it_loads_between_passes(spark):
+    def loose_after_passes(_):
+        histograms.partition_sums(None, [], [])
+        loaded = [[] for _ in range(50_000)]
+        histograms.partition_sums(None, [], [])
+        yield len(gc.get_objects()) / len(loaded)
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(loose_after_passes).sum() < 0.2
+
+
+@pytest.mark.parametrize("n_rows", [3, 10_001, 65_536])
+def test_rows_reach_the_leaves_that_a_walk_down_the_tree_finds(n_rows):
+    luck, growth, tree = np.random.default_rng(0), histograms.Growth(5, 4, 64, 10), histograms.Tree(0)
+    bins = luck.integers(0, 64, (5, n_rows), dtype=np.uint8)
+    target, walked = (bins[0] > 9) * bins.sum(axis=0, dtype=float), np.zeros(n_rows, int)
+    for _ in range(9):
+        tree = growth.deepen(tree, growth.histogram(tree, bins, target, np.ones(n_rows)))
+        feature, cut, new = (part[walked] for part in tree.levels[-1])
+        walked = np.where(bins[feature, np.arange(n_rows)] > cut, new, walked)
+        np.testing.assert_array_equal(histograms._leaves(tree, bins), walked)
+        np.testing.assert_array_equal(histograms._leaves(tree, bins, np.arange(0, n_rows, 2)), walked[::2])
