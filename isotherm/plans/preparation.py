@@ -49,7 +49,8 @@ def combined_panel(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def enriched_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the combined table with cycles and gradients added, and return those beside temp and pres."""
-    panel = preparation.combined_panel(filled_hours(spark, input_dir), read_table(spark, input_dir, "stations"))
+    filled = preparation.filled_hours(read_table(spark, input_dir, "hourly_readings"), compress=True)
+    panel = preparation.combined_panel(filled, read_table(spark, input_dir, "stations"), compress=True)
     enriched = Workspace(spark, "enriched_panel", output_dir).write("enriched", preparation.enriched_panel(panel))
     return enriched.select(*HOURLY.columns, "temp", "pres", *enriched.drop(*panel.columns).columns)
 
