@@ -11,6 +11,7 @@ from isotherm.functions.columns import named
 from isotherm.functions.times import PERIOD_HOURS, add_seconds, date_of, half_day_start, seconds_in
 from isotherm.functions.weather import spatial_gradients
 from isotherm.operators.joins import align_stations, lend_to_mains, referenced_rows, station_links
+from isotherm.operators.pieces import gather_series
 from isotherm.operators.resample import half_day_agg, means, statistics
 from isotherm.operators.selection import on_the_hour
 from isotherm.operators.skew import join_dimension
@@ -50,6 +51,9 @@ class RollingStats(LiveView):
     def relevant(self, readings: DataFrame) -> DataFrame:
         return on_the_hour(readings)
 
+    def arranged(self, arrivals: DataFrame) -> DataFrame:
+        return gather_series(arrivals, HOURLY.keys, arrivals.count())
+
     def compute(self, arrivals: DataFrame) -> DataFrame:
         return (
             rolling_stats(arrivals, "temp", [ROLLING_HOURS])

@@ -35,6 +35,10 @@ class LiveView(ABC):
         """The raw readings that can matter at all."""
         return readings
 
+    def arranged(self, arrivals: DataFrame) -> DataFrame:
+        """All stored arrivals, laid out for :meth:`compute`."""
+        return arrivals
+
     @abstractmethod
     def compute(self, arrivals: DataFrame) -> DataFrame:
         """The result for some first arrivals."""
@@ -76,10 +80,11 @@ class ViewKeeper:
         if self.result.next_commit() not in (number, number + 1):
             raise RuntimeError(f"{self.checkpoint} is at batch {number}, which doesn't fit {self.result.path}")
         view = self.view
-        firsts = first_arrivals(batch, ["seq", *view.measures])
+        # The first batch brings the archive so far, in long series.
+        firsts = first_arrivals(batch, ["seq", *view.measures], compress=number == 0)
         if number == 0:
             self.arrivals.commit(number, firsts)
-            self.result.commit(number, view.compute(self.arrivals.read()))
+            self.result.commit(number, view.compute(view.arranged(self.arrivals.read())))
             return
         self.arrivals.upsert(number, firsts, -F.col("seq"))
         changed = self.arrivals.changed_keys(number)
